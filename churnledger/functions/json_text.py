@@ -4,28 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
 
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with one variant per key if the whole text is one strict JSON object, else null.
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one strict JSON object, with at most white space around it.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
     two array elements, the second holding the text's own digest, which no text can imitate.
-    Only an object with nothing after it lets the parser reach that digest.
+    Only a sound object with nothing after it lets the parser reach that digest.
     """
     digest = F.md5(text)
-    fields = [StructField(key, VariantType()) for key in keys] + [StructField(_END, StringType())]
     wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]'))
 
-    def sole_object(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1)[_END] == digest), F.get(pair, 0))
+    def reaches_the_digest(pair: Column) -> Column:
+        return (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)[_END] == digest)
+
+    # Testing a one-element array gives the parsed value a name, so the three conditions share one parse.
+    return F.exists(F.array(F.from_json(wrapped, f"array<struct<{_END}: string>>", _STRICT)), reaches_the_digest)
 
-    # Mapping over a one-element array names the parsed value, so the text is parsed only once.
-    return F.transform(F.array(F.from_json(wrapped, ArrayType(StructType(fields)), _STRICT)), sole_object)[0]
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with one variant per key if the text ``is_object``, else null."""
+    # This parse cannot double as the check: Spark forgives syntax errors inside the values that it extracts.
+    return F.when(is_object(text), F.from_json(text, StructType([StructField(key, VariantType()) for key in keys])))
 
 
 def _is_string(value: Column) -> Column:

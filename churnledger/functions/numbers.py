@@ -1,4 +1,4 @@
-"""Reading numbers out of dirty text and dirty doubles."""
+"""Reading numbers out of dirty text and dirty doubles, and small numeric building blocks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def spread(column: str) -> Column:
+    """The population standard deviation; null for a constant, where rounding could leave a trace above 0."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+
+
 def probability_bin(score: Column, bins: int) -> Column:
     """The equal-width bin of a probability, counted from 0, with 1 in the last bin."""
     return F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int")

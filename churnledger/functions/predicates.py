@@ -1,5 +1,6 @@
 """Row conditions with a business meaning, over conformed usage, customer and score rows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -16,6 +17,16 @@ def dated_between(first: date, last: date) -> Column:
     return F.col("event_date").between(first, last)
 
 
+def in_lookback(dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> Column:
+    """Dated from the start of the earliest date's look-back to the latest date."""
+    return dated_between(rules.lookback_start(min(dates)), max(dates))
+
+
+def in_horizon(dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> Column:
+    """Dated after the earliest date, up to the end of the latest date's label horizon."""
+    return dated_between(rules.horizon_start(min(dates)), rules.horizon_end(max(dates)))
+
+
 def is_bill() -> Column:
     return F.col("is_billing_event")
 

@@ -25,7 +25,7 @@ class Boosting:
 
     rounds: int = 100
     learning_rate: float = 0.1
-    max_depth: int = 5
+    max_depth: int = 3
     min_leaf_rows: int = 20
     max_bins: int = 255
     seed: int = SEED

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import with_position
 from churnledger.rules import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from churnledger.runtime import checkpoint
+from churnledger.runtime import checkpoint, small_frame
 
 VECTOR = "features"
 
@@ -52,10 +52,22 @@ class Encoding:
     def save(self, path: str) -> None:
         self.categories.write.mode("overwrite").parquet(path)
 
+    @property
+    def width(self) -> int:
+        return sum(self.sizes.values()) + len(NUMERIC_INPUTS)
+
     def first_slot(self, input_name: str) -> int:
         order = (*CATEGORICAL_INPUTS, *NUMERIC_INPUTS)
         return sum(self.sizes.get(earlier, 1) for earlier in order[: order.index(input_name)])
 
+    def slot_names(self) -> DataFrame:
+        """Every ``slot`` with its ``slot_name``: a numeric input's name, or one such as ``contract=One year``."""
+        first = F.coalesce(*(F.when(F.col("input_name") == name, self.first_slot(name)) for name in CATEGORICAL_INPUTS))
+        numeric = [(self.first_slot(name), name) for name in NUMERIC_INPUTS]
+        return small_frame(self.categories.sparkSession, numeric, "slot bigint, slot_name string").union(
+            self.categories.select(first + F.col("position"), F.concat_ws("=", "input_name", "category"))
+        )
+
     def nonzero_slots(self, rows: DataFrame) -> DataFrame:
         """The encoding as rows: ``customer_id``, ``slot``, its ``input_name``, and a ``value`` other than 0."""
 

@@ -15,7 +15,7 @@ from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.training import can_learn
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.sampling import stratified_folds, stratified_split
-from churnledger.rules import CHURN, LATE_PAYMENT
+from churnledger.rules import CHURN, LATE_PAYMENT, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, side_by_side, union_all
 from churnledger.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
 
@@ -34,7 +34,6 @@ APPROACH_SCORES = schema(
     shared_late_score=DOUBLE,
 )
 
-_SCORE_COLUMNS = {CHURN: "churn_score", LATE_PAYMENT: "late_score"}
 _RISK_CLASS = "risk_class"
 
 
@@ -117,7 +116,7 @@ def shared_versus_independent(frame: DataFrame, settings: Boosting = DEFAULT_BOO
         lambda: RiskModel.fit(training, LATE_PAYMENT, settings),
         lambda: checkpoint(_with_shared_scores(training, split, settings)),
     )
-    scores = churn_model.score(late_model.score(scores, _SCORE_COLUMNS[LATE_PAYMENT]), _SCORE_COLUMNS[CHURN])
+    scores = churn_model.score(late_model.score(scores, SCORE_COLUMNS[LATE_PAYMENT]), SCORE_COLUMNS[CHURN])
     return checkpoint(scores.select(*APPROACH_SCORES.names))
 
 
@@ -130,7 +129,7 @@ def approach_metrics(scores: DataFrame) -> DataFrame:
             F.col(prefix + column).alias("score"),
             F.col(label).alias("outcome"),
         )
-        for label, column in _SCORE_COLUMNS.items()
+        for label, column in SCORE_COLUMNS.items()
         for approach, prefix in (("independent", ""), ("shared", "shared_"))
     ]
     holdout = scores.where("in_holdout").select(F.inline(F.array(*entries)))

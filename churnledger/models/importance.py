@@ -1,25 +1,32 @@
 """Permutation importance: how much AUC a model loses when one raw input is shuffled among the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping
+from operator import itemgetter
+from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.keyed_random import random_key
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.ordering import with_random_position
-from churnledger.rules import INPUTS, SEED
+from churnledger.rules import INPUTS, SCORE_COLUMNS, SEED
 from churnledger.runtime import shuffle_partitions, small_frame
+from churnledger.sources.schemas import DOUBLE, INT, STRING, schema
 
 REPEATS = 5
 TOP_INPUTS = 5
 
-# Keeps a frame's columns and gives each row's ``label_name``, ``label_value`` and ``score``, per label.
+IMPORTANCE = schema(
+    label_name=STRING, input_name=STRING, auc=DOUBLE, brier_score=DOUBLE, importance=DOUBLE, importance_rank=INT
+)
+
+# Adds the ``SCORE_COLUMNS`` of one or both labels to rows of a training frame.
 Scorer = Callable[[DataFrame], DataFrame]
 
 
 def shuffled_variants(rows: DataFrame, repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
-    """The rows once per ``repeat_no`` and ``input_name``, with just that input permuted among them.
+    """The rows once per ``repeat_no`` and ``input_no``, with just that input permuted among them.
 
     Rows are numbered in one random order, and again in another for each repeat. Joining equal
     numbers gives every row exactly one donor per repeat: a true permutation, made without
@@ -31,44 +38,65 @@ def shuffled_variants(rows: DataFrame, repeats: int = REPEATS, seed: int = SEED)
     )
     donors = with_random_position(repeated, ["repeat_no"], random_key(seed, "repeat_no", "customer_id"), "customer_id")
     swapped = {
-        name: F.when(F.col("input_name") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in INPUTS
+        name: F.when(F.col("input_no") == number, F.col("donor")[name]).otherwise(F.col(name))
+        for number, name in enumerate(INPUTS)
     }
+    # Fixed partition counts keep the join from being merged into few tasks just before its rows multiply.
     tasks = shuffle_partitions(rows.sparkSession)
     return (
         receivers.repartition(tasks, "position")
         .join(donors.select("position", "repeat_no", "donor").repartition(tasks, "position"), "position")
-        .withColumn("input_name", F.explode(F.lit(list(INPUTS))))
+        .withColumn("input_no", F.explode(F.lit(list(range(len(INPUTS))))))
         .withColumns(swapped)
-        .select(*rows.columns, "repeat_no", "input_name")
+        .select(*rows.columns, "repeat_no", "input_no")
     )
 
 
 def permutation_importance(
-    rows: DataFrame, scorer: Scorer, labels: Sequence[str], repeats: int = REPEATS, seed: int = SEED
+    rows: DataFrame,
+    scorer: Scorer,
+    used_inputs: Mapping[str, Collection[str]],
+    repeats: int = REPEATS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Per label and input: the mean drop in AUC and its rank, beside the unshuffled ``auc`` and ``brier_score``.
+    """``IMPORTANCE``: each input's mean drop in AUC and its rank, beside the unshuffled AUC and Brier score.
 
-    All variants are scored in one pass. Importance may be negative, and is null if a class is
-    absent. Ties rank in the order of the frame's columns. ``rows`` should be a checkpoint.
+    ``used_inputs`` names, per label, the inputs that its model reads; the others have importance 0
+    without being measured. All variants are scored in one pass. Importance may be negative, and is
+    null if a class is absent. Ties rank in the order of ``INPUTS``. ``rows`` should be a checkpoint.
     """
-    variants = shuffled_variants(rows, repeats, seed).unionByName(rows, allowMissingColumns=True)
-    measured = score_metrics(scorer(variants), ["label_name", "input_name", "repeat_no"], outcome="label_value")
-    every_input = small_frame(
-        rows.sparkSession, [(label, name) for label in labels for name in INPUTS], "label_name string, input_name string"
-    )
-    per_label = Window.partitionBy("label_name")
-    unshuffled = {
-        name: F.max(F.when(F.isnull("input_name"), F.col(name))).over(per_label) for name in ("auc", "brier_score")
-    }
-    strongest_first = per_label.orderBy(F.desc("importance"), F.array_position(F.lit(list(INPUTS)), F.col("input_name")))
-    return (
-        measured.unionByName(every_input, allowMissingColumns=True)
-        .withColumns({"drop": unshuffled["auc"] - F.col("auc"), **unshuffled})
-        .where(F.isnotnull("input_name"))
-        .groupBy("label_name", "input_name", "auc", "brier_score")
-        .agg(F.sort_array(F.collect_list("drop")).alias("drops"))
-        # The few drops are added in a fixed order, so that a re-run agrees to the last bit.
-        .withColumn("importance", F.try_divide(F.aggregate("drops", F.lit(0.0), lambda a, b: a + b), F.size("drops")))
-        .drop("drops")
-        .withColumn("importance_rank", F.row_number().over(strongest_first))
+    labels = list(used_inputs)
+    input_no = F.col("input_no")
+    entries = (
+        F.struct(
+            F.lit(number).alias("label_no"),
+            F.col(SCORE_COLUMNS[label]).alias("score"),
+            F.col(label).alias("outcome"),
+            (input_no.isNull() | input_no.isin([INPUTS.index(name) for name in used_inputs[label]])).alias("matters"),
+        )
+        for number, label in enumerate(labels)
     )
+    variants = shuffled_variants(rows, repeats, seed).unionByName(rows, allowMissingColumns=True)
+    scored = scorer(variants).select("input_no", "repeat_no", F.inline(F.array(*entries))).where("matters")
+    variant = ["label_no", "input_no", "repeat_no"]
+    per_variant = score_metrics(scored, variant).select(*variant, "auc", "brier_score")
+    # One row per label, input and repeat, whatever the size of the frame.
+    measured = {row[:3]: row[3:] for row in per_variant.collect()}
+
+    ranking = []
+    for label_no, label in enumerate(labels):
+        auc, brier_score = measured.get((label_no, None, None), (None, None))
+        shuffled_areas = {
+            name: [measured.get((label_no, number, repeat), (auc,))[0] for repeat in range(repeats)]
+            for number, name in enumerate(INPUTS)
+        }
+        for rank, (name, drop) in enumerate(_largest_drops_first(auc, shuffled_areas), start=1):
+            ranking.append((label, name, auc, brier_score, drop, rank))
+    return small_frame(rows.sparkSession, ranking, IMPORTANCE)
+
+
+def _largest_drops_first(auc: float | None, shuffled_areas: Mapping[str, list]) -> list[tuple[str, float | None]]:
+    if auc is None:
+        return [(name, None) for name in shuffled_areas]
+    drops = {name: fmean(auc - area for area in areas) for name, areas in shuffled_areas.items()}
+    return sorted(drops.items(), key=itemgetter(1), reverse=True)

@@ -1,8 +1,11 @@
 """Ridge-penalised logistic models: an explainable baseline for the boosted trees."""
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,16 @@ from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.scaling import standard_scores
 from churnledger.models.scorecards import INTERCEPT
 from churnledger.models.training import can_learn
-from churnledger.rules import CATEGORICAL_INPUTS, LABELS, NUMERIC_INPUTS
+from churnledger.rules import LABELS, NUMERIC_INPUTS
 from churnledger.runtime import checkpoint, in_parallel, small_frame
 
+# MLlib nears the optimum quickly, but rare categories make its last digits cost a hundred more passes.
+# Newton steps get them in two or three, as long as a square matrix of the terms stays small.
+_MAX_NEWTON_TERMS = 512
+_MAX_NEWTON_STEPS = 10
+_ROUGH_TOLERANCE = 1e-6
+_FINE_TOLERANCE = 1e-12
 _MAX_PASSES = 1000
-_TOLERANCE = 1e-12
 
 
 def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -27,30 +35,57 @@ def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     """
     spark = frame.sparkSession
     frame = checkpoint(frame)
+    labels = [label for label in LABELS if can_learn(frame, label, min_rows=1)]
     encoding = Encoding.learn(frame, keep_null=False)
     examples = fitting_rows(encoding.with_vector(frame, standard_scores(frame, NUMERIC_INPUTS).get), *LABELS)
-    numeric_terms = {encoding.first_slot(name): name for name in NUMERIC_INPUTS}
-
-    def odds_ratios(label: str) -> list[tuple]:
-        model = LogisticRegression(
-            featuresCol=VECTOR,
-            labelCol=label,
-            regParam=2 * penalty,
-            standardization=False,
-            maxIter=_MAX_PASSES,
-            tol=_TOLERANCE,
-        ).fit(examples)
-        slots = [(label, slot, numeric_terms.get(slot), math.exp(w)) for slot, w in enumerate(model.coefficients.toArray())]
-        return [(label, None, INTERCEPT, math.exp(model.intercept)), *slots]
-
-    fitted = in_parallel(spark, odds_ratios, [label for label in LABELS if can_learn(frame, label, min_rows=1)])
-    ratios = small_frame(
-        spark, [row for rows in fitted for row in rows], "label_name string, slot bigint, term string, odds_ratio double"
+    fitted = in_parallel(spark, lambda label: _fit(examples, label, encoding.width, penalty), labels)
+    weights = small_frame(
+        spark,
+        [(label, *entry) for label, fit in zip(labels, fitted, strict=True) for entry in enumerate(fit)],
+        "label_name string, slot int, weight double",
     )
-    first_slot = F.coalesce(*(F.when(F.col("input_name") == name, encoding.first_slot(name)) for name in CATEGORICAL_INPUTS))
-    indicators = encoding.categories.select(
-        (first_slot + F.col("position")).alias("slot"), F.concat_ws("=", "input_name", "category").alias("indicator")
-    )
-    return ratios.join(indicators, "slot", "left").select(
-        "label_name", F.coalesce("term", "indicator").alias("term"), "odds_ratio"
+    return weights.join(encoding.slot_names(), "slot", "left").select(
+        "label_name", F.coalesce("slot_name", F.lit(INTERCEPT)).alias("term"), F.exp("weight").alias("odds_ratio")
     )
+
+
+def _fit(examples: DataFrame, label: str, width: int, penalty: float) -> np.ndarray:
+    """The weight of each slot, and then the intercept."""
+    use_newton = width < _MAX_NEWTON_TERMS
+    model = LogisticRegression(
+        featuresCol=VECTOR,
+        labelCol=label,
+        regParam=2 * penalty,
+        standardization=False,
+        maxIter=_MAX_PASSES,
+        tol=_ROUGH_TOLERANCE if use_newton else _FINE_TOLERANCE,
+    ).fit(examples)
+    weights = np.append(model.coefficients.toArray(), model.intercept)
+
+    terms = examples.select(F.array_append(vector_to_array(VECTOR), 1.0).alias("x"), F.col(label).alias("y"))
+    ridge = np.append(np.full(width, 2 * penalty * examples.count()), 0.0)
+    for _ in range(_MAX_NEWTON_STEPS if use_newton else 0):
+        gradient, hessian = _loss_derivatives(terms, weights)
+        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
+        weights = weights - step
+        # The error left after a Newton step is about that step's square.
+        if step @ step < _FINE_TOLERANCE:
+            break
+    return weights
+
+
+def _loss_derivatives(terms: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and Hessian of the summed log loss. Each task contributes one small matrix."""
+    size = len(weights)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size + 1, size))
+        for batch in batches:
+            x = batch["x"].flatten().to_numpy().reshape(-1, size)
+            risk = (1 + np.tanh(x @ weights / 2)) / 2
+            sums += np.vstack([risk - batch["y"].to_numpy(), x.T * (risk * (1 - risk))]) @ x
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    cells = terms.mapInArrow(partial_sums, "cell bigint, part double").groupBy("cell").sum("part").collect()
+    sums = np.array([total for _, total in sorted(cells)]).reshape(size + 1, size)
+    return sums[0], sums[1:]

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.functions.numbers import spread
+
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column centred and divided by its population standard deviation in ``rows``; 0 if constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    moments = rows.agg(*(F.struct(F.avg(name), spread(name)) for name in columns)).first()
     return {
-        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(columns, moments, strict=True)
+        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(columns, moments, strict=True)
     }

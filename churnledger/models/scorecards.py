@@ -1,6 +1,6 @@
 """Hand-set logistic scorecards: stored models that score without any training."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.models.importance import TOP_INPUTS, permutation_importance
-from churnledger.rules import CATEGORICAL_INPUTS, LABELS, NUMERIC_INPUTS
+from churnledger.rules import CATEGORICAL_INPUTS, INPUTS, LABELS, NUMERIC_INPUTS, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, collect_at_most
-from churnledger.sources import schemas
 
 INTERCEPT = "intercept"
 
@@ -25,6 +24,10 @@ class Scorecard:
     weights: dict[str, float] = field(default_factory=dict)
     category_weights: dict[str, dict[str, float]] = field(default_factory=dict)
 
+    def inputs(self) -> list[str]:
+        """The inputs that have a term."""
+        return [name for name in INPUTS if name in self.weights or name in self.category_weights]
+
     def probability(self) -> Column:
         """The logistic function of the weighted sum. A null or unlisted category adds nothing."""
         logit = F.lit(self.weights.get(INTERCEPT, 0.0))
@@ -57,18 +60,17 @@ def read_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
 
 def scorecard_scores(inputs: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
     """One score per row of model inputs and scorecard, in the columns of the score table."""
-    return _with_scores(inputs, scorecards).select(*schemas.SCORES.names)
+    scores = (F.struct(F.lit(label), scorecard.probability()) for label, scorecard in sorted(scorecards.items()))
+    typed = F.array(*scores).cast("array<struct<label_name: string, score: double>>")
+    return inputs.select("as_of_date", "customer_id", F.inline(typed))
 
 
 def scorecard_importance(frame: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
     """Permutation importance of every input for both risks' scorecards, over all of a training frame."""
     both_risks = {label: scorecards.get(label, Scorecard()) for label in LABELS}
-    label_value = F.coalesce(*(F.when(F.col("label_name") == label, F.col(label)) for label in LABELS))
-
-    def scorer(rows: DataFrame) -> DataFrame:
-        return _with_scores(rows, both_risks).withColumn("label_value", label_value)
-
-    return permutation_importance(checkpoint(frame), scorer, LABELS).select(
+    scores = {SCORE_COLUMNS[label]: scorecard.probability() for label, scorecard in both_risks.items()}
+    used_inputs = {label: scorecard.inputs() for label, scorecard in both_risks.items()}
+    return permutation_importance(checkpoint(frame), lambda rows: rows.withColumns(scores), used_inputs).select(
         "label_name",
         "input_name",
         F.col("auc").alias("base_auc"),
@@ -76,8 +78,3 @@ def scorecard_importance(frame: DataFrame, scorecards: Mapping[str, Scorecard])
         "importance_rank",
         (F.col("importance_rank") <= TOP_INPUTS).alias("top_five"),
     )
-
-
-def _with_scores(rows: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
-    scores = (F.struct(F.lit(label), scorecard.probability()) for label, scorecard in sorted(scorecards.items()))
-    return rows.select("*", F.inline(F.array(*scores).cast("array<struct<label_name: string, score: double>>")))

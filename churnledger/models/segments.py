@@ -10,7 +10,7 @@ from churnledger.models.encoding import VECTOR
 from churnledger.models.scaling import standard_scores
 from churnledger.operators.ordering import top_ranked
 from churnledger.rules import SEED
-from churnledger.runtime import checkpoint, small_frame
+from churnledger.runtime import checkpoint
 
 AXES = ("avg_data_usage_mb_30d", "avg_voice_minutes_30d", "avg_days_to_pay_90d", "monthly_charges")
 
@@ -31,12 +31,12 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
     distinct = points.groupBy(*AXES).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("weight"))
     examples = fitting_rows(assemble(checkpoint(distinct)), "weight")
     attainable = min(segments, examples.count())
-    if not attainable:
-        return small_frame(inputs.sparkSession, [], "customer_id string, segment int, distance double")
+    if attainable <= 1:
+        return customers.select("customer_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
+    clustering = KMeans(featuresCol=VECTOR, predictionCol="cluster", weightCol="weight", k=attainable)
     # A start can lose one of its clusters on the way; another start is then tried.
     for start in range(_MAX_STARTS):
-        clustering = KMeans(featuresCol=VECTOR, predictionCol="cluster", weightCol="weight", k=segments)
         model = clustering.setMaxIter(_MAX_PASSES).setSeed(seed + start).fit(examples)
         assigned = model.transform(assemble(points))
         centres = checkpoint(

@@ -6,6 +6,7 @@ risk without the other, and each needs its own decision threshold.
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel
 from churnledger.models.importance import permutation_importance
 from churnledger.operators.sampling import class_sizes, stratified_split
-from churnledger.rules import LABELS
+from churnledger.rules import INPUTS, LABELS, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, small_frame
 from churnledger.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 
@@ -55,11 +56,13 @@ class TrainedModel:
 
     def scores(self) -> DataFrame:
         """``SPLIT_SCORES``: the probability of every training and holdout customer."""
-        return self._score(self.split).select(*SPLIT_SCORES.names)
+        labelled = self.split.withColumns({"label_name": F.lit(self.label), "label_value": F.col(self.label)})
+        return self.model.score(labelled).select(*SPLIT_SCORES.names)
 
     def evaluation(self) -> DataFrame:
         """``EVALUATION``: the holdout's AUC and Brier score, and each input's permutation importance."""
-        importance = permutation_importance(self.split.where("in_holdout"), self._score, [self.label])
+        scorer = partial(self.model.score, column=SCORE_COLUMNS[self.label])
+        importance = permutation_importance(self.split.where("in_holdout"), scorer, {self.label: INPUTS})
         sizes = {"n_train": F.lit(self.n_train).cast("bigint"), "n_holdout": F.lit(self.n_holdout).cast("bigint")}
         return importance.withColumns(sizes).select(*EVALUATION.names)
 
@@ -74,9 +77,6 @@ class TrainedModel:
         ]
         return small_frame(self.split.sparkSession, rows, LOSS_CURVE)
 
-    def _score(self, rows: DataFrame) -> DataFrame:
-        return self.model.score(rows).withColumns({"label_name": F.lit(self.label), "label_value": F.col(self.label)})
-
 
 def can_learn(frame: DataFrame, label: str, classes: int = 2, min_rows: int = MIN_ROWS_PER_CLASS) -> bool:
     """Whether each of the label's classes has enough rows. Logs the class sizes if not."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import is_bill, is_late_bill
-from churnledger.operators.joins import lookup_join
+from churnledger.operators.joins import lookup_join, prefilter
 from churnledger.operators.usage_audits import READINGS
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint
@@ -22,8 +22,21 @@ ACCEPTED = "accepted"
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """One row per ``feed_id``. Rows that share one are copies, so any of them will do."""
-    return feed.dropDuplicates(["feed_id"])
+    """Each feed row once. Rows that share a ``feed_id`` are copies in every column.
+
+    On a stream, use the update output mode: each row then appears in the micro-batch that first
+    brings it. ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation
+    combines them before the shuffle. ``current_timestamp`` is the batch's own time, also in a replay.
+    """
+    if not feed.isStreaming:
+        return feed.distinct()
+    return (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("first_seen_now"))
+        .where("first_seen_now")
+        .select(*feed.columns)
+    )
 
 
 def screen_keys(feed: DataFrame, customers: DataFrame) -> DataFrame:
@@ -65,11 +78,14 @@ def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
 def merge_changes(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per customer in ``deliveries``: how many days merging them into ``usage`` replaces and inserts."""
     days = checkpoint(deliveries.select(*CUSTOMER_DAY).distinct())
-    replaced = lookup_join(usage.select(*CUSTOMER_DAY), days, CUSTOMER_DAY, "left_semi").distinct()
+    stored_days = prefilter(usage.select(*CUSTOMER_DAY), days).distinct()
     return (
-        days.join(replaced.withColumn("was_stored", F.lit(True)), list(CUSTOMER_DAY), "left")
+        days.join(stored_days.withColumn("was_stored", F.lit(True)), list(CUSTOMER_DAY), "left")
         .groupBy("customer_id")
-        .agg(F.count("was_stored").alias("n_days_replaced"), F.count_if(F.isnull("was_stored")).alias("n_days_inserted"))
+        .agg(
+            F.count("was_stored").alias("n_days_replaced"),
+            F.count_if(F.isnull("was_stored")).alias("n_days_inserted"),
+        )
     )
 
 
@@ -90,5 +106,6 @@ def merge_account(merged: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_
 
 def stale_snapshot_keys(deliveries: DataFrame, dates: Sequence[date], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``as_of_date`` and ``customer_id`` of the snapshot rows whose look-back holds a delivered day."""
-    affected = F.filter(F.lit(list(dates)).cast("array<date>"), lambda day: F.datediff(day, "event_date").between(0, rules.lookback_days))
+    stored_dates = F.lit(list(dates)).cast("array<date>")
+    affected = F.filter(stored_dates, lambda day: F.datediff(day, "event_date").between(0, rules.lookback_days))
     return deliveries.select(F.explode(affected).alias("as_of_date"), "customer_id").distinct()

@@ -7,7 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.functions.predicates import dated_between, has_churned, is_bill, is_late_bill
+from churnledger.functions.numbers import spread
+from churnledger.functions.predicates import has_churned, in_lookback, is_bill, is_late_bill
 from churnledger.operators.frames import each_label
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.ordering import running_totals
@@ -77,7 +78,7 @@ def payment_leakage(usage: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES)
     delay = F.col("days_to_pay")
     age = F.datediff(F.lit(as_of), "event_date")
     return (
-        usage.where(dated_between(rules.lookback_start(as_of), as_of) & is_bill() & delay.isNotNull())
+        usage.where(in_lookback([as_of], rules) & is_bill() & delay.isNotNull())
         .groupBy("customer_id")
         .agg(
             F.count_if(delay > age).cast("int").alias("n_open_bills"),
@@ -110,7 +111,7 @@ def input_correlations(frame: DataFrame) -> DataFrame:
     pairs = list(combinations(columns, 2))
     moments = frame.select(*(F.col(name).cast("double") for name in columns)).agg(
         F.count("*").alias("n_rows"),
-        F.map_from_arrays(F.lit(columns), F.array(*map(F.stddev_pop, columns))).alias("spreads"),
+        F.map_from_arrays(F.lit(columns), F.array(*map(spread, columns))).alias("spreads"),
         F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances"),
     )
     column_a, column_b = (F.get(F.lit(list(names)), "pair") for names in zip(*pairs, strict=True))

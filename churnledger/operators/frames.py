@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import flag
-from churnledger.functions.predicates import dated_between, has_churned
+from churnledger.functions.predicates import has_churned, in_horizon
 from churnledger.operators.labels import first_late_day, late_days_by_customer
 from churnledger.rules import CHURN, DEFAULT_RULES, INPUTS, LABELS, LATE_PAYMENT, NUMERIC_INPUTS, Rules
 
@@ -39,7 +39,7 @@ def training_frames(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The model inputs of the snapshots of ``dates``, each row with both labels for its own date."""
-    ahead = usage.where(dated_between(rules.horizon_start(min(dates)), rules.horizon_end(max(dates))))
+    ahead = usage.where(in_horizon(dates, rules))
     return (
         model_inputs(snapshots.where(F.col("as_of_date").isin(list(dates))), customers)
         .join(late_days_by_customer(ahead, rules), "customer_id", "left")

@@ -26,7 +26,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     the result is exactly that of the plain join.
 
     Prefer aggregating the facts by key where the job allows it. Both sides may be computed
-    twice here, so pass scans or checkpoints rather than expensive plans.
+    twice here, so pass scans or checkpoints rather than expensive plans, and filter and trim the
+    facts beforehand: the optimiser moves nothing past the salt.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"a lookup join is one of {_SUPPORTED}, not {how!r}")
@@ -45,6 +46,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
 
 
+def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the facts that match a row of ``wanted``: only those, if that takes no shuffle.
+
+    This goes in front of an aggregation whose result is narrowed to the wanted keys anyway.
+    """
+    if not _fits_in_a_broadcast(wanted):
+        return facts
+    return facts.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*facts.columns)
+
+
 def _fits_in_a_broadcast(rows: DataFrame) -> bool:
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

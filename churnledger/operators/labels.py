@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import flag
-from churnledger.functions.predicates import dated_between, is_dated, is_late_bill
+from churnledger.functions.predicates import in_horizon, is_dated, is_late_bill
 from churnledger.rules import DEFAULT_RULES, LATE_PAYMENT, Rules
 
 
 def late_payment_labels(usage: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each customer with usage in the horizon after ``as_of``: 1 if a bill there is late, else 0."""
     return (
-        usage.where(dated_between(rules.horizon_start(as_of), rules.horizon_end(as_of)))
+        usage.where(in_horizon([as_of], rules))
         .groupBy("customer_id")
         .agg(F.max(flag(is_late_bill(rules))).alias(LATE_PAYMENT))
     )

@@ -6,16 +6,12 @@ sorted by a single task. Unless other columns are named, rows carry a ``score``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import probability_bin
 from churnledger.operators.ordering import SLICE, range_slices, running_totals, sum_before, with_position
 
-# Counts of pairs pass 2 ** 63 at a few billion rows. Decimals keep them exact, so that equal
-# rankings have exactly equal areas.
-_EXACT_COUNT = "decimal(19, 0)"
-
 
 def score_metrics(
     rows: DataFrame,
@@ -43,7 +39,7 @@ def score_metrics(
         .groupBy(*groups, SLICE)
         .agg(
             *carried,
-            F.sum(positives.cast(_EXACT_COUNT) * (2 * F.col("beaten") + negatives)).alias("half_wins"),
+            F.sum(half_wins(positives, F.col("beaten"), negatives)).alias("half_wins"),
             F.sum((positives + negatives) * value).alias("score_sum"),
             F.sum(positives * (1 - value) ** 2 + negatives * value**2).alias("squared_error"),
         )
@@ -53,7 +49,7 @@ def score_metrics(
         .groupBy(*groups)
         .agg(
             *carried,
-            F.sum(F.col("half_wins") + positives.cast(_EXACT_COUNT) * (2 * F.col("beaten"))).alias("half_wins"),
+            F.sum(F.col("half_wins") + half_wins(positives, F.col("beaten"), F.lit(0))).alias("half_wins"),
             F.sum("score_sum").alias("score_sum"),
             F.sum("squared_error").alias("squared_error"),
         )
@@ -72,6 +68,15 @@ def score_metrics(
     )
 
 
+def half_wins(positives: Column, beaten: Column, tied: Column) -> Column:
+    """Twice the pairs that some positives win, given the negatives that score lower and the same.
+
+    Counts of pairs pass 2 ** 63 at a few billion rows. Decimals keep them exact, so that equal
+    rankings have exactly equal areas in whatever order they are summed.
+    """
+    return positives.cast("decimal(19, 0)") * (2 * beaten + tied)
+
+
 def class_counts(
     rows: DataFrame, groups: Sequence[str], score: str = "score", outcome: str = "outcome", sums: Sequence[str] = ()
 ) -> DataFrame:
@@ -115,7 +120,8 @@ def calibration_table(rows: DataFrame, groups: Sequence[str], bins: int = 10) ->
 
 def gains_by_decile(rows: DataFrame, groups: Sequence[str], tie_breaker: str) -> DataFrame:
     """The positives that each tenth of the rows captures, highest scores first, with gain and lift."""
-    ranked = with_position(rows.select(*groups, "score", "outcome", tie_breaker), groups, [F.desc("score"), tie_breaker])
+    scores = rows.select(*groups, "score", "outcome", tie_breaker)
+    ranked = with_position(scores, groups, [F.desc("score"), tie_breaker])
     decile = F.expr("1 + 10 * position div group_size").cast("int")
     deciles = ranked.groupBy(*groups, decile.alias("decile")).agg(
         F.count("*").alias("n_scores"), F.sum("outcome").alias("n_positive"), F.min("score").alias("min_score")

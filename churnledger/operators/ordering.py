@@ -16,6 +16,8 @@ SLICE = "_slice"
 
 # A shuffled group is cut into 2 ** 14 slices by the leading bits of its random keys.
 _RANDOM_SLICE_BITS = 14
+# A bounded slice has at most 2 ** 20 rows.
+_BOUNDED_SLICE_BITS = 20
 
 Order = Sequence[Column | str]
 
@@ -29,6 +31,12 @@ def range_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFr
     return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def bounded_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """Like ``range_slices``, at the price of a sort, with slices small enough for a task to hold in memory."""
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    return ordered.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), _BOUNDED_SLICE_BITS))
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum over a window's earlier rows; 0 on its first row."""
     return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnledger.functions.predicates import dated_between, is_bill, is_dated, is_late_bill
+from churnledger.functions.predicates import in_lookback, is_bill, is_dated, is_late_bill
 from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import running_totals, top_ranked
 from churnledger.rules import DEFAULT_RULES, Rules
+from churnledger.sources.schemas import DATE, DOUBLE, STRING, schema
 
 VERY_LATE_AFTER_DAYS = 30
 
+LATE_DAYS = schema(customer_id=STRING, late_day=DATE, worst_days_to_pay=DOUBLE)
+
 
 def delay_aging(usage: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bills per month and payment method by how late they were paid, with exact delay percentiles."""
@@ -80,7 +83,7 @@ def late_payer_watchlist(
 ) -> DataFrame:
     """The ``size`` customers of each contract with the most, then the longest, delays in the look-back."""
     late_payers = (
-        usage.where(dated_between(rules.lookback_start(as_of), as_of) & is_late_bill(rules))
+        usage.where(in_lookback([as_of], rules) & is_late_bill(rules))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_late_bills"),
@@ -94,17 +97,20 @@ def late_payer_watchlist(
     return ranked.select("contract", "list_rank", *late_payers.columns)
 
 
-def worst_delay_per_late_day(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer and ``late_day``, a date on which they have a late bill."""
-    return (
-        usage.where(is_dated() & is_late_bill(rules))
-        .groupBy("customer_id", F.col("event_date").alias("late_day"))
-        .agg(F.max("days_to_pay").alias("worst_days_to_pay"))
+def late_bills(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every dated late bill, in the columns of ``LATE_DAYS``."""
+    return usage.where(is_dated() & is_late_bill(rules)).select(
+        "customer_id", F.col("event_date").alias("late_day"), F.col("days_to_pay").alias("worst_days_to_pay")
     )
 
 
+def worst_per_late_day(bills: DataFrame) -> DataFrame:
+    """``LATE_DAYS``: ``late_bills`` reduced to one row per customer and day."""
+    return bills.groupBy("customer_id", "late_day").agg(F.max("worst_days_to_pay").alias("worst_days_to_pay"))
+
+
 def repeat_late_alerts(late_days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of ``worst_delay_per_late_day`` that follow another late day within the look-back."""
+    """The rows of ``worst_per_late_day`` that follow another late day within the look-back."""
     earlier = (
         Window.partitionBy("customer_id").orderBy(F.unix_date("late_day")).rangeBetween(-rules.lookback_days, -1)
     )

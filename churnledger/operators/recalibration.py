@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.operators.metrics import class_counts
-from churnledger.operators.ordering import SLICE, range_slices
+from churnledger.operators.ordering import SLICE, bounded_slices
 from churnledger.runtime import checkpoint
 from churnledger.sources.schemas import DOUBLE, schema
 
@@ -24,7 +24,7 @@ def isotonic_mapping(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = class_counts(outcomes, groups).select(
         *groups, "score", "n_positive", (F.col("n_positive") + F.col("n_negative")).alias("n_scores")
     )
-    local = checkpoint(_pool(range_slices(counts, groups, ["score"]), [*groups, SLICE], "local_risk"))
+    local = checkpoint(_pool(bounded_slices(counts, groups, ["score"]), [*groups, SLICE], "local_risk"))
 
     pool_key = [*groups, SLICE, "local_risk"]
     pools = local.groupBy(*pool_key).agg(

@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.keyed_random import random_key
-from churnledger.operators.metrics import class_counts
+from churnledger.operators.metrics import class_counts, half_wins
 from churnledger.operators.ordering import running_totals
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
@@ -32,51 +32,52 @@ def auc_intervals(
 
     All three figures are null if a class is absent. Resamples that lack a class are skipped.
     """
+    # Packed into a struct, null group values match in joins.
     rows = checkpoint(outcomes.select(F.struct(*groups).alias("group"), "customer_id", "score", "outcome"))
-    positives, negatives = F.col("n_positive"), F.col("n_negative")
-    curve = running_totals(class_counts(rows, ["group"]), ["group"], ["score"], ["n_positive", "n_negative"])
-    passed = {
-        name: F.try_divide(F.col(f"{name}_before") + F.col(name) / 2, f"{name}_total")
-        for name in ("n_positive", "n_negative")
-    }
-    steps = checkpoint(
-        curve.select(
-            "group",
-            "score",
-            F.floor((passed["n_positive"] + passed["n_negative"]) * (CURVE_STEPS / 2)).alias("step"),
-            (positives * passed["n_negative"]).alias("wins"),
-            positives,
-        )
-    )
-    areas = steps.groupBy("group").agg(F.try_divide(F.sum("wins"), F.sum(positives)).alias("auc"))
-
-    bucketed = rows.withColumn("bucket", F.pmod(random_key(seed, "customer_id"), F.lit(BUCKETS)))
-    cells = (
-        class_counts(bucketed, ["group", "bucket"])
-        .join(steps.select("group", "score", "step").dropna(subset="step"), ["group", "score"])
-        .groupBy("group", "bucket", "step")
-        .agg(F.sum(positives).alias("n_positive"), F.sum(negatives).alias("n_negative"))
-        .select("group.*", "bucket", "step", positives, negatives)
-    )
+    curve = checkpoint(_roc_curve(rows))
     shifts = (
-        cells.groupBy(*groups)
+        _bucketed_counts(rows, curve, seed)
+        .groupBy(*groups)
         .applyInPandas(
             _percentile_shifts(list(groups), level, resamples, seed),
             schema(outcomes.select(*groups).schema, low_shift=DOUBLE, high_shift=DOUBLE),
         )
         .select(F.struct(*groups).alias("group"), "low_shift", "high_shift")
     )
+    n_pairs = F.sum("n_positive").cast("double") * F.sum("n_negative")
+    areas = curve.groupBy("group").agg(F.try_divide(F.sum("half_wins").cast("double"), 2 * n_pairs).alias("auc"))
     sizes = rows.groupBy("group").agg(F.count_distinct("customer_id").alias("n_customers"))
-    ends = {end: F.col("auc") + F.col(f"{end}_shift") for end in ("low", "high")}
+
+    def interval_end(end: str) -> Column:
+        shifted = F.col("auc") + F.col(f"{end}_shift")
+        return F.when(shifted < 0, 0.0).when(shifted > 1, 1.0).otherwise(shifted).alias(f"auc_{end}")
+
+    per_group = sizes.join(areas, "group").join(shifts, "group", "left")
+    return per_group.select("group.*", "n_customers", "auc", interval_end("low"), interval_end("high"))
+
+
+def _roc_curve(rows: DataFrame) -> DataFrame:
+    """Each distinct score's class counts, ``half_wins`` and ``step``, which is null if a class is absent."""
+    classes = ["n_positive", "n_negative"]
+    shares_passed = (F.try_divide(F.col(f"{name}_before") + F.col(name) / 2, f"{name}_total") for name in classes)
+    return running_totals(class_counts(rows, ["group"]), ["group"], ["score"], classes).select(
+        "group",
+        "score",
+        *classes,
+        half_wins(F.col("n_positive"), F.col("n_negative_before"), F.col("n_negative")).alias("half_wins"),
+        F.floor(sum(shares_passed) * (CURVE_STEPS / 2)).alias("step"),
+    )
+
+
+def _bucketed_counts(rows: DataFrame, curve: DataFrame, seed: int) -> DataFrame:
+    bucketed = rows.withColumn("bucket", F.pmod(random_key(seed, "customer_id"), F.lit(BUCKETS)))
+    # Counting first leaves at most one row per bucket for even the most heavily tied score.
     return (
-        sizes.join(areas, "group")
-        .join(shifts, "group", "left")
-        .select(
-            "group.*",
-            "n_customers",
-            "auc",
-            *(F.when(x < 0, 0.0).when(x > 1, 1.0).otherwise(x).alias(f"auc_{end}") for end, x in ends.items()),
-        )
+        class_counts(bucketed, ["group", "bucket"])
+        .join(curve.select("group", "score", "step").dropna(subset="step"), ["group", "score"])
+        .groupBy("group", "bucket", "step")
+        .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))
+        .select("group.*", "bucket", "step", "n_positive", "n_negative")
     )
 
 

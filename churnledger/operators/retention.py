@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnledger.functions.numbers import probability_bin
 from churnledger.functions.predicates import dated_between, has_churned, is_valid_score
 from churnledger.operators.ordering import top_ranked
-from churnledger.rules import CHURN, DEFAULT_RULES, LATE_PAYMENT, Rules
+from churnledger.rules import DEFAULT_RULES, SCORE_COLUMNS, Rules
 
 RISK_BANDS = 5
 
@@ -56,7 +56,7 @@ def current_scores(score_log: DataFrame, model_version: str) -> DataFrame:
     return (
         score_log.where((F.col("model_version") == model_version) & is_valid_score())
         .groupBy("customer_id")
-        .agg(newest(CHURN).alias("churn_score"), newest(LATE_PAYMENT).alias("late_score"))
+        .agg(*(newest(label).alias(column) for label, column in SCORE_COLUMNS.items()))
     )
 
 

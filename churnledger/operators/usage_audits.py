@@ -136,10 +136,12 @@ def reading_profile(export: DataFrame) -> DataFrame:
 
     Pass the rows as delivered: conforming them would hide their NaNs among the nulls.
     """
-    readings = export.select(*(F.col(name).cast("double") for name in READINGS))
+    readings = export.select(F.col("sms_count").alias("exact_sms"), *(F.col(name).cast("double") for name in READINGS))
     value = F.col("value")
+    # Doubles cannot tell all 64-bit counts apart.
+    exact_part = F.when(F.col("column_name") == "sms_count", F.col("exact_sms")).otherwise(0)
     profile = (
-        readings.unpivot([], list(READINGS), "column_name", "reading")
+        readings.unpivot("exact_sms", list(READINGS), "column_name", "reading")
         # Adding 0.0 turns -0.0 into 0.0.
         .withColumn("value", nan_to_null(F.col("reading")) + 0.0)
         .groupBy("column_name")
@@ -148,7 +150,7 @@ def reading_profile(export: DataFrame) -> DataFrame:
             F.count_if(F.isnan("reading")).alias("n_nan"),
             F.count(value).alias("n_values"),
             F.count_if(value < 0).alias("n_negative"),
-            F.count_distinct(value).alias("n_distinct"),
+            F.count_distinct(value, exact_part).alias("n_distinct"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
@@ -169,7 +171,11 @@ def orphan_usage(usage_by_origin: Mapping[str, DataFrame], customers: DataFrame)
     per_id = (
         reduce(DataFrame.unionByName, labelled)
         .groupBy("origin", "customer_id")
-        .agg(F.count("*").alias("n_rows"), F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("event_date").alias("first_day"),
+            F.max("event_date").alias("last_day"),
+        )
     )
     known = customers.select("customer_id").distinct()
     return per_id.join(known, "customer_id", "left_anti").select(*per_id.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnledger.operators import feed as feeds
 from churnledger.operators.features import feature_snapshots
-from churnledger.operators.joins import lookup_join
+from churnledger.operators.joins import prefilter
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, small_frame
 from churnledger.sources.schemas import BOOLEAN, INT, SNAPSHOTS, schema
@@ -72,7 +72,7 @@ def restate_snapshots(
         return small_frame(warehouse.spark, [], RESTATED)
 
     key = ["as_of_date", "customer_id"]
-    their_usage = lookup_join(merged_usage, stale.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    their_usage = prefilter(merged_usage, stale.select("customer_id").distinct())
     previous = features.read_dates(dates).select(
         *key, F.lit(False).alias("is_new"), F.col("late_payment_count_90d").alias("previous_late_payment_count_90d")
     )
@@ -82,6 +82,6 @@ def restate_snapshots(
         .join(previous, key, "left")
         .fillna({"is_new": True})
     )
-    features.upsert(restated, dates)
+    features.upsert(restated, dates, scope=stale)
     log.info("restated snapshot rows on %d dates", len(dates))
     return restated

@@ -27,6 +27,10 @@ class MissingSnapshot(LookupError):
     """The feature table was never refreshed for a date."""
 
 
+class MissingModels(LookupError):
+    """No models were ever saved in a warehouse."""
+
+
 @dataclass(frozen=True)
 class Training:
     """The fitted models by label, their ``EVALUATION`` rows, and the size of the frame behind them."""
@@ -57,7 +61,8 @@ def train_from_warehouse(
     for ranking in in_parallel(spark, lambda fit: fit.evaluation().collect(), trained):
         ranking.sort(key=lambda row: row.importance_rank)
         log.info(
-            "%(label_name)s: AUC %(auc)s, Brier score %(brier_score)s, %(n_train)d training and %(n_holdout)d holdout rows",
+            "%(label_name)s: AUC %(auc)s, Brier score %(brier_score)s, "
+            "%(n_train)d training and %(n_holdout)d holdout rows",
             ranking[0].asDict(),
         )
         for row in ranking[:TOP_INPUTS]:
@@ -83,7 +88,7 @@ def load_models(warehouse: Warehouse) -> dict[str, RiskModel]:
     spark = warehouse.spark
     current = files.read_text(spark, f"{warehouse.models}/current.json")
     if not current:
-        raise LookupError(f"{warehouse.models} holds no saved models; train first")
+        raise MissingModels(f"{warehouse.models} holds no saved models; train first")
     folders = json.loads(current)
     models = in_parallel(spark, lambda folder: RiskModel.load(spark, f"{warehouse.models}/{folder}"), folders.values())
     return dict(zip(folders, models, strict=True))
@@ -91,7 +96,8 @@ def load_models(warehouse: Warehouse) -> dict[str, RiskModel]:
 
 def score_with_saved_models(warehouse: Warehouse, inputs: DataFrame, as_of: date) -> DataFrame:
     """Replace the stored scores of ``as_of`` by the saved models' scores for that date's model inputs."""
-    scores = (model.score(inputs).withColumn("label_name", F.lit(label)) for label, model in load_models(warehouse).items())
+    models = load_models(warehouse)
+    scores = (model.score(inputs).withColumn("label_name", F.lit(label)) for label, model in models.items())
     return _store_scores(warehouse, union_all(warehouse.spark, scores, schemas.SCORES), as_of)
 
 
@@ -101,5 +107,6 @@ def score_with_scorecards(warehouse: Warehouse, inputs: DataFrame, as_of: date,
 
 
 def _store_scores(warehouse: Warehouse, scores: DataFrame, as_of: date) -> DataFrame:
-    log.info("stored %d scores for %s", warehouse.scores.replace_dates(scores, [as_of])[as_of], as_of)
+    warehouse.scores.replace_dates(scores, [as_of])
+    log.info("replaced the scores for %s in %s", as_of, warehouse.scores.path)
     return warehouse.scores.read_dates([as_of])

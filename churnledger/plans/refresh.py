@@ -11,7 +11,7 @@ from churnledger.operators.features import feature_snapshots
 from churnledger.operators.quality import Check, CheckResult
 from churnledger.plans.gate import pass_gate
 from churnledger.plans.loading import Sources, load_customers, load_usage
-from churnledger.rules import DEFAULT_RULES, Rules
+from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.runtime import side_by_side
 from churnledger.sources.warehouse import Warehouse
 
@@ -35,13 +35,21 @@ def refresh_snapshots(
     A date without rows is cleared. ``usage`` defaults to the warehouse's raw usage table.
     """
     dates = list(dates)
-    usage = warehouse.usage.read() if usage is None else usage
-    counts = warehouse.features.replace_dates(feature_snapshots(usage, dates, rules), dates)
+    if usage is None:
+        usage = warehouse.usage.read_dates(date_range(rules.lookback_start(min(dates)), max(dates)))
+    warehouse.features.replace_dates(feature_snapshots(usage, dates, rules), dates)
+    counts = warehouse.features.row_counts(dates)
     for day, n_rows in counts.items():
         log.info("stored %d feature rows for %s", n_rows, day)
     return counts
 
 
+def backfill(warehouse: Warehouse, dates: Iterable[date], rules: Rules = DEFAULT_RULES) -> dict[date, int]:
+    """``refresh_snapshots`` from the stored raw tables, behind the gate, since they may hold a refused delivery."""
+    pass_gate(warehouse)
+    return refresh_snapshots(warehouse, dates, rules=rules)
+
+
 def gated_refresh(
     warehouse: Warehouse,
     sources: Sources,

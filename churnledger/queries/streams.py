@@ -1,12 +1,16 @@
-"""The streaming jobs, each run from a new checkpoint until it has worked off the tables' present files."""
+"""The streaming jobs, each run until it has worked off the tables' present files.
+
+Given a ``folder`` of its own, a query keeps its checkpoint and tables there, and the next call
+processes only the files that arrived in between. Without one it starts afresh.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnledger.queries.common import new_warehouse
 from churnledger.runtime import scratch_folder
 from churnledger.sources.dataset import Dataset
+from churnledger.sources.warehouse import Warehouse
 from churnledger.streaming.feed_jobs import QualityMonitor, UsageIngest, UsageUpsert
 from churnledger.streaming.score_jobs import LiveRiskScores, ScoreOutcomes
 from churnledger.streaming.usage_jobs import ActivitySpells, LiveFeatures, RepeatLateAlerts, UsageWindows
@@ -15,63 +19,70 @@ LIVE_FEATURE_DATE = date(2026, 7, 31)
 LIVE_SCORE_DATE = date(2026, 8, 7)
 
 
-def stream_usage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every distinct feed row's verdict, read back from the usage and quarantine tables."""
     data = Dataset(spark, data_dir)
-    return UsageIngest(spark, scratch_folder(spark, "ingest"), data.customers()).catch_up(data.as_streams().feed())
+    return UsageIngest(spark, _or_new(spark, folder), data.customers()).catch_up(data.as_streams().feed())
 
 
-def stream_usage_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The latest delivery of every customer-day in the feed."""
-    return UsageUpsert(spark, scratch_folder(spark, "upsert")).catch_up(Dataset(spark, data_dir).as_streams().feed())
+    return UsageUpsert(spark, _or_new(spark, folder)).catch_up(Dataset(spark, data_dir).as_streams().feed())
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The referential check for every hour of the feed, with its redelivered and stale rows."""
     data = Dataset(spark, data_dir)
-    return QualityMonitor(spark, scratch_folder(spark, "monitor"), data.customers()).catch_up(data.as_streams().feed())
+    return QualityMonitor(spark, _or_new(spark, folder), data.customers()).catch_up(data.as_streams().feed())
 
 
-def stream_feature_snapshot(spark: SparkSession, data_dir: str, as_of: date = LIVE_FEATURE_DATE) -> DataFrame:
+def stream_feature_snapshot(
+    spark: SparkSession, data_dir: str, as_of: date = LIVE_FEATURE_DATE, folder: str | None = None
+) -> DataFrame:
     """The newest date's rows of a feature table that is kept current from the usage stream."""
-    job = LiveFeatures(spark, scratch_folder(spark, "features"), new_warehouse(spark).features, as_of)
+    folder = _or_new(spark, folder)
+    job = LiveFeatures(spark, folder, Warehouse(spark, folder).features, as_of)
     return job.catch_up(Dataset(spark, data_dir).as_streams().usage())
 
 
-def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_usage_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Sliding 30-day usage and late-bill figures per contract, one window per Saturday."""
     data = Dataset(spark, data_dir)
-    return UsageWindows(spark, scratch_folder(spark, "windows"), data.customers()).catch_up(data.as_streams().usage())
+    return UsageWindows(spark, _or_new(spark, folder), data.customers()).catch_up(data.as_streams().usage())
 
 
-def stream_repeat_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repeat_late_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """An alert for every time a customer pays late again within 90 days."""
-    job = RepeatLateAlerts(spark, scratch_folder(spark, "alerts"))
-    return job.catch_up(Dataset(spark, data_dir).as_streams().usage())
+    return RepeatLateAlerts(spark, _or_new(spark, folder)).catch_up(Dataset(spark, data_dir).as_streams().usage())
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_spells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each customer's spells of activity."""
-    job = ActivitySpells(spark, scratch_folder(spark, "spells"))
-    return job.catch_up(Dataset(spark, data_dir).as_streams().usage())
+    return ActivitySpells(spark, _or_new(spark, folder)).catch_up(Dataset(spark, data_dir).as_streams().usage())
 
 
-def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every logged late-payment score, matched with the first late bill that followed it."""
     streams = Dataset(spark, data_dir).as_streams()
-    return ScoreOutcomes(spark, scratch_folder(spark, "outcomes")).catch_up(streams.score_log(), streams.usage())
+    return ScoreOutcomes(spark, _or_new(spark, folder)).catch_up(streams.score_log(), streams.usage())
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str, as_of: date = LIVE_SCORE_DATE) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, as_of: date = LIVE_SCORE_DATE, folder: str | None = None
+) -> DataFrame:
     """A score table that starts from the usage history and is kept current from the feed."""
-    data = Dataset(spark, data_dir)
+    data, folder = Dataset(spark, data_dir), _or_new(spark, folder)
     job = LiveRiskScores(
         spark,
-        scratch_folder(spark, "scores"),
-        new_warehouse(spark).scores,
+        folder,
+        Warehouse(spark, folder).scores,
         as_of,
         history=data.usage(),
         customers=data.customers(),
         scorecard_terms=data.scorecard_terms(),
     )
     return job.catch_up(data.as_streams().feed())
+
+
+def _or_new(spark: SparkSession, folder: str | None) -> str:
+    return folder or scratch_folder(spark, "stream")

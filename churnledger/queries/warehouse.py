@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnledger.functions.predicates import in_lookback
 from churnledger.operators.feed import merge_account, merge_deliveries
 from churnledger.operators.usage_audits import daily_account
 from churnledger.plans.late_data import accept_deliveries, merge_feed, restate_snapshots
@@ -44,7 +45,7 @@ def usage_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_restatement(spark: SparkSession, data_dir: str, dates: Sequence[date] = RESTATED_DATES) -> DataFrame:
     """The rows of stored snapshots that the feed makes it necessary to restate."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    usage = data.usage()
+    usage = data.usage().where(in_lookback(dates))
     refresh_snapshots(warehouse, dates, usage)
     deliveries = accept_deliveries(warehouse, data.feed(), data.customers())
     return restate_snapshots(warehouse, merge_deliveries(usage, deliveries), deliveries)

@@ -20,6 +20,7 @@ INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 CHURN = "churn_label"
 LATE_PAYMENT = "late_payment_label"
 LABELS = (CHURN, LATE_PAYMENT)
+SCORE_COLUMNS = {CHURN: "churn_score", LATE_PAYMENT: "late_score"}
 
 
 @dataclass(frozen=True)

@@ -17,15 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a pattern."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The full paths that match a pattern, in sorted order."""
     file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
-
-
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    file_system, location = _resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> list[str]:

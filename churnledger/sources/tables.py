@@ -4,23 +4,31 @@ Every write can be repeated: running it again after a stop at any point gives th
 running it once. Writes are not isolated from each other, so a table has one writer at a time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import checkpoint, collect_at_most, small_frame
+from churnledger.runtime import collect_at_most, small_frame
 from churnledger.sources import files
 
-# More dates than any table has partitions for; lists of dates are collected under this bound.
+# More dates than any table has folders for; lists of dates are collected under this bound.
 MAX_DATES = 1_000_000
 
+_KEY_REFUSED = "a key is null, repeated or outside the dates being written"
+
 
 class KeyViolation(ValueError):
-    """Rows were refused because a key is null or repeated. The table is unchanged."""
+    """Rows were refused because of their keys. The table is unchanged."""
+
+
+class UnfinishedRewrite(RuntimeError):
+    """A table may be missing rows until the job that was rewriting it is run again."""
 
 
 @dataclass(frozen=True)
@@ -54,9 +62,9 @@ class DatedTable(Table):
 
     date_column: str
 
-    def read_dates(self, days: Iterable[date]) -> DataFrame:
+    def read_dates(self, days: Collection[date]) -> DataFrame:
         """The rows of exactly these dates, without listing the rest of the table."""
-        return self._read(*map(self._folder, set(days)))
+        return self._read(*map(self._folder, sorted(set(days))))
 
     def dates(self) -> list[date]:
         """The dates that have been written, even with no rows."""
@@ -65,35 +73,46 @@ class DatedTable(Table):
         return sorted(filter(self.has_date, days))
 
     def has_date(self, day: date) -> bool:
-        return files.any_match(self.spark, f"{self._folder(day)}/*.parquet")
+        return self._first_file(day) is not None
+
+    def row_counts(self, days: Collection[date]) -> dict[date, int]:
+        stored = dict(self.read_dates(days).groupBy(self.date_column).count().collect())
+        return {day: stored.get(day, 0) for day in sorted(days)}
 
     def replace(self, rows: DataFrame) -> None:
-        self._record_pending("")
+        if self._pending():
+            files.write_text(self.spark, self._pending_file, "")
         self._write(self._clustered(rows), "static")
 
-    def rewrite(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Replace ``days`` by ``rows`` that were computed from this very table.
+    def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Make ``rows`` all that the table holds for ``days``, clearing a date that gets none.
+
+        Other dates are not touched. ``rows`` must not come from this table; ``rewrite`` is for that.
+        """
+        self.recover()
+        with _key_errors():
+            self._swap_in(self._admit(rows, days), days)
+
+    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Like ``replace_dates``, for rows that are computed from this very table.
 
         Swapping a date's folder is not atomic, and its old rows are the only source of its new
         ones. So the new rows are first stored in full beside the table; if the swap then stops
         half way, ``recover`` finishes it. Call ``recover`` before reading the rows to rewrite.
         """
-        with files.staging_folder(self.spark, self._staging_root) as staged:
-            self._conform(rows).write.parquet(f"{staged}/rows")
-            files.write_text(self.spark, f"{staged}/dates", " ".join(map(str, set(days))))
-            self._record_pending(staged.rpartition("/")[2])
+        with files.staging_folder(self.spark, self._staging_root) as staged, _key_errors():
+            self._admit(rows, days).write.parquet(f"{staged}/rows")
+            files.write_text(self.spark, f"{staged}/dates", " ".join(map(str, days)))
+            files.write_text(self.spark, self._pending_file, staged.rpartition("/")[2])
             self.recover()
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are staged but not yet completely swapped in."""
-        pending = files.read_text(self.spark, self._pending_file)
-        if not pending:
-            return
-        staged = f"{self._staging_root}/{pending}"
-        rows = self.spark.read.schema(self.schema).parquet(f"{staged}/rows")
-        days = set(map(date.fromisoformat, files.read_text(self.spark, f"{staged}/dates").split()))
-        self._swap_in(rows, days, set(distinct_dates(rows, self.date_column)))
-        self._record_pending("")
+        if pending := self._pending():
+            staged = f"{self._staging_root}/{pending}"
+            days = [date.fromisoformat(day) for day in files.read_text(self.spark, f"{staged}/dates").split()]
+            self._swap_in(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"), days)
+            files.write_text(self.spark, self._pending_file, "")
 
     @property
     def _staging_root(self) -> str:
@@ -103,13 +122,24 @@ class DatedTable(Table):
     def _pending_file(self) -> str:
         return f"{self._staging_root}/pending"
 
-    def _record_pending(self, staged_name: str) -> None:
-        if files.read_text(self.spark, self._pending_file) != staged_name:
-            files.write_text(self.spark, self._pending_file, staged_name)
+    def _pending(self) -> str:
+        return files.read_text(self.spark, self._pending_file)
+
+    def _read(self, *folders: str) -> DataFrame:
+        if self._pending():
+            raise UnfinishedRewrite(f"a rewrite of {self.path} has not finished; run its job again")
+        return super()._read(*folders)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"
 
+    def _first_file(self, day: date) -> str | None:
+        return next(files.glob(self.spark, f"{self._folder(day)}/*.parquet"), None)
+
+    def _admit(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+        """The rows as they are to be stored."""
+        return self._conform(rows)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few, evenly sized files per date: adaptive execution splits large dates and joins small ones."""
         return rows.hint("rebalance", self.date_column)
@@ -118,67 +148,56 @@ class DatedTable(Table):
         writer = self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.date_column).parquet(self.path)
 
-    def _swap_in(self, rows: DataFrame, days: set[date], days_with_rows: set[date]) -> None:
-        if days_with_rows:
-            self._write(self._clustered(rows) if len(days_with_rows) > 1 else rows, "dynamic")
-        # A dynamic overwrite only touches dates that have rows, which would leave stale ones behind.
-        for day in days - days_with_rows:
-            nothing = small_frame(self.spark, [], self.schema).drop(self.date_column)
-            nothing.write.mode("overwrite").parquet(self._folder(day))
+    def _swap_in(self, rows: DataFrame, days: Collection[date]) -> None:
+        # A dynamic overwrite keeps the old rows until all new ones are written, but skips dates that get
+        # no rows. File names are unique to a write, so those dates are the ones whose files stay.
+        before = {day: self._first_file(day) for day in days}
+        self._write(self._clustered(rows) if len(before) > 1 else rows, "dynamic")
+        for day in before:
+            if self._first_file(day) == before[day]:
+                nothing = small_frame(self.spark, [], self.schema).drop(self.date_column)
+                nothing.write.mode("overwrite").parquet(self._folder(day))
 
 
 @dataclass(frozen=True)
 class SnapshotTable(DatedTable):
-    """A dated table in which ``key`` is never null and unique within each date."""
+    """A dated table that raises ``KeyViolation`` unless ``key`` is filled and unique within each date."""
 
     key: tuple[str, ...]
 
-    def replace_dates(self, rows: DataFrame, days: Iterable[date]) -> dict[date, int]:
-        """Make ``rows`` all that the table holds for ``days``, and return each date's row count.
+    def upsert(self, rows: DataFrame, days: Collection[date], scope: DataFrame) -> None:
+        """Within ``days``, replace the stored rows that match ``scope`` by ``rows``, and keep all others.
 
-        A date without rows is cleared, and other dates are not touched. ``rows`` must be
-        computable without this table; otherwise use ``rewrite``.
+        ``scope`` holds values of the date or key columns. A stored row in scope that has no
+        counterpart in ``rows`` is thereby removed.
         """
-        days = set(days)
-        rows = checkpoint(rows)
-        counts = self._validated_counts(rows, days)
         self.recover()
-        self._swap_in(rows, days, set(counts))
-        return {day: counts.get(day, 0) for day in sorted(days)}
-
-    def upsert(self, rows: DataFrame, days: Iterable[date], scope: DataFrame | None = None) -> None:
-        """Insert or update ``rows``, which lie within ``days``, and keep all other stored rows.
-
-        ``scope`` holds values of some key columns, covering at least those in ``rows``. Stored
-        rows of ``days`` that match it but have no counterpart in ``rows`` are removed.
-        """
-        days = set(days)
-        rows = checkpoint(self._conform(rows))
-        self._validated_counts(rows, days)
-        self.recover()
-        scope = rows.select(self.date_column, *self.key) if scope is None else scope
         kept = self.read_dates(days).join(scope, scope.columns, "left_anti")
-        self.rewrite(kept.unionByName(rows), days)
-
-    def _validated_counts(self, rows: DataFrame, days: set[date]) -> dict[date, int]:
-        key_is_null = F.array_contains(F.array(*map(F.isnull, self.key)), True)
-        per_date = (
-            rows.groupBy(self.date_column, *self.key)
-            .count()
-            .groupBy(self.date_column)
-            .agg(F.sum("count"), F.count_if((F.col("count") > 1) | key_is_null))
-        )
-        counts = {}
-        for day, n_rows, n_bad_keys in collect_at_most(per_date, MAX_DATES, "dates"):
-            if day not in days:
-                raise KeyViolation(f"rows dated {day} lie outside the dates being written to {self.path}")
-            if n_bad_keys:
-                raise KeyViolation(f"{n_bad_keys} keys for {day} are null or repeated; {self.path} refuses them")
-            counts[day] = n_rows
-        return counts
+        self.rewrite(kept.unionByName(self._conform(rows)), days)
+
+    def _admit(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+        # Checked while writing, which needs no extra pass, nor a shuffle if the rows were grouped by key.
+        key = [self.date_column, *self.key]
+        is_sound = F.col(self.date_column).isin(list(days)) & (F.col("_copies") == 1)
+        for name in self.key:
+            is_sound &= F.isnotnull(name)
+        complaint = F.concat(F.lit(f"{_KEY_REFUSED}: "), F.struct(*key).cast("string"))
+        counted = self._conform(rows).withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+        checked_date = F.when(is_sound, F.col(self.date_column)).otherwise(F.raise_error(complaint))
+        return counted.withColumn(self.date_column, checked_date).drop("_copies")
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, ascending."""
     days = rows.select(column).dropna().distinct()
     return sorted(day for (day,) in collect_at_most(days, MAX_DATES, "dates"))
+
+
+@contextmanager
+def _key_errors() -> Iterator[None]:
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if _KEY_REFUSED not in str(error):
+            raise
+        raise KeyViolation(error.getMessageParameters()["errorMessage"]) from error

@@ -1,5 +1,7 @@
 """The tables that the batch jobs keep under one folder."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from churnledger.sources import schemas
@@ -23,3 +25,6 @@ class Warehouse:
             spark, f"{folder}/risk_scores", schemas.SCORES, "as_of_date", ("customer_id", "label_name")
         )
         self.models = f"{folder}/models"
+
+    def report_path(self, as_of: date) -> str:
+        return f"{self.folder}/reports/{as_of}.html"

@@ -9,7 +9,7 @@ from churnledger.operators.quality import FAIL, OK
 from churnledger.runtime import checkpoint
 from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, FEED, QUARANTINE, STRING, TIMESTAMP, schema
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import AppendTable, UpsertTable
+from churnledger.streaming.sinks import AppendTable, UpsertTable, summed
 
 STALE_AFTER_DAYS = 30
 
@@ -26,6 +26,13 @@ DELIVERY_TOTALS = schema(
 HOURLY_COUNTS = schema(hour_start=TIMESTAMP, n_rows=BIGINT, n_redelivered=BIGINT, n_orphans=BIGINT, n_stale=BIGINT)
 
 
+def latest_delivery_totals(parts: DataFrame) -> DataFrame:
+    """A merge rule for customer-days: the parts of one delivery add up, and the latest delivery wins."""
+    deliveries = summed(*CUSTOMER_DAY, "received_at")(parts)
+    latest = F.max_by(F.struct(*deliveries.drop(*CUSTOMER_DAY).columns), "received_at").alias("latest")
+    return deliveries.groupBy(*CUSTOMER_DAY).agg(latest).select(*CUSTOMER_DAY, "latest.*")
+
+
 class UsageIngest(StreamJob):
     """Appends each feed row once: to ``usage`` if it is valid, else to ``quarantine`` with its verdict."""
 
@@ -51,25 +58,20 @@ class UsageIngest(StreamJob):
 class UsageUpsert(StreamJob):
     """Keeps the totals of each customer-day's latest delivery, whose rows may arrive apart and in any order."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.days = UpsertTable(spark, f"{folder}/customer_days", DELIVERY_TOTALS, CUSTOMER_DAY, ("received_at",))
+        self.days = UpsertTable(spark, f"{folder}/customer_days", DELIVERY_TOTALS, latest_delivery_totals)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return (
-            without_redeliveries(feed.dropna(subset=list(CUSTOMER_DAY)))
-            .groupBy(*CUSTOMER_DAY, "received_at")
-            .agg(
-                F.count("*").alias("n_rows"),
-                *(F.sum(name).alias(name) for name in ("data_usage_mb", "voice_minutes", "sms_count")),
-                F.count_if(is_bill()).alias("n_bills"),
-            )
-        )
+        return without_redeliveries(feed.dropna(subset=list(CUSTOMER_DAY)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch, batch_id)
+        parts = batch.groupBy(*CUSTOMER_DAY, "received_at").agg(
+            F.count("*").alias("n_rows"),
+            *(F.sum(name).alias(name) for name in ("data_usage_mb", "voice_minutes", "sms_count")),
+            F.count_if(is_bill()).alias("n_bills"),
+        )
+        self.days.upsert(parts, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -81,7 +83,7 @@ class QualityMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
         super().__init__(spark, folder)
         self.known = customers.select("customer_id", F.lit(True).alias("is_known"))
-        self.hours = UpsertTable(spark, f"{folder}/hours", HOURLY_COUNTS, ("hour_start",))
+        self.hours = UpsertTable(spark, f"{folder}/hours", HOURLY_COUNTS, summed("hour_start"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Truncating would pass through the session's time zone, which skips an hour each spring.
@@ -104,10 +106,9 @@ class QualityMonitor(StreamJob):
             )
             .join(self.known, "customer_id", "left")
             .withColumn("n_orphans", F.when(F.isnull("is_known"), F.col("n_rows")).otherwise(0))
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in HOURLY_COUNTS.names[1:]))
+            .select(*HOURLY_COUNTS.names)
         )
-        self.hours.add(increments, batch_id)
+        self.hours.upsert(self.hours.merge(increments), batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read().withColumn("status", F.when(F.col("n_orphans") == 0, OK).otherwise(FAIL))

@@ -5,28 +5,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from churnledger.functions.numbers import flag
-from churnledger.functions.predicates import dated_between, is_dated, is_late_bill, is_valid_score
+from churnledger.functions.predicates import in_lookback, is_valid_score
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
 from churnledger.operators.features import TOTALS, feature_snapshot, features_from_totals, usage_totals
 from churnledger.operators.feed import CUSTOMER_DAY, without_redeliveries
 from churnledger.operators.frames import model_inputs
-from churnledger.operators.joins import lookup_join
+from churnledger.operators.joins import lookup_join, prefilter
 from churnledger.operators.labels import first_late_day
+from churnledger.operators.payments import LATE_DAYS, late_bills, worst_per_late_day
 from churnledger.rules import DEFAULT_RULES, LATE_PAYMENT, Rules
 from churnledger.runtime import checkpoint
 from churnledger.sources import files
 from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from churnledger.sources.tables import SnapshotTable
+from churnledger.streaming.feed_jobs import latest_delivery_totals
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import UpsertTable
+from churnledger.streaming.sinks import UpsertTable, last_written
 
 DELIVERED_TOTALS = schema(schema(customer_id=STRING, event_date=DATE, received_at=TIMESTAMP), TOTALS)
 LOGGED_SCORES = schema(score_id=BIGINT, customer_id=STRING, as_of_date=DATE, score=DOUBLE)
 SETTLED_SCORES = schema(LOGGED_SCORES, first_late_day=DATE)
-LATE_PAYERS = schema(customer_id=STRING, late_days=ArrayType(DATE))
 
 
 class LiveRiskScores(StreamJob):
@@ -36,8 +36,6 @@ class LiveRiskScores(StreamJob):
     with every delivered day standing in for that day of their history.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -54,11 +52,11 @@ class LiveRiskScores(StreamJob):
         self.scores = scores
         self.as_of = as_of
         self.rules = rules
-        self.in_lookback = dated_between(rules.lookback_start(as_of), as_of)
+        self.in_lookback = in_lookback([as_of], rules)
         self.history = history.where(self.in_lookback)
         self.customers = customers
         self.scorecards = read_scorecards(scorecard_terms)
-        self.delivered = UpsertTable(spark, f"{folder}/delivered_days", DELIVERED_TOTALS, CUSTOMER_DAY, ("received_at",))
+        self.delivered = UpsertTable(spark, f"{folder}/delivered_days", DELIVERED_TOTALS, latest_delivery_totals)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         seeded = f"{self.folder}/seeded"
@@ -68,23 +66,19 @@ class LiveRiskScores(StreamJob):
         return super().start(*streams, every=every)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        relevant = feed.where(self.in_lookback & F.isnotnull("customer_id"))
-        return without_redeliveries(relevant).groupBy(*CUSTOMER_DAY, "received_at").agg(*usage_totals(self.rules))
+        return without_redeliveries(feed.where(self.in_lookback & F.isnotnull("customer_id")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = checkpoint(batch)
-        self.delivered.upsert(deliveries, batch_id)
-        affected = checkpoint(deliveries.select("customer_id").distinct())
+        totals = usage_totals(self.rules)
+        arrived = checkpoint(batch.groupBy(*CUSTOMER_DAY, "received_at").agg(*totals))
+        self.delivered.upsert(arrived, batch_id)
+        affected = checkpoint(arrived.select("customer_id").distinct())
 
         delivered = self.delivered.read(among=affected).drop("received_at")
-        stored = (
-            lookup_join(self.history, affected, ["customer_id"], "left_semi")
-            .groupBy(*CUSTOMER_DAY)
-            .agg(*usage_totals(self.rules))
-        )
+        stored = prefilter(self.history, affected).groupBy(*CUSTOMER_DAY).agg(*totals)
         days = stored.join(delivered, list(CUSTOMER_DAY), "left_anti").unionByName(delivered)
         snapshot = features_from_totals(days.withColumn("as_of_date", F.lit(self.as_of)), self.rules)
-        self.scores.upsert(self._score(snapshot), [self.as_of], scope=affected)
+        self.scores.upsert(self._score(snapshot.join(affected, "customer_id")), [self.as_of], scope=affected)
 
     def result(self) -> DataFrame:
         return self.scores.read_dates([self.as_of])
@@ -103,30 +97,26 @@ class ScoreOutcomes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.late_payers = UpsertTable(spark, f"{folder}/late_payers", LATE_PAYERS, ("customer_id",))
-        self.settled = UpsertTable(spark, f"{folder}/settled_scores", SETTLED_SCORES, ("score_id",))
+        self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
+        self.settled = UpsertTable(spark, f"{folder}/settled_scores", SETTLED_SCORES, last_written("score_id"))
 
     def transform(self, score_log: DataFrame, usage: DataFrame) -> DataFrame:
         scores = score_log.where((F.col("label_name") == LATE_PAYMENT) & F.isnotnull("customer_id") & is_valid_score())
-        late_bills = usage.where(is_dated() & is_late_bill(self.rules)).select(*CUSTOMER_DAY)
-        return scores.select(*LOGGED_SCORES.names).unionByName(late_bills, allowMissingColumns=True)
+        return scores.select(*LOGGED_SCORES.names).unionByName(late_bills(usage, self.rules), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
-        new_scores = batch.where(F.isnotnull("score_id")).select(*LOGGED_SCORES.names)
-        new_bills = batch.where(F.isnull("score_id")).select(*CUSTOMER_DAY)
-        billed = checkpoint(new_bills.select("customer_id").distinct())
+        new_scores, new_bills = batch.where(F.isnotnull("score_id")), batch.where(F.isnull("score_id"))
+        self.late_days.upsert(worst_per_late_day(new_bills), batch_id)
 
-        earlier_bills = self.late_payers.read(before=batch_id, among=batch.select("customer_id").distinct())
+        reopened = self.settled.read(before=batch_id, among=new_bills.select("customer_id").distinct())
+        unsettled = new_scores.select(*LOGGED_SCORES.names).union(reopened.select(*LOGGED_SCORES.names))
+        # A customer's set of late days is bounded by the calendar.
         late_days = checkpoint(
-            new_bills.union(earlier_bills.select("customer_id", F.explode("late_days")))
+            self.late_days.read(among=batch.select("customer_id").distinct())
             .groupBy("customer_id")
-            .agg(F.collect_set("event_date").alias("late_days"))
+            .agg(F.collect_set("late_day").alias("late_days"))
         )
-        self.late_payers.upsert(late_days.join(billed, "customer_id", "left_semi"), batch_id)
-
-        earlier_scores = self.settled.read(before=batch_id).select(*LOGGED_SCORES.names)
-        unsettled = new_scores.unionByName(lookup_join(earlier_scores, billed, ["customer_id"], "left_semi"))
         with_bills = lookup_join(unsettled, late_days, ["customer_id"], "left")
         self.settled.upsert(with_bills.withColumn("first_late_day", first_late_day(self.rules)), batch_id)
 

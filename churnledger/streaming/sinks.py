@@ -1,16 +1,39 @@
 """Parquet tables for micro-batch writers. A batch owns one folder, so replaying it just rewrites that folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import checkpoint
+from churnledger.operators.joins import lookup_join
 from churnledger.sources import files
 from churnledger.sources.schemas import BIGINT, schema
 from churnledger.sources.tables import Table
 
+# Reduces the rows that several batches wrote, each with its ``batch_id``, to a table's current rows.
+MergeRule = Callable[[DataFrame], DataFrame]
+
+
+def last_written(*key: str) -> MergeRule:
+    """A batch's rows for a key replace all earlier rows of that key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest = F.max("batch_id").over(Window.partitionBy(*key))
+        return rows.withColumn("is_newest", F.col("batch_id") == newest).where("is_newest")
+
+    return merge
+
+
+def summed(*key: str) -> MergeRule:
+    """All other columns add up per key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key, "batch_id").columns))
+
+    return merge
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -30,51 +53,43 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``, whose writes cost only as much as the rows that change.
+    """A keyed table whose writes cost only as much as the rows that change.
 
-    Batches append their rows, and reading picks each key's winner: the row greatest in
-    ``precedence``, and then the one written last. Every ``compact_every`` batches the winners
-    start a new generation folder, after which older generations are never read and may be expired.
+    Batches append their changes, and reading applies the ``merge`` rule. Every ``compact_every``
+    batches the merged rows start a new generation folder, which bounds both the work of a read and
+    the versions of a key. Older generations are never read again and may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: tuple[str, ...]
-    precedence: tuple[str, ...] = ()
+    merge: MergeRule
     compact_every: int = 16
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
         generation = self._generation()
         if batch_id - generation >= self.compact_every:
             generation = batch_id
-            self._changes(generation).append(self.read(before=batch_id), batch_id - 1)
-            files.write_text(self.spark, f"{self._changes(generation).path}/_COMPLETE", "")
-        self._changes(generation).append(rows, batch_id)
-
-    def add(self, increments: DataFrame, batch_id: int) -> None:
-        """Upsert the stored values plus ``increments``, for a table whose other columns are all sums."""
-        key = F.struct(*self.key).alias("key")
-        increments = checkpoint(increments)
-        stored = self.read(before=batch_id).select("*", key).join(increments.select(key), "key", "left_semi")
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
-        self.upsert(increments.unionByName(stored.drop("key")).groupBy(*self.key).agg(*sums), batch_id)
+            self._log(generation).append(self.read(before=batch_id), batch_id - 1)
+            files.write_text(self.spark, f"{self._log(generation).path}/_COMPLETE", "")
+        self._log(generation).append(changes, batch_id)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a batch; ``among`` narrows it to values of key columns."""
-        rows = self._changes(self._generation()).read()
+        """The table as it is, or as it was ``before`` the batch being written.
+
+        ``among`` narrows it to distinct values of columns that never change within a key.
+        """
+        rows = self._log(self._generation()).read()
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        values = F.struct(*(name for name in self.schema.names if name not in self.key))
-        winner = F.max_by(values, F.struct(*self.precedence, "batch_id")).alias("winner")
-        return rows.groupBy(*self.key).agg(winner).select(*self.key, "winner.*").select(*self.schema.names)
+            rows = lookup_join(rows, among, among.columns, "left_semi")
+        return self.merge(rows).select(*self.schema.names)
 
     def _generation(self) -> int:
         """The first batch of the newest complete generation."""
         markers = files.glob(self.spark, f"{self.path}/generation-*/_COMPLETE")
         return max((int(marker.split("/")[-2].removeprefix("generation-")) for marker in markers), default=0)
 
-    def _changes(self, generation: int) -> AppendTable:
+    def _log(self, generation: int) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/generation-{generation}", self.schema)

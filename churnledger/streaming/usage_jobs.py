@@ -7,26 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import is_dated
+from churnledger.operators import activity
 from churnledger.operators.features import TOTALS, feature_snapshot, usage_totals
 from churnledger.operators.joins import lookup_join
-from churnledger.operators.payments import repeat_late_alerts, worst_delay_per_late_day
+from churnledger.operators.payments import LATE_DAYS, late_bills, repeat_late_alerts, worst_per_late_day
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint
 from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
-from churnledger.sources.tables import SnapshotTable, Table
+from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import UpsertTable
-
-MAX_PAUSE_DAYS = 7
+from churnledger.streaming.sinks import UpsertTable, last_written, summed
 
 WINDOW_TOTALS = schema(schema(window_end=DATE, contract=STRING, n_rows=BIGINT), TOTALS)
-LATE_DAYS = schema(customer_id=STRING, late_day=DATE, worst_days_to_pay=DOUBLE)
 ALERTS = schema(
     customer_id=STRING, late_day=DATE, previous_late_day=DATE, n_earlier_late_days=INT, worst_days_to_pay=DOUBLE
 )
-SPELLS = schema(customer_id=STRING, first_day=DATE, last_day=DATE, n_active_days=INT, n_rows=BIGINT)
-
-_DAY_SECONDS = 24 * 60 * 60
 
 
 class LiveFeatures(StreamJob):
@@ -63,7 +58,7 @@ class UsageWindows(StreamJob):
         super().__init__(spark, folder)
         self.contracts = customers.select("customer_id", "contract")
         self.rules = rules
-        self.windows = UpsertTable(spark, f"{folder}/windows", WINDOW_TOTALS, ("window_end", "contract"))
+        self.windows = UpsertTable(spark, f"{folder}/windows", WINDOW_TOTALS, summed("window_end", "contract"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
         return usage.where(is_dated()).drop("sms_count")
@@ -78,7 +73,7 @@ class UsageWindows(StreamJob):
             .withColumn("window_end", F.explode(F.filter(following_days, lambda day: F.weekday(day) == int(SATURDAY))))
             .drop("event_date")
         )
-        self.windows.add(increments, batch_id)
+        self.windows.upsert(self.windows.merge(increments), batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(
@@ -99,21 +94,19 @@ class RepeatLateAlerts(StreamJob):
     that arrives late creates or corrects the alerts after it.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, ("customer_id", "late_day"))
-        self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, ("customer_id", "late_day"))
+        self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
+        self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, last_written("customer_id", "late_day"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        return worst_delay_per_late_day(usage, self.rules)
+        return late_bills(usage, self.rules)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        self.late_days.upsert(changed, batch_id)
-        history = self.late_days.read(among=changed.select("customer_id"))
+        arrived = checkpoint(worst_per_late_day(batch))
+        self.late_days.upsert(arrived, batch_id)
+        history = self.late_days.read(among=arrived.select("customer_id").distinct())
         self.alerts.upsert(repeat_late_alerts(history, self.rules), batch_id)
 
     def result(self) -> DataFrame:
@@ -121,37 +114,25 @@ class RepeatLateAlerts(StreamJob):
 
 
 class ActivitySpells(StreamJob):
-    """Keeps each customer's spells: runs of active days at most ``MAX_PAUSE_DAYS`` apart.
+    """Keeps each customer's spells of activity.
 
-    Spells are session windows, so a late row can extend one or unite two. Rows are combined per
-    customer and day before the shuffle, and a spell's set of days is bounded by the calendar.
+    A batch recomputes and replaces all spells of just its own customers, so a late row can extend
+    a spell or unite two.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.spells = Table(spark, f"{folder}/spells", SPELLS)
+        self.blocks = UpsertTable(spark, f"{folder}/blocks", activity.BLOCKS, activity.merge_blocks)
+        self.spells = UpsertTable(spark, f"{folder}/spells", activity.SPELLS, last_written("customer_id"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        # Counting seconds from the epoch keeps every day 24 hours long in any session time zone.
-        midnight = F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * _DAY_SECONDS)
-        return (
-            usage.where(is_dated())
-            .withColumn("midnight", midnight)
-            .groupBy("customer_id", F.session_window("midnight", f"{MAX_PAUSE_DAYS * _DAY_SECONDS + 1} seconds"))
-            .agg(F.collect_set("event_date").alias("days"), F.count("*").alias("n_rows"))
-            .select(
-                "customer_id",
-                F.array_min("days").alias("first_day"),
-                F.array_max("days").alias("last_day"),
-                F.size("days").alias("n_active_days"),
-                "n_rows",
-            )
-        )
+        return usage.select("customer_id", "event_date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.spells.replace(batch)
+        arrived = checkpoint(activity.activity_blocks(batch))
+        self.blocks.upsert(arrived, batch_id)
+        history = self.blocks.read(among=arrived.select("customer_id").distinct())
+        self.spells.upsert(activity.activity_spells(history), batch_id)
 
     def result(self) -> DataFrame:
         return self.spells.read()
