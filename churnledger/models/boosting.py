@@ -63,8 +63,9 @@ class RiskModel:
         return cls(Encoding.load(spark, f"{folder}/categories"), GBTClassificationModel.load(f"{folder}/trees"))
 
     def save(self, folder: str) -> None:
+        """Write the model to a folder that does not hold one yet."""
         self.encoding.save(f"{folder}/categories")
-        self.trees.write().overwrite().save(f"{folder}/trees")
+        self.trees.save(f"{folder}/trees")
 
     def score(self, rows: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability of label 1."""

@@ -50,7 +50,7 @@ class Encoding:
         return cls(categories, sizes.first().asDict())
 
     def save(self, path: str) -> None:
-        self.categories.write.mode("overwrite").parquet(path)
+        self.categories.write.parquet(path)
 
     @property
     def width(self) -> int:

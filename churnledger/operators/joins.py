@@ -37,7 +37,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     tasks = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(_hot_hashes(facts.select(key_hash.alias("key_hash"))))
+    is_hot = key_hash.isin(_hot_hashes(facts.select(key_hash.alias("key_hash")), tasks))
     # Unlike a random salt, this one is the same when a task is retried. The input partition is
     # part of it so that even identical rows spread out.
     spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(tasks))
@@ -66,8 +66,12 @@ def _fits_in_a_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _hot_hashes(hashes: DataFrame) -> list[int]:
-    """The commonest key hashes in a probe. The probe only steers the salting; no row depends on it."""
-    counts = hashes.sample(_SKEW_PROBE_SHARE, SEED).groupBy("key_hash").count()
-    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.key_hash for row in commonest.collect()]
+def _hot_hashes(hashes: DataFrame, tasks: int) -> list[int]:
+    """The hashes of the keys that would fill more than a quarter of an average task.
+
+    They are estimated from a probe, which only steers the salting: other keys join unsalted.
+    """
+    counts = hashes.sample(_SKEW_PROBE_SHARE, SEED).rollup("key_hash").count()
+    commonest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    probed = commonest.pop(None, 0)
+    return [key_hash for key_hash, count in commonest.items() if 4 * count * tasks > probed]

@@ -15,6 +15,8 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 SKETCH_PRECISION = 14
 # A percentile's rank is off by at most one row in this many.
 PERCENTILE_ACCURACY = 2000
+# One task merges a group's sketches from all others, so their number must not grow with the data.
+MAX_SKETCHING_TASKS = 16_384
 
 _NEWTON_STEPS = 4
 _DIGAMMA_SHIFT = 10
@@ -34,6 +36,7 @@ def active_customer_estimates(usage: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
     return (
         usage.where(is_dated())
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy("event_date")
         # Sketches skip empty text, so they are given the ids' hashes.
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("sketch"))
@@ -54,7 +57,7 @@ def heavy_accounts(usage: DataFrame, min_share: float = 0.009) -> DataFrame:
     A frequent-items sketch names at most ``2 / min_share`` candidates, missing none, and a second
     scan counts just those. Neither pass shuffles a row per customer.
     """
-    candidates = usage.stat.freqItems(["customer_id"], min_share / 2).first()[0]
+    candidates = usage.coalesce(MAX_SKETCHING_TASKS).freqItems(["customer_id"], min_share / 2).first()[0]
     candidate = F.when(F.col("customer_id").isin(candidates), F.col("customer_id"))
     counts = checkpoint(usage.groupBy(candidate.alias("customer_id")).agg(F.count("*").alias("estimated_rows")))
     return counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar()).where(
@@ -70,6 +73,7 @@ def quantile_estimates(usage: DataFrame, customers: DataFrame) -> DataFrame:
         lookup_join(readings, customers.select("customer_id", "contract"), ["customer_id"])
         .unpivot("contract", list(MEASURES), "measure_name", "value")
         .where(F.isnotnull("value"))
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy("contract", "measure_name")
         .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[index] for index, name in enumerate(PERCENTILES)})
