@@ -17,7 +17,7 @@ from churnledger.operators.metrics import score_metrics
 from churnledger.operators.sampling import stratified_folds, stratified_split
 from churnledger.rules import CHURN, LATE_PAYMENT, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, side_by_side, union_all
-from churnledger.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
+from churnledger.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
 
 SHARED_FOREST_TREES = 50
 SHARED_FOREST_DEPTH = 6

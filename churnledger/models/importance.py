@@ -12,7 +12,7 @@ from churnledger.operators.metrics import score_metrics
 from churnledger.operators.ordering import with_random_position
 from churnledger.rules import INPUTS, SCORE_COLUMNS, SEED
 from churnledger.runtime import shuffle_partitions, small_frame
-from churnledger.sources.schemas import DOUBLE, INT, STRING, schema
+from churnledger.schemas import DOUBLE, INT, STRING, schema
 
 REPEATS = 5
 TOP_INPUTS = 5

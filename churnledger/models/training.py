@@ -16,7 +16,7 @@ from churnledger.models.importance import permutation_importance
 from churnledger.operators.sampling import class_sizes, stratified_split
 from churnledger.rules import INPUTS, LABELS, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, small_frame
-from churnledger.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
+from churnledger.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import is_dated
-from churnledger.sources.schemas import BIGINT, DATE, INT, STRING, schema
+from churnledger.schemas import BIGINT, DATE, INT, STRING, schema
 
 MAX_PAUSE_DAYS = 7
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from churnledger.sources import schemas
+from churnledger import schemas
 
 _ATTRIBUTES = [field for field in schemas.CUSTOMERS if field.name != "customer_id"]
 

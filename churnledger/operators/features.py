@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import in_lookback, is_bill, is_late_bill
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
-from churnledger.sources.schemas import BIGINT, DOUBLE, schema
+from churnledger.schemas import BIGINT, DOUBLE, schema
 
 # Sums and counts from which every feature follows. Unlike means, they can be added up.
 TOTALS = schema(

@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.functions.predicates import is_bill, is_late_bill
+from churnledger import schemas
+from churnledger.functions.predicates import is_bill, is_dated, is_late_bill
 from churnledger.operators.joins import lookup_join, prefilter
+from churnledger.operators.ordering import running_totals
 from churnledger.operators.usage_audits import READINGS
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint
-from churnledger.sources import schemas
 
 CUSTOMER_DAY = ("customer_id", "event_date")
 ACCEPTED = "accepted"
@@ -63,6 +64,21 @@ def screen_rows(feed: DataFrame, customers: DataFrame) -> DataFrame:
     return screen_keys(feed, customers).withColumn("verdict", verdict)
 
 
+def arrival_lags(feed: DataFrame) -> DataFrame:
+    """The distinct, dated feed rows by the ``lag_days`` from their date to their receipt.
+
+    ``share_arrived`` is the share with at most that lag. It shows how long to wait before a date's
+    snapshot is nearly final, and how far back a merge will reach. Future dates have negative lags.
+    """
+    lags = (
+        without_redeliveries(feed.where(is_dated()).select("feed_id", "received_at", "event_date"))
+        .groupBy(F.datediff(F.col("received_at").cast("date"), "event_date").alias("lag_days"))
+        .agg(F.count("*").alias("n_rows"))
+    )
+    share = (F.col("n_rows_before") + F.col("n_rows")) / F.col("n_rows_total")
+    return running_totals(lags, [], ["lag_days"], ["n_rows"]).select(*lags.columns, share.alias("share_arrived"))
+
+
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """The usage rows of each customer-day's latest delivery."""
     latest = feed.groupBy(*CUSTOMER_DAY).agg(F.max("received_at").alias("received_at"))

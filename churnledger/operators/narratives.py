@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from churnledger import schemas
 from churnledger.functions.json_text import as_string, as_string_array, parse_object
 from churnledger.operators.ordering import top_ranked
 from churnledger.runtime import checkpoint
-from churnledger.sources import schemas
 
 NARRATIVE = schemas.schema(summary=schemas.STRING, watch_items=ArrayType(schemas.STRING))
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnledger import schemas
 from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import has_churned, is_valid_score
 from churnledger.operators.labels import first_late_day, late_days_by_customer
 from churnledger.operators.metrics import score_metrics
 from churnledger.rules import CHURN, DEFAULT_RULES, LABELS, Rules
-from churnledger.sources import schemas
 
 MODEL = ("label_name", "model_version")
 SUBGROUP_ATTRIBUTES = ("contract", "payment_method", "gender", "senior_citizen")
@@ -40,6 +40,33 @@ def score_outcomes(
     )
 
 
+def score_log_attrition(score_log: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each model's logged rows by why ``score_outcomes`` leaves them out, or 'kept'.
+
+    The first reason that applies counts: 'unknown_label', 'invalid_score', 'unknown_customer', and
+    'superseded' by a later score for the same customer and date.
+    """
+    verdict = (
+        F.when(~F.col("label_name").isin(*LABELS), "unknown_label")
+        .when(F.col("is_valid") == 0, "invalid_score")
+        .when(F.isnull("is_known"), "unknown_customer")
+    )
+    # Of a customer's scores for one date, the newest can be kept and the others are superseded at best.
+    shares = F.array(
+        F.struct(verdict.otherwise("kept").alias("reason"), F.lit(1).alias("n_scores")),
+        F.struct(verdict.otherwise("superseded").alias("reason"), (F.col("count") - 1).alias("n_scores")),
+    )
+    return (
+        score_log.groupBy("customer_id", *MODEL, "as_of_date", flag(is_valid_score()).alias("is_valid"))
+        .count()
+        .join(customers.select("customer_id", F.lit(True).alias("is_known")), "customer_id", "left")
+        .select(*MODEL, F.inline(shares))
+        .groupBy(*MODEL, "reason")
+        .agg(F.sum("n_scores").alias("n_scores"))
+        .where(F.col("n_scores") > 0)
+    )
+
+
 def subgroup_metrics(outcomes: DataFrame, attributes: Sequence[str] = SUBGROUP_ATTRIBUTES) -> DataFrame:
     """Each model's quality within every value of each customer attribute that ``outcomes`` carries."""
     kept = [*MODEL, "score", "outcome"]

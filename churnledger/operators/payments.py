@@ -9,7 +9,7 @@ from churnledger.functions.predicates import in_lookback, is_bill, is_dated, is_
 from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import running_totals, top_ranked
 from churnledger.rules import DEFAULT_RULES, Rules
-from churnledger.sources.schemas import DATE, DOUBLE, STRING, schema
+from churnledger.schemas import DATE, DOUBLE, STRING, schema
 
 VERY_LATE_AFTER_DAYS = 30
 

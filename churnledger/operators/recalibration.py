@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnledger.operators.metrics import class_counts
 from churnledger.operators.ordering import SLICE, bounded_slices
 from churnledger.runtime import checkpoint
-from churnledger.sources.schemas import DOUBLE, schema
+from churnledger.schemas import DOUBLE, schema
 
 
 def isotonic_mapping(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from churnledger.operators.metrics import class_counts, half_wins
 from churnledger.operators.ordering import running_totals
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
-from churnledger.sources.schemas import DOUBLE, schema
+from churnledger.schemas import DOUBLE, schema
 
 BUCKETS = 1024
 CURVE_STEPS = 1024

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
 from churnledger.functions.predicates import dated_between, is_bill, is_dated
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, small_frame
-from churnledger.sources import schemas
 
 READINGS = ("data_usage_mb", "voice_minutes", "sms_count", "days_to_pay")
 

@@ -11,7 +11,7 @@ from churnledger.operators.features import feature_snapshots
 from churnledger.operators.joins import prefilter
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, small_frame
-from churnledger.sources.schemas import BOOLEAN, INT, SNAPSHOTS, schema
+from churnledger.schemas import BOOLEAN, INT, SNAPSHOTS, schema
 from churnledger.sources.tables import distinct_dates
 from churnledger.sources.warehouse import Warehouse
 

@@ -10,6 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnledger import schemas
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel
 from churnledger.models.importance import TOP_INPUTS
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
@@ -17,7 +18,7 @@ from churnledger.models.training import EVALUATION, train_models
 from churnledger.operators.frames import training_frame
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.runtime import checkpoint, in_parallel, small_frame, union_all
-from churnledger.sources import files, schemas
+from churnledger.sources import files
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -18,8 +18,8 @@ from churnledger.operators.narratives import (
     request_narratives,
 )
 from churnledger.runtime import small_frame
+from churnledger.schemas import schema
 from churnledger.sources import files
-from churnledger.sources.schemas import schema
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -17,6 +17,12 @@ def score_outcomes(spark: SparkSession, data_dir: str, attributes: Sequence[str]
     return outcomes.score_outcomes(data.score_log(), data.customers(), data.usage(), attributes=attributes)
 
 
+def score_log_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every model's logged scores never reach the metrics, and why."""
+    data = Dataset(spark, data_dir)
+    return outcomes.score_log_attrition(data.score_log(), data.customers())
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under every model's ROC curve."""
     measured = metrics.score_metrics(score_outcomes(spark, data_dir), MODEL)

@@ -14,6 +14,15 @@ SCORE_OUTCOMES_SQL = f"""
     WHERE {VALID_SCORE} AND label_name IN {LABELS}
     QUALIFY score_id = max(score_id) OVER (PARTITION BY customer_id, {_MODEL}, as_of_date)"""
 
+SCORE_LOG_ATTRITION_SQL = f"""
+    SELECT {_MODEL}, CASE
+        WHEN score_id IN (SELECT score_id FROM ({SCORE_OUTCOMES_SQL})) THEN 'kept'
+        WHEN label_name NOT IN {LABELS} THEN 'unknown_label'
+        WHEN ({VALID_SCORE}) IS NOT true THEN 'invalid_score'
+        WHEN customer_id IN (SELECT customer_id FROM subscribers) THEN 'superseded'
+        ELSE 'unknown_customer' END AS reason, count(*) AS n_scores
+    FROM score_log GROUP BY {_MODEL}, reason"""
+
 ROC_AUC_SQL = auc_sql(
     SCORE_OUTCOMES_SQL, _MODEL, also="sum(outcome)::BIGINT AS n_positive, sum(1 - outcome)::BIGINT AS n_negative,"
 )

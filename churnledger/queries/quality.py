@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnledger.operators import usage_audits
 from churnledger.operators.customer_changes import customer_changes
+from churnledger.operators.feed import arrival_lags
 from churnledger.operators.quality import results_frame, run_checks, stored_checks
 from churnledger.queries.common import REPORT_DATE
 from churnledger.rules import DEFAULT_RULES
@@ -62,3 +63,8 @@ def usage_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, thin and doubled days in the usage, and the dates that have room for training."""
     return usage_audits.daily_volumes(Dataset(spark, data_dir).usage())
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date the feed's rows arrive."""
+    return arrival_lags(Dataset(spark, data_dir).feed())

@@ -3,8 +3,8 @@
 from churnledger.operators.usage_audits import READINGS
 from churnledger.queries.common import REPORT_DATE
 from churnledger.queries.common_sql import CUSTOMERS_SQL, USAGE_SQL, double_sql, nan_to_null_sql
+from churnledger.schemas import CUSTOMERS, DOUBLE, INT, STRING
 from churnledger.sources.customer_files import HEADERS
-from churnledger.sources.schemas import CUSTOMERS, DOUBLE, INT, STRING
 
 _FIELD = '("([^"]|"")*"|[^",]*),'
 
@@ -108,3 +108,8 @@ DAILY_VOLUME_CHECK_SQL = f"""
             ELSE 'OK' END AS status,
         event_date BETWEEN min(event_date) OVER () + 90 AND max(event_date) OVER () - 30 AS trainable
     FROM counts WINDOW earlier AS (ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"""
+
+FEED_ARRIVAL_LAG_SQL = """
+    SELECT (received_at::DATE - event_date::DATE)::INT AS lag_days, count(DISTINCT feed_id) AS n_rows,
+        sum(n_rows) OVER (ORDER BY lag_days) / sum(n_rows) OVER () AS share_arrived
+    FROM usage_feed WHERE event_date IS NOT NULL GROUP BY lag_days"""

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from churnledger import schemas
 from churnledger.functions.csv_text import field_value, split_record
 from churnledger.functions.numbers import nan_to_null, parse_double, parse_int
 from churnledger.operators.joins import lookup_join
-from churnledger.sources import schemas
 
 # The header under which each customer column is delivered. Case and position do not matter.
 HEADERS = {

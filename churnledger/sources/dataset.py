@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from churnledger.sources import schemas
+from churnledger import schemas
 from churnledger.sources.customer_files import conform_customers
 from churnledger.sources.usage_files import conform_feed, conform_usage
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
-from churnledger.sources import schemas
 
 
 def _typed(field: StructField) -> Column:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from churnledger.sources import schemas
+from churnledger import schemas
 from churnledger.sources.tables import DatedTable, SnapshotTable, Table
 
 

@@ -7,7 +7,7 @@ from churnledger.functions.predicates import is_bill
 from churnledger.operators.feed import ACCEPTED, CUSTOMER_DAY, screen_rows, without_redeliveries
 from churnledger.operators.quality import FAIL, OK
 from churnledger.runtime import checkpoint
-from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, FEED, QUARANTINE, STRING, TIMESTAMP, schema
+from churnledger.schemas import BIGINT, DATE, DOUBLE, FEED, QUARANTINE, STRING, TIMESTAMP, schema
 from churnledger.streaming.job import StreamJob
 from churnledger.streaming.sinks import AppendTable, UpsertTable, summed
 

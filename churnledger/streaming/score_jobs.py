@@ -17,8 +17,8 @@ from churnledger.operators.labels import first_late_day
 from churnledger.operators.payments import LATE_DAYS, late_bills, worst_per_late_day
 from churnledger.rules import DEFAULT_RULES, LATE_PAYMENT, Rules
 from churnledger.runtime import checkpoint
+from churnledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from churnledger.sources import files
-from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.feed_jobs import latest_delivery_totals
 from churnledger.streaming.job import StreamJob
@@ -33,7 +33,8 @@ class LiveRiskScores(StreamJob):
     """Keeps one date's scorecard scores current while the feed corrects and extends the usage ``history``.
 
     The scores start from the history alone. Each batch then re-scores just the customers it names,
-    with every delivered day standing in for that day of their history.
+    with every delivered day standing in for that day of their history. That scans the history's
+    look-back once per batch, so on large tables run it in few, large batches.
     """
 
     def __init__(
@@ -71,6 +72,8 @@ class LiveRiskScores(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = usage_totals(self.rules)
         arrived = checkpoint(batch.groupBy(*CUSTOMER_DAY, "received_at").agg(*totals))
+        if arrived.isEmpty():
+            return
         self.delivered.upsert(arrived, batch_id)
         affected = checkpoint(arrived.select("customer_id").distinct())
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnledger.operators.joins import lookup_join
+from churnledger.schemas import BIGINT, schema
 from churnledger.sources import files
-from churnledger.sources.schemas import BIGINT, schema
 from churnledger.sources.tables import Table
 
 # Reduces the rows that several batches wrote, each with its ``batch_id``, to a table's current rows.

@@ -13,7 +13,7 @@ from churnledger.operators.joins import lookup_join
 from churnledger.operators.payments import LATE_DAYS, late_bills, repeat_late_alerts, worst_per_late_day
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint
-from churnledger.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
+from churnledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.job import StreamJob
 from churnledger.streaming.sinks import UpsertTable, last_written, summed

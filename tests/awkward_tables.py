@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from churnledger import schemas
 from churnledger.rules import LABELS
-from churnledger.sources import schemas
 from churnledger.sources.customer_files import HEADERS
 
 TABLES = {

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
+from churnledger import schemas
 from churnledger.operators.frame_audits import feature_drift, input_correlations, payment_leakage
 from churnledger.operators.payments import delay_aging
 from churnledger.operators.retention import tenure_survival
 from churnledger.operators.usage_audits import daily_volumes, day_coverage, reading_profile
-from churnledger.sources import schemas
 from tests.support import T, assert_rows, customers, day, planted_frame, table, usage
 
 

@@ -6,12 +6,12 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
+from churnledger import schemas
 from churnledger.operators.features import feature_snapshot, feature_snapshots
 from churnledger.operators.frames import training_frame
 from churnledger.operators.kpis import operations_kpis
 from churnledger.operators.labels import late_payment_labels
 from churnledger.rules import INPUTS, LABELS, Rules
-from churnledger.sources import schemas
 from churnledger.sources.dataset import Dataset
 from churnledger.sources.usage_files import conform_usage
 from tests.support import T, assert_rows, customers, day, table, usage

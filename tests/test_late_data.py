@@ -4,10 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from churnledger import schemas
 from churnledger.operators.features import feature_snapshots
 from churnledger.plans.late_data import merge_feed, restate_snapshots
 from churnledger.plans.refresh import refresh_snapshots
-from churnledger.sources import schemas
 from churnledger.sources.dataset import Dataset
 from churnledger.sources.tables import DatedTable
 from tests.support import T, assert_rows, customers, day, table, usage

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from churnledger import schemas
 from churnledger.operators.narratives import FALLBACK_SUMMARY, parse_narratives, request_narratives
 from churnledger.plans.refresh import refresh_snapshots
 from churnledger.plans.report import render_page, write_weekly_report
-from churnledger.sources import schemas
 from tests.support import T, assert_rows, customers, day, table, usage
 
 GOOD = '{"summary": "Calm.", "watch_items": ["Bills"]}'

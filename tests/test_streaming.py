@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from churnledger.queries import streams, streams_sql
 from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import small_frame
-from churnledger.sources.schemas import BIGINT, STRING, schema
+from churnledger.schemas import BIGINT, STRING, schema
 from churnledger.streaming.job import STATE_SETTINGS
 from churnledger.streaming.sinks import UpsertTable, last_written, summed
 from tests.awkward_tables import awkward_tables, write_part, write_tables

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from churnledger.sources import schemas
+from churnledger import schemas
 from churnledger.sources.tables import DatedTable, KeyViolation, UnfinishedRewrite
 from tests.support import T, assert_rows, day, settings, table, usage
 
