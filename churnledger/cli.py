@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnledger.models.boosting import Boosting
 from churnledger.operators.frames import model_inputs
 from churnledger.operators.narratives import TextModel
 from churnledger.operators.quality import stored_checks
@@ -60,7 +61,7 @@ def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a usage feed into the raw usage and restate the snapshots that it affects."""
     warehouse = Warehouse(spark, options.warehouse)
     merge = late_data.merge_feed(warehouse, conform_feed(spark.read.parquet(options.feed)), warehouse.customers.read())
-    late_data.restate_snapshots(warehouse, warehouse.usage.read(), merge.deliveries)
+    late_data.restate_snapshots(warehouse, merge)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,7 +73,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate and save the churn and late-payment models."""
     warehouse = Warehouse(spark, options.warehouse)
-    if models := modelling.train_from_warehouse(warehouse, options.train_date).models:
+    if models := modelling.train_from_warehouse(warehouse, options.train_date, _boosting(options)).models:
         modelling.save_models(warehouse, models)
 
 
@@ -90,7 +91,8 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, gate, refresh, report and train, resuming a run that was stopped."""
     warehouse = Warehouse(spark, options.warehouse)
     sources = loading.Sources(options.customers, options.usage)
-    run = full_run.FullRun(sources, options.train_date, options.as_of, _report_path(warehouse, options))
+    report_path = _report_path(warehouse, options)
+    run = full_run.FullRun(sources, options.train_date, options.as_of, report_path, _boosting(options))
     full_run.run_all(warehouse, run, _narrator(spark, options))
 
 
@@ -107,6 +109,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _boosting(options: argparse.Namespace) -> Boosting:
+    return Boosting(trees=options.trees, max_depth=options.max_depth)
+
+
 def _report_path(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return options.out or warehouse.report_path(options.as_of)
 
@@ -130,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
         "usage": {"required": True, "help": "the usage export in Parquet"},
         "as-of": today,
         "train-date": {**a_date, "required": True},
+        "trees": {"type": int, "default": Boosting.trees, "help": "per model; default: %(default)s"},
+        "max-depth": {"type": int, "default": Boosting.max_depth, "help": "of each tree; default: %(default)s"},
         "out": {"help": "the HTML file; default: in the warehouse's reports folder"},
         "responses": {"help": "a Parquet table of stored text-model replies"},
         "text-model": {"metavar": "MODULE:FUNCTION", "help": "a function that asks a text model"},
@@ -159,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("merge-feed", _merge_feed, "warehouse").add_argument("--feed", required=True, help="the feed in Parquet")
     add("report", _report, "warehouse", "as-of", "out", "responses", "text-model")
-    add("train", _train, "warehouse", "train-date")
+    add("train", _train, "warehouse", "train-date", "trees", "max-depth")
     add("score", _score, "warehouse", "as-of").add_argument("--scorecards", help="a Parquet table of scorecard terms")
     add("run-all", _run_all, *shared)
 

@@ -21,9 +21,9 @@ _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. Every tree level of every round is one pass over the training rows."""
+    """The settings of a fit. Every level of every tree is one pass over the training rows."""
 
-    rounds: int = 100
+    trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
     min_leaf_rows: int = 20
@@ -49,7 +49,7 @@ class RiskModel:
         booster = GBTClassifier(
             featuresCol=VECTOR,
             labelCol=label,
-            maxIter=settings.rounds,
+            maxIter=settings.trees,
             stepSize=settings.learning_rate,
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
@@ -72,7 +72,7 @@ class RiskModel:
         predicted = self.trees.transform(self.encoding.with_vector(rows, tree_input))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(column))
 
-    def loss_by_round(self, rows: DataFrame) -> list[float]:
+    def loss_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean natural-log loss on labelled rows of the first tree, the first two, and so on."""
         doubled_losses = self.trees.evaluateEachIteration(self.encoding.with_vector(rows, tree_input))
         return [loss / 2 for loss in doubled_losses]

@@ -1,6 +1,6 @@
 """Permutation importance: how much AUC a model loses when one raw input is shuffled among the rows."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from operator import itemgetter
 from statistics import fmean
 
@@ -17,6 +17,8 @@ from churnledger.schemas import DOUBLE, INT, STRING, schema
 REPEATS = 5
 TOP_INPUTS = 5
 
+_RECEIVING_ORDER = -1
+
 IMPORTANCE = schema(
     label_name=STRING, input_name=STRING, auc=DOUBLE, brier_score=DOUBLE, importance=DOUBLE, importance_rank=INT
 )
@@ -32,20 +34,14 @@ def shuffled_variants(rows: DataFrame, repeats: int = REPEATS, seed: int = SEED)
     numbers gives every row exactly one donor per repeat: a true permutation, made without
     gathering the rows anywhere. The copies per input are made only after that join.
     """
-    receivers = with_random_position(rows, [], random_key(seed, "customer_id"), "customer_id")
-    repeated = rows.select(
-        "customer_id", F.struct(*INPUTS).alias("donor"), F.explode(F.lit(list(range(repeats)))).alias("repeat_no")
-    )
-    donors = with_random_position(repeated, ["repeat_no"], random_key(seed, "repeat_no", "customer_id"), "customer_id")
+    receivers = _numbered(rows, [_RECEIVING_ORDER], seed).drop("repeat_no")
+    donors = _numbered(rows.select("customer_id", F.struct(*INPUTS).alias("donor")), range(repeats), seed)
     swapped = {
         name: F.when(F.col("input_no") == number, F.col("donor")[name]).otherwise(F.col(name))
         for number, name in enumerate(INPUTS)
     }
-    # Fixed partition counts keep the join from being merged into few tasks just before its rows multiply.
-    tasks = shuffle_partitions(rows.sparkSession)
     return (
-        receivers.repartition(tasks, "position")
-        .join(donors.select("position", "repeat_no", "donor").repartition(tasks, "position"), "position")
+        receivers.join(donors.select("position", "repeat_no", "donor"), "position")
         .withColumn("input_no", F.explode(F.lit(list(range(len(INPUTS))))))
         .withColumns(swapped)
         .select(*rows.columns, "repeat_no", "input_no")
@@ -95,6 +91,15 @@ def permutation_importance(
     return small_frame(rows.sparkSession, ranking, IMPORTANCE)
 
 
+def _numbered(rows: DataFrame, repeat_numbers: Iterable[int], seed: int) -> DataFrame:
+    """The rows once per ``repeat_no``, each time with their ``position`` in another random order."""
+    repeated = rows.withColumn("repeat_no", F.explode(F.lit(list(repeat_numbers))))
+    order = random_key(seed, "repeat_no", "customer_id")
+    numbered = with_random_position(repeated, ["repeat_no"], order, "customer_id")
+    # A fixed partition count keeps the join from being merged into few tasks just before its rows multiply.
+    return numbered.repartition(shuffle_partitions(rows.sparkSession), "position")
+
+
 def _largest_drops_first(auc: float | None, shuffled_areas: Mapping[str, list]) -> list[tuple[str, float | None]]:
     if auc is None:
         return [(name, None) for name in shuffled_areas]

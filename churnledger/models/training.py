@@ -67,9 +67,9 @@ class TrainedModel:
         return importance.withColumns(sizes).select(*EVALUATION.names)
 
     def loss_curve(self) -> DataFrame:
-        """``LOSS_CURVE``: both losses after each boosting round, marking the earliest best holdout loss."""
-        training = self.model.loss_by_round(self.split.where(~F.col("in_holdout")))
-        holdout = self.model.loss_by_round(self.split.where("in_holdout"))
+        """``LOSS_CURVE``: both losses after each tree, marking the earliest best holdout loss."""
+        training = self.model.loss_by_tree(self.split.where(~F.col("in_holdout")))
+        holdout = self.model.loss_by_tree(self.split.where("in_holdout"))
         best = holdout.index(min(holdout))
         rows = [
             (self.label, index + 1, self.n_train, self.n_holdout, *losses, index == best)

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import in_lookback, is_bill, is_late_bill
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.schemas import BIGINT, DOUBLE, schema
@@ -80,19 +81,24 @@ def feature_snapshots(usage: DataFrame, dates: Iterable[date], rules: Rules = DE
     return features_from_totals(totals, rules)
 
 
+def row_totals(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """What one usage row contributes to each of the ``TOTALS``."""
+    readings = {
+        "data": F.col("data_usage_mb"),
+        "voice": F.col("voice_minutes"),
+        "delay": F.when(is_bill(), F.col("days_to_pay")),
+    }
+    return {
+        **{f"{name}_sum": reading for name, reading in readings.items()},
+        **{f"{name}_count": flag(reading.isNotNull()) for name, reading in readings.items()},
+        "bill_count": flag(is_bill()),
+        "late_count": flag(is_late_bill(rules)),
+    }
+
+
 def usage_totals(rules: Rules = DEFAULT_RULES) -> list[Column]:
     """The aggregates that turn a group of usage rows into ``TOTALS``."""
-    delay = F.when(is_bill(), F.col("days_to_pay"))
-    return [
-        F.sum("data_usage_mb").alias("data_sum"),
-        F.count("data_usage_mb").alias("data_count"),
-        F.sum("voice_minutes").alias("voice_sum"),
-        F.count("voice_minutes").alias("voice_count"),
-        F.sum(delay).alias("delay_sum"),
-        F.count(delay).alias("delay_count"),
-        F.count_if(is_bill()).alias("bill_count"),
-        F.count_if(is_late_bill(rules)).alias("late_count"),
-    ]
+    return [F.sum(part).alias(name) for name, part in row_totals(rules).items()]
 
 
 def features_from_totals(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,23 +5,32 @@ of a customer-day replaces everything known about that day.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger import schemas
 from churnledger.functions.predicates import is_bill, is_dated, is_late_bill
 from churnledger.operators.joins import lookup_join, prefilter
-from churnledger.operators.ordering import running_totals
 from churnledger.operators.usage_audits import READINGS
 from churnledger.rules import DEFAULT_RULES, Rules
-from churnledger.runtime import checkpoint
+from churnledger.runtime import checkpoint, distinct_dates
 
 CUSTOMER_DAY = ("customer_id", "event_date")
 ACCEPTED = "accepted"
 
 
+@dataclass(frozen=True)
+class Merge:
+    """The merged ``usage``, the ``deliveries`` that went into it, and the ``changes`` they made per customer."""
+
+    usage: DataFrame
+    deliveries: DataFrame
+    changes: DataFrame
+
+
 def without_redeliveries(feed: DataFrame) -> DataFrame:
     """Each feed row once. Rows that share a ``feed_id`` are copies in every column.
 
@@ -70,13 +79,14 @@ def arrival_lags(feed: DataFrame) -> DataFrame:
     ``share_arrived`` is the share with at most that lag. It shows how long to wait before a date's
     snapshot is nearly final, and how far back a merge will reach. Future dates have negative lags.
     """
-    lags = (
+    # These windows see one row per lag, whatever the size of the feed.
+    share = F.sum("n_rows").over(Window.orderBy("lag_days")) / F.sum("n_rows").over(Window.partitionBy())
+    return (
         without_redeliveries(feed.where(is_dated()).select("feed_id", "received_at", "event_date"))
         .groupBy(F.datediff(F.col("received_at").cast("date"), "event_date").alias("lag_days"))
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("share_arrived", share)
     )
-    share = (F.col("n_rows_before") + F.col("n_rows")) / F.col("n_rows_total")
-    return running_totals(lags, [], ["lag_days"], ["n_rows"]).select(*lags.columns, share.alias("share_arrived"))
 
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
@@ -85,36 +95,43 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return lookup_join(feed, checkpoint(latest), latest.columns, "left_semi").select(*schemas.USAGE.names)
 
 
-def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``usage`` with every customer-day in ``deliveries`` replaced or inserted. Other rows stay as they are."""
-    days = checkpoint(deliveries.select(*CUSTOMER_DAY).distinct())
-    return lookup_join(usage, days, CUSTOMER_DAY, "left_anti").unionByName(deliveries)
+def possible_corrections(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The delivered customer-days on dates that ``usage`` has.
 
-
-def merge_changes(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per customer in ``deliveries``: how many days merging them into ``usage`` replaces and inserts."""
-    days = checkpoint(deliveries.select(*CUSTOMER_DAY).distinct())
-    stored_days = prefilter(usage.select(*CUSTOMER_DAY), days).distinct()
-    return (
-        days.join(stored_days.withColumn("was_stored", F.lit(True)), list(CUSTOMER_DAY), "left")
+    Most of a feed is new dates, which replace nothing. The rest is often small enough to broadcast.
+    """
+    on_stored_dates = deliveries.where(F.col("event_date").isin(distinct_dates(usage, "event_date")))
+    return checkpoint(on_stored_dates.select(*CUSTOMER_DAY).distinct())
+
+
+def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> Merge:
+    """Replace or insert every customer-day in ``deliveries``. Other usage rows stay as they are."""
+    corrections = possible_corrections(usage, deliveries)
+    merged = lookup_join(usage, corrections, CUSTOMER_DAY, "left_anti").unionByName(deliveries)
+    stored_days = prefilter(usage.select(*CUSTOMER_DAY), corrections).distinct()
+    changes = (
+        deliveries.select(*CUSTOMER_DAY)
+        .distinct()
+        .join(stored_days.withColumn("was_stored", F.lit(True)), list(CUSTOMER_DAY), "left")
         .groupBy("customer_id")
         .agg(
             F.count("was_stored").alias("n_days_replaced"),
             F.count_if(F.isnull("was_stored")).alias("n_days_inserted"),
         )
     )
+    return Merge(merged, deliveries, changes)
 
 
-def merge_account(merged: DataFrame, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every customer's totals in the merged usage, beside their ``merge_changes``."""
-    totals = merged.groupBy("customer_id").agg(
+def merge_account(merge: Merge, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every customer's totals in the merged usage, beside the days that the merge replaced and inserted."""
+    totals = merge.usage.groupBy("customer_id").agg(
         F.count("*").alias("n_rows"),
         F.sum("data_usage_mb").alias("total_data_usage_mb"),
         F.count_if(is_late_bill(rules)).alias("n_late_bills"),
     )
     day_counts = ["n_days_replaced", "n_days_inserted"]
     return (
-        totals.join(changes, "customer_id", "left")
+        totals.join(merge.changes, "customer_id", "left")
         .fillna(0, day_counts)
         .select("customer_id", "n_rows", *day_counts, "total_data_usage_mb", "n_late_bills")
     )

@@ -120,7 +120,7 @@ class _Journal:
 
     def __init__(self, warehouse: Warehouse, run: FullRun) -> None:
         self._warehouse = warehouse
-        self._path = f"{warehouse.folder}/unfinished_run.json"
+        self._path = f"{warehouse.folder}/run_journal.json"
         delivery = self._fingerprint(run.sources.customers_csv, run.sources.usage_parquet)
         self._run = json.dumps([asdict(run), delivery], default=str)
         try:

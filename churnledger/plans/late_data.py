@@ -1,7 +1,6 @@
 """Applying the usage feed: merging it into the stored usage, and restating the snapshots it affects."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from churnledger.operators import feed as feeds
 from churnledger.operators.features import feature_snapshots
 from churnledger.operators.joins import prefilter
 from churnledger.rules import DEFAULT_RULES, Rules
-from churnledger.runtime import checkpoint, small_frame
+from churnledger.runtime import checkpoint, distinct_dates, small_frame
 from churnledger.schemas import BOOLEAN, INT, SNAPSHOTS, schema
-from churnledger.sources.tables import distinct_dates
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,14 +18,6 @@ log = logging.getLogger(__name__)
 RESTATED = schema(SNAPSHOTS, is_new=BOOLEAN, previous_late_payment_count_90d=INT)
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The usage rows that a merge brought in, and per customer the days they replaced and inserted."""
-
-    deliveries: DataFrame
-    changes: DataFrame
-
-
 def accept_deliveries(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> DataFrame:
     """The latest delivery of each customer-day in the feed.
 
@@ -40,7 +30,7 @@ def accept_deliveries(warehouse: Warehouse, feed: DataFrame, customers: DataFram
     return checkpoint(feeds.latest_deliveries(screened.where(is_usable)))
 
 
-def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> Merge:
+def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> feeds.Merge:
     """Upsert the feed into the raw usage table, reading and rewriting only the dates that it names.
 
     Merging the same feed again changes nothing, and completes a merge that stopped half way.
@@ -49,30 +39,29 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> M
     warehouse.usage.recover()
     deliveries = accept_deliveries(warehouse, feed, customers)
     days = distinct_dates(deliveries, "event_date")
-    stored = warehouse.usage.read_dates(days)
-    changes = checkpoint(feeds.merge_changes(stored, deliveries))
-    warehouse.usage.rewrite(feeds.merge_deliveries(stored, deliveries), days)
+    merge = feeds.merge_deliveries(warehouse.usage.read_dates(days), deliveries)
+    # The changes are taken now, while the replaced rows are still there.
+    changes = checkpoint(merge.changes)
+    warehouse.usage.rewrite(merge.usage, days)
     log.info("merged the feed into %d dates of %s", len(days), warehouse.usage.path)
-    return Merge(deliveries, changes)
+    return feeds.Merge(warehouse.usage.read(), deliveries, changes)
 
 
-def restate_snapshots(
-    warehouse: Warehouse, merged_usage: DataFrame, deliveries: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def restate_snapshots(warehouse: Warehouse, merge: feeds.Merge, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Recompute and upsert just the stored snapshot rows whose look-back holds a delivered day.
 
-    Afterwards every stored date equals a fresh computation from ``merged_usage``. Returns the
+    Afterwards every stored date equals a fresh computation from the merged usage. Returns the
     ``RESTATED`` rows, whether or not their values changed.
     """
     features = warehouse.features
     features.recover()
-    stale = checkpoint(feeds.stale_snapshot_keys(deliveries, features.dates(), rules))
+    stale = checkpoint(feeds.stale_snapshot_keys(merge.deliveries, features.dates(), rules))
     dates = distinct_dates(stale, "as_of_date")
     if not dates:
         return small_frame(warehouse.spark, [], RESTATED)
 
     key = ["as_of_date", "customer_id"]
-    their_usage = prefilter(merged_usage, stale.select("customer_id").distinct())
+    their_usage = prefilter(merge.usage, stale.select("customer_id").distinct())
     previous = features.read_dates(dates).select(
         *key, F.lit(False).alias("is_new"), F.col("late_payment_count_90d").alias("previous_late_payment_count_90d")
     )

@@ -35,6 +35,8 @@ def refresh_snapshots(
     A date without rows is cleared. ``usage`` defaults to the warehouse's raw usage table.
     """
     dates = list(dates)
+    if not dates:
+        raise ValueError("there is no date to refresh")
     if usage is None:
         usage = warehouse.usage.read_dates(date_range(rules.lookback_start(min(dates)), max(dates)))
     warehouse.features.replace_dates(feature_snapshots(usage, dates, rules), dates)

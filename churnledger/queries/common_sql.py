@@ -45,8 +45,10 @@ DELIVERIES_SQL = f"""
     WHERE event_date IS NOT NULL
     QUALIFY received_at = max(received_at) OVER (PARTITION BY customer_id, event_date)"""
 
+DELIVERED_DAYS_SQL = f"SELECT DISTINCT customer_id, event_date FROM ({DELIVERIES_SQL})"
+
 MERGED_USAGE_SQL = f"""
-    SELECT * FROM ({USAGE_SQL}) ANTI JOIN ({DELIVERIES_SQL}) USING (customer_id, event_date)
+    SELECT * FROM ({USAGE_SQL}) ANTI JOIN ({DELIVERED_DAYS_SQL}) USING (customer_id, event_date)
     UNION ALL BY NAME ({DELIVERIES_SQL})"""
 
 

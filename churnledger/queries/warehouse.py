@@ -38,8 +38,7 @@ def usage_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's totals in the raw usage table once the feed is merged into it."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     load_usage(warehouse, data.path("usage_events"))
-    merge = merge_feed(warehouse, data.feed(), data.customers())
-    return merge_account(warehouse.usage.read(), merge.changes)
+    return merge_account(merge_feed(warehouse, data.feed(), data.customers()))
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str, dates: Sequence[date] = RESTATED_DATES) -> DataFrame:
@@ -48,4 +47,4 @@ def late_data_restatement(spark: SparkSession, data_dir: str, dates: Sequence[da
     usage = data.usage().where(in_lookback(dates))
     refresh_snapshots(warehouse, dates, usage)
     deliveries = accept_deliveries(warehouse, data.feed(), data.customers())
-    return restate_snapshots(warehouse, merge_deliveries(usage, deliveries), deliveries)
+    return restate_snapshots(warehouse, merge_deliveries(usage, deliveries))

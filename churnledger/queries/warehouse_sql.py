@@ -1,6 +1,6 @@
 """DuckDB cross-checks of what the stored-table queries return."""
 
-from churnledger.queries.common_sql import DELIVERIES_SQL, LATE_BILL, MERGED_USAGE_SQL, USAGE_SQL, snapshots_sql
+from churnledger.queries.common_sql import DELIVERED_DAYS_SQL, LATE_BILL, MERGED_USAGE_SQL, USAGE_SQL, snapshots_sql
 from churnledger.queries.warehouse import BACKFILL_DATES, RESTATED_DATES
 
 USAGE_EVENTS_LOAD_SQL = f"""
@@ -17,7 +17,7 @@ USAGE_FEED_MERGE_SQL = f"""
         count(DISTINCT CASE WHEN delivered AND was_stored IS NULL THEN event_date END) AS n_days_inserted,
         sum(data_usage_mb) AS total_data_usage_mb, count(CASE WHEN {LATE_BILL} THEN 1 END) AS n_late_bills
     FROM ({MERGED_USAGE_SQL})
-    LEFT JOIN (SELECT DISTINCT customer_id, event_date, true AS delivered FROM ({DELIVERIES_SQL}))
+    LEFT JOIN (SELECT *, true AS delivered FROM ({DELIVERED_DAYS_SQL}))
         USING (customer_id, event_date)
     LEFT JOIN (SELECT DISTINCT customer_id, event_date, true AS was_stored FROM ({USAGE_SQL}))
         USING (customer_id, event_date)
@@ -29,5 +29,5 @@ LATE_DATA_RESTATEMENT_SQL = f"""
     FROM ({snapshots_sql(RESTATED_DATES, MERGED_USAGE_SQL)}) fresh
     LEFT JOIN ({snapshots_sql(RESTATED_DATES)}) earlier USING (as_of_date, customer_id)
     WHERE EXISTS (
-        SELECT 1 FROM ({DELIVERIES_SQL}) delivery
+        SELECT 1 FROM ({DELIVERED_DAYS_SQL}) delivery
         WHERE delivery.customer_id = fresh.customer_id AND fresh.as_of_date - event_date BETWEEN 0 AND 90)"""

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import in_lookback, is_valid_score
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
-from churnledger.operators.features import TOTALS, feature_snapshot, features_from_totals, usage_totals
-from churnledger.operators.feed import CUSTOMER_DAY, without_redeliveries
+from churnledger.operators.features import TOTALS, feature_snapshot, features_from_totals, row_totals, usage_totals
+from churnledger.operators.feed import CUSTOMER_DAY, possible_corrections, without_redeliveries
 from churnledger.operators.frames import model_inputs
 from churnledger.operators.joins import lookup_join, prefilter
 from churnledger.operators.labels import first_late_day
@@ -54,7 +54,7 @@ class LiveRiskScores(StreamJob):
         self.as_of = as_of
         self.rules = rules
         self.in_lookback = in_lookback([as_of], rules)
-        self.history = history.where(self.in_lookback)
+        self.history = history.where(self.in_lookback).drop("sms_count")
         self.customers = customers
         self.scorecards = read_scorecards(scorecard_terms)
         self.delivered = UpsertTable(spark, f"{folder}/delivered_days", DELIVERED_TOTALS, latest_delivery_totals)
@@ -70,16 +70,16 @@ class LiveRiskScores(StreamJob):
         return without_redeliveries(feed.where(self.in_lookback & F.isnotnull("customer_id")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = usage_totals(self.rules)
-        arrived = checkpoint(batch.groupBy(*CUSTOMER_DAY, "received_at").agg(*totals))
+        arrived = checkpoint(batch.groupBy(*CUSTOMER_DAY, "received_at").agg(*usage_totals(self.rules)))
         if arrived.isEmpty():
             return
         self.delivered.upsert(arrived, batch_id)
         affected = checkpoint(arrived.select("customer_id").distinct())
 
-        delivered = self.delivered.read(among=affected).drop("received_at")
-        stored = prefilter(self.history, affected).groupBy(*CUSTOMER_DAY).agg(*totals)
-        days = stored.join(delivered, list(CUSTOMER_DAY), "left_anti").unionByName(delivered)
+        delivered = checkpoint(self.delivered.read(among=affected).drop("received_at"))
+        corrections = possible_corrections(self.history, delivered)
+        kept = lookup_join(prefilter(self.history, affected), corrections, CUSTOMER_DAY, "left_anti")
+        days = kept.withColumns(row_totals(self.rules)).select(*delivered.columns).union(delivered)
         snapshot = features_from_totals(days.withColumn("as_of_date", F.lit(self.as_of)), self.rules)
         self.scores.upsert(self._score(snapshot.join(affected, "customer_id")), [self.as_of], scope=affected)
 

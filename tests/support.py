@@ -18,7 +18,7 @@ from tests.awkward_tables import TABLES
 
 T = date(2026, 6, 15)
 HEADER_LINE = ",".join(HEADERS.values())
-FEW_TREES = Boosting(rounds=5)
+FEW_TREES = Boosting(trees=5)
 
 
 def day(offset):

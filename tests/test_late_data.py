@@ -72,7 +72,6 @@ def test_after_restating_the_whole_feature_table_equals_a_fresh_computation(spar
     warehouse.usage.replace(data.usage())
     refresh_snapshots(warehouse, dates)
     for _ in range(2):
-        merged = merge_feed(warehouse, data.feed(), data.customers())
-        restated = restate_snapshots(warehouse, warehouse.usage.read(), merged.deliveries)
+        restated = restate_snapshots(warehouse, merge_feed(warehouse, data.feed(), data.customers()))
         assert {row.as_of_date for row in restated.collect()} == {T, day(50)}
         assert_rows(warehouse.features.read(), feature_snapshots(warehouse.usage.read(), dates))
