@@ -1,10 +1,11 @@
 """Permutation importance: how much AUC a model loses when one raw input is shuffled among the rows."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
+from itertools import starmap
 from operator import itemgetter
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnledger.functions.keyed_random import random_key
@@ -61,33 +62,13 @@ def permutation_importance(
     without being measured. All variants are scored in one pass. Importance may be negative, and is
     null if a class is absent. Ties rank in the order of ``INPUTS``. ``rows`` should be a checkpoint.
     """
-    labels = list(used_inputs)
-    input_no = F.col("input_no")
-    entries = (
-        F.struct(
-            F.lit(number).alias("label_no"),
-            F.col(SCORE_COLUMNS[label]).alias("score"),
-            F.col(label).alias("outcome"),
-            (input_no.isNull() | input_no.isin([INPUTS.index(name) for name in used_inputs[label]])).alias("matters"),
-        )
-        for number, label in enumerate(labels)
-    )
     variants = shuffled_variants(rows, repeats, seed).unionByName(rows, allowMissingColumns=True)
-    scored = scorer(variants).select("input_no", "repeat_no", F.inline(F.array(*entries))).where("matters")
-    variant = ["label_no", "input_no", "repeat_no"]
-    per_variant = score_metrics(scored, variant).select(*variant, "auc", "brier_score")
-    # One row per label, input and repeat, whatever the size of the frame.
-    measured = {row[:3]: row[3:] for row in per_variant.collect()}
-
-    ranking = []
-    for label_no, label in enumerate(labels):
-        auc, brier_score = measured.get((label_no, None, None), (None, None))
-        shuffled_areas = {
-            name: [measured.get((label_no, number, repeat), (auc,))[0] for repeat in range(repeats)]
-            for number, name in enumerate(INPUTS)
-        }
-        for rank, (name, drop) in enumerate(_largest_drops_first(auc, shuffled_areas), start=1):
-            ranking.append((label, name, auc, brier_score, drop, rank))
+    measured = _measure_variants(scorer(variants), used_inputs)
+    ranking = [
+        (label, *entry)
+        for label_no, label in enumerate(used_inputs)
+        for entry in _rank_inputs([variant for variant in measured if variant.label_no == label_no])
+    ]
     return small_frame(rows.sparkSession, ranking, IMPORTANCE)
 
 
@@ -100,8 +81,33 @@ def _numbered(rows: DataFrame, repeat_numbers: Iterable[int], seed: int) -> Data
     return numbered.repartition(shuffle_partitions(rows.sparkSession), "position")
 
 
-def _largest_drops_first(auc: float | None, shuffled_areas: Mapping[str, list]) -> list[tuple[str, float | None]]:
+def _measure_variants(scored: DataFrame, used_inputs: Mapping[str, Collection[str]]) -> list[Row]:
+    """One row of metrics per label, used input and repeat. The unshuffled variant has no ``input_no``."""
+
+    def for_label(label_no: int, label: str) -> Column:
+        is_used = F.col("input_no").isin([INPUTS.index(name) for name in used_inputs[label]])
+        return F.struct(
+            F.lit(label_no).alias("label_no"),
+            F.col(SCORE_COLUMNS[label]).alias("score"),
+            F.col(label).alias("outcome"),
+            (F.isnull("input_no") | is_used).alias("matters"),
+        )
+
+    per_label = F.inline(F.array(*starmap(for_label, enumerate(used_inputs))))
+    variant = ["label_no", "input_no", "repeat_no"]
+    measured = score_metrics(scored.select("input_no", "repeat_no", per_label).where("matters"), variant)
+    return measured.select(*variant, "auc", "brier_score").collect()
+
+
+def _rank_inputs(variants: list[Row]) -> list[tuple]:
+    """One label's ``IMPORTANCE`` rows, without the label."""
+    auc, brier_score = next(((row.auc, row.brier_score) for row in variants if row.input_no is None), (None, None))
     if auc is None:
-        return [(name, None) for name in shuffled_areas]
-    drops = {name: fmean(auc - area for area in areas) for name, areas in shuffled_areas.items()}
-    return sorted(drops.items(), key=itemgetter(1), reverse=True)
+        drops = [(name, None) for name in INPUTS]
+    else:
+        drops = [
+            (name, fmean([auc - row.auc for row in variants if row.input_no == number] or [0.0]))
+            for number, name in enumerate(INPUTS)
+        ]
+        drops.sort(key=itemgetter(1), reverse=True)
+    return [(name, auc, brier_score, drop, rank) for rank, (name, drop) in enumerate(drops, start=1)]

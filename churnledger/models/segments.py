@@ -1,5 +1,7 @@
 """K-means segments of customers by usage, payment behaviour and monthly value."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from churnledger.operators.ordering import top_ranked
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
 
+log = logging.getLogger(__name__)
+
 AXES = ("avg_data_usage_mb_30d", "avg_voice_minutes_30d", "avg_days_to_pay_90d", "monthly_charges")
 
 _MAX_PASSES = 300
@@ -34,10 +38,18 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
     if attainable <= 1:
         return customers.select("customer_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
-    clustering = KMeans(featuresCol=VECTOR, predictionCol="cluster", weightCol="weight", k=attainable)
+    # A far outlier can take a whole seeding step for itself, so there is one step per segment.
+    clustering = KMeans(
+        featuresCol=VECTOR,
+        predictionCol="cluster",
+        weightCol="weight",
+        k=attainable,
+        initSteps=attainable,
+        maxIter=_MAX_PASSES,
+    )
     # A start can lose one of its clusters on the way; another start is then tried.
     for start in range(_MAX_STARTS):
-        model = clustering.setMaxIter(_MAX_PASSES).setSeed(seed + start).fit(examples)
+        model = clustering.setSeed(seed + start).fit(examples)
         assigned = model.transform(assemble(points))
         centres = checkpoint(
             assigned.groupBy("cluster").agg(
@@ -46,6 +58,8 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
         )
         if centres.count() == attainable:
             break
+    else:
+        log.warning("no start of the clustering kept all %d segments", attainable)
 
     numbered = top_ranked(centres, [], [F.desc("size"), "cluster"], segments, "segment")
     distance = F.sqrt(sum((F.col(axis) - F.col("centre")[axis]) ** 2 for axis in AXES))

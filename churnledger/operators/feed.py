@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from churnledger import schemas
 from churnledger.functions.predicates import is_bill, is_dated, is_late_bill
 from churnledger.operators.joins import lookup_join, prefilter
-from churnledger.operators.usage_audits import READINGS
-from churnledger.rules import DEFAULT_RULES, Rules
+from churnledger.rules import DEFAULT_RULES, READINGS, Rules
 from churnledger.runtime import checkpoint, distinct_dates
 
 CUSTOMER_DAY = ("customer_id", "event_date")

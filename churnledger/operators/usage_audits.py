@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
 from churnledger.functions.predicates import dated_between, is_bill, is_dated
-from churnledger.rules import DEFAULT_RULES, Rules
+from churnledger.rules import DEFAULT_RULES, READINGS, Rules
 from churnledger.runtime import checkpoint, small_frame
 
-READINGS = ("data_usage_mb", "voice_minutes", "sms_count", "days_to_pay")
-
 BASELINE_DAYS = 7
 LOW_VOLUME_RATIO = 0.5
 HIGH_VOLUME_RATIO = 1.5

@@ -1,8 +1,8 @@
 """DuckDB cross-checks of the data quality queries."""
 
-from churnledger.operators.usage_audits import READINGS
 from churnledger.queries.common import REPORT_DATE
 from churnledger.queries.common_sql import CUSTOMERS_SQL, USAGE_SQL, double_sql, nan_to_null_sql
+from churnledger.rules import READINGS
 from churnledger.schemas import CUSTOMERS, DOUBLE, INT, STRING
 from churnledger.sources.customer_files import HEADERS
 

@@ -66,3 +66,10 @@ def test_every_distinct_point_gets_a_segment_even_beside_a_crowd(spark, n_points
     number = F.least(F.substring("customer_id", 2, 5).cast("int"), F.lit(n_points - 1))
     frame = planted_frame(spark, 300).withColumns(dict.fromkeys(AXES, F.lit(0.1)) | {AXES[0]: 30.0**-number})
     assert_is_a_converged_clustering(usage_segments(frame), frame, n_points)
+
+
+def test_outliers_on_very_different_scales_do_not_use_up_the_starts(spark):
+    number = F.substring("customer_id", 2, 5).cast("int")
+    reading = F.when(number < 3, 1e4 ** (number + 2)).otherwise(number)
+    frame = planted_frame(spark, 300).withColumns(dict.fromkeys(AXES, F.lit(0.1)) | {AXES[0]: reading})
+    assert usage_segments(frame).select("segment").distinct().count() == 5

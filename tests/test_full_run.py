@@ -84,7 +84,8 @@ def test_the_commands_from_a_customer_file_to_stored_scores(tmp_path, warehouse,
     assert command(f"backfill --first {day(29)} --last {day(30)}") == 0
     assert command(f"merge-feed --feed {awkward_dir}/usage_feed.parquet") == 0
     assert command(f"report --as-of {day(30)} --text-model no_such_module:ask") == 0
-    assert command(f"train --train-date {T}") == 0
+    assert command(f"train --train-date {T} --trees 7") == 0
+    assert [model.trees.getNumTrees for model in load_models(warehouse).values()] == [7, 7]
     assert command(f"score --as-of {day(30)}") == 0
     assert command(f"score --as-of {day(29)} --scorecards {awkward_dir}/scorecard_terms.parquet") == 0
 

@@ -6,23 +6,40 @@ import pytest
 from churnledger.queries import features, modelling
 from churnledger.queries.common import REPORT_DATE
 from churnledger.rules import CHURN, LABELS, LATE_PAYMENT
+from churnledger.runtime import in_parallel
 from tests.support import pairwise_auc
 
+BOOSTED_QUERIES = [
+    modelling.train_risk_models,
+    modelling.holdout_risk_scores,
+    modelling.boosting_loss_curve,
+    modelling.score_current_customers,
+    modelling.out_of_time_backtest,
+    modelling.cross_validated_tuning,
+    modelling.shared_versus_independent_models,
+]
+
 
 @pytest.fixture(scope="module")
 def run(spark, large_sample_dir):
     return lambda query, *arguments: query(spark, large_sample_dir, *arguments).toPandas()
 
 
+@pytest.fixture(scope="module")
+def results(spark, run):
+    """A fit on tables this small keeps one core busy, so the queries run side by side."""
+    return dict(zip(BOOSTED_QUERIES, in_parallel(spark, run, BOOSTED_QUERIES), strict=True))
+
+
 @pytest.fixture(scope="module")
 def floor(run):
     """A model may fall only a little short of its label's best single input."""
     return run(features.single_input_auc).groupby("label_name").strength.max() - 0.05
 
 
-def test_reported_metrics_match_the_audited_scores_and_beat_the_base_rate(run, floor):
-    reported = run(modelling.train_risk_models).groupby("label_name").first()
-    scores = run(modelling.holdout_risk_scores)
+def test_reported_metrics_match_the_audited_scores_and_beat_the_base_rate(results, floor):
+    reported = results[modelling.train_risk_models].groupby("label_name").first()
+    scores = results[modelling.holdout_risk_scores]
     for label in LABELS:
         holdout = scores[(scores.label_name == label) & scores.in_holdout]
         assert reported.auc[label] == pytest.approx(pairwise_auc(holdout.score, holdout.label_value))
@@ -30,24 +47,24 @@ def test_reported_metrics_match_the_audited_scores_and_beat_the_base_rate(run, f
         assert reported.brier_score[label] < holdout.label_value.var(ddof=0)
 
 
-def test_boosting_lowers_the_holdout_loss_below_that_of_the_base_rate(run):
-    frame, curves = run(features.training_frame), run(modelling.boosting_loss_curve)
+def test_boosting_lowers_the_holdout_loss_below_that_of_the_base_rate(run, results):
+    frame, curves = run(features.training_frame), results[modelling.boosting_loss_curve]
     for label in LABELS:
         curve, rate = curves[curves.label_name == label].set_index("round_no"), frame[label].mean()
         assert len(curve) == 100 and curve.train_loss[100] < curve.train_loss[1]
         assert curve[curve.is_best].holdout_loss.item() < -rate * np.log(rate) - (1 - rate) * np.log(1 - rate)
 
 
-def test_saved_models_rank_the_current_customers(run, floor):
+def test_saved_models_rank_the_current_customers(run, results, floor):
     current = run(features.training_frame, REPORT_DATE).set_index("customer_id").sort_index()
-    scores = run(modelling.score_current_customers).pivot(index="customer_id", columns="label_name", values="score")
+    scores = results[modelling.score_current_customers].pivot(index="customer_id", columns="label_name", values="score")
     assert scores.index.equals(current.index)
     assert pairwise_auc(scores[CHURN], current[CHURN]) > floor[CHURN]
     assert (scores.mean() - run(features.training_frame)[list(LABELS)].mean()).abs().max() < 0.05
 
 
-def test_the_late_payment_model_holds_up_a_month_later(run):
-    scores = run(modelling.out_of_time_backtest)
+def test_the_late_payment_model_holds_up_a_month_later(run, results):
+    scores = results[modelling.out_of_time_backtest]
     for test_date in modelling.BACKTEST_DATES:
         rows = scores[scores.test_date == test_date].merge(run(features.training_frame, test_date), how="outer")
         assert rows.label_value.equals(rows[LATE_PAYMENT])
@@ -55,33 +72,20 @@ def test_the_late_payment_model_holds_up_a_month_later(run):
         assert pairwise_auc(rows.score, rows.label_value) > delay_alone - 0.05
 
 
-def test_the_chosen_depth_has_the_best_mean_auc(run, floor):
-    scores = run(modelling.cross_validated_tuning)
+def test_the_chosen_depth_has_the_best_mean_auc(results, floor):
+    scores = results[modelling.cross_validated_tuning]
     folds = scores.groupby(["max_depth", "fold"])[["score", CHURN]]
     mean_auc = folds.apply(lambda rows: pairwise_auc(rows.score, rows[CHURN])).groupby("max_depth").mean()
     assert set(scores[scores.chosen].max_depth) == {mean_auc.idxmax()}
     assert mean_auc.max() > floor[CHURN]
 
 
-def test_both_approaches_rank_the_holdout(run, floor):
-    holdout = run(modelling.shared_versus_independent_models).query("in_holdout")
+def test_both_approaches_rank_the_holdout(results, floor):
+    holdout = results[modelling.shared_versus_independent_models].query("in_holdout")
     for column, label in {"churn_score": CHURN, "shared_churn_score": CHURN, "late_score": LATE_PAYMENT}.items():
         assert pairwise_auc(holdout[column], holdout[label]) > floor[label]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        modelling.train_risk_models,
-        modelling.holdout_risk_scores,
-        modelling.boosting_loss_curve,
-        modelling.score_current_customers,
-        modelling.out_of_time_backtest,
-        modelling.cross_validated_tuning,
-        modelling.shared_versus_independent_models,
-        modelling.logistic_baseline,
-        modelling.usage_segments,
-    ],
-)
+@pytest.mark.parametrize("query", [*BOOSTED_QUERIES, modelling.logistic_baseline, modelling.usage_segments])
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

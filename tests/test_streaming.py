@@ -10,8 +10,10 @@ from churnledger.queries import streams, streams_sql
 from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import small_frame
 from churnledger.schemas import BIGINT, STRING, schema
+from churnledger.sources.dataset import Dataset
 from churnledger.streaming.job import STATE_SETTINGS
 from churnledger.streaming.sinks import UpsertTable, last_written, summed
+from churnledger.streaming.usage_jobs import RepeatLateAlerts
 from tests.awkward_tables import awkward_tables, write_part, write_tables
 from tests.support import T, assert_matches_sql, assert_rows, day, settings
 
@@ -110,3 +112,21 @@ def test_compaction_and_replays_do_not_change_an_upsert_table(spark, tmp_path, r
 
     assert_rows(table.read(), [(None, repeated_value), *((f"only {batch_id}", 1) for batch_id in range(7))])
     assert all("generation-6" in path for path in table.read().inputFiles())
+
+
+def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
+    def deliver_late_bill(offset):
+        write_part(tmp_path, "usage_events", [("A", midnight(offset), None, None, None, True, 20.0)], offset)
+        (tmp_path / f"usage_events.parquet/part-{offset}.parquet").rename(watched / f"{offset}.parquet")
+
+    watched = tmp_path / "data/usage_events.parquet"
+    watched.mkdir(parents=True)
+    job = RepeatLateAlerts(spark, str(tmp_path / "job"))
+    query = job.start(Dataset(spark, str(watched.parent)).as_streams().usage(), every="100 milliseconds")
+    try:
+        for offset in (90, 0, 181):
+            deliver_late_bill(offset)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("A", day(90), T, 1, 20.0)])
