@@ -44,8 +44,7 @@ class RiskModel:
     @classmethod
     def fit(cls, rows: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> "RiskModel":
         """Learn the encoding and the trees from ``rows`` alone, using nothing but the eleven inputs."""
-        # No split can isolate a category with fewer rows than a leaf, so it needs no slot.
-        encoding = Encoding.learn(rows, min_rows=settings.min_leaf_rows)
+        encoding = tree_encoding(rows, settings)
         booster = GBTClassifier(
             featuresCol=VECTOR,
             labelCol=label,
@@ -78,6 +77,15 @@ class RiskModel:
         return [loss / 2 for loss in doubled_losses]
 
 
+def tree_encoding(rows: DataFrame, settings: Boosting) -> Encoding:
+    """An encoding whose width does not grow with the data, since MLlib's trees store every slot of every row.
+
+    A category gets a slot if it fills a leaf and is as common as one bin of a numeric input. The
+    rarer ones are learnt together, as the rows whose slots are all 0.
+    """
+    return Encoding.learn(rows, min_rows=max(settings.min_leaf_rows, math.ceil(rows.count() / settings.max_bins)))
+
+
 def tree_input(name: str) -> Column:
     """A numeric input at single precision, so that no split depends on the order in which a mean was summed."""
     return F.greatest(F.least(F.col(name), F.lit(_FLOAT_MAX)), F.lit(-_FLOAT_MAX)).cast("float")

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel, fitting_rows, tree_input
-from churnledger.models.encoding import VECTOR, Encoding
+from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel, fitting_rows, tree_encoding, tree_input
+from churnledger.models.encoding import VECTOR
 from churnledger.models.training import can_learn
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.sampling import stratified_folds, stratified_split
@@ -137,7 +137,7 @@ def approach_metrics(scores: DataFrame) -> DataFrame:
 
 
 def _with_shared_scores(training: DataFrame, rows: DataFrame, settings: Boosting) -> DataFrame:
-    encoding = Encoding.learn(training, min_rows=settings.min_leaf_rows)
+    encoding = tree_encoding(training, settings)
     # The class count is stated because a rare class may have gone to the holdout entirely.
     examples = fitting_rows(encoding.with_vector(training, tree_input), _RISK_CLASS).withMetadata(
         _RISK_CLASS, {"ml_attr": {"type": "nominal", "num_vals": 3}}

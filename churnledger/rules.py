@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+# The seed of every random choice: splits, shuffles, fits and synthetic usage.
 SEED = 42
 
+# The numeric columns of a usage row.
 READINGS = ("data_usage_mb", "voice_minutes", "sms_count", "days_to_pay")
 
+# The model inputs in the order of the training frame: the snapshot features, then customer attributes.
 FEATURES = (
     "avg_data_usage_mb_30d",
     "avg_voice_minutes_30d",
@@ -19,6 +22,7 @@ NUMERIC_INPUTS = (*FEATURES, *NUMERIC_ATTRIBUTES)
 CATEGORICAL_INPUTS = ("contract", "payment_method")
 INPUTS = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)
 
+# The two risks, by the names of their label columns.
 CHURN = "churn_label"
 LATE_PAYMENT = "late_payment_label"
 LABELS = (CHURN, LATE_PAYMENT)

@@ -1,5 +1,6 @@
 """Daily usage and billing rows: the Parquet export and the feed of later deliveries."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -7,6 +8,8 @@ from pyspark.sql.types import StructField, StructType
 from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
 
+_NANOS_PER_DAY = 24 * 60 * 60 * 10**9
+
 
 def _typed(field: StructField) -> Column:
     value = F.col(field.name).cast(field.dataType)
@@ -35,4 +38,18 @@ def conform_feed(rows: DataFrame) -> DataFrame:
 
 def read_usage_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet export by its own schema, refusing it if a usage column is missing."""
-    return conform_usage(spark.read.parquet(path))
+    try:
+        export = spark.read.parquet(path)
+    except AnalysisException as refusal:
+        if "TIMESTAMP(NANOS" not in str(refusal):
+            raise
+        export = _read_with_nanosecond_dates(spark, path)
+    return conform_usage(export)
+
+
+def _read_with_nanosecond_dates(spark: SparkSession, path: str) -> DataFrame:
+    """pandas writes nanoseconds, which Spark reads only as plain numbers and only under a session setting."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    days = F.expr(f"(event_date - pmod(event_date, {_NANOS_PER_DAY})) div {_NANOS_PER_DAY}")
+    return session.read.parquet(path).withColumn("event_date", F.date_from_unix_date(days.cast("int")))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnledger.models import experiments
-from churnledger.models.boosting import RiskModel
+from churnledger.models.boosting import Boosting, RiskModel, tree_encoding
 from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.importance import shuffled_variants
 from churnledger.models.scorecards import Scorecard, scorecard_importance
@@ -44,6 +44,12 @@ def test_null_is_the_last_category_and_unseen_ones_are_all_zeros(frame, contract
     assert_rows(encoding.nonzero_slots(row).select("slot", "value"), nonzero)
 
 
+def test_trees_give_slots_only_to_categories_as_common_as_a_bin(frame):
+    long_tail = F.when(F.col("tenure") < 36, "Card").otherwise(F.col("tenure").cast("string"))
+    encoding = tree_encoding(frame.withColumn("payment_method", long_tail), Boosting(min_leaf_rows=1, max_bins=16))
+    assert encoding.sizes == {"contract": 3, "payment_method": 1}
+
+
 @pytest.mark.parametrize("label", LABELS)
 def test_the_metrics_are_those_of_the_holdout_scores_and_the_planted_input_ranks_first(trained, label):
     holdout = trained[label].scores().where("in_holdout").toPandas()

@@ -1,5 +1,9 @@
 """Loading, the quality gate and the gated refresh."""
 
+from datetime import date
+from math import nan
+
+import pandas as pd
 import pytest
 
 from churnledger.operators.quality import Check
@@ -73,3 +77,14 @@ def test_an_export_that_lacks_a_column_is_refused(spark, warehouse, deliver, tmp
     with pytest.raises(ValueError, match="sms_count"):
         load_usage(warehouse, str(tmp_path / "narrow"))
     assert warehouse.usage.read().count() == 1
+
+
+@pytest.mark.parametrize("unit", ["ms", "us", "ns"])
+def test_an_export_from_pandas_loads_at_any_timestamp_precision(warehouse, tmp_path, unit):
+    moments = pd.to_datetime(["2026-06-15 23:59:59.999", "1969-12-31 12:00:00.000", None]).as_unit(unit)
+    readings = {"data_usage_mb": 1.5, "voice_minutes": 2, "sms_count": 3, "days_to_pay": nan}
+    export = pd.DataFrame({"event_date": moments, **readings, "is_billing_event": False, "customer_id": "A"})
+    export.to_parquet(tmp_path / "usage.parquet")
+    load_usage(warehouse, str(tmp_path / "usage.parquet"))
+    expected = [("A", event_date, 1.5, 2.0, 3, False, None) for event_date in (T, date(1969, 12, 31), None)]
+    assert_rows(warehouse.usage.read(), expected)
