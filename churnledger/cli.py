@@ -19,7 +19,7 @@ from churnledger.queries.catalog import queries_by_name
 from churnledger.rules import SEED, date_range
 from churnledger.session import build_session
 from churnledger.sources.tables import UnfinishedRewrite
-from churnledger.sources.usage_files import conform_feed
+from churnledger.sources.usage_files import read_feed_export
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,9 +59,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a usage feed into the raw usage and restate the snapshots that it affects."""
-    warehouse = Warehouse(spark, options.warehouse)
-    merge = late_data.merge_feed(warehouse, conform_feed(spark.read.parquet(options.feed)), warehouse.customers.read())
-    late_data.restate_snapshots(warehouse, merge)
+    late_data.apply_feed(Warehouse(spark, options.warehouse), read_feed_export(spark, options.feed))
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,8 +71,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train, evaluate and save the churn and late-payment models."""
     warehouse = Warehouse(spark, options.warehouse)
-    if models := modelling.train_from_warehouse(warehouse, options.train_date, _boosting(options)).models:
-        modelling.save_models(warehouse, models)
+    training = modelling.train_from_warehouse(warehouse, options.train_date, _boosting(options))
+    modelling.save_models(warehouse, training.models)
 
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,8 +81,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     inputs = model_inputs(modelling.stored_snapshot(warehouse, options.as_of), warehouse.customers.read())
     if options.scorecards:
         modelling.score_with_scorecards(warehouse, inputs, options.as_of, spark.read.parquet(options.scorecards))
+    elif models := modelling.load_models(warehouse):
+        modelling.score_with_models(warehouse, inputs, options.as_of, models)
     else:
-        modelling.score_with_saved_models(warehouse, inputs, options.as_of)
+        raise modelling.MissingModels(f"{warehouse.models} holds no saved models; train first")
 
 
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:

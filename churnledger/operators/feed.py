@@ -18,6 +18,7 @@ from churnledger.rules import DEFAULT_RULES, READINGS, Rules
 from churnledger.runtime import checkpoint, distinct_dates
 
 CUSTOMER_DAY = ("customer_id", "event_date")
+DELIVERY = (*CUSTOMER_DAY, "received_at")
 ACCEPTED = "accepted"
 
 
@@ -49,12 +50,15 @@ def without_redeliveries(feed: DataFrame) -> DataFrame:
 
 
 def screen_keys(feed: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add a ``verdict``: 'missing_customer', 'unknown_customer', 'missing_date' or 'accepted'."""
+    """Add a ``verdict``: 'missing_customer', 'unknown_customer', 'missing_date' or 'accepted'.
+
+    Like every operator, this expects ``customers`` to list each id once, as the gate ensures.
+    """
     known = customers.select("customer_id", F.lit(True).alias("is_known"))
     verdict = (
         F.when(F.isnull("customer_id"), "missing_customer")
         .when(F.isnull("is_known"), "unknown_customer")
-        .when(F.isnull("event_date"), "missing_date")
+        .when(F.isnull("event_date") | F.isnull("received_at"), "missing_date")
         .otherwise(ACCEPTED)
     )
     return lookup_join(feed, known, ["customer_id"], "left").select(*feed.columns, verdict.alias("verdict"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnledger.operators import feed as feeds
 from churnledger.operators.features import feature_snapshots
 from churnledger.operators.joins import prefilter
+from churnledger.plans.gate import pass_gate
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, distinct_dates, small_frame
 from churnledger.schemas import BOOLEAN, INT, SNAPSHOTS, schema
@@ -22,7 +23,7 @@ def accept_deliveries(warehouse: Warehouse, feed: DataFrame, customers: DataFram
     """The latest delivery of each customer-day in the feed.
 
     Rows without a date or a known customer are set aside in the warehouse's unusable-feed table,
-    which holds those of the last feed.
+    which holds those of the last feed. As in a load, the readings themselves are not judged.
     """
     screened = checkpoint(feeds.screen_keys(feeds.without_redeliveries(feed), customers))
     is_usable = F.col("verdict") == feeds.ACCEPTED
@@ -74,3 +75,10 @@ def restate_snapshots(warehouse: Warehouse, merge: feeds.Merge, rules: Rules = D
     features.upsert(restated, dates, scope=stale)
     log.info("restated snapshot rows on %d dates", len(dates))
     return restated
+
+
+def apply_feed(warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Merge the feed and restate the snapshots, behind the gate, since the raw tables may hold a refused delivery."""
+    warehouse.usage.recover()
+    pass_gate(warehouse)
+    return restate_snapshots(warehouse, merge_feed(warehouse, feed, warehouse.customers.read()), rules)

@@ -1,11 +1,9 @@
 """Training the risk models from a warehouse, keeping them there, and storing their scores."""
 
-import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from churnledger.models.importance import TOP_INPUTS
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
 from churnledger.models.training import EVALUATION, train_models
 from churnledger.operators.frames import training_frame
-from churnledger.rules import DEFAULT_RULES, Rules, date_range
+from churnledger.rules import DEFAULT_RULES, LABELS, Rules, date_range
 from churnledger.runtime import checkpoint, in_parallel, small_frame, union_all
 from churnledger.sources import files
 from churnledger.sources.warehouse import Warehouse
@@ -74,30 +72,36 @@ def train_from_warehouse(
 
 
 def save_models(warehouse: Warehouse, models: Mapping[str, RiskModel]) -> None:
-    """Store the models with their encodings as a new version, and only then make it the current one.
+    """Store each model with its encoding as its label's next version. Other labels keep theirs.
 
-    A save that stops half way therefore never pairs one version's trees with another's encoding.
+    A version counts only once it is marked complete, so a stopped save leaves the previous one in use.
     """
-    version = uuid4().hex
-    folders = {label: f"{version}/{label}" for label in models}
-    in_parallel(warehouse.spark, lambda label: models[label].save(f"{warehouse.models}/{folders[label]}"), models)
-    files.write_text(warehouse.spark, f"{warehouse.models}/current.json", json.dumps(folders))
+
+    def save(label: str) -> None:
+        folder = f"{warehouse.models}/{label}/version-"
+        version = max(files.numbered_folders(warehouse.spark, folder), default=0) + 1
+        models[label].save(f"{folder}{version}")
+        files.mark_complete(warehouse.spark, f"{folder}{version}")
+
+    in_parallel(warehouse.spark, save, models)
 
 
 def load_models(warehouse: Warehouse) -> dict[str, RiskModel]:
-    """The models that were saved last, by label."""
-    spark = warehouse.spark
-    current = files.read_text(spark, f"{warehouse.models}/current.json")
-    if not current:
-        raise MissingModels(f"{warehouse.models} holds no saved models; train first")
-    folders = json.loads(current)
-    models = in_parallel(spark, lambda folder: RiskModel.load(spark, f"{warehouse.models}/{folder}"), folders.values())
-    return dict(zip(folders, models, strict=True))
+    """The newest complete version of each label that has one."""
+
+    def load(label: str) -> RiskModel | None:
+        folder = f"{warehouse.models}/{label}/version-"
+        versions = files.numbered_folders(warehouse.spark, folder, complete_only=True)
+        return RiskModel.load(warehouse.spark, f"{folder}{max(versions)}") if versions else None
+
+    loaded = in_parallel(warehouse.spark, load, LABELS)
+    return {label: model for label, model in zip(LABELS, loaded, strict=True) if model}
 
 
-def score_with_saved_models(warehouse: Warehouse, inputs: DataFrame, as_of: date) -> DataFrame:
-    """Replace the stored scores of ``as_of`` by the saved models' scores for that date's model inputs."""
-    models = load_models(warehouse)
+def score_with_models(
+    warehouse: Warehouse, inputs: DataFrame, as_of: date, models: Mapping[str, RiskModel]
+) -> DataFrame:
+    """Replace the stored scores of ``as_of`` by the models' scores for that date's model inputs."""
     scores = (model.score(inputs).withColumn("label_name", F.lit(label)) for label, model in models.items())
     return _store_scores(warehouse, union_all(warehouse.spark, scores, schemas.SCORES), as_of)
 

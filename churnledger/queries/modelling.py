@@ -51,7 +51,7 @@ def score_current_customers(
     """The stored scores of a date's customers, from models that were saved and loaded again."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     modelling.save_models(warehouse, {fit.label: fit.model for fit in train_models(frame_of(data, train_date))})
-    return modelling.score_with_saved_models(warehouse, inputs_of(data, as_of), as_of)
+    return modelling.score_with_models(warehouse, inputs_of(data, as_of), as_of, modelling.load_models(warehouse))
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str, test_dates: Sequence[date] = BACKTEST_DATES) -> DataFrame:

@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_COMPLETE = "_COMPLETE"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -51,6 +53,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    write_text(spark, f"{folder}/{_COMPLETE}", "")
+
+
+def numbered_folders(spark: SparkSession, prefix: str, complete_only: bool = False) -> list[int]:
+    """The numbers of the folders ``<prefix><number>``, where ``prefix`` ends in a hyphen."""
+    marker = f"/{_COMPLETE}" if complete_only else ""
+    return [int(path.removesuffix(marker).rpartition("-")[2]) for path in glob(spark, f"{prefix}*{marker}")]
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new, uniquely named folder. It is removed on success and kept for recovery on failure."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
 
-_NANOS_PER_DAY = 24 * 60 * 60 * 10**9
+_TIMES = ("event_date", "received_at")
 
 
 def _typed(field: StructField) -> Column:
@@ -38,18 +38,26 @@ def conform_feed(rows: DataFrame) -> DataFrame:
 
 def read_usage_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet export by its own schema, refusing it if a usage column is missing."""
+    return conform_usage(_read_export(spark, path))
+
+
+def read_feed_export(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_usage_export``, for a feed."""
+    return conform_feed(_read_export(spark, path))
+
+
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
     try:
-        export = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as refusal:
         if "TIMESTAMP(NANOS" not in str(refusal):
             raise
-        export = _read_with_nanosecond_dates(spark, path)
-    return conform_usage(export)
-
-
-def _read_with_nanosecond_dates(spark: SparkSession, path: str) -> DataFrame:
-    """pandas writes nanoseconds, which Spark reads only as plain numbers and only under a session setting."""
+    # pandas writes nanoseconds, which Spark reads only as plain numbers and only under a session setting.
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    days = F.expr(f"(event_date - pmod(event_date, {_NANOS_PER_DAY})) div {_NANOS_PER_DAY}")
-    return session.read.parquet(path).withColumn("event_date", F.date_from_unix_date(days.cast("int")))
+    export = session.read.parquet(path)
+    for name, data_type in export.dtypes:
+        if name.lower() in _TIMES and data_type == "bigint":
+            since_epoch = f"INTERVAL 1 MICROSECOND * (({name} - pmod({name}, 1000)) div 1000)"
+            export = export.withColumn(name, F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}"))
+    return export

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import is_bill
-from churnledger.operators.feed import ACCEPTED, CUSTOMER_DAY, screen_rows, without_redeliveries
+from churnledger.operators.feed import ACCEPTED, CUSTOMER_DAY, DELIVERY, screen_rows, without_redeliveries
 from churnledger.operators.quality import FAIL, OK
 from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, DATE, DOUBLE, FEED, QUARANTINE, STRING, TIMESTAMP, schema
@@ -28,7 +28,7 @@ HOURLY_COUNTS = schema(hour_start=TIMESTAMP, n_rows=BIGINT, n_redelivered=BIGINT
 
 def latest_delivery_totals(parts: DataFrame) -> DataFrame:
     """A merge rule for customer-days: the parts of one delivery add up, and the latest delivery wins."""
-    deliveries = summed(*CUSTOMER_DAY, "received_at")(parts)
+    deliveries = summed(*DELIVERY)(parts)
     latest = F.max_by(F.struct(*deliveries.drop(*CUSTOMER_DAY).columns), "received_at").alias("latest")
     return deliveries.groupBy(*CUSTOMER_DAY).agg(latest).select(*CUSTOMER_DAY, "latest.*")
 
@@ -63,10 +63,10 @@ class UsageUpsert(StreamJob):
         self.days = UpsertTable(spark, f"{folder}/customer_days", DELIVERY_TOTALS, latest_delivery_totals)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_redeliveries(feed.dropna(subset=list(CUSTOMER_DAY)))
+        return without_redeliveries(feed.dropna(subset=list(DELIVERY)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy(*CUSTOMER_DAY, "received_at").agg(
+        parts = batch.groupBy(*DELIVERY).agg(
             F.count("*").alias("n_rows"),
             *(F.sum(name).alias(name) for name in ("data_usage_mb", "voice_minutes", "sms_count")),
             F.count_if(is_bill()).alias("n_bills"),

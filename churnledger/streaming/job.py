@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from churnledger.sources import files
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,9 +30,14 @@ class StreamJob(ABC):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **definition: object) -> None:
+        """``definition`` holds the settings that the stored state depends on. A folder keeps them for good."""
         self.spark = spark
         self.folder = folder
+        self._definition = f"{type(self).__name__} {definition}"
+
+    def initialise(self) -> None:
+        """Fill any table that does not begin empty. Runs before a folder's first batch."""
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -46,6 +53,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at intervals such as ``"5 minutes"``, or else stop once the present input is worked off."""
+        self._claim_folder()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
@@ -62,6 +70,15 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
+    def _claim_folder(self) -> None:
+        record = f"{self.folder}/definition"
+        earlier = files.read_text(self.spark, record)
+        if not earlier:
+            self.initialise()
+            files.write_text(self.spark, record, self._definition)
+        elif earlier != self._definition:
+            raise ValueError(f"{self.folder} holds the state of {earlier}; use a new folder for {self._definition}")
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

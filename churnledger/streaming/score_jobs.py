@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import in_lookback, is_valid_score
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
 from churnledger.operators.features import TOTALS, feature_snapshot, features_from_totals, row_totals, usage_totals
-from churnledger.operators.feed import CUSTOMER_DAY, possible_corrections, without_redeliveries
+from churnledger.operators.feed import CUSTOMER_DAY, DELIVERY, possible_corrections, without_redeliveries
 from churnledger.operators.frames import model_inputs
 from churnledger.operators.joins import lookup_join, prefilter
 from churnledger.operators.labels import first_late_day
@@ -18,7 +17,6 @@ from churnledger.operators.payments import LATE_DAYS, late_bills, worst_per_late
 from churnledger.rules import DEFAULT_RULES, LATE_PAYMENT, Rules
 from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
-from churnledger.sources import files
 from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.feed_jobs import latest_delivery_totals
 from churnledger.streaming.job import StreamJob
@@ -49,7 +47,7 @@ class LiveRiskScores(StreamJob):
         scorecard_terms: DataFrame,
         rules: Rules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of, rules=rules)
         self.scores = scores
         self.as_of = as_of
         self.rules = rules
@@ -59,18 +57,14 @@ class LiveRiskScores(StreamJob):
         self.scorecards = read_scorecards(scorecard_terms)
         self.delivered = UpsertTable(spark, f"{folder}/delivered_days", DELIVERED_TOTALS, latest_delivery_totals)
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        seeded = f"{self.folder}/seeded"
-        if not files.exists(self.spark, seeded):
-            self.scores.replace_dates(self._score(feature_snapshot(self.history, self.as_of, self.rules)), [self.as_of])
-            files.write_text(self.spark, seeded, "")
-        return super().start(*streams, every=every)
+    def initialise(self) -> None:
+        self.scores.replace_dates(self._score(feature_snapshot(self.history, self.as_of, self.rules)), [self.as_of])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_redeliveries(feed.where(self.in_lookback & F.isnotnull("customer_id")))
+        return without_redeliveries(feed.where(self.in_lookback).dropna(subset=list(DELIVERY)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch.groupBy(*CUSTOMER_DAY, "received_at").agg(*usage_totals(self.rules)))
+        arrived = checkpoint(batch.groupBy(*DELIVERY).agg(*usage_totals(self.rules)))
         if arrived.isEmpty():
             return
         self.delivered.upsert(arrived, batch_id)
@@ -98,7 +92,7 @@ class ScoreOutcomes(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, rules=rules)
         self.rules = rules
         self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
         self.settled = UpsertTable(spark, f"{folder}/settled_scores", SETTLED_SCORES, last_written("score_id"))

@@ -71,7 +71,7 @@ class UpsertTable:
         if batch_id - generation >= self.compact_every:
             generation = batch_id
             self._log(generation).append(self.read(before=batch_id), batch_id - 1)
-            files.write_text(self.spark, f"{self._log(generation).path}/_COMPLETE", "")
+            files.mark_complete(self.spark, self._log(generation).path)
         self._log(generation).append(changes, batch_id)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -88,8 +88,7 @@ class UpsertTable:
 
     def _generation(self) -> int:
         """The first batch of the newest complete generation."""
-        markers = files.glob(self.spark, f"{self.path}/generation-*/_COMPLETE")
-        return max((int(marker.split("/")[-2].removeprefix("generation-")) for marker in markers), default=0)
+        return max(files.numbered_folders(self.spark, f"{self.path}/generation-", complete_only=True), default=0)
 
     def _log(self, generation: int) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/generation-{generation}", self.schema)

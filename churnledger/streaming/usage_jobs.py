@@ -36,7 +36,7 @@ class LiveFeatures(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, features: SnapshotTable, as_of: date, rules: Rules = DEFAULT_RULES
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of=as_of, rules=rules)
         self.features = features
         self.as_of = as_of
         self.rules = rules
@@ -55,7 +55,7 @@ class UsageWindows(StreamJob):
     """Keeps usage and late-bill figures per contract for the usage window that ends on each Saturday."""
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, rules=rules)
         self.contracts = customers.select("customer_id", "contract")
         self.rules = rules
         self.windows = UpsertTable(spark, f"{folder}/windows", WINDOW_TOTALS, summed("window_end", "contract"))
@@ -95,7 +95,7 @@ class RepeatLateAlerts(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, rules=rules)
         self.rules = rules
         self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
         self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, last_written("customer_id", "late_day"))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from churnledger import schemas
@@ -10,6 +11,7 @@ from churnledger.plans.late_data import merge_feed, restate_snapshots
 from churnledger.plans.refresh import refresh_snapshots
 from churnledger.sources.dataset import Dataset
 from churnledger.sources.tables import DatedTable
+from churnledger.sources.usage_files import read_feed_export
 from tests.support import T, assert_rows, customers, day, table, usage
 
 MERGED = [("A", T, 20.0), ("A", T, 21.0), ("A", day(1), 30.0), ("A", day(-1), 3.0), ("A", None, 4.0), ("B", T, 5.0)]
@@ -75,3 +77,12 @@ def test_after_restating_the_whole_feature_table_equals_a_fresh_computation(spar
         restated = restate_snapshots(warehouse, merge_feed(warehouse, data.feed(), data.customers()))
         assert {row.as_of_date for row in restated.collect()} == {T, day(50)}
         assert_rows(warehouse.features.read(), feature_snapshots(warehouse.usage.read(), dates))
+
+
+def test_a_feed_from_pandas_is_merged_and_rows_without_a_time_of_receipt_are_set_aside(spark, warehouse, tmp_path):
+    received = pd.to_datetime(["2026-08-01 10:00:00.000002", "2026-08-01 10:00:00.000001", None]).as_unit("ns")
+    feed = usage(spark, *(("A", 0, reading, 0, False, None) for reading in (1, 2, 3))).toPandas()
+    feed.assign(feed_id=[1, 2, 3], received_at=received).to_parquet(tmp_path / "feed.parquet")
+    merge_feed(warehouse, read_feed_export(spark, str(tmp_path / "feed.parquet")), customers(spark, A={}))
+    assert_rows(stored_readings(warehouse), [("A", T, 1.0)])
+    assert_rows(warehouse.unusable_feed.read().select("feed_id", "verdict"), [(3, "missing_date")])

@@ -92,8 +92,11 @@ def test_the_loss_curve_ends_at_the_loss_of_the_whole_model(trained):
 
 
 def test_loaded_models_score_exactly_like_the_last_saved_ones(frame, trained, warehouse):
-    save_models(warehouse, {CHURN: trained[LATE_PAYMENT].model})
-    save_models(warehouse, {label: fit.model for label, fit in trained.items()})
+    assert load_models(warehouse) == {}
+    save_models(warehouse, dict.fromkeys(LABELS, trained[LATE_PAYMENT].model))
+    save_models(warehouse, {CHURN: trained[CHURN].model})
+    # What a save leaves behind when it stops half way.
+    trained[CHURN].model.encoding.save(f"{warehouse.models}/{CHURN}/version-3/categories")
     rows = frame.union(with_categories(frame, "unseen", None))
     loaded = load_models(warehouse)
     for label, fit in trained.items():

@@ -5,6 +5,7 @@ import pytest
 
 from churnledger.operators.quality import Check, blocking, run_checks
 from churnledger.queries.quality import quality_check_suite
+from tests.awkward_tables import write_tables
 from tests.support import duckdb_over
 
 
@@ -80,3 +81,19 @@ def test_the_stored_suite_measures_what_duckdb_measures(spark, sample_dir):
         if status == "OK":
             assert results[check_id].value == pytest.approx(float(value))
     assert not spark.catalog.tableExists("subscribers")
+
+
+def test_stored_checks_see_the_tables_as_delivered_and_null_settings_take_their_defaults(spark, tmp_path):
+    tables = {
+        "usage_events": [("A", None, nan, None, None, None, None)],
+        "quality_checks": [
+            (7, "nan", "SELECT count_if(isnan(data_usage_mb)) FROM usage_events", None, "NaN is still there", None),
+            (3, "feed", "SELECT count(*) FROM usage_feed", None, None, None),
+            (5, "feed", "SELECT count(*) FROM usage_feed", False, None, 0.0),
+        ],
+    }
+    assert quality_check_suite(spark, write_tables(tmp_path, tables)).collect() == [
+        (3, "feed", "FAIL", 0.0, None, True, True, None),
+        (5, "feed", "OK", 0.0, None, False, False, None),
+        (7, "nan", "OK", 1.0, None, True, False, "NaN is still there"),
+    ]

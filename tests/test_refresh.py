@@ -5,12 +5,16 @@ from math import nan
 
 import pandas as pd
 import pytest
+from pyspark.errors import DateTimeException
+from pyspark.sql import functions as F
 
 from churnledger.operators.quality import Check
 from churnledger.plans.gate import GateFailed
+from churnledger.plans.late_data import apply_feed
 from churnledger.plans.loading import Sources, load_usage
 from churnledger.plans.refresh import backfill, gated_refresh
-from tests.support import HEADER_LINE, T, assert_rows, customer_line, day, usage
+from churnledger.schemas import FEED
+from tests.support import HEADER_LINE, T, assert_rows, customer_line, day, table, usage
 
 
 @pytest.fixture
@@ -61,13 +65,15 @@ def test_extra_checks_block_only_if_critical(warehouse, deliver):
         gated_refresh(warehouse, sources, T, [Check("many", many, 10)])
 
 
-def test_a_backfill_does_not_use_a_refused_delivery(warehouse, deliver):
+def test_neither_a_backfill_nor_a_feed_uses_a_refused_delivery(spark, warehouse, deliver):
     gated_refresh(warehouse, deliver("A", "A"), T)
     assert backfill(warehouse, [day(-1), day(1)]) == {day(-1): 0, day(1): 1}
     with pytest.raises(GateFailed):
         gated_refresh(warehouse, deliver("A", "AB"), T)
     with pytest.raises(GateFailed):
         backfill(warehouse, [day(2)])
+    with pytest.raises(GateFailed):
+        apply_feed(warehouse, table(spark, FEED))
     assert warehouse.features.dates() == [day(-1), T, day(1)]
 
 
@@ -79,6 +85,14 @@ def test_an_export_that_lacks_a_column_is_refused(spark, warehouse, deliver, tmp
     assert warehouse.usage.read().count() == 1
 
 
+def test_an_export_with_an_unreadable_value_leaves_the_stored_usage(spark, warehouse, deliver, tmp_path):
+    load_usage(warehouse, deliver("A", "A").usage_parquet)
+    warehouse.usage.read().withColumn("event_date", F.lit("n/a")).write.parquet(str(tmp_path / "unreadable"))
+    with pytest.raises(DateTimeException):
+        load_usage(warehouse, str(tmp_path / "unreadable"))
+    assert warehouse.usage.read().count() == 1
+
+
 @pytest.mark.parametrize("unit", ["ms", "us", "ns"])
 def test_an_export_from_pandas_loads_at_any_timestamp_precision(warehouse, tmp_path, unit):
     moments = pd.to_datetime(["2026-06-15 23:59:59.999", "1969-12-31 12:00:00.000", None]).as_unit(unit)

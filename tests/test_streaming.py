@@ -130,3 +130,11 @@ def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.result(), [("A", day(90), T, 1, 20.0)])
+
+
+def test_a_folder_is_refused_for_another_date_or_job(spark, empty_dir, tmp_path):
+    streams.stream_feature_snapshot(spark, empty_dir, T, str(tmp_path))
+    with pytest.raises(ValueError, match="use a new folder"):
+        streams.stream_feature_snapshot(spark, empty_dir, day(1), str(tmp_path))
+    with pytest.raises(ValueError, match="use a new folder"):
+        streams.stream_activity_spells(spark, empty_dir, str(tmp_path))
