@@ -7,11 +7,10 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from churnledger.models.boosting import Boosting
 from churnledger.operators.frames import model_inputs
-from churnledger.operators.narratives import TextModel
 from churnledger.operators.quality import stored_checks
 from churnledger.plans import full_run, late_data, loading, modelling, refresh, report
 from churnledger.plans.gate import GateFailed
@@ -65,7 +64,7 @@ def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the HTML operations report of one stored snapshot."""
     warehouse = Warehouse(spark, options.warehouse)
-    report.write_weekly_report(warehouse, options.as_of, _report_path(warehouse, options), _narrator(spark, options))
+    report.write_weekly_report(warehouse, options.as_of, _report_path(warehouse, options), _narrator(options))
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,7 +92,7 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     sources = loading.Sources(options.customers, options.usage)
     report_path = _report_path(warehouse, options)
     run = full_run.FullRun(sources, options.train_date, options.as_of, report_path, _boosting(options))
-    full_run.run_all(warehouse, run, _narrator(spark, options))
+    full_run.run_all(warehouse, run, _narrator(options))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,14 +116,12 @@ def _report_path(warehouse: Warehouse, options: argparse.Namespace) -> str:
     return options.out or warehouse.report_path(options.as_of)
 
 
-def _narrator(spark: SparkSession, options: argparse.Namespace) -> DataFrame | TextModel | None:
+def _narrator(options: argparse.Namespace) -> report.Narrator:
     try:
-        if options.responses:
-            return spark.read.parquet(options.responses)
-        return pkgutil.resolve_name(options.text_model) if options.text_model else None
+        return pkgutil.resolve_name(options.text_model) if options.text_model else options.responses
     except Exception:
-        log.exception("the narrative's source is unavailable; the report goes out without it")
-        return None
+        log.exception("the text model cannot be loaded; the report goes out without it")
+        return options.responses
 
 
 def _parser() -> argparse.ArgumentParser:

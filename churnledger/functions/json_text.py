@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+_DERAILED = "_derailed"
 
 
 def is_object(text: Column) -> Column:
@@ -29,8 +30,14 @@ def is_object(text: Column) -> Column:
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct with one variant per key if the text ``is_object``, else null."""
-    # This parse cannot double as the check: Spark forgives syntax errors inside the values that it extracts.
-    return F.when(is_object(text), F.from_json(text, StructType([StructField(key, VariantType()) for key in keys])))
+    return F.when(is_object(text), F.struct(*(_value(text, key).alias(key) for key in keys)))
+
+
+def _value(text: Column, key: str) -> Column:
+    """Null if the value repeats a key. That derails Spark's parser, so each value gets a parse of its own."""
+    columns = StructType().add(key, VariantType()).add(_DERAILED, "string")
+    parsed = F.from_json(text, columns, {"columnNameOfCorruptRecord": _DERAILED})
+    return F.get(F.filter(F.array(parsed), lambda row: row[_DERAILED].isNull()), 0)[key]
 
 
 def _is_string(value: Column) -> Column:

@@ -3,20 +3,13 @@
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from churnledger.models.encoding import VECTOR, Encoding
+from churnledger.models.preparation import fitting_rows, single_precision
 from churnledger.rules import SEED
-from churnledger.runtime import checkpoint, shuffle_partitions
-
-# Fitting makes hundreds of short passes, so a task should hold enough rows to outweigh its launch.
-ROWS_PER_FITTING_TASK = 20_000
-
-_FLOAT_MAX = float(np.finfo(np.float32).max)
 
 
 @dataclass(frozen=True)
@@ -36,7 +29,12 @@ DEFAULT_BOOSTING = Boosting()
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Boosted trees with the encoding they were fitted on. Scores are not calibrated afterwards."""
+    """Boosted trees with the encoding they were fitted on. Scores are not calibrated afterwards.
+
+    MLlib's boosting does not start from the base rate, and 100 trees take a score no lower than
+    about 0.01. For a label rarer than that, scores still rank customers but overstate their risk;
+    ``isotonic_mapping`` corrects them.
+    """
 
     encoding: Encoding
     trees: GBTClassificationModel
@@ -55,7 +53,7 @@ class RiskModel:
             maxBins=settings.max_bins,
             seed=settings.seed,
         )
-        return cls(encoding, booster.fit(fitting_rows(encoding.with_vector(rows, tree_input), label)))
+        return cls(encoding, booster.fit(fitting_rows(encoding.with_vector(rows, single_precision), label)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
@@ -68,12 +66,12 @@ class RiskModel:
 
     def score(self, rows: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability of label 1."""
-        predicted = self.trees.transform(self.encoding.with_vector(rows, tree_input))
+        predicted = self.trees.transform(self.encoding.with_vector(rows, single_precision))
         return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(column))
 
     def loss_by_tree(self, rows: DataFrame) -> list[float]:
         """The mean natural-log loss on labelled rows of the first tree, the first two, and so on."""
-        doubled_losses = self.trees.evaluateEachIteration(self.encoding.with_vector(rows, tree_input))
+        doubled_losses = self.trees.evaluateEachIteration(self.encoding.with_vector(rows, single_precision))
         return [loss / 2 for loss in doubled_losses]
 
 
@@ -84,19 +82,3 @@ def tree_encoding(rows: DataFrame, settings: Boosting) -> Encoding:
     rarer ones are learnt together, as the rows whose slots are all 0.
     """
     return Encoding.learn(rows, min_rows=max(settings.min_leaf_rows, math.ceil(rows.count() / settings.max_bins)))
-
-
-def tree_input(name: str) -> Column:
-    """A numeric input at single precision, so that no split depends on the order in which a mean was summed."""
-    return F.greatest(F.least(F.col(name), F.lit(_FLOAT_MAX)), F.lit(-_FLOAT_MAX)).cast("float")
-
-
-def fitting_rows(vectors: DataFrame, *kept: str) -> DataFrame:
-    """``VECTOR`` and the ``kept`` columns, stored in an order that only the customer ids decide.
-
-    MLlib samples and sums partition by partition, so a fit repeats only on the same layout.
-    """
-    wanted = math.ceil(vectors.count() / ROWS_PER_FITTING_TASK)
-    tasks = max(1, min(wanted, shuffle_partitions(vectors.sparkSession)))
-    laid_out = vectors.repartition(tasks, F.xxhash64("customer_id")).sortWithinPartitions("customer_id")
-    return checkpoint(laid_out.select(VECTOR, *kept))

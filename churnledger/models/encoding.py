@@ -68,19 +68,22 @@ class Encoding:
             self.categories.select(first + F.col("position"), F.concat_ws("=", "input_name", "category"))
         )
 
-    def nonzero_slots(self, rows: DataFrame) -> DataFrame:
-        """The encoding as rows: ``customer_id``, ``slot``, its ``input_name``, and a ``value`` other than 0."""
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add ``entries``: each input's ``slot``, ``input_name`` and ``value``. An unseen category's value is 0."""
 
         def entry(name: str, position: Column, value: Column) -> Column:
             slot = (self.first_slot(name) + position).cast("int")
             return F.struct(slot.alias("slot"), F.lit(name).alias("input_name"), value.cast("double").alias("value"))
 
         entries = F.array(
-            *(entry(name, F.col(f"_{name}"), F.lit(1)) for name in CATEGORICAL_INPUTS),
+            *(entry(name, F.coalesce(f"_{name}", F.lit(0)), F.isnotnull(f"_{name}")) for name in CATEGORICAL_INPUTS),
             *(entry(name, F.lit(0), F.col(name)) for name in NUMERIC_INPUTS),
         )
-        slots = self._with_positions(rows).select("customer_id", F.inline(entries))
-        return slots.where(F.isnotnull("slot") & (F.col("value") != 0))
+        return self._with_positions(rows).select(*rows.columns, entries.alias("entries"))
+
+    def nonzero_slots(self, rows: DataFrame) -> DataFrame:
+        """The encoding as one row per ``customer_id`` and entry whose value is not 0."""
+        return self.with_entries(rows).select("customer_id", F.inline("entries")).where(F.col("value") != 0)
 
     def with_vector(self, rows: DataFrame, numeric_value: Callable[[str], Column] = F.col) -> DataFrame:
         """Add the encoding as the MLlib column ``VECTOR``. ``numeric_value`` fills a numeric input's slot."""

@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel, fitting_rows, tree_encoding, tree_input
+from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel, tree_encoding
 from churnledger.models.encoding import VECTOR
+from churnledger.models.preparation import fitting_rows, single_precision
 from churnledger.models.training import can_learn
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.sampling import stratified_folds, stratified_split
@@ -139,7 +140,7 @@ def approach_metrics(scores: DataFrame) -> DataFrame:
 def _with_shared_scores(training: DataFrame, rows: DataFrame, settings: Boosting) -> DataFrame:
     encoding = tree_encoding(training, settings)
     # The class count is stated because a rare class may have gone to the holdout entirely.
-    examples = fitting_rows(encoding.with_vector(training, tree_input), _RISK_CLASS).withMetadata(
+    examples = fitting_rows(encoding.with_vector(training, single_precision), _RISK_CLASS).withMetadata(
         _RISK_CLASS, {"ml_attr": {"type": "nominal", "num_vals": 3}}
     )
     forest = RandomForestClassifier(
@@ -151,7 +152,7 @@ def _with_shared_scores(training: DataFrame, rows: DataFrame, settings: Boosting
         seed=settings.seed,
     ).fit(examples)
     churned, late = (vector_to_array("probability")[index] for index in range(2))
-    return forest.transform(encoding.with_vector(rows, tree_input)).select(
+    return forest.transform(encoding.with_vector(rows, single_precision)).select(
         *rows.columns,
         churned.alias("shared_churn_score"),
         # Rounding may push the two shares a hair past 1.

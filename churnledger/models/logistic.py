@@ -1,29 +1,54 @@
-"""Ridge-penalised logistic models: an explainable baseline for the boosted trees."""
+"""Ridge-penalised logistic models: an explainable baseline for the boosted trees.
+
+MLlib rescales every input, which makes a rare category's weight so stiff that its solver can take
+over a thousand passes. Newton's method needs about seven. In each, Spark sums the loss and its
+derivatives over the rows. A row has only twelve terms, so those sums stay sparse and model-sized.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.boosting import fitting_rows
-from churnledger.models.encoding import VECTOR, Encoding
-from churnledger.models.scaling import standard_scores
+from churnledger.models.encoding import Encoding
+from churnledger.models.preparation import standard_scores
 from churnledger.models.scorecards import INTERCEPT
 from churnledger.models.training import can_learn
 from churnledger.rules import LABELS, NUMERIC_INPUTS
 from churnledger.runtime import checkpoint, in_parallel, small_frame
 
-# MLlib nears the optimum quickly, but rare categories make its last digits cost a hundred more passes.
-# Newton steps get them in two or three, as long as a square matrix of the terms stays small.
-_MAX_NEWTON_TERMS = 512
-_MAX_NEWTON_STEPS = 10
-_ROUGH_TOLERANCE = 1e-6
-_FINE_TOLERANCE = 1e-12
-_MAX_PASSES = 1000
+_MAX_PASSES = 100
+# The error left after a Newton step is about that step's square.
+_FINAL_STEP = 1e-6
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class _Quadratic:
+    """The penalised loss near some weights: its value, its gradient, and the entries of its Hessian."""
+
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    entries: np.ndarray
+
+    def step_to_minimum(self) -> np.ndarray:
+        """Solved by conjugate gradients, scaled by the diagonal, which never needs the full matrix."""
+        diagonal = np.bincount(self.rows, self.entries * (self.rows == self.columns))
+        step, residual = np.zeros_like(self.gradient), -self.gradient
+        direction = residual / diagonal
+        initial_error = error = residual @ direction
+        while error > initial_error * _ROUNDING**2:
+            bent = np.bincount(self.rows, self.entries * direction[self.columns])
+            length = error / (direction @ bent)
+            step, residual = step + length * direction, residual - length * bent
+            previous_error, error = error, residual @ (residual / diagonal)
+            direction = residual / diagonal + error / previous_error * direction
+        return step
 
 
 def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -33,12 +58,21 @@ def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     ``contract=One year`` per non-null category. Their weights minimise the mean log loss plus
     ``penalty`` times the sum of squared weights, the intercept excepted.
     """
+    if penalty <= 0:
+        raise ValueError("without a positive penalty the weights are not unique")
     spark = frame.sparkSession
     frame = checkpoint(frame)
     labels = [label for label in LABELS if can_learn(frame, label, min_rows=1)]
     encoding = Encoding.learn(frame, keep_null=False)
-    examples = fitting_rows(encoding.with_vector(frame, standard_scores(frame, NUMERIC_INPUTS).get), *LABELS)
-    fitted = in_parallel(spark, lambda label: _fit(examples, label, encoding.width, penalty), labels)
+    examples = checkpoint(
+        encoding.with_entries(frame.withColumns(standard_scores(frame, NUMERIC_INPUTS))).select(
+            F.array_append("entries.slot", encoding.width).alias("slots"),
+            F.array_append("entries.value", 1.0).alias("values"),
+            *LABELS,
+        )
+    )
+    ridge = np.append(np.full(encoding.width, 2 * penalty * examples.count()), 0.0)
+    fitted = in_parallel(spark, lambda label: _fit(examples, label, ridge), labels)
     weights = small_frame(
         spark,
         [(label, *entry) for label, fit in zip(labels, fitted, strict=True) for entry in enumerate(fit)],
@@ -49,43 +83,44 @@ def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, label: str, width: int, penalty: float) -> np.ndarray:
-    """The weight of each slot, and then the intercept."""
-    use_newton = width < _MAX_NEWTON_TERMS
-    model = LogisticRegression(
-        featuresCol=VECTOR,
-        labelCol=label,
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=_MAX_PASSES,
-        tol=_ROUGH_TOLERANCE if use_newton else _FINE_TOLERANCE,
-    ).fit(examples)
-    weights = np.append(model.coefficients.toArray(), model.intercept)
-
-    terms = examples.select(F.array_append(vector_to_array(VECTOR), 1.0).alias("x"), F.col(label).alias("y"))
-    ridge = np.append(np.full(width, 2 * penalty * examples.count()), 0.0)
-    for _ in range(_MAX_NEWTON_STEPS if use_newton else 0):
-        gradient, hessian = _loss_derivatives(terms, weights)
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient + ridge * weights)
-        weights = weights - step
-        # The error left after a Newton step is about that step's square.
-        if step @ step < _FINE_TOLERANCE:
-            break
-    return weights
-
-
-def _loss_derivatives(terms: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient and Hessian of the summed log loss. Each task contributes one small matrix."""
+def _fit(examples: DataFrame, label: str, ridge: np.ndarray) -> np.ndarray:
+    """The weight of each slot, and then the intercept. A step that raises the loss is halved."""
+    weights, step, loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+    for _ in range(_MAX_PASSES):
+        there = _quadratic_at(examples, label, weights + step, ridge)
+        if there.loss > loss * (1 + _ROUNDING):
+            step = step / 2
+            continue
+        weights, step, loss = weights + step, there.step_to_minimum(), there.loss
+        if np.abs(step).max() < _FINAL_STEP:
+            return weights + step
+    raise ArithmeticError(f"the logistic model for {label} did not converge")
+
+
+def _quadratic_at(examples: DataFrame, label: str, weights: np.ndarray, ridge: np.ndarray) -> _Quadratic:
+    """One pass. The sums travel as cells of the Hessian, with a row below it for the gradient and one for the loss."""
     size = len(weights)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 1, size))
         for batch in batches:
-            x = batch["x"].flatten().to_numpy().reshape(-1, size)
-            risk = (1 + np.tanh(x @ weights / 2)) / 2
-            sums += np.vstack([risk - batch["y"].to_numpy(), x.T * (risk * (1 - risk))]) @ x
-        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
-
-    cells = terms.mapInArrow(partial_sums, "cell bigint, part double").groupBy("cell").sum("part").collect()
-    sums = np.array([total for _, total in sorted(cells)]).reshape(size + 1, size)
-    return sums[0], sums[1:]
+            slots, values = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("slots", "values"))
+            outcome, logit = batch[label].to_numpy(), (values * weights[slots]).sum(axis=1)
+            risk = (1 + np.tanh(logit / 2)) / 2
+            factors = np.column_stack([values * (risk * (1 - risk))[:, None], risk - outcome])
+            rows = np.column_stack([slots, np.full(len(batch), size, np.int64)])
+            cells = np.append(rows[:, :, None] * size + slots[:, None, :], (size + 1) * size)
+            loss = (np.logaddexp(0, logit) - outcome * logit).sum()
+            parts = pa.table({"cell": cells, "part": np.append(factors[:, :, None] * values[:, None, :], loss)})
+            yield from parts.group_by("cell", use_threads=False).aggregate([("part", "sum")]).to_batches()
+
+    partials = examples.mapInArrow(partial_sums, "cell bigint, part_sum double")
+    totals = partials.groupBy("cell").agg(F.sum("part_sum").alias("total")).toArrow().sort_by("cell")
+    sums, (rows, columns) = totals["total"].to_numpy(), np.divmod(totals["cell"].to_numpy(), size)
+    in_hessian, diagonal = rows < size, np.arange(size)
+    return _Quadratic(
+        loss=sums[-1] + ridge @ weights**2 / 2,
+        gradient=np.bincount(columns, sums * (rows == size)) + ridge * weights,
+        rows=np.append(rows[in_hessian], diagonal),
+        columns=np.append(columns[in_hessian], diagonal),
+        entries=np.append(sums[in_hessian], ridge),
+    )

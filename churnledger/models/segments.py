@@ -2,14 +2,13 @@
 
 import logging
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.boosting import fitting_rows
 from churnledger.models.encoding import VECTOR
-from churnledger.models.scaling import standard_scores
+from churnledger.models.preparation import fitting_rows, single_precision, standard_scores
 from churnledger.operators.ordering import top_ranked
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
@@ -20,6 +19,8 @@ AXES = ("avg_data_usage_mb_30d", "avg_voice_minutes_30d", "avg_days_to_pay_90d",
 
 _MAX_PASSES = 300
 _MAX_STARTS = 10
+# Below this mean squared distance to the centres, MLlib's absolute tolerance stops a fit too early.
+_TIGHT_CLUSTERS = 0.01
 
 
 def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:
@@ -29,38 +30,44 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
     distinct points.
     """
     customers = checkpoint(inputs.select("customer_id", *AXES))
-    assemble = VectorAssembler(inputCols=list(AXES), outputCol=VECTOR).transform
-    points = customers.withColumns(standard_scores(customers, AXES))
+    point = F.array(*standard_scores(customers, AXES).values())
+    points = (
+        customers.withColumn("point", point)
+        .withColumns({axis: single_precision(axis) for axis in AXES})
+        .withColumn("rounded", point)
+    )
     # Fitting on distinct, weighted points keeps a crowd of equal customers from supplying every start.
-    distinct = points.groupBy(*AXES).agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("weight"))
-    examples = fitting_rows(assemble(checkpoint(distinct)), "weight")
+    distinct = points.groupBy("rounded").agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("weight"))
+    examples = fitting_rows(checkpoint(distinct).withColumn(VECTOR, array_to_vector("rounded")), "weight")
     attainable = min(segments, examples.count())
     if attainable <= 1:
         return customers.select("customer_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
 
-    # A far outlier can take a whole seeding step for itself, so there is one step per segment.
-    clustering = KMeans(
+    assigned = _cluster(examples, attainable, seed).transform(points.withColumn(VECTOR, array_to_vector("rounded")))
+    coordinates = [F.col("point")[axis] for axis in range(len(AXES))]
+    centre = F.array(*map(F.avg, coordinates))
+    centres = assigned.groupBy("cluster").agg(F.count("*").alias("size"), centre.alias("centre"))
+    numbered = checkpoint(top_ranked(centres, [], [F.desc("size"), "cluster"], segments, "segment"))
+    distance = F.sqrt(sum((value - F.col("centre")[axis]) ** 2 for axis, value in enumerate(coordinates)))
+    return assigned.join(F.broadcast(numbered), "cluster").select("customer_id", "segment", distance.alias("distance"))
+
+
+def _cluster(examples: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # A far outlier can take a whole seeding step for itself, so there is one step per cluster.
+    k_means = KMeans(
         featuresCol=VECTOR,
         predictionCol="cluster",
         weightCol="weight",
-        k=attainable,
-        initSteps=attainable,
+        k=clusters,
+        initSteps=clusters,
         maxIter=_MAX_PASSES,
     )
     # A start can lose one of its clusters on the way; another start is then tried.
     for start in range(_MAX_STARTS):
-        model = clustering.setSeed(seed + start).fit(examples)
-        assigned = model.transform(assemble(points))
-        centres = checkpoint(
-            assigned.groupBy("cluster").agg(
-                F.count("*").alias("size"), F.struct(*(F.avg(axis).alias(axis) for axis in AXES)).alias("centre")
-            )
-        )
-        if centres.count() == attainable:
-            break
-    else:
-        log.warning("no start of the clustering kept all %d segments", attainable)
-
-    numbered = top_ranked(centres, [], [F.desc("size"), "cluster"], segments, "segment")
-    distance = F.sqrt(sum((F.col(axis) - F.col("centre")[axis]) ** 2 for axis in AXES))
-    return assigned.join(F.broadcast(numbered), "cluster").select("customer_id", "segment", distance.alias("distance"))
+        model = k_means.setSeed(seed + start).fit(examples)
+        if model.summary.trainingCost < _TIGHT_CLUSTERS * sum(model.summary.clusterSizes):
+            model = k_means.fit(examples, {k_means.tol: 0.0})
+        if all(model.summary.clusterSizes):
+            return model
+    log.warning("no start of the clustering kept all %d segments", clusters)
+    return model

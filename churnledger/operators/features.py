@@ -38,9 +38,9 @@ def feature_snapshot(usage: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES
         .agg(
             F.avg(F.when(is_recent, F.col("data_usage_mb"))).alias("avg_data_usage_mb_30d"),
             F.avg(F.when(is_recent, F.col("voice_minutes"))).alias("avg_voice_minutes_30d"),
-            F.count_if(is_bill()).cast("int").alias("billing_events_90d"),
+            F.count_if(is_bill()).alias("billing_events_90d"),
             F.avg(F.when(is_bill(), F.col("days_to_pay"))).alias("avg_days_to_pay_90d"),
-            F.count_if(is_late_bill(rules)).cast("int").alias("late_payment_count_90d"),
+            F.count_if(is_late_bill(rules)).alias("late_payment_count_90d"),
         )
     )
     return features.select(F.lit(as_of).alias("as_of_date"), "*")
@@ -112,7 +112,7 @@ def features_from_totals(totals: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     return totals.groupBy("as_of_date", "customer_id").agg(
         recent_mean("data").alias("avg_data_usage_mb_30d"),
         recent_mean("voice").alias("avg_voice_minutes_30d"),
-        F.sum("bill_count").cast("int").alias("billing_events_90d"),
+        F.sum("bill_count").alias("billing_events_90d"),
         F.try_divide(F.sum("delay_sum"), F.sum("delay_count")).alias("avg_days_to_pay_90d"),
-        F.sum("late_count").cast("int").alias("late_payment_count_90d"),
+        F.sum("late_count").alias("late_payment_count_90d"),
     )

@@ -103,7 +103,9 @@ def possible_corrections(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Most of a feed is new dates, which replace nothing. The rest is often small enough to broadcast.
     """
-    on_stored_dates = deliveries.where(F.col("event_date").isin(distinct_dates(usage, "event_date")))
+    # As text, because PySpark cannot make a literal of a mistyped date before the year 1000.
+    stored_dates = [day.isoformat() for day in distinct_dates(usage, "event_date")]
+    on_stored_dates = deliveries.where(F.col("event_date").cast("string").isin(stored_dates))
     return checkpoint(on_stored_dates.select(*CUSTOMER_DAY).distinct())
 
 

@@ -81,11 +81,11 @@ def payment_leakage(usage: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES)
         usage.where(in_lookback([as_of], rules) & is_bill() & delay.isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.count_if(delay > age).cast("int").alias("n_open_bills"),
+            F.count_if(delay > age).alias("n_open_bills"),
             F.avg(delay).alias("avg_days_to_pay_90d"),
             F.avg(F.when(delay <= age, delay)).alias("avg_settled_days"),
-            F.count_if(is_late_bill(rules)).cast("int").alias("late_payment_count_90d"),
-            F.count_if(is_late_bill(rules) & (age > rules.late_after_days)).cast("int").alias("known_late_count"),
+            F.count_if(is_late_bill(rules)).alias("late_payment_count_90d"),
+            F.count_if(is_late_bill(rules) & (age > rules.late_after_days)).alias("known_late_count"),
         )
         .where(F.col("n_open_bills") > 0)
     )

@@ -14,6 +14,7 @@ MAX_HOT_KEYS = 1000
 
 _BYTES_PER_FIELD = 16
 _SKEW_PROBE_SHARE = 0.01
+_EXACT_TYPES = ("string", "int", "bigint", "boolean", "date")
 _SALT = "_salt"
 _SUPPORTED = ("inner", "left", "left_semi", "left_anti")
 
@@ -36,11 +37,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(F.broadcast(lookup), keys, how)
 
     tasks = shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
     is_hot = key_hash.isin(_hot_hashes(facts.select(key_hash.alias("key_hash")), tasks))
-    # Unlike a random salt, this one is the same when a task is retried. The input partition is
-    # part of it so that even identical rows spread out.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(tasks))
+    # The salt must be the same when a task is retried, which rules out random numbers and recomputed
+    # doubles. The input partition is part of it so that even identical rows spread out.
+    exact_columns = [name for name, data_type in facts.dtypes if data_type in _EXACT_TYPES]
+    spread = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), F.lit(tasks))
     salted = facts.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnledger.runtime import collect_at_most, in_parallel, small_frame
 
@@ -88,7 +89,10 @@ def _measure(spark: SparkSession, check: Check) -> CheckResult:
         # Spark runs commands such as DROP or SET as soon as it parses them. Only a query can be
         # described, so this refuses them before they can affect a table or another check.
         spark.sql(f"DESCRIBE QUERY {check.sql}")
-        row = spark.sql(check.sql).first()
+        result = spark.sql(check.sql)
+        first, *others = (f"column_{position}" for position in range(len(result.columns)))
+        # The other columns must run too, but may have types that Python cannot hold.
+        row = result.toDF(first, *others).select(first, F.struct(*others).cast("string")).first()
     except Exception as failure:
         message = str(failure).strip() or type(failure).__name__
         return CheckResult(check, error=message.splitlines()[0])

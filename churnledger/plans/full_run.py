@@ -7,16 +7,13 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting
-from churnledger.operators.narratives import TextModel
 from churnledger.operators.quality import OK
 from churnledger.plans.gate import GateFailed, pass_gate
 from churnledger.plans.loading import Sources, load_customers, load_usage
 from churnledger.plans.modelling import save_models, train_from_warehouse
 from churnledger.plans.refresh import refresh_snapshots
-from churnledger.plans.report import write_weekly_report
+from churnledger.plans.report import Narrator, write_weekly_report
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.sources import files
 from churnledger.sources.warehouse import Warehouse
@@ -49,7 +46,7 @@ class StageResult(NamedTuple):
 def run_all(
     warehouse: Warehouse,
     run: FullRun,
-    narrator: DataFrame | TextModel | None = None,
+    narrator: Narrator = None,
     on_stage: Callable[[StageResult], None] | None = None,
 ) -> list[StageResult]:
     """Carry out every stage in order, telling ``on_stage`` about each as it ends.
@@ -83,7 +80,7 @@ def run_all(
     return results
 
 
-def _stages(warehouse: Warehouse, run: FullRun, narrator: DataFrame | TextModel | None) -> dict[str, Callable[[], int]]:
+def _stages(warehouse: Warehouse, run: FullRun, narrator: Narrator) -> dict[str, Callable[[], int]]:
     def customers() -> int:
         load_customers(warehouse, run.sources.customers_csv, run.sources.line_end)
         return warehouse.customers.read().count()

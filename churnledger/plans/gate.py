@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from churnledger.operators.quality import Check, CheckResult, blocking, run_checks
+from churnledger.runtime import isolated_session
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,7 @@ class GateFailed(RuntimeError):
 
 def pass_gate(warehouse: Warehouse, extra_checks: Iterable[Check] = ()) -> list[CheckResult]:
     """Run and log every check over ``raw_customers`` and ``raw_usage_events``; raise if any blocks."""
-    # The views live in a session of their own, where they cannot collide with the caller's.
-    isolated = Warehouse(warehouse.spark.newSession(), warehouse.folder)
+    isolated = Warehouse(isolated_session(warehouse.spark), warehouse.folder)
     isolated.customers.read().createTempView("raw_customers")
     isolated.usage.read().createTempView("raw_usage_events")
     results = run_checks(isolated.spark, [*GATE_CHECKS, *extra_checks])

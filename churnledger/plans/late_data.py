@@ -11,12 +11,12 @@ from churnledger.operators.joins import prefilter
 from churnledger.plans.gate import pass_gate
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, distinct_dates, small_frame
-from churnledger.schemas import BOOLEAN, INT, SNAPSHOTS, schema
+from churnledger.schemas import BIGINT, BOOLEAN, SNAPSHOTS, schema
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RESTATED = schema(SNAPSHOTS, is_new=BOOLEAN, previous_late_payment_count_90d=INT)
+RESTATED = schema(SNAPSHOTS, is_new=BOOLEAN, previous_late_payment_count_90d=BIGINT)
 
 
 def accept_deliveries(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> DataFrame:

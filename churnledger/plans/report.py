@@ -18,22 +18,23 @@ from churnledger.operators.narratives import (
     request_narratives,
 )
 from churnledger.runtime import small_frame
-from churnledger.schemas import schema
+from churnledger.schemas import RESPONSES, schema
 from churnledger.sources import files
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A table of stored responses or its Parquet path, a text model to ask, or nothing.
+Narrator = DataFrame | str | TextModel | None
+
 _STYLE = "body { font: 1rem/1.5 system-ui; margin: 3em } th, td { padding: .2em 1em .2em 0; text-align: left }"
 
 
-def write_weekly_report(
-    warehouse: Warehouse, as_of: date, output_path: str, narrator: DataFrame | TextModel | None = None
-) -> DataFrame:
+def write_weekly_report(warehouse: Warehouse, as_of: date, output_path: str, narrator: Narrator = None) -> DataFrame:
     """Create or replace the HTML report of exactly ``as_of``, and return its content as one row.
 
-    ``narrator`` is a table of stored responses, of which the date's newest is used, or a text
-    model to ask. If it is absent or fails in any way, the report carries the fallback narrative.
+    Of stored responses, the date's newest is used. If the ``narrator`` is absent or fails in any
+    way, the report carries the fallback narrative.
     """
     spark = warehouse.spark
     if not warehouse.features.has_date(as_of):
@@ -74,8 +75,10 @@ def render_page(as_of: date, figures: Mapping[str, object], summary: str, watch_
     return "\n".join(lines)
 
 
-def _narrative(figures: DataFrame, as_of: date, narrator: DataFrame | TextModel | None) -> Row:
+def _narrative(figures: DataFrame, as_of: date, narrator: Narrator) -> Row:
     try:
+        if isinstance(narrator, str):
+            narrator = figures.sparkSession.read.schema(RESPONSES).parquet(narrator)
         if isinstance(narrator, DataFrame):
             return latest_narrative(narrator, as_of).first()
         if narrator is not None:

@@ -23,5 +23,10 @@ def inputs_of(data: Dataset, as_of: date) -> DataFrame:
     return model_inputs(feature_snapshot(data.usage(), as_of), data.customers())
 
 
+def with_int_counts(rows: DataFrame) -> DataFrame:
+    """Per-customer counts are 64-bit inside the library and its tables, and 32-bit in query results."""
+    return rows.withColumns({name: rows[name].cast("int") for name, data_type in rows.dtypes if data_type == "bigint"})
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnledger.models.encoding import Encoding
 from churnledger.operators import features, frame_audits, frames, labels, sampling
-from churnledger.queries.common import REPORT_DATE, TRAIN_DATE, frame_of, inputs_of
+from churnledger.queries.common import REPORT_DATE, TRAIN_DATE, frame_of, inputs_of, with_int_counts
 from churnledger.rules import DEFAULT_RULES, LABELS, Rules, date_range
 from churnledger.sources.dataset import Dataset
 
@@ -17,7 +17,7 @@ SWEPT_HORIZONS = (1, 7, 14, 30, 60)
 
 def feature_snapshot(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """Every active customer's trailing usage and payment features."""
-    return features.feature_snapshot(Dataset(spark, data_dir).usage(), as_of)
+    return with_int_counts(features.feature_snapshot(Dataset(spark, data_dir).usage(), as_of))
 
 
 def late_payment_labels(
@@ -29,14 +29,15 @@ def late_payment_labels(
 
 def training_frame(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """The model table: the eleven inputs and both labels per customer."""
-    return frame_of(Dataset(spark, data_dir), as_of)
+    return with_int_counts(frame_of(Dataset(spark, data_dir), as_of))
 
 
 def stacked_training_frames(spark: SparkSession, data_dir: str, dates: Sequence[date] = RETRAINING_DATES) -> DataFrame:
     """The training frames of several dates at once, for periodic retraining."""
     data = Dataset(spark, data_dir)
     usage = data.usage()
-    return frames.training_frames(features.feature_snapshots(usage, dates), data.customers(), usage, dates)
+    snapshots = features.feature_snapshots(usage, dates)
+    return with_int_counts(frames.training_frames(snapshots, data.customers(), usage, dates))
 
 
 def stratified_split(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
@@ -62,7 +63,7 @@ def label_horizon_sweep(
 
 def payment_leakage_audit(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """Customers whose payment features use delays that could not yet be known on the date."""
-    return frame_audits.payment_leakage(Dataset(spark, data_dir).usage(), as_of)
+    return with_int_counts(frame_audits.payment_leakage(Dataset(spark, data_dir).usage(), as_of))
 
 
 def training_frame_attrition(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:

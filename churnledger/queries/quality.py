@@ -10,6 +10,7 @@ from churnledger.operators.feed import arrival_lags
 from churnledger.operators.quality import results_frame, run_checks, stored_checks
 from churnledger.queries.common import REPORT_DATE
 from churnledger.rules import DEFAULT_RULES
+from churnledger.runtime import isolated_session
 from churnledger.sources.customer_files import parse_delivery
 from churnledger.sources.dataset import Dataset
 
@@ -19,7 +20,7 @@ CHECKED_TABLES = ("subscribers", "usage_events", "usage_feed")
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored check, run over the tables as delivered and graded against its minimum."""
     data = Dataset(spark, data_dir)
-    isolated = Dataset(spark.newSession(), data_dir)
+    isolated = Dataset(isolated_session(spark), data_dir)
     for table in CHECKED_TABLES:
         isolated.as_delivered(table).createTempView(table)
     checks = stored_checks(data.checks())

@@ -28,7 +28,7 @@ def weekly_ops_report(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
     warehouse.customers.replace(data.customers())
     refresh_snapshots(warehouse, [as_of], data.usage())
-    return write_weekly_report(warehouse, as_of, warehouse.report_path(as_of), data.responses())
+    return write_weekly_report(warehouse, as_of, warehouse.report_path(as_of), data.path("narrative_responses"))
 
 
 def weekly_kpi_trend(spark: SparkSession, data_dir: str, dates: Sequence[date] = REPORT_WEEKS) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnledger.queries.common import with_int_counts
 from churnledger.runtime import scratch_folder
 from churnledger.sources.dataset import Dataset
 from churnledger.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def stream_feature_snapshot(
     """The newest date's rows of a feature table that is kept current from the usage stream."""
     folder = _or_new(spark, folder)
     job = LiveFeatures(spark, folder, Warehouse(spark, folder).features, as_of)
-    return job.catch_up(Dataset(spark, data_dir).as_streams().usage())
+    return with_int_counts(job.catch_up(Dataset(spark, data_dir).as_streams().usage()))
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

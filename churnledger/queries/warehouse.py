@@ -11,7 +11,7 @@ from churnledger.operators.usage_audits import daily_account
 from churnledger.plans.late_data import accept_deliveries, merge_feed, restate_snapshots
 from churnledger.plans.loading import load_usage
 from churnledger.plans.refresh import refresh_snapshots
-from churnledger.queries.common import REPORT_DATE, new_warehouse
+from churnledger.queries.common import REPORT_DATE, new_warehouse, with_int_counts
 from churnledger.rules import date_range
 from churnledger.sources.dataset import Dataset
 
@@ -31,7 +31,7 @@ def feature_backfill(spark: SparkSession, data_dir: str, dates: Sequence[date] =
     """The feature table after filling it for every date of a range."""
     warehouse = new_warehouse(spark)
     refresh_snapshots(warehouse, dates, Dataset(spark, data_dir).usage())
-    return warehouse.features.read()
+    return with_int_counts(warehouse.features.read())
 
 
 def usage_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def late_data_restatement(spark: SparkSession, data_dir: str, dates: Sequence[da
     usage = data.usage().where(in_lookback(dates))
     refresh_snapshots(warehouse, dates, usage)
     deliveries = accept_deliveries(warehouse, data.feed(), data.customers())
-    return restate_snapshots(warehouse, merge_deliveries(usage, deliveries))
+    return with_int_counts(restate_snapshots(warehouse, merge_deliveries(usage, deliveries)))

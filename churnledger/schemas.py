@@ -56,9 +56,9 @@ SNAPSHOTS = schema(
     customer_id=STRING,
     avg_data_usage_mb_30d=DOUBLE,
     avg_voice_minutes_30d=DOUBLE,
-    billing_events_90d=INT,
+    billing_events_90d=BIGINT,
     avg_days_to_pay_90d=DOUBLE,
-    late_payment_count_90d=INT,
+    late_payment_count_90d=BIGINT,
 )
 SCORES = schema(as_of_date=DATE, customer_id=STRING, label_name=STRING, score=DOUBLE)
 

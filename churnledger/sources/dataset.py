@@ -9,9 +9,6 @@ from churnledger import schemas
 from churnledger.sources.customer_files import conform_customers
 from churnledger.sources.usage_files import conform_feed, conform_usage
 
-# A stream works off a large backlog in micro-batches of this size, so a stop repeats little work.
-MAX_BYTES_PER_BATCH = 256 * 1024**3
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -22,7 +19,10 @@ class Dataset:
     streaming: bool = False
 
     def as_streams(self) -> "Dataset":
-        """The same tables as streams of their present and future files."""
+        """The same tables as streams of their present and future files.
+
+        A backlog is taken in one micro-batch, because several jobs revisit their tables in every batch.
+        """
         return replace(self, streaming=True)
 
     def path(self, table: str) -> str:
@@ -61,5 +61,4 @@ class Dataset:
             return self.spark.read.schema(schema).parquet(self.path(table))
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{table}}}.parquet"
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        return reader.parquet(pattern)
+        return self.spark.readStream.schema(schema).parquet(pattern)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 
 from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
+from churnledger.runtime import isolated_session
 
 _TIMES = ("event_date", "received_at")
 
@@ -53,7 +54,7 @@ def _read_export(spark: SparkSession, path: str) -> DataFrame:
         if "TIMESTAMP(NANOS" not in str(refusal):
             raise
     # pandas writes nanoseconds, which Spark reads only as plain numbers and only under a session setting.
-    session = spark.newSession()
+    session = isolated_session(spark)
     session.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     export = session.read.parquet(path)
     for name, data_type in export.dtypes:

@@ -31,8 +31,8 @@ class LiveRiskScores(StreamJob):
     """Keeps one date's scorecard scores current while the feed corrects and extends the usage ``history``.
 
     The scores start from the history alone. Each batch then re-scores just the customers it names,
-    with every delivered day standing in for that day of their history. That scans the history's
-    look-back once per batch, so on large tables run it in few, large batches.
+    with every delivered day standing in for that day of their history. That revisits the history's
+    whole look-back in every batch, so on large tables run it in few, large batches.
     """
 
     def __init__(
@@ -107,15 +107,19 @@ class ScoreOutcomes(StreamJob):
         self.late_days.upsert(worst_per_late_day(new_bills), batch_id)
 
         reopened = self.settled.read(before=batch_id, among=new_bills.select("customer_id").distinct())
-        unsettled = new_scores.select(*LOGGED_SCORES.names).union(reopened.select(*LOGGED_SCORES.names))
+        unsettled = new_scores.select(*LOGGED_SCORES.names, F.lit(True).alias("is_new")).unionByName(
+            reopened, allowMissingColumns=True
+        )
         # A customer's set of late days is bounded by the calendar.
         late_days = checkpoint(
             self.late_days.read(among=batch.select("customer_id").distinct())
             .groupBy("customer_id")
             .agg(F.collect_set("late_day").alias("late_days"))
         )
-        with_bills = lookup_join(unsettled, late_days, ["customer_id"], "left")
-        self.settled.upsert(with_bills.withColumn("first_late_day", first_late_day(self.rules)), batch_id)
+        settled_on = first_late_day(self.rules)
+        has_changed = F.col("is_new") | ~F.col("first_late_day").eqNullSafe(settled_on)
+        changed = lookup_join(unsettled, late_days, ["customer_id"], "left").where(has_changed)
+        self.settled.upsert(changed.withColumn("first_late_day", settled_on), batch_id)
 
     def result(self) -> DataFrame:
         return self.settled.read().withColumn("outcome", flag(F.isnotnull("first_late_day")))

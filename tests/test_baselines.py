@@ -35,11 +35,22 @@ def test_odds_ratios_on_awkward_categories(spark, awkward_dir):
     assert_minimises_the_penalised_loss(modelling.logistic_baseline(spark, awkward_dir), frame, LABELS, 1e-11)
 
 
-@pytest.mark.parametrize("max_newton_terms, tolerance", [(512, 1e-11), (0, 1e-6)])
-def test_odds_ratios_with_constant_inputs_and_a_one_class_label(spark, monkeypatch, max_newton_terms, tolerance):
-    monkeypatch.setattr(logistic, "_MAX_NEWTON_TERMS", max_newton_terms)
+def test_odds_ratios_with_constant_inputs_and_a_one_class_label(spark):
     frame = planted_frame(spark, 500).withColumns({CHURN: F.lit(0), "contract": F.lit("One year")})
-    assert_minimises_the_penalised_loss(logistic.logistic_odds_ratios(frame), frame, [LATE_PAYMENT], tolerance)
+    assert_minimises_the_penalised_loss(logistic.logistic_odds_ratios(frame), frame, [LATE_PAYMENT], 1e-11)
+
+
+def test_odds_ratios_with_many_rare_categories_and_a_label_that_one_outlier_decides(spark):
+    is_outlier = F.col("customer_id") == "C00000"
+    frame = planted_frame(spark, 3000).withColumns(
+        {
+            "payment_method": F.when(F.col("tenure") < 24, F.col("customer_id")).otherwise(F.col("payment_method")),
+            "contract": F.lit(None).cast("string"),
+            "monthly_charges": F.when(is_outlier, 1e9).otherwise(F.col("monthly_charges")),
+            CHURN: is_outlier.cast("int"),
+        }
+    )
+    assert_minimises_the_penalised_loss(logistic.logistic_odds_ratios(frame), frame, LABELS, 1e-11)
 
 
 def assert_is_a_converged_clustering(segments, frame, n_segments):
@@ -73,3 +84,17 @@ def test_outliers_on_very_different_scales_do_not_use_up_the_starts(spark):
     reading = F.when(number < 3, 1e4 ** (number + 2)).otherwise(number)
     frame = planted_frame(spark, 300).withColumns(dict.fromkeys(AXES, F.lit(0.1)) | {AXES[0]: reading})
     assert usage_segments(frame).select("segment").distinct().count() == 5
+
+
+def test_segments_converge_although_one_outlier_dwarfs_every_axis(spark):
+    is_outlier = F.col("customer_id") == "C00000"
+    frame = planted_frame(spark, 1000)
+    frame = frame.withColumns({axis: F.when(is_outlier, 1e8).otherwise(F.col(axis)) for axis in AXES})
+    assert_is_a_converged_clustering(usage_segments(frame), frame, 5)
+
+
+def test_the_last_bit_of_a_mean_changes_no_segment(spark):
+    frame = planted_frame(spark, 1000)
+    twins = frame.where("tenure < 5").withColumn("customer_id", F.lower("customer_id"))
+    nudged = twins.withColumn(AXES[2], F.col(AXES[2]) * (1 + 2.0**-51))
+    assert_rows(usage_segments(frame.union(nudged)), usage_segments(frame.union(twins)))

@@ -1,6 +1,6 @@
 """Merging the usage feed and restating snapshots."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -86,3 +86,11 @@ def test_a_feed_from_pandas_is_merged_and_rows_without_a_time_of_receipt_are_set
     merge_feed(warehouse, read_feed_export(spark, str(tmp_path / "feed.parquet")), customers(spark, A={}))
     assert_rows(stored_readings(warehouse), [("A", T, 1.0)])
     assert_rows(warehouse.unusable_feed.read().select("feed_id", "verdict"), [(3, "missing_date")])
+
+
+def test_a_date_with_a_mistyped_year_merges_like_any_other(spark, warehouse):
+    row = {"feed_id": 1, "received_at": datetime(2026, 8, 1), "customer_id": "A", "event_date": date(226, 8, 1)}
+    for changes in [("A", 0, 1), ("A", 1, 0)]:
+        merge = merge_feed(warehouse, table(spark, schemas.FEED, row), customers(spark, A={}))
+        assert_rows(merge.changes, [changes])
+        assert_rows(stored_readings(warehouse), [("A", date(226, 8, 1), None)])

@@ -79,6 +79,8 @@ def test_anything_but_one_strict_object_is_bad_json(spark, text):
         ('{"summary": ["a"], "watch_items": ["a", null]}', FALLBACK_SUMMARY, []),
         ('{"summary": {"k": 1, "k": 2}, "watch_items": ["a"]}', FALLBACK_SUMMARY, ["a"]),
         ('{"watch_items": [{"k": 1, "k": 2}, "a"], "summary": "b"}', "b", []),
+        ('{"watch_items": [{"x": {"k": 1, "k": 2}}], "summary": "b"}', "b", []),
+        ('{"summary": {"x": {"k": 1, "k": 2}, "summary": "in", "watch_items": ["in"]}}', FALLBACK_SUMMARY, []),
         ('{"summary": "first", "summary": "last"}', "last", []),
         ('{"summary": "caf\\u00e9 \\ud83d\\udcf6\\n"}', "café \U0001f4f6\n", []),
     ],
@@ -139,8 +141,9 @@ def test_the_report_can_ask_a_text_model(report):
     assert report(T, lambda prompt: reply)[0] == (T, *FIGURES, "Calm.", ["Bills"])
 
 
-def test_an_unreadable_reply_table_does_not_block_the_figures(spark, report):
-    assert report(T, spark.range(1).select(F.lit("wrong columns")))[0] == (T, *FIGURES, FALLBACK_SUMMARY, [])
+def test_an_unreadable_reply_table_does_not_block_the_figures(spark, report, tmp_path):
+    for responses in (spark.range(1).select(F.lit("wrong columns")), str(tmp_path / "missing")):
+        assert report(T, responses)[0] == (T, *FIGURES, FALLBACK_SUMMARY, [])
 
 
 def test_no_earlier_snapshot_stands_in_for_a_missing_one(report):

@@ -5,13 +5,14 @@ import pytest
 
 from churnledger.operators.quality import Check, blocking, run_checks
 from churnledger.queries.quality import quality_check_suite
+from churnledger.runtime import isolated_session
 from tests.awkward_tables import write_tables
-from tests.support import duckdb_over
+from tests.support import duckdb_over, settings
 
 
 @pytest.fixture
 def session(spark):
-    isolated = spark.newSession()
+    isolated = isolated_session(spark)
     isolated.range(1, 4).createTempView("three")
     return isolated
 
@@ -24,6 +25,8 @@ def session(spark):
         ("SELECT count(*) FROM three", nan, "FAIL", 3.0),
         ("-- newest first\nSELECT id, 'x' FROM three ORDER BY id DESC;", 3, "OK", 3.0),
         ("WITH half AS (SELECT 0.5) SELECT * FROM half", 0.5, "OK", 0.5),
+        ("SELECT 5 AS n, INTERVAL '1' MONTH AS n", 1, "OK", 5.0),
+        ("SELECT 5, raise_error('in another column')", 1, "ERROR", None),
         ("SELECT true", 1, "OK", 1.0),
         ("SELECT false", 1, "FAIL", 0.0),
         ("SELECT max(id) FROM three WHERE id > 9", 0, "FAIL", None),
@@ -55,6 +58,12 @@ def test_a_check_cannot_run_a_command(session, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_checks_run_with_the_callers_settings(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        [result] = run_checks(isolated_session(spark), [Check("zone", "SELECT current_timezone() = 'Asia/Kathmandu'")])
+    assert result.status == "OK"
+
+
 def test_only_critical_checks_that_fail_or_break_block(session):
     checks = [
         Check("broken", "nonsense"),

@@ -8,13 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnledger.operators import joins, ordering
-from churnledger.operators.features import feature_snapshot, feature_snapshots
+from churnledger.operators.features import TOTALS, feature_snapshot, feature_snapshots, features_from_totals
 from churnledger.operators.feed import without_redeliveries
+from churnledger.operators.kpis import operations_kpis
 from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import collect_at_most, shared_folder
+from churnledger.schemas import DATE, STRING, schema
 from churnledger.sources.dataset import Dataset
 from tests.awkward_tables import write_tables
-from tests.support import AS_IF_LARGE, T, assert_rows, day, settings, usage
+from tests.support import AS_IF_LARGE, T, assert_rows, customers, day, settings, table, usage
 
 
 @pytest.fixture
@@ -57,6 +59,22 @@ def test_salting_spreads_even_identical_rows(spark, facts, lookup):
         assert largest_share(joins.lookup_join(facts, lookup, ["key"]), F.spark_partition_id()) < 0.25
 
 
+def test_the_salt_ignores_doubles_that_a_retry_might_sum_differently(spark, facts, lookup):
+    def placement(mean):
+        joined = joins.lookup_join(facts.withColumn("mean", F.lit(mean)), lookup, ["key"])
+        return joined.select("key", "value", F.spark_partition_id())
+
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(placement(0.1 + 0.2), placement(0.3))
+
+
+def test_a_pooled_account_may_have_billions_of_bills(spark, warehouse):
+    day_totals = {"as_of_date": T, "customer_id": "A", "event_date": T, "bill_count": 2**35, "late_count": 2**33}
+    totals = table(spark, schema(TOTALS, as_of_date=DATE, customer_id=STRING, event_date=DATE), day_totals)
+    warehouse.features.replace_dates(features_from_totals(totals), [T])
+    assert operations_kpis(warehouse.features.read(), customers(spark, A={})).first().total_late_payments_90d == 2**33
+
+
 def test_only_a_lookup_within_the_bound_is_broadcast(facts, lookup, monkeypatch, plan_of):
     assert "_salt" not in plan_of(joins.lookup_join(facts, lookup, ["key"]))
     assert joins.prefilter(facts, lookup).count() < facts.count()

@@ -138,3 +138,13 @@ def test_a_folder_is_refused_for_another_date_or_job(spark, empty_dir, tmp_path)
         streams.stream_feature_snapshot(spark, empty_dir, day(1), str(tmp_path))
     with pytest.raises(ValueError, match="use a new folder"):
         streams.stream_activity_spells(spark, empty_dir, str(tmp_path))
+
+
+def test_a_bill_that_settles_nothing_rewrites_no_score(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"score_log": [(1, "A", "late_payment_label", "v1", T, 0.5)]})
+    for offset in (31, 9, 10, 8):
+        write_part(tmp_path, "usage_events", [("A", midnight(offset), None, None, None, True, 20.0)], f"bill-{offset}")
+        outcomes = streams.stream_score_outcomes(spark, data_dir, str(tmp_path / "job"))
+    assert_rows(outcomes, [(1, "A", T, 0.5, day(8), 1)])
+    written = spark.read.parquet(*outcomes.inputFiles()).select("first_late_day")
+    assert_rows(written, [(None,), (day(9),), (day(8),)])
