@@ -31,6 +31,12 @@ def single_precision(name: str) -> Column:
     return F.greatest(F.least(F.col(name), F.lit(_FLOAT_MAX)), F.lit(-_FLOAT_MAX)).cast("float")
 
 
+def without_last_bits(name: str) -> Column:
+    """Like ``single_precision``, but keeping a double's range: the high part of Veltkamp's splitting."""
+    magnified = F.col(name) * (2.0**29 + 1)
+    return magnified - (magnified - F.col(name))
+
+
 def fitting_rows(vectors: DataFrame, *kept: str) -> DataFrame:
     """``VECTOR`` and the ``kept`` columns, stored in an order that only the customer ids decide.
 

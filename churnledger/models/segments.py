@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.models.encoding import VECTOR
-from churnledger.models.preparation import fitting_rows, single_precision, standard_scores
+from churnledger.models.preparation import fitting_rows, standard_scores, without_last_bits
 from churnledger.operators.ordering import top_ranked
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
@@ -33,7 +33,7 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
     point = F.array(*standard_scores(customers, AXES).values())
     points = (
         customers.withColumn("point", point)
-        .withColumns({axis: single_precision(axis) for axis in AXES})
+        .withColumns({axis: without_last_bits(axis) for axis in AXES})
         .withColumn("rounded", point)
     )
     # Fitting on distinct, weighted points keeps a crowd of equal customers from supplying every start.

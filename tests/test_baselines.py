@@ -93,6 +93,11 @@ def test_segments_converge_although_one_outlier_dwarfs_every_axis(spark):
     assert_is_a_converged_clustering(usage_segments(frame), frame, 5)
 
 
+def test_segments_tell_apart_readings_beyond_single_precision(spark):
+    frame = planted_frame(spark, 300).withColumn(AXES[0], F.col(AXES[0]) * 1e100)
+    assert_is_a_converged_clustering(usage_segments(frame), frame, 5)
+
+
 def test_the_last_bit_of_a_mean_changes_no_segment(spark):
     frame = planted_frame(spark, 1000)
     twins = frame.where("tenure < 5").withColumn("customer_id", F.lower("customer_id"))
