@@ -1,11 +1,12 @@
 """Packing documents into training sequences in an order that puts similar documents side by side.
 
-Each document's hashed word counts are projected to a few dimensions, and the point's place on a
-Hilbert curve is its sort key. One range shuffle orders the texts; each task then tokenizes its
-stretch of the curve and cuts it into full sequences.
+Each document's hashed word counts are projected onto the corpus's first few principal axes, and the
+point's place on a Hilbert curve is its sort key. One range shuffle orders the texts; each task then
+tokenizes its stretch of the curve and cuts it into full sequences.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,13 @@ from churnledger.llm.vocabulary import Vocabulary
 from churnledger.llm.words import in_chunks, spaced_words
 
 SEQUENCE_TOKENS = 1024
-DIMENSIONS = 8
+DIMENSIONS = 4
 
+_SLOTS = 128
 _KEY_BITS = 63
-_MAX_AXIS_BITS = 31
-# The standard deviation of a uniform signed byte, and the slope at which a logistic curve is nearest the normal one.
-_BYTE_DEVIATION = 73.9
+_MAX_AXIS_BITS = 20
+_LEAST_VARIANCE = 1e-9
+# The slope at which a logistic curve is nearest to the normal distribution function.
 _LOGISTIC_SLOPE = 1.702
 _BYTES_PER_BALLAST_ROW = 4096
 
@@ -50,8 +52,8 @@ def pack_along_curve(
     """
     if sequence_tokens < 1 or not 1 <= dimensions <= 8:
         raise ValueError("a sequence needs at least one token, and the curve one to eight dimensions")
-    key = per_text(lambda texts: pa.array(curve_keys(texts, dimensions)), "long")
-    keyed = ids_and_texts(documents).fillna({"text": ""}).withColumn("curve_key", key("text"))
+    texts = ids_and_texts(documents).fillna({"text": ""})
+    keyed = texts.withColumn("curve_key", per_text(Projection.of(texts, dimensions).curve_keys, "long")("text"))
     # Spark balances ranges by rows. Long texts bring rows without text, so that it balances them by bytes.
     ballast = F.sequence(F.lit(0), (F.octet_length("text") / _BYTES_PER_BALLAST_ROW).cast("int"))
     weighted = keyed.withColumn("ballast", F.explode(ballast))
@@ -100,19 +102,41 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def curve_keys(texts: pa.Array, dimensions: int = DIMENSIONS) -> np.ndarray:
-    """Each text's place on the curve.
+@dataclass(frozen=True)
+class Projection:
+    """The mean of the hashed vectors, and their principal axes, scaled so that each has a variance of 1."""
 
-    The bytes of a word's hash are its random direction, and the root of its count is its weight. The
-    unit vector's projections are about normal, so a logistic curve spreads them evenly over the grid.
-    """
-    words, counts = spaced_words(texts).counted()
-    directions = words.values.view(np.int8).reshape(-1, 8)[:, :dimensions] + 0.5
-    norms = np.sqrt(np.maximum(words.holding(counts).sums(), 1))
-    points = words.holding(directions * np.sqrt(counts)[:, None]).sums() / (_BYTE_DEVIATION * norms[:, None])
-    bits = min(_KEY_BITS // dimensions, _MAX_AXIS_BITS)
-    shares = (1 + np.tanh(_LOGISTIC_SLOPE / 2 * points)) / 2
-    return hilbert_keys((shares * ((1 << bits) - 1)).round().astype(np.int64), bits)
+    centre: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, documents: DataFrame, dimensions: int) -> "Projection":
+        """Measure all documents in one scan, of which only one matrix of moments reaches the driver."""
+        upper = np.triu_indices(_SLOTS + 1)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((_SLOTS + 1, _SLOTS + 1))
+            for chunk in in_chunks(batches):
+                vectors = np.column_stack([_hashed_vectors(chunk["text"]), np.ones(len(chunk))])
+                sums += vectors.T @ vectors
+            yield pa.record_batch({"cell": np.arange(len(upper[0])), "value": sums[upper]})
+
+        cells = documents.select("text").mapInArrow(add_up, "cell long, value double")
+        totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+        moments = np.zeros((_SLOTS + 1, _SLOTS + 1))
+        moments[upper] = totals["value"].to_numpy() if len(totals) else 0
+        moments /= max(moments[-1, -1], 1)
+        centre = moments[:-1, -1]
+        variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(centre, centre), "U")
+        widest = np.argsort(-variances)[:dimensions]
+        return cls(centre, axes[:, widest] / np.sqrt(np.maximum(variances[widest], _LEAST_VARIANCE)))
+
+    def curve_keys(self, texts: pa.Array) -> pa.Array:
+        """Each text's place on the curve. A logistic curve spreads the coordinates evenly over the grid."""
+        points = (_hashed_vectors(texts) - self.centre) @ self.axes
+        bits = min(_KEY_BITS // points.shape[1], _MAX_AXIS_BITS)
+        shares = (1 + np.tanh(_LOGISTIC_SLOPE / 2 * points)) / 2
+        return pa.array(hilbert_keys((shares * ((1 << bits) - 1)).round().astype(np.int64), bits))
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -130,3 +154,12 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
         for axis in axes:
             keys = (keys << 1) | ((keys ^ (axis >> bit)) & 1)
     return keys
+
+
+def _hashed_vectors(texts: pa.Array) -> np.ndarray:
+    """A unit vector per text. A word's hash picks a slot and a sign, and roots damp the commonest words."""
+    words = spaced_words(texts)
+    cells = words.row_numbers() * (2 * _SLOTS) + (words.values.view(np.int64) & (2 * _SLOTS - 1))
+    roots = np.sqrt(np.bincount(cells, minlength=len(words) * 2 * _SLOTS)).reshape(-1, 2, _SLOTS)
+    vectors = roots[:, 0] - roots[:, 1]
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)

@@ -22,8 +22,8 @@ from churnledger.llm.words import SHINGLE_WORDS, in_chunks, plain_words, running
 from churnledger.runtime import checkpoint
 
 # Windows are fingerprinted a tile at a time, which fits a processor's cache, and searched a span at a time.
-_TILE_WORDS = 1 << 13
-_SPAN_WORDS = 1 << 17
+_TILE_WORDS = 1 << 14
+_SPAN_WORDS = 1 << 18
 _VERIFIED_TOGETHER = 512
 
 

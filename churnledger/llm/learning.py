@@ -53,8 +53,8 @@ def labelled_sample(
     shares = (bound.documents / 2 / np.maximum(class_sizes, 1)).tolist()
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) < _LOTS * F.get(F.lit(shares), F.col("label")))
 
-    joined = lookup_join(texts, chosen, ["doc_id"])
-    rows = checkpoint(joined.select(F.xxhash64("text", "doc_id").alias("lot"), "label", features("text").alias("values")))
+    joined = lookup_join(texts, chosen, ["doc_id"]).withColumn("lot", F.xxhash64("text", "doc_id"))
+    rows = checkpoint(joined.select("lot", "label", features("text").alias("values")))
     sizes = rows.groupBy("lot").agg(F.max(F.size("values"))).orderBy("lot").limit(bound.documents)
     room, admitted = bound.values, []
     for lot, size in sizes.collect():

@@ -19,7 +19,7 @@ _SHAPES = {
     "email": r"[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
     "access_key": r"A[KS]IA[A-Z\d]{16}|gh[oprsu]_[A-Za-z\d]{36}|sk-[A-Za-z\d]{20,200}",
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
-    "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
+    "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}:(?:{_HEXTET}(?::{_HEXTET}){{6}}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnledger.llm.documents import ids_and_texts, per_text
 from churnledger.llm.learning import LabelledSample, SampleBound, labelled_sample, minimise, scored
 from churnledger.llm.line_features import FEATURES, describe_lines
-from churnledger.llm.ragged import Ragged, ranges
+from churnledger.llm.ragged import Ragged, ranges, starts_a_run
 
 _MAX_POTENTIAL = 30.0
 _NUDGE = 1e-5

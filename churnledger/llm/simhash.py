@@ -56,31 +56,31 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES, dtype=np.uint16)) <= radius // _BLOCKS)
-        keys = (_block_keys(fingerprints)[:, None] ^ flips).ravel()
-        order = np.argsort(keys)
-        self._keys = keys[order].astype(np.int32)
-        self._owners = (order // (_BLOCKS * len(flips))).astype(np.int32)
+        values = (fingerprints.view(np.uint16)[:, None] ^ flips).ravel()
+        owners, blocks = np.divmod(np.arange(len(values)) // len(flips), _BLOCKS)
+        self._owners = owners[np.argsort(values)].astype(np.int32)
+        self._firsts = np.cumsum(np.bincount(values + 1, minlength=_BLOCK_VALUES + 1), dtype=np.int32)
         self._occupied = np.zeros(_BLOCK_VALUES, np.uint8)
-        np.bitwise_or.at(self._occupied, keys % _BLOCK_VALUES, _BLOCK_FLAGS[keys // _BLOCK_VALUES])
+        np.bitwise_or.at(self._occupied, values, _BLOCK_FLAGS[blocks])
 
     def screen(self, queries: np.ndarray) -> np.ndarray:
         """The positions of the queries with a block under which anything is filed. No other query can match."""
-        flags = self._occupied.take(queries.view(np.uint16), mode="wrap").view(np.uint32)
-        flags &= _BLOCK_FLAGS.view(np.uint32)[0]
-        return (flags != 0).nonzero()[0]
+        return (self._occupied_blocks(queries) != 0).nonzero()[0]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every pair within the radius: the query's position, the fingerprint's position and their distance."""
-        keys = _block_keys(queries)
-        firsts = np.searchsorted(self._keys, keys)
-        counts = np.searchsorted(self._keys, keys, "right") - firsts
-        asking, filed = np.repeat(np.arange(len(keys)) // _BLOCKS, counts), self._owners[ranges(firsts, counts)]
-        distances = np.bitwise_count(queries[asking] ^ self._fingerprints[filed])
+        hits = np.flatnonzero(self._occupied_blocks(queries).view(np.uint8) != 0)
+        values = queries.view(np.uint16)[hits].astype(np.intp)
+        firsts = self._firsts[values]
+        counts = self._firsts[values + 1] - firsts
+        asking, filed = np.repeat(hits // _BLOCKS, counts), self._owners[ranges(firsts, counts)]
+        distances = np.bitwise_count(queries[asking] ^ self._fingerprints.take(filed))
         near = np.flatnonzero(distances <= self._radius)
         near = near[np.unique(asking[near] * len(self._fingerprints) + filed[near], return_index=True)[1]]
         return asking[near], filed[near], distances[near]
 
-
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    blocks = fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
-    return (blocks + _BLOCK_VALUES * np.arange(_BLOCKS, dtype=np.int32)).ravel()
+    def _occupied_blocks(self, queries: np.ndarray) -> np.ndarray:
+        """Four bytes per query, each non-zero if something is filed under that block's value."""
+        flags = self._occupied.take(queries.view(np.uint16), mode="wrap").view(np.uint32)
+        flags &= _BLOCK_FLAGS.view(np.uint32)[0]
+        return flags

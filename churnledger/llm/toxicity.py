@@ -24,17 +24,19 @@ _BATCH_DOCUMENTS = 512
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The model knows the ``terms`` hashed words that depend most on the label, each with ``factors`` factors.
+    """The size of the model, which gives each of its hashed words a weight and ``factors`` factors.
 
-    ``weight_penalty`` and ``factor_penalty`` are the precisions of Gaussian priors on the parameters.
+    It knows the ``telling_terms`` that depend most on the label, and the ``common_terms`` most frequent
+    ones, which may matter in pairs alone. The penalties are the precisions of Gaussian priors.
     """
 
     sample: SampleBound = SampleBound(documents=24_000, values=12_000_000)
-    terms: int = 1024
+    telling_terms: int = 1536
+    common_terms: int = 512
     factors: int = 8
     steps: int = 600
-    weight_penalty: float = 1.0
-    factor_penalty: float = 10.0
+    weight_penalty: float = 0.2
+    factor_penalty: float = 25.0
 
 
 DEFAULT_TRAINING = ToxicityTraining()
@@ -61,8 +63,8 @@ class ToxicityModel:
         return scored(documents, self.probability)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows, with all their columns, that score below the threshold."""
-        return documents.where(self.probability(F.col("text").cast("string")) < threshold)
+        """The rows, with all their columns, that score no more than the threshold."""
+        return documents.where(self.probability(F.col("text").cast("string")) <= threshold)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
         present = _presence(_known(_hashed_terms(texts), self.terms), len(self.terms), np.float64)
@@ -83,7 +85,7 @@ def fit_toxicity(
 def _fit(sample: LabelledSample, training: ToxicityTraining) -> ToxicityModel:
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.int32), sample.log_odds(), np.empty(0), np.empty((0, training.factors)))
-    terms, evidence = _telling_terms(sample, training.terms)
+    terms, evidence = _choose_terms(sample, training)
     known, n_documents = _known(sample.features, terms), len(sample.labels)
     random = np.random.default_rng(SEED)
 
@@ -109,8 +111,8 @@ def _fit(sample: LabelledSample, training: ToxicityTraining) -> ToxicityModel:
     return ToxicityModel(terms, fitted[-1, 0], fitted[:-1, 0].copy(), fitted[:-1, 1:].copy())
 
 
-def _telling_terms(sample: LabelledSample, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose presence depends most on the label, and the scale of the prior on each one's weight.
+def _choose_terms(sample: LabelledSample, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
+    """The model's terms, and the scale of the prior on each one's weight.
 
     The scale is the part of the term's log frequency ratio that chance cannot explain. Without it, the
     thousands of weakly telling words of a long document would add up to noise.
@@ -122,7 +124,8 @@ def _telling_terms(sample: LabelledSample, n_terms: int) -> tuple[np.ndarray, np
     clean, share = (holders - toxic).astype(np.float32), float((counts.sum() + 1) / (holders.sum() + 2))
     toxic_rate = (toxic + share) / (toxic + clean + 1)
     deviance = 2 * (toxic * np.log(toxic_rate / share) + clean * np.log((1 - toxic_rate) / (1 - share)))
-    best = np.sort(np.argsort(-deviance, kind="stable")[:n_terms])
+    telling = np.argsort(-deviance, kind="stable")[: training.telling_terms]
+    best = np.union1d(telling, np.argsort(-holders, kind="stable")[: training.common_terms])
     log_ratio = np.log(toxic_rate[best] / (1 - toxic_rate[best]) * (1 - share) / share)
     beyond_chance = sigmoid(deviance[best] / 2 - np.log(len(terms) + 1) / 2)
     return terms[best], np.abs(log_ratio) * beyond_chance + 0.05

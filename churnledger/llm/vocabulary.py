@@ -117,7 +117,7 @@ def _ranked(ranks: dict[bytes, int], special: dict[str, int]) -> Encoder:
 def _encode_piece_by_piece(text: str, ranks: dict[bytes, int], special: dict[str, int]) -> np.ndarray:
     unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens=special)
     parts = regex.split(f"({'|'.join(map(regex.escape, special))})", text) if special else [text]
-    pieces = chain.from_iterable([part] if part in special else regex.findall(_BYTE_LEVEL_SPLIT, part) for part in parts)
+    pieces = chain(*([part] if part in special else regex.findall(_BYTE_LEVEL_SPLIT, part) for part in parts))
     return np.concatenate([unsplit.encode_to_numpy(piece, allowed_special="all") for piece in pieces])
 
 
