@@ -1 +1,8 @@
 """Churn and late-payment analytics for subscription businesses, on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions that they run with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,7 +29,7 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def spread(column: str) -> Column:
+def spread(column: Column | str) -> Column:
     """The population standard deviation; null for a constant, where rounding could leave a trace above 0."""
     return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
 

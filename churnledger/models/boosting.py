@@ -1,84 +1,148 @@
 """One gradient-boosted risk model: fitting, scoring, saving and loading."""
 
+import json
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import accumulate, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnledger.models.encoding import UNSEEN, Encoding
+from churnledger.models.preparation import fitting_tasks, single_precision
+from churnledger.models.trees import Boosting, Tree, as_matrix, grow_trees
+from churnledger.operators.ordering import running_totals
+from churnledger.rules import CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
+from churnledger.runtime import checkpoint, side_by_side
+from churnledger.schemas import BIGINT, INT, schema
+from churnledger.sources import files
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
-
-from churnledger.models.encoding import VECTOR, Encoding
-from churnledger.models.preparation import fitting_rows, single_precision
-from churnledger.rules import SEED
+DEFAULT_BOOSTING = Boosting()
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """The settings of a fit. Every level of every tree is one pass over the training rows."""
+class Ensemble:
+    """The part of a model that tasks carry. Its size depends on the settings, not on the data.
 
-    trees: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    min_leaf_rows: int = 20
-    max_bins: int = 255
-    seed: int = SEED
+    ``edges`` separate the bins of each numeric input, and ``first_codes`` holds each input's first code.
+    """
 
+    start: float
+    edges: Sequence[Sequence[float]]
+    first_codes: Sequence[int]
+    trees: Sequence[Tree] = ()
 
-DEFAULT_BOOSTING = Boosting()
+    def codes(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """A row of codes from each row of numeric inputs and category positions. No split takes an unseen category."""
+        numbers, positions = as_matrix(columns[: len(self.edges)]), as_matrix(columns[len(self.edges) :])
+        places = np.column_stack([*map(np.searchsorted, self.edges, numbers.T), positions])
+        return np.where(places == UNSEEN, UNSEEN, places + self.first_codes)
+
+    def staged_log_odds(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        """The log-odds after the first tree, the first two, and so on."""
+        codes, log_odds = self.codes(columns), self.start
+        for tree in self.trees:
+            log_odds = log_odds + tree.predict(codes)
+            yield log_odds
+
+    def probabilities(self, *columns: pa.Array) -> pa.Array:
+        codes = self.codes(columns)
+        return pa.array(np.exp(-np.logaddexp(0, -sum((tree.predict(codes) for tree in self.trees), self.start))))
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Boosted trees with the encoding they were fitted on. Scores are not calibrated afterwards.
+    """Boosted trees with the encoding they were fitted on.
 
-    MLlib's boosting does not start from the base rate, and 100 trees take a score no lower than
-    about 0.01. For a label rarer than that, scores still rank customers but overstate their risk;
-    ``isotonic_mapping`` corrects them.
+    Boosting starts from the training rows' log-odds, so scores suit rare labels without any calibration.
+    A tree can single out any category of the training rows, as it could its one-hot slot.
     """
 
     encoding: Encoding
-    trees: GBTClassificationModel
+    ensemble: Ensemble
 
     @classmethod
     def fit(cls, rows: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> "RiskModel":
         """Learn the encoding and the trees from ``rows`` alone, using nothing but the eleven inputs."""
-        encoding = tree_encoding(rows, settings)
-        booster = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol=label,
-            maxIter=settings.trees,
-            stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
+        encoding, edges, (n_rows, n_positive) = side_by_side(
+            rows.sparkSession,
+            lambda: Encoding.learn(rows),
+            lambda: _bin_edges(rows, settings.max_bins),
+            rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first,
+        )
+        widths = [encoding.sizes.get(name, settings.max_bins) for name in INPUTS]
+        code_borders = list(accumulate(widths, initial=0))
+        bare = Ensemble(math.log(max(n_positive, 0.5) / max(n_rows - n_positive, 0.5)), edges, code_borders[:-1])
+
+        def to_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([batch[0], *bare.codes(batch.columns[1:]).T], ["outcome", *INPUTS])
+
+        examples = encoding.with_positions(rows).select(F.col(label).cast("int"), *_model_columns())
+        coded = examples.repartition(fitting_tasks(rows, n_rows)).mapInArrow(
+            to_codes, schema(outcome=INT, **dict.fromkeys(INPUTS, BIGINT))
         )
-        return cls(encoding, booster.fit(fitting_rows(encoding.with_vector(rows, single_precision), label)))
+        trees = grow_trees(checkpoint(coded.withColumn("log_odds", F.lit(bare.start))), code_borders[1:], settings)
+        return cls(encoding, replace(bare, trees=trees))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RiskModel":
-        return cls(Encoding.load(spark, f"{folder}/categories"), GBTClassificationModel.load(f"{folder}/trees"))
+        stored = json.loads(files.read_text(spark, f"{folder}/ensemble.json"))
+        trees = [Tree(**{name: np.array(values) for name, values in tree.items()}) for tree in stored.pop("trees")]
+        return cls(Encoding.load(spark, f"{folder}/categories"), Ensemble(**stored, trees=trees))
 
     def save(self, folder: str) -> None:
         """Write the model to a folder that does not hold one yet."""
         self.encoding.save(f"{folder}/categories")
-        self.trees.save(f"{folder}/trees")
+        stored = json.dumps(asdict(self.ensemble), default=np.ndarray.tolist)
+        files.write_text(self.encoding.categories.sparkSession, f"{folder}/ensemble.json", stored)
 
     def score(self, rows: DataFrame, column: str = "score") -> DataFrame:
         """Add the probability of label 1."""
-        predicted = self.trees.transform(self.encoding.with_vector(rows, single_precision))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(column))
-
-    def loss_by_tree(self, rows: DataFrame) -> list[float]:
+        encoded = self.encoding.with_positions(rows.select(F.struct("*").alias("row"), *INPUTS))
+        return encoded.select("row.*", self.probability().alias(column))
+
+    def probability(self) -> Column:
+        """The probability of label 1, for rows that have been through ``encoding.with_positions``."""
+        return F.arrow_udf(self.ensemble.probabilities, "double")(*_model_columns())
+
+    def split_positions(self) -> Mapping[str, list[int]]:
+        """The positions of the categories that some tree singles out. All others score like an unseen one."""
+        splits = {pair for tree in self.ensemble.trees for pair in zip(tree.inputs, tree.lows.tolist(), strict=True)}
+        return {
+            name: sorted(code - self.ensemble.first_codes[number] for number, code in splits if INPUTS[number] == name)
+            for name in CATEGORICAL_INPUTS
+        }
+
+    def loss_by_tree(self, rows: DataFrame, label: str) -> list[float]:
         """The mean natural-log loss on labelled rows of the first tree, the first two, and so on."""
-        doubled_losses = self.trees.evaluateEachIteration(self.encoding.with_vector(rows, single_precision))
-        return [loss / 2 for loss in doubled_losses]
+        ensemble = self.ensemble
 
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                signs = 1 - 2 * batch[0].to_numpy()
+                losses = [np.logaddexp(0, signs * odds).sum() for odds in ensemble.staged_log_odds(batch.columns[1:])]
+                yield pa.record_batch({"tree": range(len(losses)), "loss": losses, "rows": [len(batch)] * len(losses)})
 
-def tree_encoding(rows: DataFrame, settings: Boosting) -> Encoding:
-    """An encoding whose width does not grow with the data, since MLlib's trees store every slot of every row.
+        examples = self.encoding.with_positions(rows).select(label, *_model_columns())
+        sums = examples.mapInArrow(add_up, "tree bigint, loss double, rows bigint")
+        return [loss for _, loss in sorted(sums.groupBy("tree").agg(F.sum("loss") / F.sum("rows")).collect())]
 
-    A category gets a slot if it fills a leaf and is as common as one bin of a numeric input. The
-    rarer ones are learnt together, as the rows whose slots are all 0.
-    """
-    return Encoding.learn(rows, min_rows=max(settings.min_leaf_rows, math.ceil(rows.count() / settings.max_bins)))
+
+def _model_columns() -> list[Column]:
+    return [*(single_precision(name).alias(name) for name in NUMERIC_INPUTS), *map(F.col, CATEGORICAL_INPUTS)]
+
+
+def _bin_edges(rows: DataFrame, max_bins: int) -> list[list[float]]:
+    """For each numeric input, the midpoints between its exact quantile bins."""
+    values = rows.select(_model_columns()).unpivot([], list(NUMERIC_INPUTS), "input_name", "value")
+    ranked = running_totals(values.groupBy("input_name", "value").count(), ["input_name"], ["value"], ["count"])
+    bin_no = F.floor(max_bins * (F.col("count_before") + F.col("count") / 2) / F.col("count_total"))
+    bins = sorted(ranked.groupBy("input_name", bin_no).agg(F.min("value"), F.max("value")).collect())
+    return [
+        [(below[-1] + above[-2]) / 2 for below, above in pairwise(row for row in bins if row.input_name == name)]
+        for name in NUMERIC_INPUTS
+    ]

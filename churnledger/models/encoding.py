@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import with_position
 from churnledger.rules import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from churnledger.runtime import checkpoint, small_frame
+from churnledger.runtime import checkpoint
 
 VECTOR = "features"
+UNSEEN = -1
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,12 @@ class Encoding:
     sizes: Mapping[str, int]
 
     @classmethod
-    def learn(cls, rows: DataFrame, min_rows: int = 1, keep_null: bool = True) -> "Encoding":
-        """Give a slot to every category that occurs in at least ``min_rows`` rows."""
+    def learn(cls, rows: DataFrame, keep_null: bool = True) -> "Encoding":
+        """Give a slot to every category that occurs, however rare."""
         seen = (
             rows.unpivot([], list(CATEGORICAL_INPUTS), "input_name", "category")
             .where(F.isnotnull("category") | F.lit(keep_null))
-            .groupBy("input_name", "category")
-            .count()
-            .where(F.col("count") >= min_rows)
+            .distinct()
         )
         numbered = with_position(seen, ["input_name"], [F.asc_nulls_last("category")])
         return cls._of(checkpoint(numbered.select("input_name", "category", "position")))
@@ -52,21 +51,14 @@ class Encoding:
     def save(self, path: str) -> None:
         self.categories.write.parquet(path)
 
-    @property
-    def width(self) -> int:
-        return sum(self.sizes.values()) + len(NUMERIC_INPUTS)
-
     def first_slot(self, input_name: str) -> int:
         order = (*CATEGORICAL_INPUTS, *NUMERIC_INPUTS)
         return sum(self.sizes.get(earlier, 1) for earlier in order[: order.index(input_name)])
 
-    def slot_names(self) -> DataFrame:
-        """Every ``slot`` with its ``slot_name``: a numeric input's name, or one such as ``contract=One year``."""
-        first = F.coalesce(*(F.when(F.col("input_name") == name, self.first_slot(name)) for name in CATEGORICAL_INPUTS))
-        numeric = [(self.first_slot(name), name) for name in NUMERIC_INPUTS]
-        return small_frame(self.categories.sparkSession, numeric, "slot bigint, slot_name string").union(
-            self.categories.select(first + F.col("position"), F.concat_ws("=", "input_name", "category"))
-        )
+    def with_positions(self, rows: DataFrame) -> DataFrame:
+        """Replace each category by its position among its input's slots, or by ``UNSEEN``."""
+        positions = {name: F.coalesce(f"_{name}", F.lit(UNSEEN)) for name in CATEGORICAL_INPUTS}
+        return self._looked_up(rows).withColumns(positions).select(*rows.columns)
 
     def with_entries(self, rows: DataFrame) -> DataFrame:
         """Add ``entries``: each input's ``slot``, ``input_name`` and ``value``. An unseen category's value is 0."""
@@ -79,7 +71,7 @@ class Encoding:
             *(entry(name, F.coalesce(f"_{name}", F.lit(0)), F.isnotnull(f"_{name}")) for name in CATEGORICAL_INPUTS),
             *(entry(name, F.lit(0), F.col(name)) for name in NUMERIC_INPUTS),
         )
-        return self._with_positions(rows).select(*rows.columns, entries.alias("entries"))
+        return self._looked_up(rows).select(*rows.columns, entries.alias("entries"))
 
     def nonzero_slots(self, rows: DataFrame) -> DataFrame:
         """The encoding as one row per ``customer_id`` and entry whose value is not 0."""
@@ -97,14 +89,14 @@ class Encoding:
             if size
         }
         numbers = {f"_{name}": numeric_value(name).cast("double").alias(f"_{name}") for name in NUMERIC_INPUTS}
-        parts = self._with_positions(rows).select(*rows.columns, *positions.values(), *numbers.values())
+        parts = self._looked_up(rows).select(*rows.columns, *positions.values(), *numbers.values())
         indicators = [f"{name}_slots" for name in positions]
         if indicators:
             parts = OneHotEncoder(inputCols=list(positions), outputCols=indicators).fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=[*indicators, *numbers], outputCol=VECTOR)
         return assembler.transform(parts).select(*rows.columns, VECTOR)
 
-    def _with_positions(self, rows: DataFrame) -> DataFrame:
+    def _looked_up(self, rows: DataFrame) -> DataFrame:
         for name in CATEGORICAL_INPUTS:
             # Inside a struct, null matches null.
             learnt = self.categories.where(F.col("input_name") == name).select(

@@ -5,13 +5,13 @@ from dataclasses import replace
 from datetime import date
 from itertools import product
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel, tree_encoding
-from churnledger.models.encoding import VECTOR
+from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel
+from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.preparation import fitting_rows, single_precision
 from churnledger.models.training import can_learn
 from churnledger.operators.metrics import score_metrics
@@ -20,8 +20,7 @@ from churnledger.rules import CHURN, LATE_PAYMENT, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, side_by_side, union_all
 from churnledger.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
 
-SHARED_FOREST_TREES = 50
-SHARED_FOREST_DEPTH = 6
+SHARED_MODEL_PENALTY = 0.01
 
 BACKTEST = schema(test_date=DATE, customer_id=STRING, train_date=DATE, label_value=INT, score=DOUBLE)
 APPROACH_SCORES = schema(
@@ -98,7 +97,7 @@ def cross_validate_depths(
 
 
 def shared_versus_independent(frame: DataFrame, settings: Boosting = DEFAULT_BOOSTING) -> DataFrame:
-    """``APPROACH_SCORES``: both risks from two binary models and from one three-class forest, on one split.
+    """``APPROACH_SCORES``: both risks from two binary models and from one three-class model, on one split.
 
     The shared model's classes are churned, else late, else neither, so it cannot express a
     customer who carries both risks.
@@ -115,7 +114,7 @@ def shared_versus_independent(frame: DataFrame, settings: Boosting = DEFAULT_BOO
         spark,
         lambda: RiskModel.fit(training, CHURN, settings),
         lambda: RiskModel.fit(training, LATE_PAYMENT, settings),
-        lambda: checkpoint(_with_shared_scores(training, split, settings)),
+        lambda: checkpoint(_with_shared_scores(training, split)),
     )
     scores = churn_model.score(late_model.score(scores, SCORE_COLUMNS[LATE_PAYMENT]), SCORE_COLUMNS[CHURN])
     return checkpoint(scores.select(*APPROACH_SCORES.names))
@@ -137,22 +136,22 @@ def approach_metrics(scores: DataFrame) -> DataFrame:
     return score_metrics(holdout, ["label_name", "approach"]).select("label_name", "approach", "auc", "brier_score")
 
 
-def _with_shared_scores(training: DataFrame, rows: DataFrame, settings: Boosting) -> DataFrame:
-    encoding = tree_encoding(training, settings)
+def _with_shared_scores(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Scores of a multinomial logistic model, whose sparse rows allow any number of categories."""
+
+    def damped(name: str) -> Column:
+        return F.signum(name) * F.log1p(F.abs(single_precision(name)))
+
+    encoding = Encoding.learn(training)
     # The class count is stated because a rare class may have gone to the holdout entirely.
-    examples = fitting_rows(encoding.with_vector(training, single_precision), _RISK_CLASS).withMetadata(
+    examples = fitting_rows(encoding.with_vector(training, damped), _RISK_CLASS).withMetadata(
         _RISK_CLASS, {"ml_attr": {"type": "nominal", "num_vals": 3}}
     )
-    forest = RandomForestClassifier(
-        featuresCol=VECTOR,
-        labelCol=_RISK_CLASS,
-        numTrees=SHARED_FOREST_TREES,
-        maxDepth=SHARED_FOREST_DEPTH,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
+    shared = LogisticRegression(
+        featuresCol=VECTOR, labelCol=_RISK_CLASS, family="multinomial", regParam=SHARED_MODEL_PENALTY
     ).fit(examples)
     churned, late = (vector_to_array("probability")[index] for index in range(2))
-    return forest.transform(encoding.with_vector(rows, single_precision)).select(
+    return shared.transform(encoding.with_vector(rows, damped)).select(
         *rows.columns,
         churned.alias("shared_churn_score"),
         # Rounding may push the two shares a hair past 1.

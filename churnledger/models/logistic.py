@@ -1,54 +1,41 @@
 """Ridge-penalised logistic models: an explainable baseline for the boosted trees.
 
 MLlib rescales every input, which makes a rare category's weight so stiff that its solver can take
-over a thousand passes. Newton's method needs about seven. In each, Spark sums the loss and its
-derivatives over the rows. A row has only twelve terms, so those sums stay sparse and model-sized.
+over a thousand passes. Newton steps on sums from Spark need about ten. The numeric inputs and the common
+categories, of which there can be only a few hundred, take their step together. A rare category is held
+far more by the penalty than by any other term, so it takes its own step, and its weight stays in a table.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.models.encoding import Encoding
 from churnledger.models.preparation import standard_scores
 from churnledger.models.scorecards import INTERCEPT
 from churnledger.models.training import can_learn
-from churnledger.rules import LABELS, NUMERIC_INPUTS
-from churnledger.runtime import checkpoint, in_parallel, small_frame
-
-_MAX_PASSES = 100
-# The error left after a Newton step is about that step's square.
-_FINAL_STEP = 1e-6
+from churnledger.operators.joins import lookup_join
+from churnledger.rules import CATEGORICAL_INPUTS, LABELS, NUMERIC_INPUTS
+from churnledger.runtime import checkpoint, in_parallel, side_by_side, small_frame, union_all
+
+# A category is common from this share of the rows on, so an input has at most 200 such categories.
+_COMMON_SHARE = 0.005
+_MAX_PASSES = 200
+_FINAL_STEP = 1e-10
 _ROUNDING = 1e-12
+_RARE_WEIGHTS = "term string, weight double, step double"
 
 
 @dataclass(frozen=True)
-class _Quadratic:
-    """The penalised loss near some weights: its value, its gradient, and the entries of its Hessian."""
+class _Point:
+    """Weights with their penalised loss and the next step: arrays for the common terms, a table for the rare."""
 
     loss: float
-    gradient: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-    entries: np.ndarray
-
-    def step_to_minimum(self) -> np.ndarray:
-        """Solved by conjugate gradients, scaled by the diagonal, which never needs the full matrix."""
-        diagonal = np.bincount(self.rows, self.entries * (self.rows == self.columns))
-        step, residual = np.zeros_like(self.gradient), -self.gradient
-        direction = residual / diagonal
-        initial_error = error = residual @ direction
-        while error > initial_error * _ROUNDING**2:
-            bent = np.bincount(self.rows, self.entries * direction[self.columns])
-            length = error / (direction @ bent)
-            step, residual = step + length * direction, residual - length * bent
-            previous_error, error = error, residual @ (residual / diagonal)
-            direction = residual / diagonal + error / previous_error * direction
-        return step
+    weights: np.ndarray
+    step: np.ndarray
+    rare: DataFrame
+    longest_step: float
 
 
 def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
@@ -61,66 +48,100 @@ def logistic_odds_ratios(frame: DataFrame, penalty: float = 0.005) -> DataFrame:
     if penalty <= 0:
         raise ValueError("without a positive penalty the weights are not unique")
     spark = frame.sparkSession
-    frame = checkpoint(frame)
-    labels = [label for label in LABELS if can_learn(frame, label, min_rows=1)]
-    encoding = Encoding.learn(frame, keep_null=False)
-    examples = checkpoint(
-        encoding.with_entries(frame.withColumns(standard_scores(frame, NUMERIC_INPUTS))).select(
-            F.array_append("entries.slot", encoding.width).alias("slots"),
-            F.array_append("entries.value", 1.0).alias("values"),
-            *LABELS,
-        )
-    )
-    ridge = np.append(np.full(encoding.width, 2 * penalty * examples.count()), 0.0)
-    fitted = in_parallel(spark, lambda label: _fit(examples, label, ridge), labels)
-    weights = small_frame(
-        spark,
-        [(label, *entry) for label, fit in zip(labels, fitted, strict=True) for entry in enumerate(fit)],
-        "label_name string, slot int, weight double",
+    frame = checkpoint(frame.withColumns({name: F.concat(F.lit(f"{name}="), name) for name in CATEGORICAL_INPUTS}))
+    labels, n_rows = [label for label in LABELS if can_learn(frame, label, min_rows=1)], frame.count()
+    counts = frame.select(F.explode(F.array(*CATEGORICAL_INPUTS)).alias("term")).dropna().groupBy("term").count()
+    common = sorted(row.term for row in counts.where(F.col("count") >= _COMMON_SHARE * n_rows).collect())
+    terms = [INTERCEPT, *NUMERIC_INPUTS, *common]
+    examples = checkpoint(_examples(frame, terms))
+
+    def odds_ratios(label: str) -> DataFrame:
+        point = _minimum(examples.withColumn("outcome", F.col(label)), len(terms), 2 * penalty * n_rows)
+        weights = small_frame(spark, zip(terms, point.weights, point.step, strict=True), _RARE_WEIGHTS)
+        ratio = F.exp(F.col("weight") + F.col("step"))
+        return weights.union(point.rare).withColumns({"label_name": F.lit(label), "odds_ratio": ratio})
+
+    columns = "label_name string, term string, odds_ratio double"
+    return union_all(spark, in_parallel(spark, odds_ratios, labels), columns)
+
+
+def _examples(frame: DataFrame, terms: list[str]) -> DataFrame:
+    """Each row's common terms as ``entries`` of a slot and a value, and its categories where they are rare."""
+
+    def entry(slot: Column, value: Column) -> Column:
+        return F.struct(slot.cast("int").alias("slot"), value.alias("value"))
+
+    numbers = [F.lit(1.0), *standard_scores(frame, NUMERIC_INPUTS).values()]
+    slots = {name: F.array_position(F.lit(terms), F.col(name)) - 1 for name in CATEGORICAL_INPUTS}
+    entries = F.array(
+        *(entry(F.lit(slot), value) for slot, value in enumerate(numbers)),
+        *(entry(slot, F.lit(1.0)) for slot in slots.values()),
     )
-    return weights.join(encoding.slot_names(), "slot", "left").select(
-        "label_name", F.coalesce("slot_name", F.lit(INTERCEPT)).alias("term"), F.exp("weight").alias("odds_ratio")
+    return frame.select(
+        F.filter(entries, lambda one: one["slot"] >= 0).alias("entries"),
+        *(F.when(slot < 0, F.col(name)).alias(name) for name, slot in slots.items()),
+        *LABELS,
     )
 
 
-def _fit(examples: DataFrame, label: str, ridge: np.ndarray) -> np.ndarray:
-    """The weight of each slot, and then the intercept. A step that raises the loss is halved."""
-    weights, step, loss = np.zeros_like(ridge), np.zeros_like(ridge), np.inf
+def _minimum(examples: DataFrame, n_terms: int, ridge: float) -> _Point:
+    """Step until nothing moves. A step that raises the loss is halved."""
+    no_weights = small_frame(examples.sparkSession, [], _RARE_WEIGHTS)
+    point, length = _Point(np.inf, np.zeros(n_terms), np.zeros(n_terms), no_weights, np.inf), 1.0
     for _ in range(_MAX_PASSES):
-        there = _quadratic_at(examples, label, weights + step, ridge)
-        if there.loss > loss * (1 + _ROUNDING):
-            step = step / 2
-            continue
-        weights, step, loss = weights + step, there.step_to_minimum(), there.loss
-        if np.abs(step).max() < _FINAL_STEP:
-            return weights + step
-    raise ArithmeticError(f"the logistic model for {label} did not converge")
-
-
-def _quadratic_at(examples: DataFrame, label: str, weights: np.ndarray, ridge: np.ndarray) -> _Quadratic:
-    """One pass. The sums travel as cells of the Hessian, with a row below it for the gradient and one for the loss."""
-    size = len(weights)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots, values = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("slots", "values"))
-            outcome, logit = batch[label].to_numpy(), (values * weights[slots]).sum(axis=1)
-            risk = (1 + np.tanh(logit / 2)) / 2
-            factors = np.column_stack([values * (risk * (1 - risk))[:, None], risk - outcome])
-            rows = np.column_stack([slots, np.full(len(batch), size, np.int64)])
-            cells = np.append(rows[:, :, None] * size + slots[:, None, :], (size + 1) * size)
-            loss = (np.logaddexp(0, logit) - outcome * logit).sum()
-            parts = pa.table({"cell": cells, "part": np.append(factors[:, :, None] * values[:, None, :], loss)})
-            yield from parts.group_by("cell", use_threads=False).aggregate([("part", "sum")]).to_batches()
-
-    partials = examples.mapInArrow(partial_sums, "cell bigint, part_sum double")
-    totals = partials.groupBy("cell").agg(F.sum("part_sum").alias("total")).toArrow().sort_by("cell")
-    sums, (rows, columns) = totals["total"].to_numpy(), np.divmod(totals["cell"].to_numpy(), size)
-    in_hessian, diagonal = rows < size, np.arange(size)
-    return _Quadratic(
-        loss=sums[-1] + ridge @ weights**2 / 2,
-        gradient=np.bincount(columns, sums * (rows == size)) + ridge * weights,
-        rows=np.append(rows[in_hessian], diagonal),
-        columns=np.append(columns[in_hessian], diagonal),
-        entries=np.append(sums[in_hessian], ridge),
+        there = _after_step(examples, point, length, ridge)
+        point, length = (point, length / 2) if there.loss > point.loss * (1 + _ROUNDING) else (there, 1.0)
+        if point.longest_step < _FINAL_STEP:
+            return point
+    raise ArithmeticError("a logistic model did not converge")
+
+
+def _after_step(examples: DataFrame, origin: _Point, length: float, ridge: float) -> _Point:
+    weights = origin.weights + length * origin.step
+    rare = origin.rare.select("term", F.col("weight") + length * F.col("step"))
+    fitted = checkpoint(_with_derivatives(examples, weights, rare))
+    (loss, gradient, hessian), (rare, rare_squares, longest_rare_step) = side_by_side(
+        examples.sparkSession, lambda: _common_sums(fitted, len(weights)), lambda: _rare_steps(fitted, ridge)
+    )
+    ridges = np.append(0, np.full(len(weights) - 1, ridge))
+    step = -np.linalg.solve(hessian + np.diag(ridges), gradient + ridges * weights)
+    loss += (ridges @ weights**2 + ridge * rare_squares) / 2
+    return _Point(loss, weights, step, rare, max(np.abs(step).max(), longest_rare_step))
+
+
+def _with_derivatives(examples: DataFrame, weights: np.ndarray, rare_weights: DataFrame) -> DataFrame:
+    for name in CATEGORICAL_INPUTS:
+        examples = lookup_join(examples, rare_weights.toDF(name, f"{name}_weight"), [name], "left")
+    own = {name: F.coalesce(f"{name}_weight", F.lit(0.0)) for name in CATEGORICAL_INPUTS}
+    by_slot, logit = F.lit(weights.tolist()), F.col("logit")
+    total = F.aggregate("entries", sum(own.values()), lambda so_far, one: so_far + one["value"] * by_slot[one["slot"]])
+    risk = (1 + F.tanh(logit / 2)) / 2
+    return examples.withColumn("logit", total).select(
+        "entries",
+        F.array(*(F.struct(F.col(name).alias("term"), own[name].alias("weight")) for name in own)).alias("rare"),
+        (F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit))) - F.col("outcome") * logit).alias("loss"),
+        (risk - F.col("outcome")).alias("error"),
+        (risk * (1 - risk)).alias("curvature"),
     )
+
+
+def _common_sums(fitted: DataFrame, n_terms: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, and its gradient and Hessian in the common terms. Every row has the intercept, in slot 0."""
+    pairs = fitted.select("*", F.inline("entries")).withColumn("other", F.explode("entries"))
+    product = F.col("value") * F.col("other.value")
+    sums = F.sum("loss"), F.sum(F.col("error") * product), F.sum(F.col("curvature") * product)
+    cells = pairs.groupBy("slot", F.col("other.slot").alias("other_slot")).agg(*sums).toArrow()
+    rows, columns, *values = (column.to_numpy() for column in cells.columns)
+    losses, errors, curvatures = matrices = np.zeros((3, n_terms, n_terms))
+    matrices[:, rows, columns] = values
+    return losses[0, 0], errors[0], curvatures
+
+
+def _rare_steps(fitted: DataFrame, ridge: float) -> tuple[DataFrame, float, float]:
+    """The rare categories' weights and steps, the sum of their squared weights, and their longest step."""
+    weight = F.max("weight")
+    step = -(F.sum("error") + ridge * weight) / (F.sum("curvature") + ridge)
+    by_term = fitted.select("error", "curvature", F.inline("rare")).dropna(subset="term").groupBy("term")
+    rare = checkpoint(by_term.agg(weight.alias("weight"), step.alias("step")))
+    squares, longest = rare.agg(F.sum(F.col("weight") ** 2), F.max(F.abs("step"))).first()
+    return rare, squares or 0.0, longest or 0.0

@@ -19,10 +19,13 @@ _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     """Each column centred and divided by its population standard deviation in ``rows``; 0 if constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), spread(name)) for name in columns)).first()
+    # Dividing by a power of two near the largest magnitude loses nothing, and keeps the squares from overflowing.
+    largest = rows.agg(*(F.max(F.abs(F.col(name).cast("double"))) for name in columns)).first()
+    scaled = [F.col(name) / 2.0 ** (math.frexp(size or 1)[1] - 1) for name, size in zip(columns, largest, strict=True)]
+    moments = rows.agg(*(F.struct(F.avg(value), spread(value)) for value in scaled)).first()
     return {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(columns, moments, strict=True)
+        name: (value - mean) / deviation if deviation else F.lit(0.0)
+        for name, value, (mean, deviation) in zip(columns, scaled, moments, strict=True)
     }
 
 
@@ -37,12 +40,15 @@ def without_last_bits(name: str) -> Column:
     return magnified - (magnified - F.col(name))
 
 
+def fitting_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(1, min(math.ceil(n_rows / ROWS_PER_FITTING_TASK), shuffle_partitions(rows.sparkSession)))
+
+
 def fitting_rows(vectors: DataFrame, *kept: str) -> DataFrame:
     """``VECTOR`` and the ``kept`` columns, stored in an order that only the customer ids decide.
 
     MLlib samples and sums partition by partition, so a fit repeats only on the same layout.
     """
-    wanted = math.ceil(vectors.count() / ROWS_PER_FITTING_TASK)
-    tasks = max(1, min(wanted, shuffle_partitions(vectors.sparkSession)))
+    tasks = fitting_tasks(vectors, vectors.count())
     laid_out = vectors.repartition(tasks, F.xxhash64("customer_id")).sortWithinPartitions("customer_id")
     return checkpoint(laid_out.select(VECTOR, *kept))

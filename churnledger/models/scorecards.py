@@ -1,76 +1,91 @@
 """Hand-set logistic scorecards: stored models that score without any training."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.models.importance import TOP_INPUTS, permutation_importance
+from churnledger.operators.joins import lookup_join
 from churnledger.rules import CATEGORICAL_INPUTS, INPUTS, LABELS, NUMERIC_INPUTS, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, collect_at_most
 
 INTERCEPT = "intercept"
 
-# Scorecards travel inside the query plan like any other model, so their size is checked.
-MAX_DISTINCT_TERMS = 100_000
+MAX_LABELS = 10_000
 
 
-@dataclass
-class Scorecard:
-    """The weights of the intercept and the numeric inputs, and those of each input's categories."""
+@dataclass(frozen=True)
+class Scorecards:
+    """One scorecard per label.
 
-    weights: dict[str, float] = field(default_factory=dict)
-    category_weights: dict[str, dict[str, float]] = field(default_factory=dict)
+    ``weights`` lists each label's intercept and inputs that have a term; a categorical input is listed
+    with 1. ``category_weights`` stays a table, however many categories there are: it has an
+    ``input_name``, a ``category``, and a map ``by_label`` of its weights.
+    """
 
-    def inputs(self) -> list[str]:
+    weights: Mapping[str, Mapping[str, float]]
+    category_weights: DataFrame
+
+    def inputs(self, label: str) -> list[str]:
         """The inputs that have a term."""
-        return [name for name in INPUTS if name in self.weights or name in self.category_weights]
-
-    def probability(self) -> Column:
-        """The logistic function of the weighted sum. A null or unlisted category adds nothing."""
-        logit = F.lit(self.weights.get(INTERCEPT, 0.0))
-        for name in NUMERIC_INPUTS:
-            if name in self.weights:
-                logit += self.weights[name] * F.col(name)
-        for name, weights in sorted(self.category_weights.items()):
-            by_category = F.create_map(*map(F.lit, chain.from_iterable(weights.items())))
-            logit += F.coalesce(F.try_element_at(by_category, name), F.lit(0.0))
+        return [name for name in INPUTS if name in self.weights.get(label, {})]
+
+    def with_category_weights(self, rows: DataFrame) -> DataFrame:
+        """Replace each category by the map of its weights, or by null if it is null or unlisted."""
+        for name in CATEGORICAL_INPUTS:
+            listed = self.category_weights.where(F.col("input_name") == name)
+            joined = lookup_join(rows, listed.select(F.col("category").alias(name), "by_label"), [name], "left")
+            rows = joined.drop(name).withColumnRenamed("by_label", name)
+        return rows
+
+    def probability(self, label: str) -> Column:
+        """The logistic function of the weighted sum, for rows that have been through ``with_category_weights``."""
+        weights = self.weights.get(label, {})
+        logit = F.lit(weights.get(INTERCEPT, 0.0))
+        for name in self.inputs(label):
+            if name in CATEGORICAL_INPUTS:
+                logit += F.coalesce(F.try_element_at(name, F.lit(label)), F.lit(0.0))
+            else:
+                logit += weights[name] * F.col(name)
         return 1 / (1 + F.exp(-logit))
 
 
-def read_scorecards(terms: DataFrame) -> dict[str, Scorecard]:
-    """One scorecard per label in a term table. Repeated terms add up; unknown inputs and NaN add nothing."""
-    is_category = F.col("input_name").isin(*CATEGORICAL_INPUTS) & F.isnotnull("category")
-    counts = (is_category | F.col("input_name").isin(INTERCEPT, *NUMERIC_INPUTS)) & ~F.isnan("weight")
-    summed = terms.groupBy(
-        "label_name", F.when(counts, F.col("input_name")), F.when(counts & is_category, F.col("category"))
-    ).agg(F.sum("weight"))
+def is_category_term() -> Column:
+    return F.col("input_name").isin(*CATEGORICAL_INPUTS) & F.isnotnull("category") & ~F.isnan("weight")
+
 
-    scorecards: dict[str, Scorecard] = {}
-    for label, name, category, weight in collect_at_most(summed, MAX_DISTINCT_TERMS, "distinct scorecard terms"):
-        scorecard = scorecards.setdefault(label, Scorecard())
-        if category is not None:
-            scorecard.category_weights.setdefault(name, {})[category] = weight
-        elif name is not None:
-            scorecard.weights[name] = weight
-    return scorecards
+def read_scorecards(terms: DataFrame) -> Scorecards:
+    """The scorecards of a term table. Repeated terms add up; unknown inputs and NaN add nothing."""
+    is_number = F.col("input_name").isin(INTERCEPT, *NUMERIC_INPUTS) & ~F.isnan("weight")
+    summed = terms.groupBy("label_name", F.when(is_number | is_category_term(), F.col("input_name")).alias("name"))
+    weight = F.coalesce(F.sum(F.when(is_number, F.col("weight"))), F.lit(1.0)).alias("weight")
+    listed = F.map_from_entries(F.collect_list(F.when(F.isnotnull("name"), F.struct("name", "weight"))))
+    weights = dict(collect_at_most(summed.agg(weight).groupBy("label_name").agg(listed), MAX_LABELS, "labels"))
+    category_weights = (
+        terms.where(is_category_term())
+        .groupBy("input_name", "category", "label_name")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("input_name", "category")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label_name", "weight"))).alias("by_label"))
+    )
+    return Scorecards(weights, checkpoint(category_weights))
 
 
-def scorecard_scores(inputs: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
+def scorecard_scores(inputs: DataFrame, scorecards: Scorecards) -> DataFrame:
     """One score per row of model inputs and scorecard, in the columns of the score table."""
-    scores = (F.struct(F.lit(label), scorecard.probability()) for label, scorecard in sorted(scorecards.items()))
+    scores = (F.struct(F.lit(label), scorecards.probability(label)) for label in sorted(scorecards.weights))
     typed = F.array(*scores).cast("array<struct<label_name: string, score: double>>")
-    return inputs.select("as_of_date", "customer_id", F.inline(typed))
+    return scorecards.with_category_weights(inputs).select("as_of_date", "customer_id", F.inline(typed))
 
 
-def scorecard_importance(frame: DataFrame, scorecards: Mapping[str, Scorecard]) -> DataFrame:
+def scorecard_importance(frame: DataFrame, scorecards: Scorecards) -> DataFrame:
     """Permutation importance of every input for both risks' scorecards, over all of a training frame."""
-    both_risks = {label: scorecards.get(label, Scorecard()) for label in LABELS}
-    scores = {SCORE_COLUMNS[label]: scorecard.probability() for label, scorecard in both_risks.items()}
-    used_inputs = {label: scorecard.inputs() for label, scorecard in both_risks.items()}
-    return permutation_importance(checkpoint(frame), lambda rows: rows.withColumns(scores), used_inputs).select(
+    scores = {SCORE_COLUMNS[label]: scorecards.probability(label) for label in LABELS}
+    used_inputs = {label: scorecards.inputs(label) for label in LABELS}
+    weighted = checkpoint(scorecards.with_category_weights(frame))
+    return permutation_importance(weighted, lambda rows: rows.withColumns(scores), used_inputs).select(
         "label_name",
         "input_name",
         F.col("auc").alias("base_auc"),

@@ -1,7 +1,5 @@
 """K-means segments of customers by usage, payment behaviour and monthly value."""
 
-import logging
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,12 +11,10 @@ from churnledger.operators.ordering import top_ranked
 from churnledger.rules import SEED
 from churnledger.runtime import checkpoint
 
-log = logging.getLogger(__name__)
-
 AXES = ("avg_data_usage_mb_30d", "avg_voice_minutes_30d", "avg_days_to_pay_90d", "monthly_charges")
 
-_MAX_PASSES = 300
-_MAX_STARTS = 10
+_MAX_PASSES = 10_000
+_MAX_STARTS = 100
 # Below this mean squared distance to the centres, MLlib's absolute tolerance stops a fit too early.
 _TIGHT_CLUSTERS = 0.01
 
@@ -27,7 +23,7 @@ def usage_segments(inputs: DataFrame, segments: int = 5, seed: int = SEED) -> Da
     """Each customer's ``segment``, numbered from the largest, and ``distance`` to that segment's mean.
 
     Customers are points of standardised ``AXES``. All segments are used if there are as many
-    distinct points.
+    distinct points. A clustering that lost a segment or has not converged is never returned.
     """
     customers = checkpoint(inputs.select("customer_id", *AXES))
     point = F.array(*standard_scores(customers, AXES).values())
@@ -67,7 +63,6 @@ def _cluster(examples: DataFrame, clusters: int, seed: int) -> KMeansModel:
         model = k_means.setSeed(seed + start).fit(examples)
         if model.summary.trainingCost < _TIGHT_CLUSTERS * sum(model.summary.clusterSizes):
             model = k_means.fit(examples, {k_means.tol: 0.0})
-        if all(model.summary.clusterSizes):
+        if sum(map(bool, model.summary.clusterSizes)) == clusters and model.summary.numIter < _MAX_PASSES:
             return model
-    log.warning("no start of the clustering kept all %d segments", clusters)
-    return model
+    raise ArithmeticError(f"no start of the clustering converged to {clusters} segments")

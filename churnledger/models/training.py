@@ -5,15 +5,15 @@ risk without the other, and each needs its own decision threshold.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel
 from churnledger.models.importance import permutation_importance
-from churnledger.operators.sampling import class_sizes, stratified_split
+from churnledger.operators.sampling import class_sizes, holdout_quotas, split_by_quotas
 from churnledger.rules import INPUTS, LABELS, SCORE_COLUMNS
 from churnledger.runtime import checkpoint, in_parallel, small_frame
 from churnledger.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema
@@ -61,15 +61,16 @@ class TrainedModel:
 
     def evaluation(self) -> DataFrame:
         """``EVALUATION``: the holdout's AUC and Brier score, and each input's permutation importance."""
-        scorer = partial(self.model.score, column=SCORE_COLUMNS[self.label])
-        importance = permutation_importance(self.split.where("in_holdout"), scorer, {self.label: INPUTS})
+        holdout = checkpoint(self.model.encoding.with_positions(self.split.where("in_holdout")))
+        score = {SCORE_COLUMNS[self.label]: self.model.probability()}
+        importance = permutation_importance(holdout, lambda rows: rows.withColumns(score), {self.label: INPUTS})
         sizes = {"n_train": F.lit(self.n_train).cast("bigint"), "n_holdout": F.lit(self.n_holdout).cast("bigint")}
         return importance.withColumns(sizes).select(*EVALUATION.names)
 
     def loss_curve(self) -> DataFrame:
         """``LOSS_CURVE``: both losses after each tree, marking the earliest best holdout loss."""
-        training = self.model.loss_by_tree(self.split.where(~F.col("in_holdout")))
-        holdout = self.model.loss_by_tree(self.split.where("in_holdout"))
+        training = self.model.loss_by_tree(self.split.where(~F.col("in_holdout")), self.label)
+        holdout = self.model.loss_by_tree(self.split.where("in_holdout"), self.label)
         best = holdout.index(min(holdout))
         rows = [
             (self.label, index + 1, self.n_train, self.n_holdout, *losses, index == best)
@@ -80,23 +81,31 @@ class TrainedModel:
 
 def can_learn(frame: DataFrame, label: str, classes: int = 2, min_rows: int = MIN_ROWS_PER_CLASS) -> bool:
     """Whether each of the label's classes has enough rows. Logs the class sizes if not."""
-    sizes = class_sizes(frame, label)
-    enough = len(sizes) == classes and min(sizes.values()) >= min_rows
-    if not enough:
-        log.warning("no model for %s: %d classes of %d rows are needed, found %s", label, classes, min_rows, sizes)
-    return enough
+    return _are_enough(class_sizes(frame, label), label, classes, min_rows)
+
 
+def train_model(frame: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> TrainedModel | None:
+    """Split a checkpointed frame by ``label`` and fit on the training part; None if a class has too few rows.
 
-def train_model(frame: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> TrainedModel:
-    """Split the frame by ``label`` and fit on the training part. There is no refit on the holdout."""
-    split = checkpoint(stratified_split(frame, label, seed=settings.seed))
-    sizes = class_sizes(split, "in_holdout")
+    There is no refit on the holdout.
+    """
+    sizes = class_sizes(frame, label)
+    if not _are_enough(sizes, label):
+        return None
+    quotas = holdout_quotas(sizes)
+    split, n_holdout = checkpoint(split_by_quotas(frame, label, quotas, settings.seed)), sum(quotas.values())
     model = RiskModel.fit(split.where(~F.col("in_holdout")), label, settings)
-    return TrainedModel(label, model, split, sizes[False], sizes[True])
+    return TrainedModel(label, model, split, sum(sizes.values()) - n_holdout, n_holdout)
 
 
 def train_models(frame: DataFrame, settings: Boosting = DEFAULT_BOOSTING) -> list[TrainedModel]:
-    """Fit both risks side by side from one training frame, leaving out a label with too few rows in a class."""
-    frame = checkpoint(frame)
-    labels = [label for label in LABELS if can_learn(frame, label)]
-    return in_parallel(frame.sparkSession, lambda label: train_model(frame, label, settings), labels)
+    """Fit both risks side by side from one checkpointed frame, leaving out a label with too few rows in a class."""
+    trained = in_parallel(frame.sparkSession, lambda label: train_model(frame, label, settings), LABELS)
+    return [fit for fit in trained if fit]
+
+
+def _are_enough(sizes: Mapping[int, int], label: str, classes: int = 2, min_rows: int = MIN_ROWS_PER_CLASS) -> bool:
+    enough = len(sizes) == classes and min(sizes.values()) >= min_rows
+    if not enough:
+        log.warning("no model for %s: %d classes of %d rows are needed, found %s", label, classes, min_rows, sizes)
+    return enough

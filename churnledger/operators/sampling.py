@@ -40,7 +40,12 @@ def holdout_quotas(sizes: Mapping[int, int], share: float = HOLDOUT_SHARE) -> di
 
 def stratified_split(frame: DataFrame, label: str, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``in_holdout``: true for exactly ``share`` of the rows, rounded up, with class shares kept."""
-    quota = _by_class(label, holdout_quotas(class_sizes(frame, label), share))
+    return split_by_quotas(frame, label, holdout_quotas(class_sizes(frame, label), share), seed)
+
+
+def split_by_quotas(frame: DataFrame, label: str, quotas: Mapping[int, int], seed: int = SEED) -> DataFrame:
+    """Add ``in_holdout``: true for exactly its quota of each class's rows."""
+    quota = _by_class(label, quotas)
     return _shuffled(frame, label, seed).select(*frame.columns, (F.col("position") < quota).alias("in_holdout"))
 
 

@@ -14,7 +14,7 @@ from churnledger.plans.refresh import refresh_snapshots
 from churnledger.queries.common import REPORT_DATE, TRAIN_DATE, frame_of, inputs_of, new_warehouse
 from churnledger.queries.features import stacked_training_frames
 from churnledger.rules import CHURN, DEFAULT_RULES
-from churnledger.runtime import in_parallel, union_all
+from churnledger.runtime import checkpoint, in_parallel, side_by_side, union_all
 from churnledger.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -27,21 +27,24 @@ FOLDS = 3
 def train_risk_models(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """Both models' holdout metrics and input importances, trained from a stored snapshot."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    warehouse.customers.replace(data.customers())
-    load_usage(warehouse, data.path("usage_events"))
+    side_by_side(
+        spark,
+        lambda: warehouse.customers.replace(data.customers()),
+        lambda: load_usage(warehouse, data.path("usage_events")),
+    )
     refresh_snapshots(warehouse, [as_of])
     return modelling.train_from_warehouse(warehouse, as_of).evaluation
 
 
 def holdout_risk_scores(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """Both models' probabilities for their training and holdout customers, to audit the metrics."""
-    trained = train_models(frame_of(Dataset(spark, data_dir), as_of))
+    trained = _trained(Dataset(spark, data_dir), as_of)
     return union_all(spark, map(TrainedModel.scores, trained), SPLIT_SCORES)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """Both models' training and holdout loss, tree by tree."""
-    trained = train_models(frame_of(Dataset(spark, data_dir), as_of))
+    trained = _trained(Dataset(spark, data_dir), as_of)
     return union_all(spark, in_parallel(spark, TrainedModel.loss_curve, trained), LOSS_CURVE)
 
 
@@ -50,7 +53,7 @@ def score_current_customers(
 ) -> DataFrame:
     """The stored scores of a date's customers, from models that were saved and loaded again."""
     data, warehouse = Dataset(spark, data_dir), new_warehouse(spark)
-    modelling.save_models(warehouse, {fit.label: fit.model for fit in train_models(frame_of(data, train_date))})
+    modelling.save_models(warehouse, {fit.label: fit.model for fit in _trained(data, train_date)})
     return modelling.score_with_models(warehouse, inputs_of(data, as_of), as_of, modelling.load_models(warehouse))
 
 
@@ -96,3 +99,7 @@ def scorecard_permutation_importance(spark: SparkSession, data_dir: str, as_of:
     """The scorecards' inputs, ranked by how much shuffling each one lowers the AUC."""
     data = Dataset(spark, data_dir)
     return scorecards.scorecard_importance(frame_of(data, as_of), scorecards.read_scorecards(data.scorecard_terms()))
+
+
+def _trained(data: Dataset, as_of: date) -> list[TrainedModel]:
+    return train_models(checkpoint(frame_of(data, as_of)))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from churnledger import schemas
-from churnledger.models.boosting import Boosting
+from churnledger.models.trees import Boosting
 from churnledger.rules import CHURN, LATE_PAYMENT
 from churnledger.runtime import small_frame
 from churnledger.sources.customer_files import HEADERS

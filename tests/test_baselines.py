@@ -53,6 +53,19 @@ def test_odds_ratios_with_many_rare_categories_and_a_label_that_one_outlier_deci
     assert_minimises_the_penalised_loss(logistic.logistic_odds_ratios(frame), frame, LABELS, 1e-11)
 
 
+def test_odds_ratios_do_not_depend_on_the_scale_of_an_input(spark):
+    frame = planted_frame(spark, 300)
+    huge = frame.withColumn("monthly_charges", F.col("monthly_charges") * 1e300)
+    assert_rows(logistic.logistic_odds_ratios(huge), logistic.logistic_odds_ratios(frame))
+
+
+def test_a_clustering_that_has_not_converged_is_refused(spark, monkeypatch):
+    monkeypatch.setattr("churnledger.models.segments._MAX_PASSES", 1)
+    monkeypatch.setattr("churnledger.models.segments._MAX_STARTS", 2)
+    with pytest.raises(ArithmeticError, match="converged"):
+        usage_segments(planted_frame(spark, 300))
+
+
 def assert_is_a_converged_clustering(segments, frame, n_segments):
     rows = frame.toPandas().merge(segments.toPandas(), how="outer", on="customer_id", validate="1:1")
     points = standardised(rows[list(AXES)])

@@ -4,14 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnledger.models import experiments
-from churnledger.models.boosting import Boosting, RiskModel, tree_encoding
+from churnledger import schemas
+from churnledger.models import experiments, preparation, trees
+from churnledger.models.boosting import RiskModel
 from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.importance import shuffled_variants
-from churnledger.models.scorecards import Scorecard, scorecard_importance
+from churnledger.models.scorecards import read_scorecards, scorecard_importance
 from churnledger.models.training import train_model, train_models
+from churnledger.models.trees import Boosting
 from churnledger.plans.modelling import MissingSnapshot, load_models, save_models, train_from_warehouse
 from churnledger.rules import CHURN, INPUTS, LABELS, LATE_PAYMENT
+from churnledger.runtime import in_parallel, small_frame
 from tests.support import AS_IF_LARGE, FEW_TREES, T, assert_rows, day, pairwise_auc, planted_frame, settings
 
 PLANTED = {CHURN: "contract", LATE_PAYMENT: "avg_days_to_pay_90d"}
@@ -44,10 +47,55 @@ def test_null_is_the_last_category_and_unseen_ones_are_all_zeros(frame, contract
     assert_rows(encoding.nonzero_slots(row).select("slot", "value"), nonzero)
 
 
-def test_trees_give_slots_only_to_categories_as_common_as_a_bin(frame):
-    long_tail = F.when(F.col("tenure") < 36, "Card").otherwise(F.col("tenure").cast("string"))
-    encoding = tree_encoding(frame.withColumn("payment_method", long_tail), Boosting(min_leaf_rows=1, max_bins=16))
-    assert encoding.sizes == {"contract": 3, "payment_method": 1}
+@pytest.fixture(scope="module")
+def full_size_fits(spark):
+    """Default models for a label that 30 of 300 payment methods decide, and for two rare labels that are noise."""
+    number = F.substring("customer_id", 2, 5).cast("int")
+    by_method = {"payment_method": (number % 300).cast("string"), CHURN: (number % 10 == 0).cast("int")}
+    frames = [
+        planted_frame(spark, 18_000).withColumns(by_method),
+        planted_frame(spark, 10_000).withColumn(CHURN, (number < 20).cast("int")),
+        planted_frame(spark, 20_000).withColumn(CHURN, (number < 10).cast("int")),
+    ]
+    return in_parallel(spark, lambda rows: train_model(rows, CHURN), frames)
+
+
+def test_every_one_of_300_categories_reaches_the_trees(full_size_fits):
+    holdout = full_size_fits[0].scores().where("in_holdout").toPandas()
+    assert full_size_fits[0].model.encoding.sizes == {"contract": 3, "payment_method": 300}
+    assert pairwise_auc(holdout.score, holdout.label_value) > 0.95
+
+
+def test_the_loss_for_a_rare_label_stays_near_that_of_its_base_rate(full_size_fits):
+    rate, curve = 20 / 10_000, full_size_fits[1].loss_curve().toPandas()
+    assert len(curve) == 100
+    assert curve.holdout_loss.min() <= 1.05 * -(rate * np.log(rate) + (1 - rate) * np.log(1 - rate))
+
+
+def test_scores_for_a_rare_label_stay_near_its_base_rate(full_size_fits):
+    rate, holdout = 10 / 20_000, full_size_fits[2].scores().where("in_holdout").toPandas()
+    assert ((holdout.score - holdout.label_value) ** 2).mean() <= 1.1 * rate * (1 - rate)
+    assert holdout.score.mean() == pytest.approx(rate, rel=0.2)
+
+
+def test_one_split_gives_the_hand_computed_newton_steps(frame):
+    rows = frame.where("customer_id < 'C00100'").withColumn("tenure", F.substring("customer_id", 2, 5).cast("int"))
+    rows = rows.withColumn(CHURN, F.expr("int(tenure >= 75)"))
+    scores = RiskModel.fit(rows, CHURN, Boosting(trees=1, max_depth=1, leaf_penalty=2)).score(rows)
+    steps = {0: 75 * -0.25 / (75 * 0.1875 + 2), 1: 25 * 0.75 / (25 * 0.1875 + 2)}
+    expected = [(label, float(1 / (1 + 3 * np.exp(-0.1 * step)))) for label, step in steps.items()]
+    assert_rows(scores.select(CHURN, "score").distinct(), expected)
+
+
+def test_many_tasks_and_shards_grow_the_very_same_trees(spark, frame, monkeypatch):
+    rows = frame.withColumns({"payment_method": F.expr("string(tenure % 24)"), CHURN: F.expr("int(tenure % 8 = 0)")})
+    small = Boosting(trees=4, max_depth=3, min_leaf_rows=5, max_bins=2)
+    expected = sorted(RiskModel.fit(rows, CHURN, small).score(rows).collect())
+    monkeypatch.setattr(preparation, "ROWS_PER_FITTING_TASK", 100)
+    monkeypatch.setattr(trees, "_CODES_PER_SHARD", 18)
+    monkeypatch.setattr(trees, "_TREES_PER_CHECKPOINT", 1)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert sorted(RiskModel.fit(rows, CHURN, small).score(rows).collect()) == expected
 
 
 @pytest.mark.parametrize("label", LABELS)
@@ -138,7 +186,8 @@ def test_each_variant_permutes_exactly_one_input(frame):
 
 
 def test_shuffling_a_scorecards_only_input_leaves_chance(frame):
-    scorecards = {LATE_PAYMENT: Scorecard({"avg_days_to_pay_90d": 0.1, "total_charges": 1.0})}
+    terms = [(1, LATE_PAYMENT, "avg_days_to_pay_90d", None, 0.1), (2, LATE_PAYMENT, "total_charges", None, 1.0)]
+    scorecards = read_scorecards(small_frame(frame.sparkSession, terms, schemas.SCORECARD_TERMS))
     rows = frame.toPandas()
     ranking = scorecard_importance(frame, scorecards).orderBy("label_name", "importance_rank").collect()
     churn, late = ranking[:11], ranking[11:]
@@ -171,7 +220,7 @@ def test_a_backtest_learns_from_the_training_date_only(frame):
 
 
 def test_the_shared_model_understates_late_payment_among_churners(frame):
-    scores = experiments.shared_versus_independent(frame, FEW_TREES)
+    scores = experiments.shared_versus_independent(frame, Boosting(trees=30))
     assert scores.where("shared_late_score >= 0 AND shared_churn_score + shared_late_score <= 1").count() == 601
     measured = {row[:2]: row for row in experiments.approach_metrics(scores).collect()}
     assert min(measured[CHURN, approach].auc for approach in ("shared", "independent")) > 0.8

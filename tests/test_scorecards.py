@@ -3,26 +3,41 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnledger.models.scorecards import Scorecard, read_scorecards
+from churnledger.models.scorecards import read_scorecards, scorecard_scores
 from churnledger.queries import features, modelling
-from churnledger.rules import INPUTS, LABELS
+from churnledger.rules import CATEGORICAL_INPUTS, CHURN, INPUTS, LABELS
+from churnledger.schemas import SCORECARD_TERMS
 from churnledger.sources.dataset import Dataset
-from tests.support import pairwise_auc
+from tests.support import T, assert_rows, pairwise_auc, planted_frame
 
 
-def logits(scorecard, rows):
-    numbers = (weight * rows.get(name, 1) for name, weight in scorecard.weights.items())
-    categories = (rows[name].map(weights).fillna(0) for name, weights in scorecard.category_weights.items())
-    return sum(numbers) + sum(categories)
+def logits(scorecards, label, rows):
+    def factor(name):
+        if name not in CATEGORICAL_INPUTS:
+            return rows.get(name, 1)
+        listed = scorecards.category_weights.where(f"input_name = '{name}'").collect()
+        return rows[name].map({row.category: row.by_label.get(label, 0.0) for row in listed}).fillna(0)
+
+    return sum(weight * factor(name) for name, weight in scorecards.weights[label].items())
 
 
 def test_repeated_terms_add_up_and_meaningless_ones_add_nothing(spark, awkward_dir):
     scorecards = read_scorecards(Dataset(spark, awkward_dir).scorecard_terms())
-    assert scorecards["churn_label"] == Scorecard(
-        {"intercept": -0.75, "tenure": -0.1}, {"contract": {"Month-to-month": 1.0, "": -2.0}}
+    assert scorecards.weights[CHURN] == {"intercept": -0.75, "tenure": -0.1, "contract": 1.0}
+    assert_rows(
+        scorecards.category_weights.where("input_name = 'contract'").drop("input_name"),
+        [("Month-to-month", {CHURN: 1.0}), ("", {CHURN: -2.0})],
     )
-    assert scorecards["termless_label"] == Scorecard()
+    assert scorecards.weights["termless_label"] == {}
+
+
+def test_a_scorecard_may_list_any_number_of_categories(spark):
+    terms = spark.range(150_000).selectExpr("id", "'risk'", "'payment_method'", "string(id)", "id / 1e5")
+    inputs = planted_frame(spark, 20).limit(1).withColumns({"as_of_date": F.lit(T), "payment_method": F.lit("149999")})
+    scores = scorecard_scores(inputs, read_scorecards(terms.toDF(*SCORECARD_TERMS.names)))
+    assert_rows(scores, [(T, "C00000", "risk", 1 / (1 + math.exp(-1.49999)))])
 
 
 def test_importance_is_near_the_drop_from_giving_every_row_every_value(spark, awkward_dir):
@@ -32,9 +47,9 @@ def test_importance_is_near_the_drop_from_giving_every_row_every_value(spark, aw
     assert len(ranking) == 22
     for label, name, base_auc, importance, *_ in ranking:
         swapped = frame.drop(columns=name).merge(frame[name], how="cross")
-        average_drop = base_auc - pairwise_auc(logits(scorecards[label], swapped), swapped[label])
-        noise = 0.4 / math.sqrt(frame[label].value_counts().min()) if name in scorecards[label].inputs() else 1e-12
-        assert base_auc == pytest.approx(pairwise_auc(logits(scorecards[label], frame), frame[label]))
+        average_drop = base_auc - pairwise_auc(logits(scorecards, label, swapped), swapped[label])
+        noise = 0.4 / math.sqrt(frame[label].value_counts().min()) if name in scorecards.inputs(label) else 1e-12
+        assert base_auc == pytest.approx(pairwise_auc(logits(scorecards, label, frame), frame[label]))
         assert importance == pytest.approx(average_drop, abs=noise)
 
 
