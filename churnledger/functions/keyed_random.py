@@ -10,9 +10,14 @@ from functools import reduce
 from itertools import count
 from operator import mul
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 _UNIFORM_BITS = 52
 _NEGLIGIBLE_MASS = 2.0**-_UNIFORM_BITS
 
@@ -22,6 +27,15 @@ def random_key(seed: int, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *identity)
 
 
+def mix(keys: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of unsigned 64-bit keys, for hashes and draws made inside a task."""
+    mixed = (keys ^ (keys >> 30)) * _MULTIPLIERS[0]
+    mixed ^= mixed >> 27
+    mixed *= _MULTIPLIERS[1]
+    mixed ^= mixed >> 31
+    return mixed
+
+
 def uniform(key: Column, name: str) -> Column:
     """Uniform strictly between 0 and 1, so that its logarithm is finite."""
     bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 64 - _UNIFORM_BITS)

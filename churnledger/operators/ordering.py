@@ -16,25 +16,20 @@ SLICE = "_slice"
 
 # A shuffled group is cut into 2 ** 14 slices by the leading bits of its random keys.
 _RANDOM_SLICE_BITS = 14
-# A bounded slice has at most 2 ** 20 rows.
-_BOUNDED_SLICE_BITS = 20
+# A slice of a range has at most 2 ** 16 rows.
+_RANGE_SLICE_BITS = 16
 
 Order = Sequence[Column | str]
 
 
 def range_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Add ``SLICE``, which ascends along ``order`` and cuts the rows into parts of similar size.
+    """Add ``SLICE``, which ascends along ``order``. ``order`` must be unique within a group.
 
-    The cuts follow the data, so they differ between evaluations: use the result in one place, or
-    checkpoint it. Rows that tie in ``order`` share a slice, so aggregate heavy ties first.
+    A large table has far more slices than tasks, so a later shuffle by slice stays balanced. The cuts
+    follow the data, so they differ between evaluations: use the result in one place, or checkpoint it.
     """
-    return rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id())
-
-
-def bounded_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Like ``range_slices``, at the price of a sort, with slices small enough for a task to hold in memory."""
     ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    return ordered.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), _BOUNDED_SLICE_BITS))
+    return ordered.withColumn(SLICE, F.shiftright(F.monotonically_increasing_id(), _RANGE_SLICE_BITS))
 
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:

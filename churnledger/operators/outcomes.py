@@ -10,12 +10,21 @@ from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import has_churned, is_valid_score
 from churnledger.operators.labels import first_late_day, late_days_by_customer
 from churnledger.operators.metrics import score_metrics
-from churnledger.rules import CHURN, DEFAULT_RULES, LABELS, Rules
+from churnledger.rules import CHURN, DEFAULT_RULES, LABELS, LATE_PAYMENT, Rules
 
 MODEL = ("label_name", "model_version")
 SUBGROUP_ATTRIBUTES = ("contract", "payment_method", "gender", "senior_citizen")
 
 
+def latest_scores(score_log: DataFrame) -> DataFrame:
+    """The last valid score of either risk per customer, model and date."""
+    return (
+        score_log.where(is_valid_score() & F.col("label_name").isin(*LABELS))
+        .groupBy("customer_id", *MODEL, "as_of_date")
+        .agg(F.max("score_id").alias("score_id"), F.max_by("score", "score_id").alias("score"))
+    )
+
+
 def score_outcomes(
     score_log: DataFrame,
     customers: DataFrame,
@@ -28,14 +37,10 @@ def score_outcomes(
     A churn score's outcome is the customer's present state. A late-payment score's is whether a
     late bill falls in the horizon after its date. ``attributes`` are customer columns to keep.
     """
-    latest = (
-        score_log.where(is_valid_score() & F.col("label_name").isin(*LABELS))
-        .groupBy("customer_id", *MODEL, "as_of_date")
-        .agg(F.max("score_id").alias("score_id"), F.max_by("score", "score_id").alias("score"))
-    )
-    facts = customers.join(late_days_by_customer(usage, rules), "customer_id", "left")
+    late_days = late_days_by_customer(usage.where(_in_scored_horizons(score_log, rules)), rules)
+    facts = customers.join(late_days, "customer_id", "left")
     happened = F.when(F.col("label_name") == CHURN, has_churned()).otherwise(first_late_day(rules).isNotNull())
-    return latest.join(facts, "customer_id").select(
+    return latest_scores(score_log).join(facts, "customer_id").select(
         *schemas.SCORE_LOG.names, flag(happened).alias("outcome"), *attributes
     )
 
@@ -114,3 +119,13 @@ def compare_versions(outcomes: DataFrame) -> DataFrame:
             F.max("n_b_closer").alias("n_b_closer"),
         )
     )
+
+
+def _in_scored_horizons(score_log: DataFrame, rules: Rules) -> Column:
+    """Usage that can settle a late-payment score, as constant bounds that reach the scan."""
+    # Counted in days, because a mistyped date may lie outside the years that Python can pass to Spark.
+    day = F.unix_date("as_of_date")
+    scored = score_log.where(is_valid_score() & (F.col("label_name") == LATE_PAYMENT))
+    first, last = (F.lit(end).cast("int") for end in scored.agg(F.min(day), F.max(day)).first())
+    bounds = map(F.date_from_unix_date, (first + 1, last + rules.horizon_days))
+    return F.col("event_date").between(*bounds)

@@ -1,53 +1,64 @@
 """Isotonic recalibration: the best non-decreasing mapping from a model's scores to observed risk.
 
 Adjacent scores whose risks are out of order may be pooled in any sequence without changing the
-result. So each slice of the score range is pooled by its own task, and the surviving pools are
-pooled again. The pools of a slice have strictly rising risks, each a fraction of whole counts, so
-``n`` rows leave at most about ``n ** (2 / 3)`` of them, and typically ``n ** (1 / 3)``.
+result. So each slice of the score range is pooled by its own task, and neighbouring slices are then
+merged in levels, four at a time. The pools of a stretch have strictly rising risks, each a fraction of
+whole counts, so ``n`` rows leave at most about ``n ** (2 / 3)`` of them, and typically ``n ** (1 / 3)``.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.operators.metrics import class_counts
-from churnledger.operators.ordering import SLICE, bounded_slices
+from churnledger.operators.ordering import with_position
 from churnledger.runtime import checkpoint
-from churnledger.schemas import DOUBLE, schema
+
+_SLICE_BITS = 16
+_BITS_PER_LEVEL = 2
+_POOL = ("first", "last", "n_positive", "n_scores")
 
 
 def isotonic_mapping(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``n_scores`` and the exact least-squares ``calibrated_score`` for every distinct score of each group."""
-    counts = class_counts(outcomes, groups).select(
-        *groups, "score", "n_positive", (F.col("n_positive") + F.col("n_negative")).alias("n_scores")
-    )
-    local = checkpoint(_pool(bounded_slices(counts, groups, ["score"]), [*groups, SLICE], "local_risk"))
+    # Packed into a struct, null group values match in joins.
+    counts = class_counts(outcomes.withColumn("group", F.struct(*groups)), ["group"])
+    sized = counts.withColumn("n_scores", F.col("n_positive") + F.col("n_negative"))
+    scores = checkpoint(with_position(sized, ["group"], ["score"]))
+    last_position = scores.agg(F.max("position")).first()[0] or 0
 
-    pool_key = [*groups, SLICE, "local_risk"]
-    pools = local.groupBy(*pool_key).agg(
-        F.min("score").alias("score"), F.sum("n_positive").alias("n_positive"), F.sum("n_scores").alias("n_scores")
+    pools = scores.withColumns({"first": F.col("position"), "last": F.col("position")})
+    for bits in range(_SLICE_BITS, max(last_position.bit_length(), _SLICE_BITS) + _BITS_PER_LEVEL, _BITS_PER_LEVEL):
+        pools = _pool(pools, bits)
+
+    # A pool marks its first score in every slice that it reaches, and the scores after it follow.
+    reached = F.explode(F.sequence(F.shiftright("first", _SLICE_BITS), F.shiftright("last", _SLICE_BITS)))
+    marks = pools.withColumn("slice", reached).select(
+        "group",
+        F.greatest("first", F.shiftleft("slice", _SLICE_BITS)).alias("position"),
+        (F.col("n_positive") / F.col("n_scores")).alias("risk"),
+    )
+    in_slice = Window.partitionBy("group", F.shiftright("position", _SLICE_BITS)).orderBy("position")
+    return scores.join(marks, ["group", "position"], "left").select(
+        "group.*", "score", "n_scores", F.max("risk").over(in_slice).alias("calibrated_score")
     )
-    pool = F.struct(*pool_key).alias("pool")
-    risks = _pool(pools, groups, "calibrated_score").select(pool, "calibrated_score")
-    return local.select("*", pool).join(risks, "pool").select(*groups, "score", "n_scores", "calibrated_score")
-
-
-def _pool(counts: DataFrame, keys: Sequence[str], risk_column: str) -> DataFrame:
-    """Add each row's risk after pooling adjacent violators within its group of ``keys``."""
-
-    def pool_violators(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("score")
-        pools: list[tuple[int, int, int]] = []
-        for positives, size in zip(rows["n_positive"].tolist(), rows["n_scores"].tolist(), strict=True):
-            members = 1
-            while pools and pools[-1][0] * size >= positives * pools[-1][1]:
-                lower = pools.pop()
-                positives, size, members = positives + lower[0], size + lower[1], members + lower[2]
-            pools.append((positives, size, members))
-        pooled_positives, pooled_sizes, pooled_members = np.array(pools).T
-        return rows.assign(**{risk_column: np.repeat(pooled_positives / pooled_sizes, pooled_members)})
-
-    return counts.groupBy(*keys).applyInPandas(pool_violators, schema(counts.schema, **{risk_column: DOUBLE}))
+
+
+def _pool(pools: DataFrame, bits: int) -> DataFrame:
+    """Pool adjacent violators within each stretch of ``2 ** bits`` positions."""
+
+    def pool_violators(stretch: pa.Table) -> pa.Table:
+        rising: list[tuple[int, int, int, int]] = []
+        columns = stretch.select(_POOL).sort_by("first").to_pydict().values()
+        for first, last, positives, size in zip(*columns, strict=True):
+            while rising and rising[-1][2] * size >= positives * rising[-1][3]:
+                first, _, lower_positives, lower_size = rising.pop()
+                positives, size = positives + lower_positives, size + lower_size
+            rising.append((first, last, positives, size))
+        return pa.table([stretch["group"][: len(rising)], *zip(*rising, strict=True)], ["group", *_POOL])
+
+    pools = pools.select("group", *_POOL)
+    stretches = pools.withColumn("stretch", F.shiftright("first", bits)).groupBy("group", "stretch")
+    return stretches.applyInArrow(pool_violators, pools.schema)

@@ -1,28 +1,32 @@
 """Bootstrap intervals around an AUC, resampling customers with all their rows.
 
-Copying every row into every resample would multiply the data a thousandfold. Instead customers
-are dealt at random into buckets and the buckets are resampled, which has the same sampling
-variance (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). Scores are
-replaced by their step along the ROC curve. Spark thus reduces a group of any size to at most
-``BUCKETS`` x ``CURVE_STEPS`` counts, on which all resamples are two matrix products.
+A customer's weight in a resample is a Poisson draw keyed by their id, so every task knows it without
+coordination (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012). The score range
+is cut into slices of bounded size. Each slice counts its pairs for all resamples at once, on the exact
+scores, and the slices are then combined as for a single AUC.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnledger.functions.keyed_random import random_key
+from churnledger.functions.keyed_random import GOLDEN_STEP, mix, random_key
+from churnledger.operators.joins import lookup_join
 from churnledger.operators.metrics import class_counts, half_wins
-from churnledger.operators.ordering import running_totals
+from churnledger.operators.ordering import running_totals, sum_before
 from churnledger.rules import SEED
-from churnledger.runtime import checkpoint
-from churnledger.schemas import DOUBLE, schema
+from churnledger.runtime import checkpoint, shuffle_partitions
+from churnledger.schemas import BIGINT, DOUBLE, schema
 
-BUCKETS = 1024
-CURVE_STEPS = 1024
+_SLICE_CELLS = 8192
+_RESAMPLES_AT_ONCE = 64
+_DRAWS_PER_HASH = 4
+_DRAW_VALUES = 1 << 16
+_PART_SUMS = schema(resample=BIGINT, n_positive=BIGINT, n_negative=BIGINT, half_wins=DOUBLE)
 
 
 def auc_intervals(
@@ -33,75 +37,78 @@ def auc_intervals(
     All three figures are null if a class is absent. Resamples that lack a class are skipped.
     """
     # Packed into a struct, null group values match in joins.
-    rows = checkpoint(outcomes.select(F.struct(*groups).alias("group"), "customer_id", "score", "outcome"))
-    curve = checkpoint(_roc_curve(rows))
-    shifts = (
-        _bucketed_counts(rows, curve, seed)
-        .groupBy(*groups)
-        .applyInPandas(
-            _percentile_shifts(list(groups), level, resamples, seed),
-            schema(outcomes.select(*groups).schema, low_shift=DOUBLE, high_shift=DOUBLE),
-        )
-        .select(F.struct(*groups).alias("group"), "low_shift", "high_shift")
+    rows = outcomes.select(F.struct(*groups).alias("group"), "customer_id", "score", "outcome")
+    cells = checkpoint(class_counts(rows, ["group", "customer_id"]))
+    keyed = _in_slices(cells).withColumn("key", random_key(seed, "customer_id")).drop("customer_id")
+
+    positives, negatives = F.col("n_positive"), F.col("n_negative")
+    within = F.when(F.col("is_one_score"), half_wins(positives, F.lit(0), negatives)).otherwise(F.col("half_wins"))
+    wins = F.sum(within + half_wins(positives, F.col("beaten"), F.lit(0))).cast("double")
+    areas = (
+        _resampled_parts(keyed, resamples)
+        .groupBy("group", "resample", "slice", "is_one_score")
+        .agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative", "half_wins")))
+        .withColumn("beaten", sum_before(negatives, Window.partitionBy("group", "resample").orderBy("slice")))
+        .groupBy("group", "resample")
+        .agg(F.try_divide(wins, 2.0 * F.sum(positives) * F.sum(negatives)).alias("auc"))
     )
-    n_pairs = F.sum("n_positive").cast("double") * F.sum("n_negative")
-    areas = curve.groupBy("group").agg(F.try_divide(F.sum("half_wins").cast("double"), 2 * n_pairs).alias("auc"))
-    sizes = rows.groupBy("group").agg(F.count_distinct("customer_id").alias("n_customers"))
-
-    def interval_end(end: str) -> Column:
-        shifted = F.col("auc") + F.col(f"{end}_shift")
-        return F.when(shifted < 0, 0.0).when(shifted > 1, 1.0).otherwise(shifted).alias(f"auc_{end}")
-
-    per_group = sizes.join(areas, "group").join(shifts, "group", "left")
-    return per_group.select("group.*", "n_customers", "auc", interval_end("low"), interval_end("high"))
-
-
-def _roc_curve(rows: DataFrame) -> DataFrame:
-    """Each distinct score's class counts, ``half_wins`` and ``step``, which is null if a class is absent."""
-    classes = ["n_positive", "n_negative"]
-    shares_passed = (F.try_divide(F.col(f"{name}_before") + F.col(name) / 2, f"{name}_total") for name in classes)
-    return running_totals(class_counts(rows, ["group"]), ["group"], ["score"], classes).select(
-        "group",
-        "score",
-        *classes,
-        half_wins(F.col("n_positive"), F.col("n_negative_before"), F.col("n_negative")).alias("half_wins"),
-        F.floor(sum(shares_passed) * (CURVE_STEPS / 2)).alias("step"),
+    is_observed = F.col("resample") == 0
+    ends = F.percentile(F.when(~is_observed, F.col("auc")), [(1 - level) / 2, (1 + level) / 2])
+    intervals = areas.groupBy("group").agg(
+        F.max(F.when(is_observed, F.col("auc"))).alias("auc"), ends[0].alias("auc_low"), ends[1].alias("auc_high")
     )
+    sizes = cells.groupBy("group").agg(F.count_distinct("customer_id").alias("n_customers"))
+    return sizes.join(intervals, "group").select("group.*", "n_customers", "auc", "auc_low", "auc_high")
 
 
-def _bucketed_counts(rows: DataFrame, curve: DataFrame, seed: int) -> DataFrame:
-    bucketed = rows.withColumn("bucket", F.pmod(random_key(seed, "customer_id"), F.lit(BUCKETS)))
-    # Counting first leaves at most one row per bucket for even the most heavily tied score.
-    return (
-        class_counts(bucketed, ["group", "bucket"])
-        .join(curve.select("group", "score", "step").dropna(subset="step"), ["group", "score"])
-        .groupBy("group", "bucket", "step")
-        .agg(F.sum("n_positive").alias("n_positive"), F.sum("n_negative").alias("n_negative"))
-        .select("group.*", "bucket", "step", "n_positive", "n_negative")
-    )
-
-
-def _percentile_shifts(
-    groups: list[str], level: float, resamples: int, seed: int
-) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """A task function: how far the ends of one group's interval lie from its observed AUC."""
+def _in_slices(cells: DataFrame) -> DataFrame:
+    """Add the ``slice`` of the score range, and a ``part`` of it that has about ``_SLICE_CELLS`` cells at most.
 
-    def resample(cells: pd.DataFrame) -> pd.DataFrame:
-        buckets, bucket = np.unique(cells["bucket"], return_inverse=True)
-        steps, step = np.unique(cells["step"], return_inverse=True)
-        counts = np.zeros((2, len(buckets), len(steps)))
-        counts[:, bucket, step] = cells[["n_positive", "n_negative"]].to_numpy().T
-
-        def areas(weights: np.ndarray) -> np.ndarray:
-            positives, negatives = weights @ counts
-            wins = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
-            pairs = positives.sum(axis=1) * negatives.sum(axis=1)
-            return wins[pairs > 0] / pairs[pairs > 0]
+    A score whose cells reach across a slice's end is a slice of its own, and only such a slice has several parts.
+    """
+    scores = running_totals(cells.groupBy("group", "score").count(), ["group"], ["score"], ["count"])
+    first, last = (F.expr(f"({place}) DIV {_SLICE_CELLS}") for place in ("count_before", "count_before + count - 1"))
+    sliced = scores.select("group", "score", (first + last).alias("slice"), (last - first + 1).alias("parts"))
+    return lookup_join(cells, checkpoint(sliced), ["group", "score"]).select(
+        *cells.columns,
+        "slice",
+        (F.col("parts") > 1).alias("is_one_score"),
+        F.pmod(F.xxhash64("customer_id"), "parts").alias("part"),
+    )
 
-        equal_odds = np.full(len(buckets), 1 / len(buckets))
-        draws = np.random.default_rng(seed).multinomial(len(buckets), equal_odds, resamples)
-        shifts = areas(draws.astype(float)) - areas(np.ones((1, len(buckets))))
-        low, high = np.quantile(shifts, [(1 - level) / 2, (1 + level) / 2])
-        return cells[groups].head(1).assign(low_shift=low, high_shift=high)
 
-    return resample
+def _resampled_parts(cells: DataFrame, resamples: int) -> DataFrame:
+    """Each part's weighted class counts and ``half_wins`` per ``resample``. In resample 0, every weight is 1."""
+    kept = ["group", "slice", "is_one_score"]
+
+    def count_pairs(part: pa.Table) -> pa.Table:
+        part = part.sort_by("score")
+        keys = part["key"].to_numpy().view(np.uint64)
+        score_ends = np.flatnonzero(np.diff(part["score"].to_numpy(), append=np.nan))
+        counts, sums = [part[name].to_numpy() for name in ("n_positive", "n_negative")], []
+        for first in range(0, resamples + 1, _RESAMPLES_AT_ONCE):
+            weights = _poisson_weights(keys, first)
+            positives, negatives = (np.cumsum(weights * count, axis=1)[:, score_ends] for count in counts)
+            twice_beaten = 2.0 * negatives - np.diff(negatives, prepend=0)
+            wins = (np.diff(positives, prepend=0) * twice_beaten).sum(axis=1)
+            sums.append((positives[:, -1].copy(), negatives[:, -1].copy(), wins))
+        numbers = np.arange(resamples + 1)
+        columns = [numbers, *(np.concatenate(blocks)[numbers] for blocks in zip(*sums, strict=True))]
+        described = part.select(kept).take(np.zeros_like(numbers))
+        return pa.table([*described.columns, *columns], [*kept, *_PART_SUMS.names])
+
+    # A fixed partition count keeps the parts, which are small but costly, from being merged into few tasks.
+    spread = cells.repartition(shuffle_partitions(cells.sparkSession), "group", "slice", "part")
+    parts = spread.groupBy("group", "slice", "part").applyInArrow(count_pairs, schema(cells[kept].schema, _PART_SUMS))
+    return parts.withColumn("half_wins", F.col("half_wins").cast("decimal(38, 0)"))
+
+
+def _poisson_weights(keys: np.ndarray, first: int) -> np.ndarray:
+    """A row of Poisson draws with mean 1, one per key, for each of ``_RESAMPLES_AT_ONCE`` resamples from ``first``."""
+    steps = np.arange(first // _DRAWS_PER_HASH, (first + _RESAMPLES_AT_ONCE) // _DRAWS_PER_HASH, dtype=np.uint64)
+    draws = mix(keys[:, None] + steps * GOLDEN_STEP).view(np.uint16).T
+    borders = np.rint(_DRAW_VALUES * np.cumsum([1 / (math.e * math.factorial(count)) for count in range(12)]))
+    weights = np.arange(len(borders), dtype=np.uint8).repeat(np.diff(borders, prepend=0).astype(int)).take(draws)
+    if first == 0:
+        weights[0] = 1
+    return weights

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnledger import schemas
 from churnledger.functions.numbers import nan_to_null
 from churnledger.functions.predicates import dated_between, is_bill, is_dated
+from churnledger.operators.joins import lookup_join
 from churnledger.rules import DEFAULT_RULES, READINGS, Rules
 from churnledger.runtime import checkpoint, small_frame
 
@@ -72,18 +73,19 @@ def daily_volumes(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def grain_violations(usage: DataFrame) -> DataFrame:
     """Customer-days with several rows: a 'repeat' if the rows are all equal, else a 'conflict'."""
-    copies = F.col("count")
+    copies, key = F.col("count"), ["customer_id", "event_date"]
+    # Only the narrow key of the whole table is shuffled. Versions are compared for the offending days alone.
+    offending = checkpoint(usage.where(is_dated()).groupBy(*key).count().where(copies > 1).select(*key))
     return (
-        usage.where(is_dated())
+        lookup_join(usage.where(is_dated()), offending, key, "left_semi")
         .groupBy(*schemas.USAGE.names)
         .count()
-        .groupBy("customer_id", "event_date")
+        .groupBy(*key)
         .agg(
             F.sum(copies).alias("n_rows"),
             F.count("*").alias("n_versions"),
             F.sum(F.when(is_bill(), copies).otherwise(0)).alias("n_bills"),
         )
-        .where(F.col("n_rows") > 1)
         .withColumn("kind", F.when(F.col("n_versions") == 1, "repeat").otherwise("conflict"))
     )
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnledger.operators import ordering
+from churnledger.operators import ordering, recalibration, resampling
 from churnledger.operators.metrics import best_f1_thresholds, score_metrics
 from churnledger.operators.recalibration import isotonic_mapping
 from churnledger.operators.resampling import auc_intervals
@@ -34,7 +34,8 @@ def test_ties_count_half(spark):
     assert_rows(measured, [("m", 0.875, 0.1425), ("one class", None, 0.25)])
 
 
-def test_the_auc_is_exact_across_slices_and_depends_only_on_the_order(spark):
+def test_the_auc_is_exact_across_slices_and_depends_only_on_the_order(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_RANGE_SLICE_BITS", 4)
     rows = simulated_outcomes("m", 800, 1.0, decimals=3)
     expected = [(pairwise_auc(rows.score, rows.outcome),)]
     with settings(spark, AS_IF_LARGE):
@@ -60,7 +61,7 @@ def test_recalibration_equals_the_min_max_formula(spark, monkeypatch):
             rates = (hits[beyond] - hits[up_to, None]) / (sizes[beyond] - sizes[up_to, None])
             expected.append((name, score, size, float(rates.min(axis=1).max())))
 
-    monkeypatch.setattr(ordering, "_BOUNDED_SLICE_BITS", 4)
+    monkeypatch.setattr(recalibration, "_SLICE_BITS", 2)
     with settings(spark, AS_IF_LARGE):
         assert_rows(isotonic_mapping(spark.createDataFrame(pd.concat(samples.values())), ["model"]), expected)
 
@@ -83,7 +84,7 @@ def test_intervals_agree_with_plainly_resampling_customers(spark):
         simulated_outcomes("perfect", 3000, 12.0),
         simulated_outcomes("clustered and tied", 400, 1.0, rows_each=12, decimals=1),
         simulated_outcomes("rare", 6000, 2.0, positive_share=0.006),
-        simulated_outcomes("more customers than buckets", 4000, 1.0),
+        simulated_outcomes("large", 4000, 1.0),
     ]
     intervals = auc_intervals(spark.createDataFrame(pd.concat(samples)), ["model"])
     by_model = {row.model: row for row in intervals.collect()}
@@ -94,11 +95,23 @@ def test_intervals_agree_with_plainly_resampling_customers(spark):
         assert (found.auc_low, found.auc_high) == pytest.approx((low, high), rel=0, abs=(high - low) / 8), found.model
 
 
-def test_intervals_repeat_exactly_and_need_both_classes(spark):
-    samples = [simulated_outcomes("m", 900, 1.0), simulated_outcomes("one class", 9, 1.0, positive_share=0)]
+def test_one_misranked_customer_among_20000_sets_the_interval(spark):
+    outcome = "int(id > 10000 OR id = 9997) AS outcome"
+    rows = spark.range(20_000).selectExpr("'m' AS model", "string(id) AS customer_id", "id / 2e4 AS score", outcome)
+    found = auc_intervals(rows, ["model"]).first()
+    # Of 1e8 pairs, a resample loses Poisson(1) times Poisson(3). That is 14 or more with a chance of 2.504%.
+    width = 14e-8
+    assert found.auc == pytest.approx(1 - 3e-8, abs=1e-15)
+    assert (found.auc_low, found.auc_high) == pytest.approx((1 - width, 1), rel=0, abs=width / 4)
+
+
+def test_intervals_repeat_exactly_and_need_both_classes(spark, monkeypatch):
+    tied = simulated_outcomes("m", 900, 1.0, decimals=2)
+    samples = [tied, simulated_outcomes("one class", 9, 1.0, positive_share=0)]
     rows = spark.createDataFrame(pd.concat(samples))
     first = sorted(auc_intervals(rows, ["model"]).collect())
     assert first[1] == ("one class", 9, None, None, None)
+    monkeypatch.setattr(resampling, "_SLICE_CELLS", 24)
     with settings(spark, AS_IF_LARGE):
         assert sorted(auc_intervals(rows.repartition(5), ["model"]).collect()) == first
 
