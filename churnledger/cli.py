@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from churnledger.models.boosting import Boosting
+from churnledger.models.trees import Boosting
 from churnledger.operators.frames import model_inputs
 from churnledger.operators.quality import stored_checks
 from churnledger.plans import full_run, late_data, loading, modelling, refresh, report
@@ -41,13 +41,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _expand(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write synthetic daily usage for the customers of a CSV file."""
-    loading.expand_customer_file(spark, options.customers, options.days, options.end_date, options.out, options.seed)
+    loading.expand_customer_file(
+        spark, options.customers, options.days, options.end_date, options.out, options.seed, multiline=options.multiline
+    )
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load both raw tables, pass the quality gate and replace one date's snapshot."""
     extra_checks = stored_checks(spark.read.parquet(options.checks)).values() if options.checks else ()
-    sources = loading.Sources(options.customers, options.usage)
+    sources = loading.Sources(options.customers, options.usage, multiline=options.multiline)
     refresh.gated_refresh(Warehouse(spark, options.warehouse), sources, options.as_of, extra_checks)
 
 
@@ -89,7 +91,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, gate, refresh, report and train, resuming a run that was stopped."""
     warehouse = Warehouse(spark, options.warehouse)
-    sources = loading.Sources(options.customers, options.usage)
+    sources = loading.Sources(options.customers, options.usage, multiline=options.multiline)
     report_path = _report_path(warehouse, options)
     run = full_run.FullRun(sources, options.train_date, options.as_of, report_path, _boosting(options))
     full_run.run_all(warehouse, run, _narrator(options))
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "warehouse": {"required": True, "help": "the warehouse folder"},
         "customers": {"required": True, "help": "the customer CSV file, folder or glob"},
+        "multiline": {"action": "store_true", "help": "quoted customer fields may hold line breaks"},
         "usage": {"required": True, "help": "the usage export in Parquet"},
         "as-of": today,
         "train-date": {**a_date, "required": True},
@@ -149,13 +152,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **shared[option])
         return subparser
 
-    expand = add("expand", _expand, "customers")
+    expand = add("expand", _expand, "customers", "multiline")
     expand.add_argument("--out", required=True, help="the folder in which to replace usage_events.parquet")
     expand.add_argument("--days", type=int, default=90)
     expand.add_argument("--end-date", **today)
     expand.add_argument("--seed", type=int, default=SEED)
 
-    gated = add("refresh", _refresh, "warehouse", "customers", "usage", "as-of")
+    gated = add("refresh", _refresh, "warehouse", "customers", "multiline", "usage", "as-of")
     gated.add_argument("--checks", help="a Parquet table of further checks over the two raw tables")
 
     backfill = add("backfill", _backfill, "warehouse")

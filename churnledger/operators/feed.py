@@ -32,21 +32,32 @@ class Merge:
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Each feed row once. Rows that share a ``feed_id`` are copies in every column.
+    """Each feed row once. Rows that share a ``feed_id`` are copies in every column."""
+    return feed.distinct()
 
-    On a stream, use the update output mode: each row then appears in the micro-batch that first
-    brings it. ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation
-    combines them before the shuffle. ``current_timestamp`` is the batch's own time, also in a replay.
+
+def with_first_sightings(feed: DataFrame) -> DataFrame:
+    """A stream's rows, and for each ``feed_id`` a row with only ``is_new`` in the micro-batch that first brings it.
+
+    Use the update output mode, and ``newly_arrived`` on each batch. The state is an id and two times per
+    row. ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines
+    them before the shuffle. ``current_timestamp`` is the batch's own time, also in a replay.
     """
-    if not feed.isStreaming:
-        return feed.distinct()
-    return (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("first_seen_now"))
-        .where("first_seen_now")
-        .select(*feed.columns)
-    )
+    timed = feed.select("feed_id", F.current_timestamp().alias("batch_time"))
+    sightings = timed.groupBy("feed_id").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return sightings.where("is_new").unionByName(feed.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+
+
+def arrivals(batch: DataFrame) -> DataFrame:
+    """Each distinct row of a micro-batch of ``with_first_sightings``, its ``copies``, and whether it ``is_new``."""
+    is_row = ~F.col("is_new")
+    values = (F.any_value(name, True).alias(name) for name in batch.drop("feed_id", "is_new").columns)
+    return batch.groupBy("feed_id").agg(*values, F.count_if(is_row).alias("copies"), F.max("is_new").alias("is_new"))
+
+
+def newly_arrived(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch of ``with_first_sightings`` that no earlier batch brought, each once."""
+    return arrivals(batch).where("is_new").drop("copies", "is_new")
 
 
 def screen_keys(feed: DataFrame, customers: DataFrame) -> DataFrame:
@@ -111,8 +122,13 @@ def possible_corrections(usage: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> Merge:
     """Replace or insert every customer-day in ``deliveries``. Other usage rows stay as they are."""
+    kept, changes = kept_and_changed(usage, deliveries)
+    return Merge(kept.unionByName(deliveries), deliveries, changes)
+
+
+def kept_and_changed(usage: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usage rows that no delivery replaces, and each customer's count of replaced and inserted days."""
     corrections = possible_corrections(usage, deliveries)
-    merged = lookup_join(usage, corrections, CUSTOMER_DAY, "left_anti").unionByName(deliveries)
     stored_days = prefilter(usage.select(*CUSTOMER_DAY), corrections).distinct()
     changes = (
         deliveries.select(*CUSTOMER_DAY)
@@ -124,7 +140,7 @@ def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> Merge:
             F.count_if(F.isnull("was_stored")).alias("n_days_inserted"),
         )
     )
-    return Merge(merged, deliveries, changes)
+    return lookup_join(usage, corrections, CUSTOMER_DAY, "left_anti", clustered_by="event_date"), changes
 
 
 def merge_account(merge: Merge, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -19,12 +19,14 @@ _SALT = "_salt"
 _SUPPORTED = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", clustered_by: str | None = None
+) -> DataFrame:
     """``facts.join(lookup, keys, how)`` without sending all rows of a hot key to one task.
 
     The lookup is measured first, and broadcast if it is small. Otherwise the facts of the hottest
     keys are salted over all tasks and only those keys' lookup rows are replicated. Either way
-    the result is exactly that of the plain join.
+    the result is exactly that of the plain join. Facts that come ``clustered_by`` a column leave that way too.
 
     Prefer aggregating the facts by key where the job allows it. Both sides may be computed
     twice here, so pass scans or checkpoints rather than expensive plans, and filter and trim the
@@ -45,7 +47,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     spread = F.pmod(F.hash(F.spark_partition_id(), *exact_columns), F.lit(tasks))
     salted = facts.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+    joined = salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+    return joined.hint("rebalance", clustered_by) if clustered_by else joined
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from churnledger.functions.predicates import has_churned
 from churnledger.runtime import small_frame
 
+FIGURES = (
+    "n_customers",
+    "churn_rate_pct",
+    "avg_data_usage_mb_30d",
+    "avg_voice_minutes_30d",
+    "total_late_payments_90d",
+    "pct_customers_with_late_payment_90d",
+)
 REPORTED_DECIMALS = {
     "churn_rate_pct": 2,
     "avg_data_usage_mb_30d": 1,

@@ -1,14 +1,11 @@
-"""Report narratives from a text model: requesting them, parsing replies safely, and auditing them.
+"""Report narratives from a text model: parsing replies safely, and auditing them.
 
 A narrative is an extra. Whatever goes wrong with a reply, its report gets the fallback text.
 """
 
-import json
-from collections.abc import Callable, Mapping
 from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -16,7 +13,6 @@ from pyspark.sql.types import ArrayType
 from churnledger import schemas
 from churnledger.functions.json_text import as_string, as_string_array, parse_object
 from churnledger.operators.ordering import top_ranked
-from churnledger.runtime import checkpoint
 
 NARRATIVE = schemas.schema(summary=schemas.STRING, watch_items=ArrayType(schemas.STRING))
 
@@ -25,37 +21,6 @@ FALLBACK_SUMMARY = "AI narrative unavailable this run."
 MAX_WATCH_ITEMS = 3
 MAX_ITEM_WORDS = 12
 
-INSTRUCTIONS = (
-    "The JSON below holds the figures of a subscription business's weekly operations report. "
-    'Answer with one JSON object and nothing else. Its "summary" says in two or three factual sentences '
-    f'what stands out. Its "watch_items" lists at most {MAX_WATCH_ITEMS} things to keep an eye on, '
-    f"each in at most {MAX_ITEM_WORDS} words. Quote no number that is not among the figures.\n"
-)
-
-# Takes a prompt and returns {"stop_reason": ..., "content": [{"type": "text", "text": ...}, ...]}.
-TextModel = Callable[[str], Mapping]
-
-
-def request_narratives(reports: DataFrame, model: TextModel) -> DataFrame:
-    """Ask ``model`` about each row of figures, and add its reply as ``error``, ``stop_reason`` and ``content``.
-
-    The model is called on the executors, and whatever it raises is recorded as the ``error``.
-    Replies are checkpointed, so using them twice does not ask twice.
-    """
-
-    def ask(prompts: pd.Series) -> pd.Series:
-        def reply_to(prompt: str) -> str:
-            try:
-                return json.dumps(model(prompt))
-            except Exception as failure:
-                return json.dumps({"error": repr(failure)})
-
-        return prompts.map(reply_to)
-
-    prompt = F.concat(F.lit(INSTRUCTIONS), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    asked = checkpoint(reports.withColumn("reply", F.pandas_udf(ask, "string").asNondeterministic()(prompt)))
-    return asked.withColumn("reply", F.from_json("reply", schemas.REPLY)).select(*reports.columns, "reply.*")
-
 
 def parse_narratives(responses: DataFrame) -> DataFrame:
     """Replace each row's reply columns by ``outcome``, ``summary`` and ``watch_items``.

@@ -9,12 +9,9 @@ from churnledger.functions.predicates import in_lookback, is_bill, is_dated, is_
 from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import running_totals, top_ranked
 from churnledger.rules import DEFAULT_RULES, Rules
-from churnledger.schemas import DATE, DOUBLE, STRING, schema
 
 VERY_LATE_AFTER_DAYS = 30
 
-LATE_DAYS = schema(customer_id=STRING, late_day=DATE, worst_days_to_pay=DOUBLE)
-
 
 def delay_aging(usage: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Bills per month and payment method by how late they were paid, with exact delay percentiles."""
@@ -98,26 +95,18 @@ def late_payer_watchlist(
 
 
 def late_bills(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every dated late bill, in the columns of ``LATE_DAYS``."""
+    """Every dated late bill, as its ``customer_id``, ``late_day`` and delay."""
     return usage.where(is_dated() & is_late_bill(rules)).select(
         "customer_id", F.col("event_date").alias("late_day"), F.col("days_to_pay").alias("worst_days_to_pay")
     )
 
 
-def worst_per_late_day(bills: DataFrame) -> DataFrame:
-    """``LATE_DAYS``: ``late_bills`` reduced to one row per customer and day."""
-    return bills.groupBy("customer_id", "late_day").agg(F.max("worst_days_to_pay").alias("worst_days_to_pay"))
-
-
-def repeat_late_alerts(late_days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows of ``worst_per_late_day`` that follow another late day within the look-back."""
-    earlier = (
-        Window.partitionBy("customer_id").orderBy(F.unix_date("late_day")).rangeBetween(-rules.lookback_days, -1)
-    )
-    return late_days.select(
+def earlier_late_days(late_payers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each of a customer's ``late_days``: the latest other one within the look-back, and how many there are."""
+    earlier = F.filter("late_days", lambda day: F.datediff("late_day", day).between(1, rules.lookback_days))
+    return late_payers.withColumn("late_day", F.explode("late_days")).select(
         "customer_id",
         "late_day",
-        F.max("late_day").over(earlier).alias("previous_late_day"),
-        F.count("*").over(earlier).cast("int").alias("n_earlier_late_days"),
-        "worst_days_to_pay",
-    ).where(F.col("n_earlier_late_days") > 0)
+        F.array_max(earlier).alias("previous_late_day"),
+        F.size(earlier).alias("n_earlier_late_days"),
+    )

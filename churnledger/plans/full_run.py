@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting
 from churnledger.operators.quality import OK
-from churnledger.plans.gate import GateFailed, pass_gate
+from churnledger.plans.gate import GateFailed, close_gate, pass_gate
 from churnledger.plans.loading import Sources, load_customers, load_usage
 from churnledger.plans.modelling import save_models, train_from_warehouse
 from churnledger.plans.refresh import refresh_snapshots
@@ -82,10 +82,12 @@ def run_all(
 
 def _stages(warehouse: Warehouse, run: FullRun, narrator: Narrator) -> dict[str, Callable[[], int]]:
     def customers() -> int:
-        load_customers(warehouse, run.sources.customers_csv, run.sources.line_end)
+        close_gate(warehouse)
+        load_customers(warehouse, run.sources.customers_csv, run.sources.line_end, run.sources.multiline)
         return warehouse.customers.read().count()
 
     def usage() -> int:
+        close_gate(warehouse)
         load_usage(warehouse, run.sources.usage_parquet)
         return warehouse.usage.read().count()
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from churnledger.operators.quality import Check, CheckResult, blocking, run_checks
 from churnledger.runtime import isolated_session
+from churnledger.sources import files
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,30 @@ class GateFailed(RuntimeError):
         super().__init__("critical checks failed: " + ", ".join(failure.check.name for failure in self.failures))
 
 
+class GateClosed(GateFailed):
+    """The raw tables hold a delivery that an earlier run refused, or never finished checking."""
+
+    def __init__(self, reason: str) -> None:
+        self.results, self.failures = [], []
+        RuntimeError.__init__(self, f"the raw tables are not accepted ({reason}); refresh from a good delivery")
+
+
+def close_gate(warehouse: Warehouse, reason: str = "they were replaced but not checked") -> None:
+    """Record that the raw tables must not be used until ``pass_gate`` succeeds."""
+    files.write_text(warehouse.spark, warehouse.gate_refusal, reason)
+
+
+def require_open_gate(warehouse: Warehouse) -> None:
+    """Raise ``GateClosed`` if the latest gate failed or is still due. This reads one small file and no table."""
+    if reason := files.read_text(warehouse.spark, warehouse.gate_refusal):
+        raise GateClosed(reason)
+
+
 def pass_gate(warehouse: Warehouse, extra_checks: Iterable[Check] = ()) -> list[CheckResult]:
-    """Run and log every check over ``raw_customers`` and ``raw_usage_events``; raise if any blocks."""
+    """Run and log every check over ``raw_customers`` and ``raw_usage_events``; raise if any blocks.
+
+    The outcome is stored, for the jobs that are started later and on their own.
+    """
     isolated = Warehouse(isolated_session(warehouse.spark), warehouse.folder)
     isolated.customers.read().createTempView("raw_customers")
     isolated.usage.read().createTempView("raw_usage_events")
@@ -51,5 +74,8 @@ def pass_gate(warehouse: Warehouse, extra_checks: Iterable[Check] = ()) -> list[
     for result in results:
         log.info("check %s: %s (%s)", result.check.name, result.status, result.error or result.value)
     if blocking(results):
-        raise GateFailed(results)
+        failure = GateFailed(results)
+        close_gate(warehouse, str(failure))
+        raise failure
+    files.write_text(warehouse.spark, warehouse.gate_refusal, "")
     return results

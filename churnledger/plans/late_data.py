@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnledger.operators import feed as feeds
 from churnledger.operators.features import feature_snapshots
 from churnledger.operators.joins import prefilter
-from churnledger.plans.gate import pass_gate
+from churnledger.plans.gate import pass_gate, require_open_gate
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, distinct_dates, small_frame
 from churnledger.schemas import BIGINT, BOOLEAN, SNAPSHOTS, schema
@@ -40,10 +40,10 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> f
     warehouse.usage.recover()
     deliveries = accept_deliveries(warehouse, feed, customers)
     days = distinct_dates(deliveries, "event_date")
-    merge = feeds.merge_deliveries(warehouse.usage.read_dates(days), deliveries)
+    kept, changes = feeds.kept_and_changed(warehouse.usage.read_dates(days), deliveries)
     # The changes are taken now, while the replaced rows are still there.
-    changes = checkpoint(merge.changes)
-    warehouse.usage.rewrite(merge.usage, days)
+    changes = checkpoint(changes)
+    warehouse.usage.rewrite(kept, deliveries, days)
     log.info("merged the feed into %d dates of %s", len(days), warehouse.usage.path)
     return feeds.Merge(warehouse.usage.read(), deliveries, changes)
 
@@ -80,5 +80,6 @@ def restate_snapshots(warehouse: Warehouse, merge: feeds.Merge, rules: Rules = D
 def apply_feed(warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge the feed and restate the snapshots, behind the gate, since the raw tables may hold a refused delivery."""
     warehouse.usage.recover()
+    require_open_gate(warehouse)
     pass_gate(warehouse)
     return restate_snapshots(warehouse, merge_feed(warehouse, feed, warehouse.customers.read()), rules)

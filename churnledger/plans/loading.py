@@ -21,12 +21,14 @@ log = logging.getLogger(__name__)
 class Sources:
     """Where a delivery lies. Each path is a file, a folder or a glob.
 
-    Set ``line_end`` if quoted customer fields hold line breaks that differ from the one ending a record.
+    Set ``multiline`` if quoted customer fields may hold line breaks. It is not the default, because a stray
+    quote then takes its neighbouring lines with it. ``line_end`` names an unusual sequence that ends records.
     """
 
     customers_csv: str
     usage_parquet: str
     line_end: str | None = None
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -36,9 +38,11 @@ class UsageExport:
     n_customers: int
 
 
-def load_customers(warehouse: Warehouse, customers_csv: str, line_end: str | None = None) -> None:
+def load_customers(
+    warehouse: Warehouse, customers_csv: str, line_end: str | None = None, multiline: bool = False
+) -> None:
     """Replace the raw customer table by a CSV delivery, and the rejected-line table by its unreadable lines."""
-    delivery = parse_delivery(read_lines(warehouse.spark, customers_csv, line_end))
+    delivery = parse_delivery(read_lines(warehouse.spark, customers_csv, line_end, multiline)).parsed_once()
     warehouse.customers.replace(delivery.customers)
     warehouse.rejected_lines.replace(delivery.rejected)
     if n_rejected := warehouse.rejected_lines.read().count():
@@ -58,10 +62,11 @@ def expand_customer_file(
     output_folder: str,
     seed: int = SEED,
     line_end: str | None = None,
+    multiline: bool = False,
 ) -> UsageExport:
     """Replace ``usage_events.parquet`` in ``output_folder`` by synthetic usage for the file's customers."""
     path = f"{output_folder}/usage_events.parquet"
-    ids = delivered_ids(read_lines(spark, customers_csv, line_end))
+    ids = delivered_ids(read_lines(spark, customers_csv, line_end, multiline))
     synthetic_usage(ids, days, end_date, seed).write.mode("overwrite").parquet(path)
     # Every customer has exactly one row on the last day, which counts them without a shuffle.
     counts = spark.read.parquet(path).agg(F.count("*"), F.count_if(F.col("event_date") == end_date)).first()

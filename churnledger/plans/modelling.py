@@ -14,6 +14,7 @@ from churnledger.models.importance import TOP_INPUTS
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
 from churnledger.models.training import EVALUATION, train_models
 from churnledger.operators.frames import training_frame
+from churnledger.plans.gate import require_open_gate
 from churnledger.rules import DEFAULT_RULES, LABELS, Rules, date_range
 from churnledger.runtime import checkpoint, in_parallel, small_frame, union_all
 from churnledger.sources import files
@@ -40,7 +41,8 @@ class Training:
 
 
 def stored_snapshot(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The snapshot of exactly ``as_of``. No other date stands in for a missing one."""
+    """The snapshot of exactly ``as_of``, behind the gate. No other date stands in for a missing one."""
+    require_open_gate(warehouse)
     if not warehouse.features.has_date(as_of):
         raise MissingSnapshot(f"{warehouse.features.path} has no snapshot for {as_of}; refresh that date first")
     return warehouse.features.read_dates([as_of])
@@ -112,6 +114,7 @@ def score_with_scorecards(warehouse: Warehouse, inputs: DataFrame, as_of: date,
 
 
 def _store_scores(warehouse: Warehouse, scores: DataFrame, as_of: date) -> DataFrame:
+    require_open_gate(warehouse)
     warehouse.scores.replace_dates(scores, [as_of])
     log.info("replaced the scores for %s in %s", as_of, warehouse.scores.path)
     return warehouse.scores.read_dates([as_of])

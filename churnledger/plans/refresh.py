@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from churnledger.operators.features import feature_snapshots
 from churnledger.operators.quality import Check, CheckResult
-from churnledger.plans.gate import pass_gate
+from churnledger.plans.gate import close_gate, pass_gate, require_open_gate
 from churnledger.plans.loading import Sources, load_customers, load_usage
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.runtime import side_by_side
@@ -48,6 +48,7 @@ def refresh_snapshots(
 
 def backfill(warehouse: Warehouse, dates: Iterable[date], rules: Rules = DEFAULT_RULES) -> dict[date, int]:
     """``refresh_snapshots`` from the stored raw tables, behind the gate, since they may hold a refused delivery."""
+    require_open_gate(warehouse)
     pass_gate(warehouse)
     return refresh_snapshots(warehouse, dates, rules=rules)
 
@@ -62,11 +63,12 @@ def gated_refresh(
     """Replace both raw tables, pass the gate, and replace the snapshot of ``as_of``.
 
     A failed gate raises ``GateFailed`` before the feature table is touched. The raw tables then
-    keep the refused delivery, so that it can be examined.
+    keep the refused delivery, so that it can be examined, and reports, training and scoring are refused.
     """
+    close_gate(warehouse)
     side_by_side(
         warehouse.spark,
-        lambda: load_customers(warehouse, sources.customers_csv, sources.line_end),
+        lambda: load_customers(warehouse, sources.customers_csv, sources.line_end, sources.multiline),
         lambda: load_usage(warehouse, sources.usage_parquet),
     )
     checks = pass_gate(warehouse, extra_checks)

@@ -9,14 +9,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnledger.operators.kpis import operations_kpis
-from churnledger.operators.narratives import (
-    FALLBACK_SUMMARY,
-    NARRATIVE,
-    TextModel,
-    latest_narrative,
-    parse_narratives,
-    request_narratives,
-)
+from churnledger.operators.narratives import FALLBACK_SUMMARY, NARRATIVE, latest_narrative
+from churnledger.operators.narrator import TextModel, generate_narratives
+from churnledger.plans.gate import require_open_gate
 from churnledger.runtime import small_frame
 from churnledger.schemas import RESPONSES, schema
 from churnledger.sources import files
@@ -34,8 +29,9 @@ def write_weekly_report(warehouse: Warehouse, as_of: date, output_path: str, nar
     """Create or replace the HTML report of exactly ``as_of``, and return its content as one row.
 
     Of stored responses, the date's newest is used. If the ``narrator`` is absent or fails in any
-    way, the report carries the fallback narrative.
+    way, the report carries the fallback narrative. Behind a failed gate, no report is written.
     """
+    require_open_gate(warehouse)
     spark = warehouse.spark
     if not warehouse.features.has_date(as_of):
         log.warning("there is no snapshot for %s, so its report has no customers", as_of)
@@ -82,7 +78,7 @@ def _narrative(figures: DataFrame, as_of: date, narrator: Narrator) -> Row:
         if isinstance(narrator, DataFrame):
             return latest_narrative(narrator, as_of).first()
         if narrator is not None:
-            return parse_narratives(request_narratives(figures, narrator)).select(*NARRATIVE.names).first()
+            return generate_narratives(figures, narrator).select(*NARRATIVE.names).first()
     except Exception:
         log.exception("the narrative for %s failed; the report goes out without it", as_of)
     return Row(summary=FALLBACK_SUMMARY, watch_items=[])

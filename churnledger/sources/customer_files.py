@@ -11,6 +11,7 @@ from churnledger import schemas
 from churnledger.functions.csv_text import field_value, split_record
 from churnledger.functions.numbers import nan_to_null, parse_double, parse_int
 from churnledger.operators.joins import lookup_join
+from churnledger.runtime import checkpoint
 
 # The header under which each customer column is delivered. Case and position do not matter.
 HEADERS = {
@@ -34,8 +35,19 @@ _TEXT_READERS = {schemas.INT: parse_int, schemas.DOUBLE: parse_double}
 class Delivery:
     """Every data line of a delivery: either a typed customer row or a rejected line with its reason."""
 
-    customers: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
+
+    @property
+    def customers(self) -> DataFrame:
+        return conform_customers(self.lines.where(F.col("reason").isNull()))
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.lines.where(F.col("reason").isNotNull()).select(*schemas.REJECTED_LINES.names)
+
+    def parsed_once(self) -> "Delivery":
+        """The same delivery, stored, for a caller who wants both parts."""
+        return Delivery(checkpoint(self.lines))
 
 
 def conform_customers(rows: DataFrame) -> DataFrame:
@@ -60,12 +72,9 @@ def parse_delivery(lines: DataFrame) -> Delivery:
     def positions(names: Column) -> Column:
         return F.array(*(F.array_position(names, header.lower()) for header in HEADERS.values()))
 
-    records = _records(lines, positions)
-    text = records.where(F.col("reason").isNull()).select(
-        *(_wanted_field(index).alias(name) for index, name in enumerate(HEADERS))
-    )
-    rejected = records.where(F.col("reason").isNotNull()).select(*schemas.REJECTED_LINES.names)
-    return Delivery(conform_customers(text), rejected)
+    fields = (_wanted_field(index).alias(name) for index, name in enumerate(HEADERS))
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
+    return Delivery(_records(lines, positions).select("file_name", "line_no", rejected_text, "reason", *fields))
 
 
 def delivered_ids(lines: DataFrame) -> DataFrame:

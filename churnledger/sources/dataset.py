@@ -9,6 +9,8 @@ from churnledger import schemas
 from churnledger.sources.customer_files import conform_customers
 from churnledger.sources.usage_files import conform_feed, conform_usage
 
+BATCH_BYTES = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -16,14 +18,14 @@ class Dataset:
 
     spark: SparkSession
     folder: str
-    streaming: bool = False
+    batch_bytes: int | None = None
 
-    def as_streams(self) -> "Dataset":
+    def as_streams(self, batch_bytes: int = BATCH_BYTES) -> "Dataset":
         """The same tables as streams of their present and future files.
 
-        A backlog is taken in one micro-batch, because several jobs revisit their tables in every batch.
+        A backlog is worked off in micro-batches of about ``batch_bytes``, so a stop loses little progress.
         """
-        return replace(self, streaming=True)
+        return replace(self, batch_bytes=batch_bytes)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
@@ -57,8 +59,8 @@ class Dataset:
         return self._read("scorecard_terms", schemas.SCORECARD_TERMS)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        if not self.streaming:
+        if self.batch_bytes is None:
             return self.spark.read.schema(schema).parquet(self.path(table))
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
         pattern = f"{self.folder}/{{{table}}}.parquet"
-        return self.spark.readStream.schema(schema).parquet(pattern)
+        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)

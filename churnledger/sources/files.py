@@ -53,14 +53,38 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of everything that matches a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder that exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"cannot move {path} to {folder}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, f"{folder}/{_COMPLETE}", "")
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    return [path.rpartition("/")[0] for path in glob(spark, f"{pattern}/{_COMPLETE}")]
+
+
 def numbered_folders(spark: SparkSession, prefix: str, complete_only: bool = False) -> list[int]:
     """The numbers of the folders ``<prefix><number>``, where ``prefix`` ends in a hyphen."""
-    marker = f"/{_COMPLETE}" if complete_only else ""
-    return [int(path.removesuffix(marker).rpartition("-")[2]) for path in glob(spark, f"{prefix}*{marker}")]
+    paths = (complete_folders if complete_only else glob)(spark, f"{prefix}*")
+    return [int(path.rpartition("-")[2]) for path in paths]
 
 
 @contextmanager
@@ -70,4 +94,4 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     yield path
-    file_system.delete(location, True)
+    remove_own_folder(spark, path)

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnledger.runtime import small_frame
+from churnledger.schemas import DATE, INT, schema
 from churnledger.sources import files
 
 _KEY_REFUSED = "a key is null, repeated or outside the dates being written"
+_AMENDMENTS = "_amendments/amendment-"
+_MIN_FOLDED, _MAX_AMENDMENTS = 4, 256
 
 
 class KeyViolation(ValueError):
@@ -90,15 +93,17 @@ class DatedTable(Table):
         with _key_errors():
             self._swap_in(self._admit(rows, days), days)
 
-    def rewrite(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Like ``replace_dates``, for rows that are computed from this very table.
+    def rewrite(self, kept: DataFrame, new: DataFrame, days: Collection[date]) -> None:
+        """Make ``days`` hold their ``kept`` rows, which come from this very table, and the ``new`` ones.
 
-        Swapping a date's folder is not atomic, and its old rows are the only source of its new
-        ones. So the new rows are first stored in full beside the table; if the swap then stops
-        half way, ``recover`` finishes it. Call ``recover`` before reading the rows to rewrite.
+        Swapping a date's folder is not atomic, and its old files are the only source of the kept rows.
+        So those are first stored beside the table, already by date and without a shuffle, and their
+        files are then moved in: they are written once. If that stops half way, ``recover`` finishes
+        it. Call ``recover`` before reading the rows to rewrite.
         """
         with files.staging_folder(self.spark, self._staging_root) as staged, _key_errors():
-            self._admit(rows, days).write.parquet(f"{staged}/rows")
+            self._admit(new, days).write.parquet(f"{staged}/new")
+            self._conform(kept).write.partitionBy(self.date_column).parquet(f"{staged}/kept")
             files.write_text(self.spark, f"{staged}/dates", " ".join(map(str, days)))
             files.write_text(self.spark, self._pending_file, staged.rpartition("/")[2])
             self.recover()
@@ -107,8 +112,12 @@ class DatedTable(Table):
         """Finish a rewrite whose rows are staged but not yet completely swapped in."""
         if pending := self._pending():
             staged = f"{self._staging_root}/{pending}"
-            days = [date.fromisoformat(day) for day in files.read_text(self.spark, f"{staged}/dates").split()]
-            self._swap_in(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"), days)
+            if not files.exists(self.spark, f"{staged}/swapped"):
+                days = [date.fromisoformat(day) for day in files.read_text(self.spark, f"{staged}/dates").split()]
+                self._swap_in(self.spark.read.schema(self.schema).parquet(f"{staged}/new"), days)
+                files.write_text(self.spark, f"{staged}/swapped", "")
+            for path in files.glob(self.spark, f"{staged}/kept/*/*.parquet"):
+                files.move(self.spark, path, f"{self.path}/{path.split('/')[-2]}")
             files.write_text(self.spark, self._pending_file, "")
 
     @property
@@ -169,8 +178,40 @@ class SnapshotTable(DatedTable):
         counterpart in ``rows`` is thereby removed.
         """
         self.recover()
-        kept = self.read_dates(days).join(scope, scope.columns, "left_anti")
-        self.rewrite(kept.unionByName(self._conform(rows)), days)
+        replaced = scope.union(rows.select(*scope.columns))
+        self.rewrite(self.read_dates(days).join(replaced, scope.columns, "left_anti"), rows, days)
+
+    def amend(self, rows: DataFrame, day: date, customers: DataFrame) -> None:
+        """Like ``upsert`` for one stored date and the given ``customers``, but writing only their rows.
+
+        They go to a hidden folder of the date, which reading applies. Once those folders outweigh the
+        date's own files or grow too many, they are folded in, so that the cost follows the changes.
+        """
+        self.recover()
+        prefix = f"{self._folder(day)}/{_AMENDMENTS}"
+        earlier = files.numbered_folders(self.spark, prefix)
+        outweigh = files.size(self.spark, f"{prefix}*") > files.size(self.spark, f"{self._folder(day)}/*.parquet")
+        if len(earlier) >= (_MIN_FOLDED if outweigh else _MAX_AMENDMENTS):
+            self.upsert(rows, [day], customers)
+            return
+        number = max(earlier, default=0) + 1
+        # A row without a date says only that its customer's earlier rows no longer count.
+        amendment = self._admit(rows, [day]).unionByName(customers, allowMissingColumns=True)
+        with _key_errors():
+            amendment.withColumns({"amended": F.lit(day), "number": F.lit(number)}).write.parquet(f"{prefix}{number}")
+        files.mark_complete(self.spark, f"{prefix}{number}")
+
+    def _read(self, *folders: str) -> DataFrame:
+        stored = super()._read(*folders)
+        dates = [f"{self.path}/*"] if folders == (self.path,) else folders
+        paths = [path for folder in dates for path in files.complete_folders(self.spark, f"{folder}/{_AMENDMENTS}*")]
+        if not paths:
+            return stored
+        amendments = self.spark.read.schema(schema(self.schema, amended=DATE, number=INT)).parquet(*paths)
+        is_newest = F.col("number") == F.max("number").over(Window.partitionBy("amended", "customer_id"))
+        current = amendments.withColumn("counts", is_newest & F.isnotnull(self.date_column)).where("counts")
+        replaced = amendments.select(F.col("amended").alias(self.date_column), "customer_id")
+        return self._conform(stored.join(replaced, replaced.columns, "left_anti")).union(self._conform(current))
 
     def _admit(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
         # Checked while writing, which needs no extra pass, nor a shuffle if the rows were grouped by key.

@@ -4,18 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnledger.operators.joins import lookup_join
+from churnledger.operators.ordering import sum_before
 from churnledger.runtime import checkpoint
 
+# Lines that would add up to a longer record than this come from a stray quote.
+MAX_RECORD_BYTES = 256 * 1024**2
 
-def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None, multiline: bool = False) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of every line under a file, folder or glob.
 
     Large files stay split into blocks that are read in parallel. A line's number is its place
     in its block plus the line counts of the file's earlier blocks.
 
-    Lines end at LF, CR or CRLF unless ``line_end`` names the one sequence that ends them.
+    Lines end at LF, CR or CRLF unless ``line_end`` names the one sequence that ends them. With
+    ``multiline``, the rows are CSV records instead, numbered by their first lines: they end at LF or
+    CRLF, but never inside double quotes.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    if multiline and line_end:
+        raise ValueError("multi-line records end at LF or CRLF, so they take no other line end")
+    text = spark.read.text(path, lineSep="\n" if multiline else line_end, recursiveFileLookup=True)
     # The ids are consecutive within a block, but only a stored copy keeps them fixed.
     lines = checkpoint(
         text.select(
@@ -31,6 +39,46 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
         .agg(F.count("*").alias("n_lines"), F.max("line_id").alias("last_id"))
         .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("shift"))
     )
-    return lookup_join(lines, checkpoint(shifts), ["file_name", "block"]).select(
-        "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
+    numbered = lookup_join(lines, checkpoint(shifts), ["file_name", "block"]).select(
+        "file_name", "block", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
+    )
+    return _join_records(checkpoint(_with_record_starts(numbered))) if multiline else numbered.drop("block")
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Add each line's ``quotes``, and the ``record_start``: the last line so far with an even number before it.
+
+    A block cannot know whether it begins inside quotes, so it reports its last start for both cases.
+    """
+    block = ["file_name", "block"]
+    in_block, in_file = Window.partitionBy(*block).orderBy("line_no"), Window.partitionBy("file_name").orderBy("block")
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    counted = lines.withColumn("quotes", quotes).withColumn("parity", sum_before("quotes", in_block) % 2)
+    last_lines = (F.max(F.when(F.col("parity") == parity, F.col("line_no"))).over(in_block) for parity in (0, 1))
+    counted = checkpoint(counted.withColumn("last_starts", F.array(*last_lines)))
+
+    last_start = F.get("last_starts", F.col("block_parity"))
+    blocks = (
+        counted.groupBy(*block)
+        .agg(F.sum("quotes").alias("quotes"), F.max_by("last_starts", "line_no").alias("last_starts"))
+        .withColumn("block_parity", (sum_before("quotes", in_file) % 2).cast("int"))
+        .withColumn("carried", F.max(last_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    return lookup_join(counted, checkpoint(blocks.select(*block, "block_parity", "carried")), block).select(
+        "file_name", "line_no", "line_text", "quotes", F.coalesce(last_start, "carried").alias("record_start")
+    )
+
+
+def _join_records(lines: DataFrame) -> DataFrame:
+    """One row per record. The lines after a quote that is never closed stay apart, to be judged one by one."""
+    record = ["file_name", "record_start"]
+    is_broken = (F.sum("quotes") % 2 == 1) | (F.sum(F.octet_length("line_text") + 1) > MAX_RECORD_BYTES)
+    broken = checkpoint(lines.groupBy(*record).agg(is_broken.alias("is_broken")).where("is_broken"))
+    first_line = F.when(F.col("is_broken"), F.col("line_no")).otherwise(F.col("record_start"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    return (
+        lookup_join(lines, broken, record, "left")
+        .groupBy("file_name", first_line.alias("first_line"))
+        .agg(F.regexp_replace(joined, r"\r\z", "").alias("line_text"))
+        .withColumnRenamed("first_line", "line_no")
     )

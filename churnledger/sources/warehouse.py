@@ -25,6 +25,7 @@ class Warehouse:
             spark, f"{folder}/risk_scores", schemas.SCORES, "as_of_date", ("customer_id", "label_name")
         )
         self.models = f"{folder}/models"
+        self.gate_refusal = f"{folder}/gate_refusal.txt"
 
     def report_path(self, as_of: date) -> str:
         return f"{self.folder}/reports/{as_of}.html"

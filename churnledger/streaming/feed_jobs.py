@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.functions.predicates import is_bill
-from churnledger.operators.feed import ACCEPTED, CUSTOMER_DAY, DELIVERY, screen_rows, without_redeliveries
+from churnledger.operators.feed import (
+    ACCEPTED,
+    CUSTOMER_DAY,
+    DELIVERY,
+    arrivals,
+    newly_arrived,
+    screen_rows,
+    with_first_sightings,
+)
 from churnledger.operators.quality import FAIL, OK
 from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, DATE, DOUBLE, FEED, QUARANTINE, STRING, TIMESTAMP, schema
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import AppendTable, UpsertTable, summed
+from churnledger.streaming.sinks import AppendTable, UpsertTable, combined
 
 STALE_AFTER_DAYS = 30
 
@@ -28,7 +36,7 @@ HOURLY_COUNTS = schema(hour_start=TIMESTAMP, n_rows=BIGINT, n_redelivered=BIGINT
 
 def latest_delivery_totals(parts: DataFrame) -> DataFrame:
     """A merge rule for customer-days: the parts of one delivery add up, and the latest delivery wins."""
-    deliveries = summed(*DELIVERY)(parts)
+    deliveries = combined(F.sum, *DELIVERY)(parts)
     latest = F.max_by(F.struct(*deliveries.drop(*CUSTOMER_DAY).columns), "received_at").alias("latest")
     return deliveries.groupBy(*CUSTOMER_DAY).agg(latest).select(*CUSTOMER_DAY, "latest.*")
 
@@ -43,10 +51,10 @@ class UsageIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_redeliveries(feed)
+        return with_first_sightings(feed)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened = checkpoint(screen_rows(checkpoint(batch), self.customers))
+        screened = checkpoint(screen_rows(checkpoint(newly_arrived(batch)), self.customers))
         self.usage.append(screened.where(F.col("verdict") == ACCEPTED), batch_id)
         self.quarantine.append(screened.where(F.col("verdict") != ACCEPTED), batch_id)
 
@@ -63,10 +71,10 @@ class UsageUpsert(StreamJob):
         self.days = UpsertTable(spark, f"{folder}/customer_days", DELIVERY_TOTALS, latest_delivery_totals)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_redeliveries(feed.dropna(subset=list(DELIVERY)))
+        return with_first_sightings(feed.dropna(subset=list(DELIVERY)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.groupBy(*DELIVERY).agg(
+        parts = newly_arrived(batch).groupBy(*DELIVERY).agg(
             F.count("*").alias("n_rows"),
             *(F.sum(name).alias(name) for name in ("data_usage_mb", "voice_minutes", "sms_count")),
             F.count_if(is_bill()).alias("n_bills"),
@@ -83,25 +91,24 @@ class QualityMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame) -> None:
         super().__init__(spark, folder)
         self.known = customers.select("customer_id", F.lit(True).alias("is_known"))
-        self.hours = UpsertTable(spark, f"{folder}/hours", HOURLY_COUNTS, summed("hour_start"))
+        self.hours = UpsertTable(spark, f"{folder}/hours", HOURLY_COUNTS, combined(F.sum, "hour_start"))
 
     def transform(self, feed: DataFrame) -> DataFrame:
         # Truncating would pass through the session's time zone, which skips an hour each spring.
         received_day = F.col("received_at").cast("date")
         hour_start = received_day.cast(TIMESTAMP) + F.make_dt_interval(F.lit(0), F.hour("received_at"))
         is_stale = F.datediff(received_day, "event_date") > STALE_AFTER_DAYS
-        arrivals = feed.select("feed_id", "customer_id", hour_start.alias("hour_start"), is_stale.alias("is_stale"))
-        # Every arrival is listed, and each id once more when first seen. The difference is the redeliveries.
-        first_seen = without_redeliveries(arrivals).withColumn("is_new", F.lit(True))
-        return first_seen.unionByName(arrivals.withColumn("is_new", F.lit(False)))
+        described = feed.select("feed_id", "customer_id", hour_start.alias("hour_start"), is_stale.alias("is_stale"))
+        return with_first_sightings(described)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_new = F.col("is_new")
         increments = (
-            batch.groupBy("hour_start", "customer_id")
+            arrivals(batch)
+            .groupBy("hour_start", "customer_id")
             .agg(
                 F.count_if(is_new).alias("n_rows"),
-                (F.count_if(~is_new) - F.count_if(is_new)).alias("n_redelivered"),
+                (F.sum("copies") - F.count_if(is_new)).alias("n_redelivered"),
                 F.count_if(is_new & F.col("is_stale")).alias("n_stale"),
             )
             .join(self.known, "customer_id", "left")

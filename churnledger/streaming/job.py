@@ -28,8 +28,6 @@ class StreamJob(ABC):
     ``write_batch`` gives the same tables when repeated, so no row is lost or counted twice.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, **definition: object) -> None:
         """``definition`` holds the settings that the stored state depends on. A folder keeps them for good."""
         self.spark = spark
@@ -57,7 +55,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.write_batch)

@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 from churnledger.functions.numbers import flag
 from churnledger.functions.predicates import in_lookback, is_valid_score
 from churnledger.models.scorecards import read_scorecards, scorecard_scores
-from churnledger.operators.features import TOTALS, feature_snapshot, features_from_totals, row_totals, usage_totals
-from churnledger.operators.feed import CUSTOMER_DAY, DELIVERY, possible_corrections, without_redeliveries
+from churnledger.operators.features import TOTALS, features_from_totals, usage_totals
+from churnledger.operators.feed import CUSTOMER_DAY, DELIVERY, newly_arrived, with_first_sightings
 from churnledger.operators.frames import model_inputs
-from churnledger.operators.joins import lookup_join, prefilter
+from churnledger.operators.joins import lookup_join
 from churnledger.operators.labels import first_late_day
-from churnledger.operators.payments import LATE_DAYS, late_bills, worst_per_late_day
+from churnledger.operators.payments import late_bills
 from churnledger.rules import DEFAULT_RULES, LATE_PAYMENT, Rules
 from churnledger.runtime import checkpoint
-from churnledger.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
+from churnledger.schemas import BIGINT, CUSTOMERS, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.feed_jobs import latest_delivery_totals
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import UpsertTable, last_written
+from churnledger.streaming.sinks import AppendTable, CustomerOrderedTable, SomeCustomers, UpsertTable, combined
 
-DELIVERED_TOTALS = schema(schema(customer_id=STRING, event_date=DATE, received_at=TIMESTAMP), TOTALS)
+DAY_TOTALS = schema(schema(customer_id=STRING, event_date=DATE), TOTALS)
+DELIVERED_TOTALS = schema(DAY_TOTALS, received_at=TIMESTAMP)
 LOGGED_SCORES = schema(score_id=BIGINT, customer_id=STRING, as_of_date=DATE, score=DOUBLE)
-SETTLED_SCORES = schema(LOGGED_SCORES, first_late_day=DATE)
+SCORED_DAY = ("customer_id", "as_of_date")
+SETTLED_DAYS = schema(customer_id=STRING, as_of_date=DATE, first_late_day=DATE)
 
 
 class LiveRiskScores(StreamJob):
     """Keeps one date's scorecard scores current while the feed corrects and extends the usage ``history``.
 
-    The scores start from the history alone. Each batch then re-scores just the customers it names,
-    with every delivered day standing in for that day of their history. That revisits the history's
-    whole look-back in every batch, so on large tables run it in few, large batches.
+    The history and the customers are read once, at the start, and kept sorted by customer, the history as
+    totals per day. Each batch then fetches, re-scores and writes just the customers it names, with every
+    delivered day standing in for that day of their history.
     """
 
     def __init__(
@@ -52,74 +54,79 @@ class LiveRiskScores(StreamJob):
         self.as_of = as_of
         self.rules = rules
         self.in_lookback = in_lookback([as_of], rules)
-        self.history = history.where(self.in_lookback).drop("sms_count")
+        self.history = history.where(self.in_lookback)
         self.customers = customers
         self.scorecards = read_scorecards(scorecard_terms)
-        self.delivered = UpsertTable(spark, f"{folder}/delivered_days", DELIVERED_TOTALS, latest_delivery_totals)
+        self.known = CustomerOrderedTable(spark, f"{folder}/customers", CUSTOMERS)
+        self.past_days = CustomerOrderedTable(spark, f"{folder}/past_days", DAY_TOTALS)
+        self.delivered = UpsertTable(
+            spark, f"{folder}/delivered_days", DELIVERED_TOTALS, latest_delivery_totals, in_customer_order=True
+        )
 
     def initialise(self) -> None:
-        self.scores.replace_dates(self._score(feature_snapshot(self.history, self.as_of, self.rules)), [self.as_of])
+        self.known.replace(self.customers)
+        self.past_days.replace(self.history.groupBy(*CUSTOMER_DAY).agg(*usage_totals(self.rules)))
+        self.scores.replace_dates(self._score(self.past_days.read(), self.known.read()), [self.as_of])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return without_redeliveries(feed.where(self.in_lookback).dropna(subset=list(DELIVERY)))
+        return with_first_sightings(feed.where(self.in_lookback).dropna(subset=list(DELIVERY)).drop("sms_count"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(batch.groupBy(*DELIVERY).agg(*usage_totals(self.rules)))
+        arrived = checkpoint(newly_arrived(batch).groupBy(*DELIVERY).agg(*usage_totals(self.rules)))
         if arrived.isEmpty():
             return
         self.delivered.upsert(arrived, batch_id)
-        affected = checkpoint(arrived.select("customer_id").distinct())
-
+        affected = SomeCustomers.of(arrived)
         delivered = checkpoint(self.delivered.read(among=affected).drop("received_at"))
-        corrections = possible_corrections(self.history, delivered)
-        kept = lookup_join(prefilter(self.history, affected), corrections, CUSTOMER_DAY, "left_anti")
-        days = kept.withColumns(row_totals(self.rules)).select(*delivered.columns).union(delivered)
-        snapshot = features_from_totals(days.withColumn("as_of_date", F.lit(self.as_of)), self.rules)
-        self.scores.upsert(self._score(snapshot.join(affected, "customer_id")), [self.as_of], scope=affected)
+        kept = affected.their(self.past_days.read()).join(delivered, list(CUSTOMER_DAY), "left_anti")
+        rescored = self._score(kept.unionByName(delivered), affected.their(self.known.read()))
+        self.scores.amend(rescored, self.as_of, affected.ids)
 
     def result(self) -> DataFrame:
         return self.scores.read_dates([self.as_of])
 
-    def _score(self, snapshot: DataFrame) -> DataFrame:
-        return scorecard_scores(model_inputs(snapshot, self.customers), self.scorecards)
+    def _score(self, days: DataFrame, customers: DataFrame) -> DataFrame:
+        snapshot = features_from_totals(days.withColumn("as_of_date", F.lit(self.as_of)), self.rules)
+        return scorecard_scores(model_inputs(snapshot, customers), self.scorecards)
 
 
 class ScoreOutcomes(StreamJob):
     """Keeps every logged late-payment score beside the first late bill in the horizon after it, if any yet.
 
-    An outer join of two streams would need a watermark and so drop late rows. Instead both sides
-    are kept as tables, and each batch settles its new scores and the scores of its late payers.
+    An outer join of two streams would need a watermark and so drop late rows. Instead the state holds each
+    customer's scored dates and late days, which the calendar bounds. A batch appends its scores, and the
+    scored dates that its own rows settle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules=rules)
         self.rules = rules
-        self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
-        self.settled = UpsertTable(spark, f"{folder}/settled_scores", SETTLED_SCORES, last_written("score_id"))
+        self.scores = AppendTable(spark, f"{folder}/scores", LOGGED_SCORES)
+        self.settled = UpsertTable(spark, f"{folder}/settled_days", SETTLED_DAYS, combined(F.min, *SCORED_DAY))
 
     def transform(self, score_log: DataFrame, usage: DataFrame) -> DataFrame:
         scores = score_log.where((F.col("label_name") == LATE_PAYMENT) & F.isnotnull("customer_id") & is_valid_score())
-        return scores.select(*LOGGED_SCORES.names).unionByName(late_bills(usage, self.rules), allowMissingColumns=True)
+        bills = late_bills(usage, self.rules).select("customer_id", "late_day")
+        arriving = scores.select(*LOGGED_SCORES.names).unionByName(bills, allowMissingColumns=True)
+        so_far = arriving.groupBy("customer_id").agg(
+            F.collect_set("as_of_date").alias("scored_dates"), F.collect_set("late_day").alias("late_days")
+        )
+        return so_far.unionByName(arriving, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
-        new_scores, new_bills = batch.where(F.isnotnull("score_id")), batch.where(F.isnull("score_id"))
-        self.late_days.upsert(worst_per_late_day(new_bills), batch_id)
-
-        reopened = self.settled.read(before=batch_id, among=new_bills.select("customer_id").distinct())
-        unsettled = new_scores.select(*LOGGED_SCORES.names, F.lit(True).alias("is_new")).unionByName(
-            reopened, allowMissingColumns=True
-        )
-        # A customer's set of late days is bounded by the calendar.
-        late_days = checkpoint(
-            self.late_days.read(among=batch.select("customer_id").distinct())
-            .groupBy("customer_id")
-            .agg(F.collect_set("late_day").alias("late_days"))
+        self.scores.append(batch.where(F.isnotnull("score_id")), batch_id)
+        customers = batch.groupBy("customer_id").agg(
+            *(F.any_value(name, True).alias(name) for name in ("scored_dates", "late_days")),
+            F.collect_set("as_of_date").alias("new_dates"),
+            F.collect_set("late_day").alias("new_late_days"),
         )
         settled_on = first_late_day(self.rules)
-        has_changed = F.col("is_new") | ~F.col("first_late_day").eqNullSafe(settled_on)
-        changed = lookup_join(unsettled, late_days, ["customer_id"], "left").where(has_changed)
-        self.settled.upsert(changed.withColumn("first_late_day", settled_on), batch_id)
+        is_news = F.array_contains("new_dates", F.col("as_of_date")) | F.array_contains("new_late_days", settled_on)
+        days = customers.withColumn("as_of_date", F.explode("scored_dates")).where(settled_on.isNotNull() & is_news)
+        self.settled.upsert(days.withColumn("first_late_day", settled_on), batch_id)
 
     def result(self) -> DataFrame:
-        return self.settled.read().withColumn("outcome", flag(F.isnotnull("first_late_day")))
+        matched = lookup_join(self.scores.read(), self.settled.read(), SCORED_DAY, "left")
+        outcome = flag(F.isnotnull("first_late_day")).alias("outcome")
+        return matched.select(*LOGGED_SCORES.names, "first_late_day", outcome)

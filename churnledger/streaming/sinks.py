@@ -1,38 +1,43 @@
 """Parquet tables for micro-batch writers. A batch owns one folder, so replaying it just rewrites that folder."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnledger.operators.joins import lookup_join
+from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, schema
 from churnledger.sources import files
 from churnledger.sources.tables import Table
 
+_PAGE_ROWS = 1000
+_MAX_LISTED_CUSTOMERS = 1000
+_PUSHED_LIST_LENGTH = 10
+_MAX_BATCHES_PER_GENERATION = 1024
+
 # Reduces the rows that several batches wrote, each with its ``batch_id``, to a table's current rows.
 MergeRule = Callable[[DataFrame], DataFrame]
 
 
-def last_written(*key: str) -> MergeRule:
-    """A batch's rows for a key replace all earlier rows of that key."""
+def combined(aggregate: Callable[[str], Column], *key: str) -> MergeRule:
+    """All other columns are aggregated per key, for instance by ``F.sum`` or ``F.max``."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        newest = F.max("batch_id").over(Window.partitionBy(*key))
-        return rows.withColumn("is_newest", F.col("batch_id") == newest).where("is_newest")
+        return rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name in rows.drop(*key, "batch_id").columns))
 
     return merge
 
 
-def summed(*key: str) -> MergeRule:
-    """All other columns add up per key."""
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.drop(*key, "batch_id").columns))
+@dataclass(frozen=True)
+class CustomerOrderedTable(Table):
+    """A table sorted by customer and stored in small pages, for a bounded number of rows per customer."""
 
-    return merge
+    def replace(self, rows: DataFrame) -> None:
+        ordered = self._conform(rows).repartitionByRange("customer_id").sortWithinPartitions("customer_id")
+        ordered.write.mode("overwrite").option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -42,22 +47,45 @@ class AppendTable:
     spark: SparkSession
     path: str
     schema: StructType
+    in_customer_order: bool = False
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema).replace(rows)
+        kind = CustomerOrderedTable if self.in_customer_order else Table
+        kind(self.spark, f"{self.path}/batch_id={batch_id}", self.schema).replace(rows)
 
     def read(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that added it."""
         return Table(self.spark, self.path, schema(self.schema, batch_id=BIGINT)).read()
 
 
+@dataclass(frozen=True)
+class SomeCustomers:
+    """A batch's customers, for fetching their rows from a ``CustomerOrderedTable``.
+
+    If they are few, a filter lets Parquet skip all pages but theirs. Many customers would touch
+    most pages anyway, so then the table is scanned.
+    """
+
+    ids: DataFrame
+    on_their_pages: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "SomeCustomers":
+        ids = checkpoint(rows.select("customer_id").distinct())
+        few = [customer_id for (customer_id,) in ids.take(_MAX_LISTED_CUSTOMERS + 1)]
+        return cls(ids, _is_any_of(few) if len(few) <= _MAX_LISTED_CUSTOMERS else F.lit(True))
+
+    def their(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(self.on_their_pages), self.ids, ["customer_id"], "left_semi")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed table whose writes cost only as much as the rows that change.
 
-    Batches append their changes, and reading applies the ``merge`` rule. Every ``compact_every``
-    batches the merged rows start a new generation folder, which bounds both the work of a read and
-    the versions of a key. Older generations are never read again and may be expired.
+    Batches append their changes, and reading applies the ``merge`` rule. Once ``compact_every`` batches
+    or more have added as many bytes as the table began with, the merged rows start a new generation
+    folder, which bounds the work of a read. The generation before is removed if this run created it.
     """
 
     spark: SparkSession
@@ -65,30 +93,48 @@ class UpsertTable:
     schema: StructType
     merge: MergeRule
     compact_every: int = 16
+    in_customer_order: bool = False
+    _created: set[int] = field(default_factory=set)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         generation = self._generation()
-        if batch_id - generation >= self.compact_every:
+        if self._is_due(generation, batch_id):
+            self._append(batch_id, self.read(before=batch_id), batch_id - 1)
+            files.mark_complete(self.spark, self._log(batch_id).path)
+            if generation in self._created:
+                files.remove_own_folder(self.spark, self._log(generation).path)
             generation = batch_id
-            self._log(generation).append(self.read(before=batch_id), batch_id - 1)
-            files.mark_complete(self.spark, self._log(generation).path)
-        self._log(generation).append(changes, batch_id)
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` the batch being written.
+        self._append(generation, changes, batch_id)
 
-        ``among`` narrows it to distinct values of columns that never change within a key.
-        """
+    def read(self, before: int | None = None, among: SomeCustomers | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` the batch being written."""
         rows = self._log(self._generation()).read()
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        if among is not None:
-            rows = lookup_join(rows, among, among.columns, "left_semi")
-        return self.merge(rows).select(*self.schema.names)
+        return self.merge(among.their(rows) if among else rows).select(*self.schema.names)
+
+    def _is_due(self, generation: int, batch_id: int) -> bool:
+        if batch_id - generation < self.compact_every:
+            return False
+        folder = self._log(generation).path
+        has_doubled = files.size(self.spark, folder) >= 2 * files.size(self.spark, f"{folder}/*={generation - 1}")
+        return has_doubled or batch_id - generation >= _MAX_BATCHES_PER_GENERATION
+
+    def _append(self, generation: int, rows: DataFrame, batch_id: int) -> None:
+        if not files.exists(self.spark, self._log(generation).path):
+            self._created.add(generation)
+        self._log(generation).append(rows, batch_id)
 
     def _generation(self) -> int:
         """The first batch of the newest complete generation."""
         return max(files.numbered_folders(self.spark, f"{self.path}/generation-", complete_only=True), default=0)
 
     def _log(self, generation: int) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/generation-{generation}", self.schema)
+        return AppendTable(self.spark, f"{self.path}/generation-{generation}", self.schema, self.in_customer_order)
+
+
+def _is_any_of(ids: list[str]) -> Column:
+    """A balanced tree of short lists, because Spark gives Parquet only the range of a long one."""
+    if len(ids) <= _PUSHED_LIST_LENGTH:
+        return F.col("customer_id").isin(ids)
+    return _is_any_of(ids[: len(ids) // 2]) | _is_any_of(ids[len(ids) // 2 :])

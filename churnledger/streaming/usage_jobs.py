@@ -10,13 +10,14 @@ from churnledger.functions.predicates import is_dated
 from churnledger.operators import activity
 from churnledger.operators.features import TOTALS, feature_snapshot, usage_totals
 from churnledger.operators.joins import lookup_join
-from churnledger.operators.payments import LATE_DAYS, late_bills, repeat_late_alerts, worst_per_late_day
+from churnledger.operators.labels import late_days_by_customer
+from churnledger.operators.payments import earlier_late_days, late_bills
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, DATE, DOUBLE, INT, STRING, schema
 from churnledger.sources.tables import SnapshotTable
 from churnledger.streaming.job import StreamJob
-from churnledger.streaming.sinks import UpsertTable, last_written, summed
+from churnledger.streaming.sinks import UpsertTable, combined
 
 WINDOW_TOTALS = schema(schema(window_end=DATE, contract=STRING, n_rows=BIGINT), TOTALS)
 ALERTS = schema(
@@ -27,12 +28,10 @@ ALERTS = schema(
 class LiveFeatures(StreamJob):
     """Keeps one date's snapshot in a feature table equal to ``feature_snapshot`` of all usage so far.
 
-    The state is one row of sums per customer. A day's usage touches nearly every customer, so
-    each batch replaces the date's rows from that state rather than merging into them.
+    The state is one row of sums per customer. The first batch replaces the date, and each later one
+    writes only the customers that it changes.
     """
 
-    output_mode = "complete"
-
     def __init__(
         self, spark: SparkSession, folder: str, features: SnapshotTable, as_of: date, rules: Rules = DEFAULT_RULES
     ) -> None:
@@ -45,7 +44,11 @@ class LiveFeatures(StreamJob):
         return feature_snapshot(usage, self.as_of, self.rules)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.features.replace_dates(batch, [self.as_of])
+        if batch_id == 0:
+            self.features.replace_dates(batch, [self.as_of])
+        else:
+            changed = checkpoint(batch)
+            self.features.amend(changed, self.as_of, changed.select("customer_id"))
 
     def result(self) -> DataFrame:
         return self.features.read_dates([self.as_of])
@@ -58,7 +61,7 @@ class UsageWindows(StreamJob):
         super().__init__(spark, folder, rules=rules)
         self.contracts = customers.select("customer_id", "contract")
         self.rules = rules
-        self.windows = UpsertTable(spark, f"{folder}/windows", WINDOW_TOTALS, summed("window_end", "contract"))
+        self.windows = UpsertTable(spark, f"{folder}/windows", WINDOW_TOTALS, combined(F.sum, "window_end", "contract"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
         return usage.where(is_dated()).drop("sms_count")
@@ -90,49 +93,43 @@ class UsageWindows(StreamJob):
 class RepeatLateAlerts(StreamJob):
     """Keeps an alert for every late day that follows another within the look-back.
 
-    A batch recomputes the alerts of just its own late payers, from all their late days. So a bill
-    that arrives late creates or corrects the alerts after it.
+    The state is each customer's set of late days. A batch recounts the days of just its own late payers,
+    so a bill that arrives late creates or corrects the alerts after it. Every figure of an alert can only
+    grow, so the table keeps the greatest.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, rules=rules)
         self.rules = rules
-        self.late_days = UpsertTable(spark, f"{folder}/late_days", LATE_DAYS, worst_per_late_day)
-        self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, last_written("customer_id", "late_day"))
+        self.alerts = UpsertTable(spark, f"{folder}/alerts", ALERTS, combined(F.max, "customer_id", "late_day"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
-        return late_bills(usage, self.rules)
+        recounted = earlier_late_days(late_days_by_customer(usage, self.rules), self.rules)
+        return recounted.unionByName(late_bills(usage, self.rules), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(worst_per_late_day(batch))
-        self.late_days.upsert(arrived, batch_id)
-        history = self.late_days.read(among=arrived.select("customer_id").distinct())
-        self.alerts.upsert(repeat_late_alerts(history, self.rules), batch_id)
+        self.alerts.upsert(self.alerts.merge(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().where(F.col("n_earlier_late_days") > 0)
 
 
 class ActivitySpells(StreamJob):
     """Keeps each customer's spells of activity.
 
-    A batch recomputes and replaces all spells of just its own customers, so a late row can extend
-    a spell or unite two.
+    A batch adds its own active days, one bit each, and reads nothing that is stored. The spells follow
+    from the merged bits, so a late row can extend a spell or unite two.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.blocks = UpsertTable(spark, f"{folder}/blocks", activity.BLOCKS, activity.merge_blocks)
-        self.spells = UpsertTable(spark, f"{folder}/spells", activity.SPELLS, last_written("customer_id"))
 
     def transform(self, usage: DataFrame) -> DataFrame:
         return usage.select("customer_id", "event_date")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(activity.activity_blocks(batch))
-        self.blocks.upsert(arrived, batch_id)
-        history = self.blocks.read(among=arrived.select("customer_id").distinct())
-        self.spells.upsert(activity.activity_spells(history), batch_id)
+        self.blocks.upsert(activity.activity_blocks(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return activity.activity_spells(self.blocks.read())

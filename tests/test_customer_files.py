@@ -1,6 +1,7 @@
 import csv
 import gzip
 import io
+import random
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -108,3 +109,25 @@ def test_ids_come_from_the_id_column_or_else_the_first(spark, tmp_path):
     (tmp_path / "named.csv").write_text("plan,customerID\ngold,A\n")
     (tmp_path / "unnamed.csv").write_text("account,plan\nB,gold\n")
     assert_rows(delivered_ids(read_lines(spark, str(tmp_path))), [("A",), ("B",)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_multi_line_records_are_read_whole_wherever_a_block_ends(spark, tmp_path, line_end):
+    chance = random.Random(0)
+    records = [["".join(chance.choices('a,""\n\n\r\\é', k=chance.randrange(9))) for _ in range(3)] for _ in range(80)]
+    records[40][1] = "a long note\n" * 60
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        lines = read_lines(spark, str(tmp_path), multiline=True).orderBy("line_no")
+        found = [row[0] for row in lines.select(values_of(F.col("line_text"))).collect()]
+    assert found == [[field or None for field in record] for record in records]
+
+
+def test_a_quote_that_is_never_closed_costs_only_its_own_line(warehouse, tmp_path):
+    # A deliberately corrupted line, made up for the test.
+    lines = [HEADER_LINE, customer_line('"two\nlines"'), customer_line('"open'), customer_line("B")]
+    (tmp_path / "customers.csv").write_text("\n".join(lines))
+    load_customers(warehouse, str(tmp_path / "customers.csv"), multiline=True)
+    assert_rows(warehouse.customers.read(), [("two\nlines", *TYPED), ("B", *TYPED)])
+    assert_rows(warehouse.rejected_lines.read().select("line_no", "reason"), [(4, "broken_quoting")])

@@ -85,13 +85,23 @@ def test_the_commands_from_a_customer_file_to_stored_scores(tmp_path, warehouse,
     assert command(f"merge-feed --feed {awkward_dir}/usage_feed.parquet") == 0
     assert command(f"report --as-of {day(30)} --text-model no_such_module:ask") == 0
     assert command(f"train --train-date {T} --trees 7") == 0
-    assert [model.trees.getNumTrees for model in load_models(warehouse).values()] == [7, 7]
+    assert [len(model.ensemble.trees) for model in load_models(warehouse).values()] == [7, 7]
     assert command(f"score --as-of {day(30)}") == 0
     assert command(f"score --as-of {day(29)} --scorecards {awkward_dir}/scorecard_terms.parquet") == 0
 
     assert "<td>200</td>" in Path(warehouse.report_path(day(30))).read_text()
     assert min(warehouse.scores.row_counts([day(29), day(30)]).values()) > 200
 
+    later_jobs = [f"report --as-of {day(30)}", f"train --train-date {T} --trees 2", f"score --as-of {day(30)}"]
+    page, scores = Path(warehouse.report_path(day(30))).read_text(), warehouse.scores.read().collect()
+    assert command(f"refresh --customers {customers_csv} --usage {awkward_dir}/usage_events.parquet --as-of {T}") == 1
+    assert [command(job) for job in later_jobs] == [1, 1, 1]
+    assert Path(warehouse.report_path(day(30))).read_text() == page
+    assert_rows(warehouse.scores.read(), scores)
+    good_usage = f"{tmp_path}/usage_events.parquet"
+    assert command(f"refresh --customers {customers_csv} --multiline --usage {good_usage} --as-of {T}") == 0
+    assert [command(job) for job in later_jobs] == [0, 0, 0]
+
 
 def test_the_query_command_writes_its_result(spark, tmp_path, awkward_dir):
     assert main(f"query feature_snapshot --data {awkward_dir} --as-of {day(1)} --out {tmp_path}/out".split()) == 0

@@ -4,11 +4,13 @@ from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from churnledger import schemas
 from churnledger.operators.features import feature_snapshots
 from churnledger.plans.late_data import merge_feed, restate_snapshots
 from churnledger.plans.refresh import refresh_snapshots
+from churnledger.sources import files
 from churnledger.sources.dataset import Dataset
 from churnledger.sources.tables import DatedTable
 from churnledger.sources.usage_files import read_feed_export
@@ -68,6 +70,30 @@ def test_a_merge_that_stopped_half_way_is_repaired_by_running_it_again(warehouse
     assert_rows(stored_readings(warehouse), MERGED)
 
 
+def test_a_merge_that_stopped_while_moving_files_is_repaired_too(warehouse, merge, monkeypatch):
+    def move_and_stop(*arguments, move=files.move):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_and_stop)
+        merge()
+    merge()
+    assert_rows(stored_readings(warehouse), MERGED)
+
+
+def test_an_untouched_row_is_written_once(merge, monkeypatch):
+    writes = []
+
+    def count_and_write(writer, path, write=DataFrameWriter.parquet):
+        writes.append(writer._df.where("data_usage_mb = 5").count())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    merge()
+    assert sum(writes) == 1
+
+
 def test_after_restating_the_whole_feature_table_equals_a_fresh_computation(spark, warehouse, awkward_dir):
     data = Dataset(spark, awkward_dir)
     dates = [day(-200), day(-100), T, day(50)]

@@ -1,13 +1,17 @@
 """Narratives and the report page. All text-model replies here, broken ones included, are made up for the tests."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from churnledger import schemas
-from churnledger.operators.narratives import FALLBACK_SUMMARY, parse_narratives, request_narratives
+from churnledger.operators import kpis
+from churnledger.operators.narratives import FALLBACK_SUMMARY, parse_narratives
+from churnledger.operators.narrator import INSTRUCTION, REPLY_SCHEMA, generate_narratives
 from churnledger.plans.refresh import refresh_snapshots
 from churnledger.plans.report import render_page, write_weekly_report
 from tests.support import T, assert_rows, customers, day, table, usage
@@ -94,20 +98,44 @@ def test_a_long_summary_is_kept_whole(spark):
     assert parsed(spark, content=[text_block(json.dumps({"summary": summary}))]).summary == summary
 
 
+def reports(spark, n_reports):
+    return spark.range(n_reports, numPartitions=1).select(*(F.col("id").alias(name) for name in kpis.FIGURES))
+
+
 def test_every_report_is_asked_about_and_one_failure_spares_the_rest(spark):
-    def model(prompt):
-        n_customers = json.loads(prompt.splitlines()[-1])["n_customers"]
+    def model(request):
+        n_customers = json.loads(request["figures"])["n_customers"]
         if n_customers == 1:
             return "not a reply at all"
-        return {"content": [{"type": "text", "text": json.dumps({"summary": f"One in {6 // n_customers}."})}]}
+        time.sleep(600 if n_customers == 4 else 0)
+        reply = {"summary": f"One in {6 // n_customers}.", "watch_items": ["Bills"] * n_customers}
+        return {"content": [{"type": "text", "text": json.dumps(reply)}]}
 
-    narratives = parse_narratives(request_narratives(spark.range(3).toDF("n_customers"), model))
     assert_rows(
-        narratives,
-        [(0, "error", FALLBACK_SUMMARY, []), (1, "no_response", FALLBACK_SUMMARY, []), (2, "ok", "One in 3.", [])],
+        generate_narratives(reports(spark, 6), model, timeout=2).drop(*kpis.FIGURES[1:]),
+        [
+            (0, "error", FALLBACK_SUMMARY, []),
+            (1, "no_response", FALLBACK_SUMMARY, []),
+            (2, "ok", "One in 3.", ["Bills"] * 2),
+            (3, "ok", "One in 2.", ["Bills"] * 3),
+            (4, "error", FALLBACK_SUMMARY, []),
+            (5, "too_many_items", FALLBACK_SUMMARY, []),
+        ],
     )
 
 
+def test_the_model_gets_all_four_parts_on_several_tasks(spark):
+    def echo(request):
+        reply = {"summary": json.dumps(request), "watch_items": [str(TaskContext.get().partitionId())]}
+        return {"content": [{"type": "text", "text": json.dumps(reply)}]}
+
+    rows = generate_narratives(reports(spark, 16), echo).orderBy("n_customers").collect()
+    request = json.loads(rows[0].summary)
+    assert json.loads(request.pop("figures")) == dict.fromkeys(kpis.FIGURES, 0)
+    assert request == {"instruction": INSTRUCTION, "reply_schema": json.dumps(REPLY_SCHEMA), "max_output_tokens": 1024}
+    assert len({row.watch_items[0] for row in rows}) == 8
+
+
 @pytest.fixture
 def report(spark, warehouse):
     warehouse.customers.replace(customers(spark, A={"churn": "Yes"}))
@@ -138,7 +166,7 @@ def test_the_report_takes_its_dates_newest_reply_and_a_rerun_replaces_it(spark,
 
 def test_the_report_can_ask_a_text_model(report):
     reply = {"content": [text_block(GOOD)]}
-    assert report(T, lambda prompt: reply)[0] == (T, *FIGURES, "Calm.", ["Bills"])
+    assert report(T, lambda request: reply)[0] == (T, *FIGURES, "Calm.", ["Bills"])
 
 
 def test_an_unreadable_reply_table_does_not_block_the_figures(spark, report, tmp_path):

@@ -1,11 +1,13 @@
 """Loading, the quality gate and the gated refresh."""
 
+import csv
+from dataclasses import replace
 from datetime import date
 from math import nan
 
 import pandas as pd
 import pytest
-from pyspark.errors import DateTimeException
+from pyspark.errors import AnalysisException, DateTimeException
 from pyspark.sql import functions as F
 
 from churnledger.operators.quality import Check
@@ -13,6 +15,7 @@ from churnledger.plans.gate import GateFailed
 from churnledger.plans.late_data import apply_feed
 from churnledger.plans.loading import Sources, load_usage
 from churnledger.plans.refresh import backfill, gated_refresh
+from churnledger.plans.report import write_weekly_report
 from churnledger.schemas import FEED
 from tests.support import HEADER_LINE, T, assert_rows, customer_line, day, table, usage
 
@@ -77,6 +80,27 @@ def test_neither_a_backfill_nor_a_feed_uses_a_refused_delivery(spark, warehouse,
     assert warehouse.features.dates() == [day(-1), T, day(1)]
 
 
+def test_a_refusal_by_an_extra_check_or_an_unfinished_load_outlasts_the_run(warehouse, deliver, tmp_path):
+    sources = deliver("A", "A")
+    with pytest.raises(GateFailed):
+        gated_refresh(warehouse, sources, T, [Check("never", "SELECT 0")])
+    with pytest.raises(GateFailed, match="never"):
+        backfill(warehouse, [T])
+    with pytest.raises(AnalysisException):
+        gated_refresh(warehouse, replace(sources, usage_parquet=str(tmp_path / "missing")), T)
+    with pytest.raises(GateFailed, match="not checked"):
+        write_weekly_report(warehouse, T, warehouse.report_path(T))
+
+
+def test_a_file_with_a_quoted_line_break_passes_the_gate(warehouse, deliver):
+    sources = deliver("AB", "AB")
+    with open(sources.customers_csv, "w", newline="") as file:
+        lines = {HEADER_LINE: "note", customer_line("A"): "called\ntwice", customer_line("B"): ""}
+        csv.writer(file, lineterminator="\n").writerows([*line.split(","), note] for line, note in lines.items())
+    assert gated_refresh(warehouse, replace(sources, multiline=True), T).n_rows == 2
+    assert warehouse.rejected_lines.read().isEmpty()
+
+
 def test_an_export_that_lacks_a_column_is_refused(spark, warehouse, deliver, tmp_path):
     load_usage(warehouse, deliver("A", "A").usage_parquet)
     usage(spark).drop("sms_count").write.parquet(str(tmp_path / "narrow"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnledger.operators import joins, ordering
 from churnledger.operators.features import TOTALS, feature_snapshot, feature_snapshots, features_from_totals
-from churnledger.operators.feed import without_redeliveries
+from churnledger.operators.feed import with_first_sightings
 from churnledger.operators.kpis import operations_kpis
 from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import collect_at_most, shared_folder
@@ -129,11 +129,25 @@ def test_many_snapshots_share_one_scan_with_the_dates_pushed_down(spark, awkward
         "feature_drift",
     ],
 )
-def test_plans_have_no_python_no_cross_join_and_no_single_task_step(spark, awkward_dir, name, plan_of):
-    plan = plan_of(queries_by_name()[name](spark, awkward_dir))
+def test_plans_have_no_python_no_cross_join_and_no_single_task_step(spark, awkward_dir, name, plan_of, monkeypatch):
+    checkpointed, frame_class = [], type(spark.range(0))
+
+    def record(rows, store=frame_class.checkpoint):
+        checkpointed.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    plan = plan_of(queries_by_name()[name](spark, awkward_dir)) + "".join(checkpointed)
     assert not [step for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition") if step in plan]
 
 
+def test_outcomes_read_only_the_usage_in_the_scored_horizons(spark, tmp_path, plan_of):
+    scores = [(1, "A", "late_payment_label", "v1", T, 0.5), (2, "A", "churn_label", "v1", day(-99), 0.5)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(queries_by_name()["score_outcomes"](spark, write_tables(tmp_path, {"score_log": scores})))
+    assert f"GreaterThanOrEqual(event_date,{day(1)}T00:00)" in plan and f"LessThan(event_date,{day(31)}T00:00)" in plan
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(spark, awkward_dir, plan_of):
     assert "100, Partial" in plan_of(queries_by_name()["late_payer_watchlist"](spark, awkward_dir))
     assert "TakeOrderedAndProject(limit=1000" in plan_of(queries_by_name()["retention_call_list"](spark, awkward_dir))
@@ -141,7 +155,7 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, awkward_dir, plan_of):
 
 def test_redelivered_stream_rows_are_combined_before_the_shuffle(spark, tmp_path, plan_of):
     folder = write_tables(tmp_path, {"usage_feed": [(1, datetime(2026, 8, 1), *[None] * 7)]})
-    assert "partial_min" in plan_of(without_redeliveries(Dataset(spark, folder).as_streams().feed()))
+    assert "partial_min" in plan_of(with_first_sightings(Dataset(spark, folder).as_streams().feed()))
 
 
 def test_a_cluster_must_name_its_shared_folder():

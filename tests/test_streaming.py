@@ -1,9 +1,11 @@
 """Streaming results must not depend on arrival order, batching, or a stop at the worst moment."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnledger.queries import streams, streams_sql
@@ -11,8 +13,8 @@ from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import small_frame
 from churnledger.schemas import BIGINT, STRING, schema
 from churnledger.sources.dataset import Dataset
-from churnledger.streaming.job import STATE_SETTINGS
-from churnledger.streaming.sinks import UpsertTable, last_written, summed
+from churnledger.streaming.job import STATE_SETTINGS, StreamJob
+from churnledger.streaming.sinks import UpsertTable, combined
 from churnledger.streaming.usage_jobs import RepeatLateAlerts
 from tests.awkward_tables import awkward_tables, write_part, write_tables
 from tests.support import T, assert_matches_sql, assert_rows, day, settings
@@ -100,7 +102,7 @@ def test_state_goes_to_rocksdb_without_changing_the_session(spark, awkward_dir,
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None, None]
 
 
-@pytest.mark.parametrize("rule, repeated_value", [(summed("key"), sum(range(7))), (last_written("key"), 6)])
+@pytest.mark.parametrize("rule, repeated_value", [(combined(F.sum, "key"), sum(range(7))), (combined(F.max, "key"), 6)])
 def test_compaction_and_replays_do_not_change_an_upsert_table(spark, tmp_path, rule, repeated_value):
     columns = schema(key=STRING, value=BIGINT)
     table = UpsertTable(spark, str(tmp_path), columns, rule, compact_every=3)
@@ -112,6 +114,7 @@ def test_compaction_and_replays_do_not_change_an_upsert_table(spark, tmp_path, r
 
     assert_rows(table.read(), [(None, repeated_value), *((f"only {batch_id}", 1) for batch_id in range(7))])
     assert all("generation-6" in path for path in table.read().inputFiles())
+    assert [path.name for path in tmp_path.iterdir()] == ["generation-6"]
 
 
 def test_a_job_that_keeps_running_picks_up_new_files(spark, tmp_path):
@@ -146,5 +149,63 @@ def test_a_bill_that_settles_nothing_rewrites_no_score(spark, tmp_path):
         write_part(tmp_path, "usage_events", [("A", midnight(offset), None, None, None, True, 20.0)], f"bill-{offset}")
         outcomes = streams.stream_score_outcomes(spark, data_dir, str(tmp_path / "job"))
     assert_rows(outcomes, [(1, "A", T, 0.5, day(8), 1)])
-    written = spark.read.parquet(*outcomes.inputFiles()).select("first_late_day")
-    assert_rows(written, [(None,), (day(9),), (day(8),)])
+    written = spark.read.schema("score_id bigint, first_late_day date").parquet(*outcomes.inputFiles())
+    assert_rows(written, [(1, None), (None, day(9)), (None, day(8))])
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward_dir, tmp_path):
+    alerts = RepeatLateAlerts(spark, str(tmp_path)).catch_up(Dataset(spark, awkward_dir).as_streams(1).usage())
+    assert (tmp_path / "checkpoint/commits/1").exists()
+    assert_matches_sql(alerts, awkward_dir, streams_sql.STREAM_REPEAT_LATE_ALERTS_SQL)
+
+
+def rows_read_and_written(spark, work):
+    """What all tasks read from and wrote to files during ``work``, by the executor's own counters."""
+    counters = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+
+    def totals():
+        return [counters.metricRegistry().counter(name).getCount() for name in ("recordsRead", "recordsWritten")]
+
+    before = totals()
+    work()
+    return [now - earlier for now, earlier in zip(totals(), before, strict=True)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_feature_snapshot",
+        "stream_activity_spells",
+        "stream_repeat_late_alerts",
+        "stream_score_outcomes",
+        "stream_risk_scores",
+    ],
+)
+def test_a_batch_of_one_customer_costs_the_same_beside_ten_times_the_history(spark, tmp_path, monkeypatch, name):
+    def catch_up_without_reading_the_result(job, *inputs):
+        job.start(*inputs).awaitTermination()
+        return spark.range(0)
+
+    monkeypatch.setattr(StreamJob, "catch_up", catch_up_without_reading_the_result)
+    monkeypatch.setattr("churnledger.streaming.sinks._PAGE_ROWS", 100)
+
+    def bill(customer, offset):
+        return (customer, midnight(offset), 1.0, 1.0, 1, True, 20.0)
+
+    def cost(n_others):
+        folder, ids = tmp_path / str(n_others), ["A", *(f"C{number}" for number in range(n_others))]
+        tables = {
+            "subscribers": [(customer, None, 0, None, None, 1, None, None, 1.0, "1", None) for customer in ids],
+            "usage_events": [bill(customer, offset) for customer in ids for offset in (40, 41)],
+            "usage_feed": [(number, midnight(50), *bill(customer, 42)) for number, customer in enumerate(ids)],
+            "score_log": [(number, id_, "late_payment_label", "v1", day(30), 0.5) for number, id_ in enumerate(ids)],
+            "scorecard_terms": [(1, "churn_label", "intercept", None, 0.0)],
+        }
+        run = partial(queries_by_name()[name], spark, write_tables(folder, tables), folder=str(folder / "job"))
+        run()
+        write_part(folder, "usage_events", [bill("A", 39)], "later")
+        write_part(folder, "usage_feed", [(-1, midnight(51), *bill("A", 40))], "later")
+        return rows_read_and_written(spark, run)
+
+    beside_few, beside_many = cost(2_000), cost(20_000)
+    assert min(beside_few) > 0 and beside_many == beside_few

@@ -87,3 +87,16 @@ def test_a_full_replace_drops_old_dates_whatever_the_session_prefers(spark, ware
         for offset in (0, None):
             warehouse.usage.replace(usage(spark, ("A", offset, 1, 1, False, None)))
     assert_rows(warehouse.usage.read(), [("A", None, 1.0, 1.0, 0, False, None)])
+
+
+def test_amendments_touch_only_their_customers_and_date_and_are_folded_in(spark, features):
+    amended = snapshots(spark, (T, "A", 0), (T, "N", 0)).select("customer_id")
+    own_files = features.read().inputFiles()
+    for version in range(2, 8):
+        rows = [(T, "A" if version % 2 else "N", version)]
+        features.amend(snapshots(spark, *rows), T, amended)
+        assert_rows(stored(features), [*rows, (T, "B", 1), (day(1), "A", 1)])
+        assert (set(own_files) <= set(features.read().inputFiles())) == (version < 6)
+
+    features.replace_dates(snapshots(spark, (T, "A", 9)), [T])
+    assert_rows(stored(features), [(T, "A", 9), (day(1), "A", 1)])
