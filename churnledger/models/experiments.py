@@ -1,4 +1,4 @@
-"""Experiments behind the modelling choices: retraining over time, tree depth, and separate risks."""
+"""Experiments behind the modelling choices: retraining over time, horizons, tree depth, and separate risks."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -10,19 +10,25 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnledger.functions.numbers import flag
+from churnledger.functions.predicates import in_horizon
 from churnledger.models.boosting import DEFAULT_BOOSTING, Boosting, RiskModel
 from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.preparation import fitting_rows, single_precision
-from churnledger.models.training import can_learn
+from churnledger.models.training import can_learn, train_model
+from churnledger.operators.labels import first_late_day, late_days_by_customer
 from churnledger.operators.metrics import score_metrics
 from churnledger.operators.sampling import stratified_folds, stratified_split
-from churnledger.rules import CHURN, LATE_PAYMENT, SCORE_COLUMNS
+from churnledger.rules import CHURN, LATE_PAYMENT, SCORE_COLUMNS, Rules
 from churnledger.runtime import checkpoint, in_parallel, side_by_side, union_all
-from churnledger.schemas import BOOLEAN, DATE, DOUBLE, INT, STRING, schema
+from churnledger.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema
 
 SHARED_MODEL_PENALTY = 0.01
 
 BACKTEST = schema(test_date=DATE, customer_id=STRING, train_date=DATE, label_value=INT, score=DOUBLE)
+HORIZON_SCORES = schema(
+    horizon_days=INT, customer_id=STRING, label_value=INT, in_holdout=BOOLEAN, score=DOUBLE, n_categories=BIGINT
+)
 APPROACH_SCORES = schema(
     customer_id=STRING,
     in_holdout=BOOLEAN,
@@ -64,6 +70,28 @@ def out_of_time_backtest(
     return union_all(spark, in_parallel(spark, scored, testable), BACKTEST)
 
 
+def horizon_scores(
+    inputs: DataFrame, usage: DataFrame, as_of: date, horizons: Sequence[int], settings: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """``HORIZON_SCORES``: for each horizon in days, the scores of a late-payment model with its own split.
+
+    ``n_categories`` counts what the model's encoding tells apart. A horizon with too few rows in a class is left out.
+    """
+    spark = inputs.sparkSession
+    ahead = usage.where(in_horizon([as_of], Rules(horizon_days=max(horizons))))
+    frame = checkpoint(inputs.join(late_days_by_customer(ahead), "customer_id", "left"))
+
+    def scored(horizon: int) -> DataFrame | None:
+        label = flag(first_late_day(Rules(horizon_days=horizon)).isNotNull())
+        fit = train_model(frame.withColumn(LATE_PAYMENT, label).drop("late_days"), LATE_PAYMENT, settings)
+        if fit is None:
+            return None
+        n_categories = sum(fit.model.encoding.sizes.values())
+        return fit.scores().withColumns({"horizon_days": F.lit(horizon), "n_categories": F.lit(n_categories)})
+
+    return checkpoint(union_all(spark, filter(None, in_parallel(spark, scored, horizons)), HORIZON_SCORES))
+
+
 def cross_validate_depths(
     frame: DataFrame, label: str, depths: Sequence[int], folds: int, settings: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:

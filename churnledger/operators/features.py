@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from churnledger.functions.predicates import in_lookback, is_bill, is_late_bill
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.schemas import BIGINT, DOUBLE, schema
 
+_MAX_GAP_DAYS = 1000
+
 # Sums and counts from which every feature follows. Unlike means, they can be added up.
 TOTALS = schema(
     data_sum=DOUBLE,
@@ -58,6 +61,10 @@ def feature_snapshots(usage: DataFrame, dates: Iterable[date], rules: Rules = DE
         raise ValueError("name at least one snapshot date")
     if len(dates) == 1:
         return feature_snapshot(usage, dates[0], rules)
+    # The plan lists every day from the first look-back to the last date, so dates years apart get separate plans.
+    gap, cut = max(((later - earlier).days, cut) for cut, (earlier, later) in enumerate(pairwise(dates), start=1))
+    if gap > _MAX_GAP_DAYS:
+        return feature_snapshots(usage, dates[:cut], rules).union(feature_snapshots(usage, dates[cut:], rules))
 
     lookback_starts = [rules.lookback_start(day) for day in dates]
     cuts = sorted({*lookback_starts, *map(rules.usage_start, dates), *(day + timedelta(1) for day in dates)})

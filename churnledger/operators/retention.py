@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from churnledger.functions.numbers import probability_bin
 from churnledger.functions.predicates import dated_between, has_churned, is_valid_score
+from churnledger.operators.joins import lookup_join
 from churnledger.operators.ordering import top_ranked
+from churnledger.operators.outcomes import MODEL, latest_scores
 from churnledger.rules import DEFAULT_RULES, SCORE_COLUMNS, Rules
+from churnledger.runtime import checkpoint
 
 RISK_BANDS = 5
 
@@ -46,6 +49,48 @@ def tenure_survival(customers: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_values(customers: DataFrame, horizon_months: int = 24) -> DataFrame:
+    """The months within the horizon that each remaining customer can be expected to stay, and their revenue.
+
+    It follows from the contract's ``tenure_survival``, which stays level between its tenures and after the last.
+    """
+    tenure = F.col("tenure").cast("bigint")
+    curve = Window.partitionBy("contract").orderBy(tenure)
+    step = F.struct(tenure.alias("first"), (F.lead(tenure).over(curve) - 1).alias("last"), "survival")
+
+    def add_months(total: Column, ahead: Column) -> Column:
+        months = F.least(ahead["last"], tenure + horizon_months) - F.greatest(ahead["first"], tenure + 1) + 1
+        return total + F.try_divide(ahead["survival"], "survival") * months
+
+    # In a struct, a null contract matches itself.
+    place = F.struct("contract", "tenure").alias("place")
+    outlooks = (
+        tenure_survival(customers)
+        .withColumn("step", step)
+        .withColumn("ahead", F.collect_list("step").over(curve.rangeBetween(0, horizon_months)))
+        .select(place, F.aggregate("ahead", F.lit(0.0), add_months).alias("expected_months"))
+    )
+    remaining = customers.where(~has_churned()).select("customer_id", "monthly_charges", place)
+    revenue = (F.col("expected_months") * F.col("monthly_charges")).alias("expected_revenue")
+    return lookup_join(remaining, checkpoint(outlooks), ["place"]).select("customer_id", "expected_months", revenue)
+
+
+def band_migration(score_log: DataFrame, customers: DataFrame) -> DataFrame:
+    """How known customers move between a model's risk bands from each of their scoring dates to their next."""
+    by_date = Window.partitionBy("customer_id", *MODEL).orderBy("as_of_date")
+    band, origin = probability_bin(F.col("score"), RISK_BANDS), [*MODEL, "from_date", "to_date", "from_band"]
+    return (
+        latest_scores(score_log)
+        .join(customers, "customer_id", "left_semi")
+        .withColumns({"from_date": F.col("as_of_date"), "to_date": F.lead("as_of_date").over(by_date)})
+        .withColumns({"from_band": band, "to_band": F.lead(band).over(by_date)})
+        .where(F.isnotnull("to_date"))
+        .groupBy(*origin, "to_band")
+        .agg(F.count("*").alias("n_customers"))
+        .withColumn("migration_rate", F.col("n_customers") / F.sum("n_customers").over(Window.partitionBy(*origin)))
+    )
+
+
 def current_scores(score_log: DataFrame, model_version: str) -> DataFrame:
     """Each customer's newest valid ``churn_score`` and ``late_score`` from one model version."""
 

@@ -6,8 +6,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnledger.models import experiments, logistic, scorecards, segments
+from churnledger.models import experiments, explanations, logistic, scorecards, segments
 from churnledger.models.training import LOSS_CURVE, SPLIT_SCORES, TrainedModel, train_models
+from churnledger.operators.metrics import score_metrics
 from churnledger.plans import modelling
 from churnledger.plans.loading import load_usage
 from churnledger.plans.refresh import refresh_snapshots
@@ -20,6 +21,7 @@ from churnledger.sources.dataset import Dataset
 log = logging.getLogger(__name__)
 
 BACKTEST_DATES = (date(2026, 6, 1), date(2026, 7, 1))
+SHORT_HORIZONS = (1, 7)
 TRIED_DEPTHS = (2, 5)
 FOLDS = 3
 
@@ -64,6 +66,25 @@ def out_of_time_backtest(spark: SparkSession, data_dir: str, test_dates: Sequenc
     return experiments.out_of_time_backtest(frames, train_dates)
 
 
+def short_horizon_late_risk(
+    spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE, horizons: Sequence[int] = SHORT_HORIZONS
+) -> DataFrame:
+    """Late-payment scores for the next day and the next week. Logs each horizon's holdout metrics."""
+    data = Dataset(spark, data_dir)
+    scores = experiments.horizon_scores(inputs_of(data, as_of), data.usage(), as_of, horizons)
+    for row in score_metrics(scores.where("in_holdout"), ["horizon_days"], outcome="label_value").collect():
+        log.info("horizon of %d days: holdout AUC %s, Brier score %s", row.horizon_days, row.auc, row.brier_score)
+    return scores
+
+
+def partial_dependence(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
+    """How each input, ranked by importance, moves each trained model's mean score."""
+    frame = checkpoint(frame_of(Dataset(spark, data_dir), as_of))
+    trained, points = side_by_side(spark, lambda: train_models(frame), lambda: explanations.dependence_points(frame))
+    curves = in_parallel(spark, lambda fit: explanations.partial_dependence(fit, points), trained)
+    return union_all(spark, curves, explanations.DEPENDENCE)
+
+
 def cross_validated_tuning(
     spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE, depths: Sequence[int] = TRIED_DEPTHS
 ) -> DataFrame:
@@ -95,6 +116,12 @@ def scorecard_scoring(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
     return modelling.score_with_scorecards(new_warehouse(spark), inputs_of(data, as_of), as_of, data.scorecard_terms())
 
 
+def scorecard_reasons(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The three terms that raise each customer's scorecard risks most, as talking points for a call."""
+    data = Dataset(spark, data_dir)
+    return explanations.scorecard_reasons(inputs_of(data, as_of), data.scorecard_terms())
+
+
 def scorecard_permutation_importance(spark: SparkSession, data_dir: str, as_of: date = TRAIN_DATE) -> DataFrame:
     """The scorecards' inputs, ranked by how much shuffling each one lowers the AUC."""
     data = Dataset(spark, data_dir)

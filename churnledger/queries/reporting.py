@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnledger.operators import kpis, narratives, payments, retention
+from churnledger.operators import fact_checks, kpis, narratives, narrator, payments, retention
 from churnledger.operators.features import feature_snapshot, feature_snapshots
 from churnledger.plans.refresh import refresh_snapshots
 from churnledger.plans.report import write_weekly_report
 from churnledger.queries.common import REPORT_DATE, new_warehouse
 from churnledger.rules import date_range
+from churnledger.runtime import distinct_dates
 from churnledger.sources.dataset import Dataset
 
 REPORT_WEEKS = tuple(date_range(date(2026, 1, 31), REPORT_DATE, step_days=7))
@@ -83,6 +84,22 @@ def retention_call_list(spark: SparkSession, data_dir: str, model_version: str =
     return retention.retention_call_list(retention.current_scores(data.score_log(), model_version), data.customers())
 
 
+def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between risk bands from one scoring date to the next."""
+    data = Dataset(spark, data_dir)
+    return retention.band_migration(data.score_log(), data.customers())
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, horizon_months: int = 24) -> DataFrame:
+    """The months and the revenue still to expect from every remaining customer."""
+    return retention.lifetime_values(Dataset(spark, data_dir).customers(), horizon_months)
+
+
+def narrative_requests(spark: SparkSession, data_dir: str, dates: Sequence[date] = REPORT_WEEKS) -> DataFrame:
+    """What a text model would be asked for every weekly report. None is called."""
+    return narrator.with_requests(weekly_kpi_trend(spark, data_dir, dates)).select("as_of_date", *narrator.REQUEST)
+
+
 def narrative_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored reply as a summary and watch items, or as the fallback."""
     return narratives.parse_narratives(Dataset(spark, data_dir).responses()).drop("as_of_date")
@@ -96,3 +113,10 @@ def narrative_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_item_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten watch items that each report date's narratives raise most often."""
     return narratives.watch_item_ranking(narratives.parse_narratives(Dataset(spark, data_dir).responses()))
+
+
+def narrative_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in the stored narratives, and whether the figures of its report date support it."""
+    responses = Dataset(spark, data_dir).responses()
+    reports = weekly_kpi_trend(spark, data_dir, distinct_dates(responses, "as_of_date") or [REPORT_DATE])
+    return fact_checks.check_numbers(narratives.parse_narratives(responses), reports)

@@ -16,6 +16,7 @@ from churnledger.queries.common_sql import (
     snapshots_sql,
 )
 from churnledger.queries.reporting import CURRENT_MODEL_VERSION, REPORT_WEEKS
+from churnledger.rules import LABELS
 
 
 def _kpis_sql(dates: Sequence[date]) -> str:
@@ -168,3 +169,29 @@ WEEKLY_OPS_REPORT_SQL = f"""
     SELECT figures.*, coalesce(summary, '{FALLBACK_SUMMARY}') AS summary, coalesce(watch_items, []) AS watch_items
     FROM ({_kpis_sql([REPORT_DATE])}) figures LEFT JOIN ({_NARRATIVES_SQL}) USING (as_of_date)
     ORDER BY response_id DESC LIMIT 1"""
+
+RISK_BAND_MIGRATION_SQL = f"""
+    WITH banded AS (
+        SELECT DISTINCT ON (customer_id, label_name, model_version, as_of_date) *,
+            least(floor(5 * score), 4)::INT AS band
+        FROM score_log SEMI JOIN subscribers USING (customer_id)
+        WHERE {VALID_SCORE} AND label_name IN {LABELS} ORDER BY score_id DESC),
+    moves AS (
+        SELECT a.label_name, a.model_version, a.as_of_date AS from_date, b.as_of_date AS to_date,
+            a.band AS from_band, b.band AS to_band, count(*) AS n_customers
+        FROM banded a ASOF JOIN banded b ON a.customer_id = b.customer_id AND a.label_name = b.label_name
+            AND a.model_version = b.model_version AND a.as_of_date < b.as_of_date
+        GROUP BY ALL)
+    SELECT *, n_customers / sum(n_customers) OVER origin AS migration_rate
+    FROM moves WINDOW origin AS (PARTITION BY label_name, model_version, from_date, to_date, from_band)"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+    WITH curve AS ({TENURE_SURVIVAL_SQL}),
+    months AS (
+        SELECT now.contract, now.tenure, arg_max(later.survival, later.tenure) / any_value(now.survival) AS staying
+        FROM curve now, range(1, 25) ahead(months), curve later
+        WHERE later.contract IS NOT DISTINCT FROM now.contract AND later.tenure <= now.tenure + ahead.months
+        GROUP BY now.contract, now.tenure, ahead.months)
+    SELECT customer_id, sum(staying) AS expected_months, sum(staying) * monthly_charges AS expected_revenue
+    FROM ({CUSTOMERS_SQL}) c JOIN months m ON c.contract IS NOT DISTINCT FROM m.contract AND c.tenure = m.tenure
+    WHERE NOT ({CHURNED}) GROUP BY customer_id, monthly_charges"""

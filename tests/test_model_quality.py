@@ -17,6 +17,7 @@ BOOSTED_QUERIES = [
     modelling.out_of_time_backtest,
     modelling.cross_validated_tuning,
     modelling.shared_versus_independent_models,
+    modelling.short_horizon_late_risk,
 ]
 
 
@@ -86,6 +87,19 @@ def test_both_approaches_rank_the_holdout(results, floor):
         assert pairwise_auc(holdout[column], holdout[label]) > floor[label]
 
 
-@pytest.mark.parametrize("query", [*BOOSTED_QUERIES, modelling.logistic_baseline, modelling.usage_segments])
+def test_short_horizons_get_sound_probabilities_and_every_category(run, results):
+    scores = results[modelling.short_horizon_late_risk].merge(run(features.training_frame))
+    assert set(scores.horizon_days) == {1, 7}
+    for _, rows in scores.groupby("horizon_days"):
+        training, holdout = rows[~rows.in_holdout], rows[rows.in_holdout]
+        assert training.score.mean() == pytest.approx(training.label_value.mean(), rel=0.2)
+        assert ((holdout.score - holdout.label_value) ** 2).mean() <= 1.1 * holdout.label_value.var(ddof=0)
+        assert pairwise_auc(rows.score, rows.label_value) > pairwise_auc(rows.avg_days_to_pay_90d, rows.label_value)
+        assert set(rows.n_categories) == {training[["contract", "payment_method"]].nunique(dropna=False).sum()}
+
+
+@pytest.mark.parametrize(
+    "query", [*BOOSTED_QUERIES, modelling.partial_dependence, modelling.logistic_baseline, modelling.usage_segments]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnledger import schemas
-from churnledger.models import experiments, preparation, trees
+from churnledger.models import experiments, explanations, preparation, trees
 from churnledger.models.boosting import RiskModel
 from churnledger.models.encoding import VECTOR, Encoding
 from churnledger.models.importance import shuffled_variants
@@ -225,3 +225,24 @@ def test_the_shared_model_understates_late_payment_among_churners(frame):
     measured = {row[:2]: row for row in experiments.approach_metrics(scores).collect()}
     assert min(measured[CHURN, approach].auc for approach in ("shared", "independent")) > 0.8
     assert measured[LATE_PAYMENT, "independent"].brier_score < measured[LATE_PAYMENT, "shared"].brier_score
+
+
+def test_partial_dependence_equals_scoring_the_changed_frame(frame, trained):
+    with_new_category = frame.withColumn("payment_method", F.expr("if(tenure = 0, 'New', payment_method)"))
+    points = explanations.dependence_points(with_new_category)
+    delays = sorted(row[0] for row in frame.select("avg_days_to_pay_90d").collect())
+    churn, late = (explanations.partial_dependence(trained[label], points).toPandas() for label in LABELS)
+
+    def mean_score(label, name=CHURN, value=None):
+        changed = frame.withColumn(name, F.lit(value).cast(frame.schema[name].dataType))
+        return pytest.approx(trained[label].model.score(changed).agg(F.avg("score")).first()[0])
+
+    curve = late[late.importance_rank == 1].sort_values("point_no")
+    assert list(curve.numeric_value) == [round(delays[-(-k * 601 // 10) - 1], 6) for k in range(1, 10)]
+    assert curve.mean_score.iloc[-1] == mean_score(LATE_PAYMENT, "avg_days_to_pay_90d", curve.numeric_value.max())
+    assert curve.mean_score.iloc[0] < curve.base_score.iloc[0] == mean_score(LATE_PAYMENT)
+    contracts = churn[churn.importance_rank == 1].sort_values("point_no")
+    assert list(contracts.category) == ["Month-to-month", "One year", None]
+    assert list(contracts.mean_score) == [mean_score(CHURN, "contract", value) for value in contracts.category]
+    assert churn[churn.category == "New"].mean_score.item() == mean_score(CHURN, "payment_method", "New")
+    assert (churn.input_name == "total_charges").sum() == 1

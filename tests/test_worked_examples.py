@@ -2,10 +2,11 @@
 
 import json
 from datetime import date, datetime, time, timedelta
-from math import nan
+from math import exp, nan
 
 import pytest
 
+from churnledger.operators.kpis import FIGURES
 from churnledger.operators.outcomes import MODEL
 from churnledger.queries.catalog import queries_by_name
 from churnledger.rules import CHURN, LATE_PAYMENT
@@ -305,3 +306,68 @@ def test_stream_usage_windows(run):
             *((saturday - timedelta(weeks=weeks), None, 2, 15.0, 1.0, 1, 1) for weeks in range(1, 5)),
         ],
     )
+
+
+def test_risk_band_migration(run):
+    dated = [("A", 0.9, 0), ("A", 0.2, 0), ("A", nan, 1), ("A", 1.0, 50), ("B", 0.3, 0), ("B", 0.39, 50), ("C", 0.3, 0)]
+    log = scores(*((name, score, CHURN, "v2", offset) for name, score, offset in dated), ("C", 0.3, CHURN, "v1", 50))
+    moves = run("risk_band_migration", subscribers=[*map(subscriber, "ABC")], score_log=log).drop(*MODEL)
+    assert_rows(moves, [(T, day(50), 1, 4, 1, 0.5), (T, day(50), 1, 1, 1, 0.5)])
+
+
+def test_customer_lifetime_value(run):
+    tenures = {"A": 1, "B": 3, "C": 3, "D": 4, "E": -1}
+    people = [subscriber(name, tenure=age, churn="Yes" if name in "BD" else None) for name, age in tenures.items()]
+    alone = subscriber("N", contract=None, monthly_charges=nan, tenure=2**31 - 1)
+    values = run("customer_lifetime_value", 3, subscribers=[*people, alone])
+    assert_rows(values, [("A", 5 / 3, 250 / 3), ("C", 0.0, 0.0), ("N", 3.0, None)])
+
+
+def test_scorecard_reasons(run):
+    people = [subscriber("A", tenure=10, contract=None), subscriber("B", tenure=14)]
+    terms = [("tenure", None, -0.5), ("contract", "One year", -2.0), ("contract", "One year", 6.0)]
+    terms += [("monthly_charges", None, 0.1), ("tenure", None, nan), ("contract", None, 9.0)]
+    reasons = run(
+        "scorecard_reasons",
+        T,
+        subscribers=people,
+        usage_events=[bill(name, 0, 1.0) for name in "AB"],
+        scorecard_terms=[(term_id, CHURN, *term) for term_id, term in enumerate(terms)],
+    )
+    assert_rows(
+        reasons.drop("label_name"),
+        [
+            ("A", 1, 0, "tenure", None, 10.0, 1.0, 0.5),
+            ("A", 2, 1, "contract", "One year", 0.0, 1.0, 0.5),
+            ("B", 1, 2, "contract", "One year", 1.0, 3.0, 1 / (1 + exp(-2))),
+        ],
+    )
+
+
+def test_narrative_requests(run):
+    tables = {"subscribers": [subscriber("A")], "usage_events": [use("A", 0, 1.26)]}
+    before, on_the_day = sorted(run("narrative_requests", [day(-1), T], **tables).collect())
+    assert list(json.loads(before.figures).values()) == [0, None, None, None, None, None]
+    assert json.loads(on_the_day.figures) == dict(zip(FIGURES, [1, 0, 1.3, 1, 0, 0], strict=True))
+    assert before[2:] == on_the_day[2:] and before.max_output_tokens == 1024
+    assert json.loads(before.reply_schema)["required"] == ["summary", "watch_items"]
+
+
+def test_narrative_fact_check(run):
+    near_half, huge = "0.4" + "9" * 60, "9" * 400
+    responses = [reply(1, "-1,234MB, 1235 or 1,234.4 in 30.", [f"{near_half} 0.5", huge]), reply(2, "7", offset=9999)]
+    tables = {"subscribers": [subscriber("A")], "usage_events": [use("A", 0, 1234.5)], "narrative_responses": responses}
+    data = ("avg_data_usage_mb_30d", 1234.5)
+    assert_rows(
+        run("narrative_fact_check", **tables),
+        [
+            (1, 1, "1,234", *data, True),
+            (1, 2, "1235", *data, True),
+            (1, 3, "1,234.4", *data, False),
+            (1, 4, "30", "n_customers", 1.0, True),
+            (1, 5, near_half, "churn_rate_pct", 0.0, False),
+            (1, 6, "0.5", "n_customers", 1.0, False),
+            (1, 7, huge, *data, False),
+            (2, 1, "7", "n_customers", 0.0, False),
+        ],
+    )
