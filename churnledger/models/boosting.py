@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from churnledger.models.encoding import UNSEEN, Encoding
 from churnledger.models.preparation import fitting_tasks, single_precision
-from churnledger.models.trees import Boosting, Tree, as_matrix, grow_trees
+from churnledger.models.trees import Boosting, Tree, add_trees, as_matrix, grow_trees
 from churnledger.operators.ordering import running_totals
 from churnledger.rules import CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
-from churnledger.runtime import checkpoint, side_by_side
+from churnledger.runtime import side_by_side
 from churnledger.schemas import BIGINT, INT, schema
 from churnledger.sources import files
 
@@ -49,8 +49,7 @@ class Ensemble:
             yield log_odds
 
     def probabilities(self, *columns: pa.Array) -> pa.Array:
-        codes = self.codes(columns)
-        return pa.array(np.exp(-np.logaddexp(0, -sum((tree.predict(codes) for tree in self.trees), self.start))))
+        return pa.array(np.exp(-np.logaddexp(0, -add_trees(self.start, self.trees, self.codes(columns)))))
 
 
 @dataclass(frozen=True)
@@ -85,7 +84,7 @@ class RiskModel:
         coded = examples.repartition(fitting_tasks(rows, n_rows)).mapInArrow(
             to_codes, schema(outcome=INT, **dict.fromkeys(INPUTS, BIGINT))
         )
-        trees = grow_trees(checkpoint(coded.withColumn("log_odds", F.lit(bare.start))), code_borders[1:], settings)
+        trees = grow_trees(coded.withColumn("log_odds", F.lit(bare.start)), n_rows, code_borders[1:], settings)
         return cls(encoding, replace(bare, trees=trees))
 
     @classmethod

@@ -8,8 +8,11 @@ Trees grow in a staggered line, each one level behind the one before, so a pass
 rather than a level. A tree's leaf values always rest on all earlier trees.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from churnledger.models import preparation
 from churnledger.rules import INPUTS, NUMERIC_INPUTS, SEED
 from churnledger.runtime import checkpoint
 from churnledger.schemas import BIGINT, DOUBLE, schema
@@ -29,6 +33,7 @@ _MAX_DEPTH = 12
 _SUMS = ("rows", "residual", "curvature")
 _NODE_SUMS = schema(node=BIGINT, shard=BIGINT, **dict.fromkeys(("totals", "codes", "sums"), ArrayType(BIGINT)))
 _SPLITS = schema(node=BIGINT, gain=DOUBLE, low=BIGINT, high=BIGINT, outside_value=DOUBLE, inside_value=DOUBLE)
+_TREES = schema(**dict.fromkeys(("inputs", "lows", "highs"), ArrayType(BIGINT)), values=ArrayType(DOUBLE))
 
 
 @dataclass(frozen=True)
@@ -85,33 +90,57 @@ class Tree:
         return self.values[self.nodes(codes, len(self.inputs).bit_length() - 1)]
 
 
+def add_trees(log_odds: np.ndarray | float, trees: Iterable[Tree], codes: np.ndarray) -> np.ndarray:
+    return sum((tree.predict(codes) for tree in trees), log_odds)
+
+
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 
 
-def grow_trees(rows: DataFrame, code_ends: Sequence[int], settings: Boosting) -> list[Tree]:
-    """Boost on checkpointed rows with a code for each of the ``INPUTS``, an ``outcome`` and starting ``log_odds``.
+class _Split(NamedTuple):
+    """Rows of ``node`` with a code from ``low`` to ``high`` go inside. Without a gain, none does."""
+
+    node: int
+    gain: float
+    low: int
+    high: int
+    outside_value: float
+    inside_value: float
+
 
-    The codes of input ``i`` lie below ``code_ends[i]``, and above those of the inputs before it.
+# One pass: from the finished trees and the growing ones by their level, to splits for those levels.
+_Pass = Callable[[list[Tree], dict[int, Tree]], Iterable[_Split]]
+
+
+def grow_trees(rows: DataFrame, n_rows: int, code_ends: Sequence[int], settings: Boosting) -> list[Tree]:
+    """Boost on rows with a code for each of the ``INPUTS``, an ``outcome`` and starting ``log_odds``.
+
+    The codes of input ``i`` lie below ``code_ends[i]``, and above those of the inputs before it. If the rows
+    would not fill one task, that task makes all passes itself, which gives the same trees without a hundred jobs.
     """
+    if n_rows > preparation.ROWS_PER_FITTING_TASK:
+        return _boost(_passes_over_tasks(checkpoint(rows), code_ends[-1], settings), code_ends, settings)
+
+    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees = _boost(_passes_in_memory(pa.Table.from_batches(batches), settings), code_ends, settings)
+        yield pa.RecordBatch.from_pylist([asdict(tree) for tree in trees])
+
+    return [Tree(*map(np.array, tree)) for tree in rows.coalesce(1).mapInArrow(boost, _TREES).collect()]
+
+
+def _boost(make_pass: _Pass, code_ends: Sequence[int], settings: Boosting) -> list[Tree]:
     finished: list[Tree] = []
     growing: dict[int, Tree] = {}
-    n_applied, n_shards = 0, code_ends[-1] // _CODES_PER_SHARD + 1
-    # Rows that fit one task need no shuffle, which Spark sees only if it is told so.
-    in_one_task = rows.rdd.getNumPartitions() == 1
     while len(finished) < settings.trees:
         growing = {level + 1: tree for level, tree in growing.items()}
         if len(finished) + len(growing) < settings.trees:
             growing[0] = Tree.unsplit(settings.max_depth)
-        if len(finished) - n_applied == _TREES_PER_CHECKPOINT:
-            rows, n_applied = _with_trees_applied(rows, finished[n_applied:]), len(finished)
-
-        sums = _node_sums(rows, finished[n_applied:], growing, n_shards)
-        # A node's shards are taken by ascending gain, so the best one stays.
-        for split in sorted(_best_splits(sums.coalesce(1) if in_one_task else sums, settings).collect()):
+        # A node's shards are taken by ascending gain, so the best one stays, and of equal ones the first.
+        for split in sorted(make_pass(finished, growing), key=lambda split: (split.gain, -split.high)):
             node = split.node
             tree = growing[node.bit_length() - 1]
-            tree.inputs[node] = np.searchsorted(code_ends, split.low, "right")
+            tree.inputs[node] = bisect_right(code_ends, split.low)
             tree.lows[node], tree.highs[node] = split.low, split.high
             tree.values[2 * node : 2 * node + 2] = split.outside_value, split.inside_value
         if settings.max_depth - 1 in growing:
@@ -119,10 +148,43 @@ def grow_trees(rows: DataFrame, code_ends: Sequence[int], settings: Boosting) ->
     return finished
 
 
+def _passes_over_tasks(rows: DataFrame, n_codes: int, settings: Boosting) -> _Pass:
+    n_applied = 0
+
+    def choose(parts: pa.Table) -> pa.Table:
+        totals, codes, sums = (parts[name].combine_chunks().flatten().to_numpy() for name in _NODE_SUMS.names[2:])
+        totals, sums = totals.reshape(-1, len(_SUMS)).sum(axis=0), sums.reshape(-1, len(_SUMS))
+        split = _best_split(parts["node"][0].as_py(), totals, *_sum_by_key(codes, sums), settings)
+        return pa.Table.from_pylist([split._asdict()])
+
+    def make_pass(finished: list[Tree], growing: dict[int, Tree]) -> Iterable[_Split]:
+        nonlocal rows, n_applied
+        if len(finished) - n_applied == _TREES_PER_CHECKPOINT:
+            rows, n_applied = _with_trees_applied(rows, finished[n_applied:]), len(finished)
+        sums = _node_sums(rows, finished[n_applied:], growing, n_codes // _CODES_PER_SHARD + 1)
+        return map(_Split._make, sums.groupBy("node", "shard").applyInArrow(choose, _SPLITS).collect())
+
+    return make_pass
+
+
+def _passes_in_memory(rows: pa.Table, settings: Boosting) -> _Pass:
+    codes, outcomes = as_matrix(rows.select(INPUTS).columns), rows["outcome"].to_numpy()
+    log_odds, n_applied = rows["log_odds"].to_numpy(), 0
+
+    def make_pass(finished: list[Tree], growing: dict[int, Tree]) -> Iterable[_Split]:
+        nonlocal log_odds, n_applied
+        log_odds, n_applied = add_trees(log_odds, finished[n_applied:], codes), len(finished)
+        nodes, present, sums = _histogram(codes, outcomes, log_odds, growing)
+        for first, end in pairwise(np.flatnonzero(np.diff(nodes, prepend=0, append=0))):
+            totals = sums[first:end].sum(axis=0) // len(INPUTS)
+            yield _best_split(int(nodes[first]), totals, present[first:end], sums[first:end], settings)
+
+    return make_pass
+
+
 def _with_trees_applied(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
     def advance(log_odds: pa.Array, *columns: pa.Array) -> pa.Array:
-        codes = as_matrix(columns)
-        return pa.array(sum((tree.predict(codes) for tree in trees), log_odds.to_numpy()))
+        return pa.array(add_trees(log_odds.to_numpy(), trees, as_matrix(columns)))
 
     return checkpoint(rows.withColumn("log_odds", F.arrow_udf(advance, "double")("log_odds", *INPUTS)))
 
@@ -135,12 +197,9 @@ def _node_sums(rows: DataFrame, unapplied: Sequence[Tree], growing: dict[int, Tr
         cells, sums = np.empty(0, np.int64), np.empty((0, len(_SUMS)), np.int64)
         for batch in batches:
             codes = as_matrix(batch.select(INPUTS).columns)
-            log_odds = sum((tree.predict(codes) for tree in unapplied), batch["log_odds"].to_numpy())
-            risk = (1 + np.tanh(log_odds / 2)) / 2
-            derivatives = np.rint(_UNIT * np.array([batch["outcome"].to_numpy() - risk, risk * (1 - risk)]))
-            nodes = np.column_stack([tree.nodes(codes, level) for level, tree in growing.items()])
-            node, code, added = _histogram(nodes, codes, derivatives)
-            cells, sums = _sum_by_key(np.append(cells, node * span + code), np.vstack([sums, added]))
+            log_odds = add_trees(batch["log_odds"].to_numpy(), unapplied, codes)
+            nodes, present, added = _histogram(codes, batch["outcome"].to_numpy(), log_odds, growing)
+            cells, sums = _sum_by_key(np.append(cells, nodes * span + present), np.vstack([sums, added]))
 
         nodes, totals = _sum_by_key(cells // span, sums)
         parts = (nodes[:, None] * n_shards + np.arange(n_shards)).ravel()
@@ -158,11 +217,15 @@ def _node_sums(rows: DataFrame, unapplied: Sequence[Tree], growing: dict[int, Tr
     return rows.mapInArrow(add_up, _NODE_SUMS)
 
 
-def _histogram(nodes: np.ndarray, codes: np.ndarray, derivatives: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every node and code that meet in some row, and the ``_SUMS`` of those rows."""
+def _histogram(
+    codes: np.ndarray, outcomes: np.ndarray, log_odds: np.ndarray, growing: dict[int, Tree]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every open node and code that meet in some row, ascending, and the ``_SUMS`` of those rows."""
+    risk = (1 + np.tanh(log_odds / 2)) / 2
+    nodes = np.column_stack([tree.nodes(codes, level) for level, tree in growing.items()])
     present, numbers = np.unique(codes, return_inverse=True)
     cells = (nodes[:, :, None] * len(present) + numbers.reshape(codes.shape)[:, None, :]).ravel()
-    weights = derivatives.repeat(nodes.shape[1] * codes.shape[1], axis=1)
+    weights = np.rint(_UNIT * np.array([outcomes - risk, risk * (1 - risk)])).repeat(len(growing) * len(INPUTS), axis=1)
     sums = np.column_stack([np.bincount(cells), *(np.bincount(cells, weight) for weight in weights)])
     filled = np.flatnonzero(sums[:, 0])
     return filled // len(present), present[filled % len(present)], sums[filled].astype(np.int64)
@@ -174,28 +237,20 @@ def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[order[firsts]], np.add.reduceat(values[order], firsts)
 
 
-def _best_splits(node_sums: DataFrame, settings: Boosting) -> DataFrame:
-    """Per node and shard, the split with the greatest ``gain``: up to some bin of an input, or one category."""
+def _best_split(node: int, totals: np.ndarray, codes: np.ndarray, sums: np.ndarray, settings: Boosting) -> _Split:
+    """The split with the greatest gain: up to some bin of an input, or one category against all others."""
 
-    def newton_step(sums: np.ndarray) -> np.ndarray:
-        return sums[..., 1] / (sums[..., 2] + settings.leaf_penalty * _UNIT)
+    def newton_step(some_sums: np.ndarray) -> np.ndarray:
+        return some_sums[..., 1] / (some_sums[..., 2] + settings.leaf_penalty * _UNIT)
 
-    def choose(parts: pa.Table) -> pa.Table:
-        totals, codes, sums = (parts[name].combine_chunks().flatten().to_numpy() for name in _NODE_SUMS.names[2:])
-        totals = totals.reshape(-1, len(_SUMS)).sum(axis=0)
-        highs, sums = _sum_by_key(codes, sums.reshape(-1, len(_SUMS)))
-        is_bin, earlier_inputs = highs < settings.first_category_code, highs // settings.max_bins
-        lows = np.where(is_bin, earlier_inputs * settings.max_bins, highs)
-        inside = np.where(is_bin[:, None], sums.cumsum(axis=0) - earlier_inputs[:, None] * totals, sums)
-        sides = np.array([totals - inside, inside])
-        gains = (newton_step(sides) * sides[..., 1]).sum(axis=0) - newton_step(totals) * totals[1]
-        gains[(sides[..., 0] < max(settings.min_leaf_rows, 1)).any(axis=0)] = 0
-
-        gain, low, high, steps = 0.0, 0, -1, np.array([newton_step(totals), 0])
-        if gains.max(initial=0) > 0:
-            best = gains.argmax()
-            gain, low, high, steps = gains[best], lows[best], highs[best], newton_step(sides[:, best])
-        split = (parts["node"][0].as_py(), gain, low, high, *(settings.learning_rate * steps))
-        return pa.table([[value] for value in split], _SPLITS.names)
-
-    return node_sums.groupBy("node", "shard").applyInArrow(choose, _SPLITS)
+    # The bins of every input add up to the totals.
+    is_bin, earlier_inputs = codes < settings.first_category_code, codes // settings.max_bins
+    inside = np.where(is_bin[:, None], sums.cumsum(axis=0) - earlier_inputs[:, None] * totals, sums)
+    sides = np.array([totals - inside, inside])
+    gains = (newton_step(sides) * sides[..., 1]).sum(axis=0) - newton_step(totals) * totals[1]
+    gains[(sides[..., 0] < max(settings.min_leaf_rows, 1)).any(axis=0)] = 0
+    if gains.max(initial=0) <= 0:
+        return _Split(node, 0.0, 0, -1, settings.learning_rate * newton_step(totals), 0.0)
+    best = gains.argmax()
+    low = earlier_inputs[best] * settings.max_bins if is_bin[best] else codes[best]
+    return _Split(node, gains[best], low, codes[best], *(settings.learning_rate * newton_step(sides[:, best])))

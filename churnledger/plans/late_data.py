@@ -10,7 +10,7 @@ from churnledger.operators.features import feature_snapshots
 from churnledger.operators.joins import prefilter
 from churnledger.plans.gate import pass_gate, require_open_gate
 from churnledger.rules import DEFAULT_RULES, Rules
-from churnledger.runtime import checkpoint, distinct_dates, small_frame
+from churnledger.runtime import checkpoint, distinct_dates, side_by_side, small_frame
 from churnledger.schemas import BIGINT, BOOLEAN, SNAPSHOTS, schema
 from churnledger.sources.warehouse import Warehouse
 
@@ -27,8 +27,12 @@ def accept_deliveries(warehouse: Warehouse, feed: DataFrame, customers: DataFram
     """
     screened = checkpoint(feeds.screen_keys(feeds.without_redeliveries(feed), customers))
     is_usable = F.col("verdict") == feeds.ACCEPTED
-    warehouse.unusable_feed.replace(screened.where(~is_usable))
-    return checkpoint(feeds.latest_deliveries(screened.where(is_usable)))
+    deliveries, _ = side_by_side(
+        warehouse.spark,
+        lambda: checkpoint(feeds.latest_deliveries(screened.where(is_usable))),
+        lambda: warehouse.unusable_feed.replace(screened.where(~is_usable)),
+    )
+    return deliveries
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> feeds.Merge:

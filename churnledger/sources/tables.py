@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import small_frame
+from churnledger.runtime import shuffle_partitions, small_frame
 from churnledger.schemas import DATE, INT, schema
 from churnledger.sources import files
 
@@ -90,8 +90,9 @@ class DatedTable(Table):
         Other dates are not touched. ``rows`` must not come from this table; ``rewrite`` is for that.
         """
         self.recover()
+        admitted = self._admit(rows, days)
         with _key_errors():
-            self._swap_in(self._admit(rows, days), days)
+            self._swap_in(self._clustered(admitted) if len(set(days)) > 1 else admitted, days)
 
     def rewrite(self, kept: DataFrame, new: DataFrame, days: Collection[date]) -> None:
         """Make ``days`` hold their ``kept`` rows, which come from this very table, and the ``new`` ones.
@@ -114,7 +115,10 @@ class DatedTable(Table):
             staged = f"{self._staging_root}/{pending}"
             if not files.exists(self.spark, f"{staged}/swapped"):
                 days = [date.fromisoformat(day) for day in files.read_text(self.spark, f"{staged}/dates").split()]
-                self._swap_in(self.spark.read.schema(self.schema).parquet(f"{staged}/new"), days)
+                new = self.spark.read.schema(self.schema).parquet(f"{staged}/new")
+                # Ranges split a large date, and share the many dates with a few corrections each among all tasks.
+                ranged = new.repartitionByRange(shuffle_partitions(self.spark), self.date_column, *new.columns)
+                self._swap_in(ranged, days)
                 files.write_text(self.spark, f"{staged}/swapped", "")
             for path in files.glob(self.spark, f"{staged}/kept/*/*.parquet"):
                 files.move(self.spark, path, f"{self.path}/{path.split('/')[-2]}")
@@ -158,7 +162,7 @@ class DatedTable(Table):
         # A dynamic overwrite keeps the old rows until all new ones are written, but skips dates that get
         # no rows. File names are unique to a write, so those dates are the ones whose files stay.
         before = {day: self._first_file(day) for day in days}
-        self._write(self._clustered(rows) if len(before) > 1 else rows, "dynamic")
+        self._write(rows, "dynamic")
         for day in before:
             if self._first_file(day) == before[day]:
                 nothing = small_frame(self.spark, [], self.schema).drop(self.date_column)
