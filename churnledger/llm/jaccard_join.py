@@ -19,13 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from churnledger.llm.components import smallest_reachable
 from churnledger.llm.documents import ids_and_texts, without_ids, wrapped
 from churnledger.llm.prefix_tree import PrefixTree
-from churnledger.llm.ragged import Ragged, look_up, starts_a_run
+from churnledger.llm.ragged import Ragged, look_up, ranges, starts_a_run
 from churnledger.llm.words import SHINGLE_WORDS, in_chunks, mix, shingle_sets, spaced_words
 from churnledger.operators.joins import lookup_join
 from churnledger.runtime import checkpoint, shuffle_partitions
@@ -77,7 +77,7 @@ def jaccard_join(
     total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     n_buckets = max(shuffle_partitions(documents.sparkSession), total_shingles // _BUCKET_SHINGLES)
     shared = _shared_shingles(representatives, shingle_words, _common_shingles(summaries), n_buckets)
-    candidates = checkpoint(_candidates(shared, sets, exact_threshold))
+    candidates = checkpoint(_candidates(shared, sets, exact_threshold, n_buckets))
     links = checkpoint(_join_tiles(_tiles(candidates, slice_sets), exact_threshold))
 
     roots = smallest_reachable(links.select("set_id", "root_id")).withColumnRenamed("child", "set_id")
@@ -173,31 +173,22 @@ def _block_keys(frequencies: np.ndarray, first_holders: np.ndarray, first_band:
 
 
 def _shared_shingles(texts: DataFrame, shingle_words: int, common: _Common, n_buckets: int) -> DataFrame:
-    """For each set and bucket, the shingles that another set may hold too, with their blocks.
+    """The shingles that another set may hold too, with their holders and blocks, in their holders' buckets.
 
-    Shingles travel in arrays, one per chunk and bucket. All holders of a shingle meet in one bucket,
-    except for the common shingles, whose blocks are known and whose holders are spread over all buckets.
+    All holders of a shingle first meet in the shingle's bucket, except for the common shingles, whose
+    blocks are known and whose holders are spread over all buckets.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(spaced_words(chunk["text"]), shingle_words)
             holders = np.repeat(chunk["doc_id"].to_numpy(), sets.sizes)
-            keys, (salted, _) = sets.values.astype(np.uint64), look_up(common.shingles, sets.values)
-            keys[salted] = mix(holders[salted].view(np.uint64))
-            buckets = (keys % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-            order = np.argsort(buckets, kind="stable")
-            dealt = Ragged.of_runs(sets.values[order], buckets[order])
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[dealt.starts]].astype(np.int64),
-                    "holders": dealt.holding(holders[order]).to_arrow(),
-                    "shingles": dealt.to_arrow(),
-                }
-            )
+            keys, (salted, _) = sets.values.copy(), look_up(common.shingles, sets.values)
+            keys[salted] = holders[salted]
+            yield _in_buckets(keys, n_buckets, holders=holders, shingles=sets.values)
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        shingles, holders = (Ragged.from_arrow(bucket[name]).values for name in ("shingles", "holders"))
+        shingles, holders = _flat(bucket, "shingles", "holders")
         ordered = np.sort(shingles)
         found, _ = look_up(np.union1d(ordered[~starts_a_run(ordered)], common.shingles), shingles)
         found = found[np.lexsort((holders[found], shingles[found]))]
@@ -208,28 +199,67 @@ def _shared_shingles(texts: DataFrame, shingle_words: int, common: _Common, n_bu
         blocks = np.repeat(_block_keys(runs.sizes, holders[runs.starts]), runs.sizes)
         salted, which = look_up(common.shingles, shingles)
         blocks[salted] = common.blocks[which]
+        return pa.table(_in_buckets(holders, n_buckets, holders=holders, shingles=shingles, blocks=blocks))
+
+    schema = "bucket int, holders array<long>, shingles array<long>"
+    dealt = texts.select("doc_id", "text").mapInArrow(deal, schema)
+    return _by_bucket(dealt, n_buckets).applyInArrow(keep_shared, f"{schema}, blocks array<long>")
+
+
+def _candidates(shared: DataFrame, sets: DataFrame, threshold: Fraction, n_buckets: int) -> DataFrame:
+    """The sets with enough shared shingles to reach the threshold, and the blocks of their prefixes."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in batch.column_names}
+            yield _in_buckets(columns["set_id"], n_buckets, **columns)
+
+    def assemble(postings: pa.Table, described: pa.Table) -> pa.Table:
+        holders, shingles, blocks = _flat(postings, "holders", "shingles", "blocks")
+        set_ids, sizes, copies = _flat(described, "set_id", "n_shingles", "copies")
         order = np.lexsort((blocks, holders))
-        by_set = Ragged.of_runs(shingles[order], holders[order])
+        by_holder = Ragged.of_runs(order, holders[order])
+        rows, runs = look_up(holders[order[by_holder.starts]], set_ids)
+        least_overlaps = -(-sizes[rows] * threshold.numerator // threshold.denominator)
+        prefix_lengths = by_holder.sizes[runs] - least_overlaps + 1
+        rows, runs, prefix_lengths = (values[prefix_lengths > 0] for values in (rows, runs, prefix_lengths))
+
+        kept = by_holder.take(runs)
+        prefixes = Ragged.of_sizes(blocks[kept.values[ranges(kept.starts, prefix_lengths)]], prefix_lengths)
         return pa.table(
             {
-                "set_id": holders[order[by_set.starts]],
-                "blocks": by_set.holding(blocks[order]).to_arrow(),
-                "shingles": by_set.to_arrow(),
+                "set_id": set_ids[rows],
+                "n_shingles": sizes[rows],
+                "copies": copies[rows],
+                "blocks": kept.holding(blocks[kept.values]).to_arrow(),
+                "shingles": kept.holding(shingles[kept.values]).to_arrow(),
+                "prefix_blocks": prefixes.distinct().to_arrow(),
             }
         )
 
-    dealt = texts.select("doc_id", "text").mapInArrow(deal, "bucket long, holders array<long>, shingles array<long>")
-    return dealt.groupBy("bucket").applyInArrow(keep_shared, "set_id long, blocks array<long>, shingles array<long>")
+    dealt = sets.mapInArrow(deal, "bucket int, set_id array<long>, n_shingles array<long>, copies array<long>")
+    return _by_bucket(shared, n_buckets).cogroup(_by_bucket(dealt, n_buckets)).applyInArrow(
+        assemble,
+        "set_id long, n_shingles long, copies long, blocks array<long>, shingles array<long>, "
+        "prefix_blocks array<long>",
+    )
 
 
-def _candidates(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets with enough shared shingles to reach the threshold, and the blocks of their prefixes."""
-    gathered = shared.groupBy("set_id").agg(F.collect_list(F.struct("blocks", "shingles")).alias("parts"))
-    whole = gathered.select("set_id", *(F.flatten(f"parts.{name}").alias(name) for name in ("blocks", "shingles")))
-    least_overlap = F.expr(f"(n_shingles * {threshold.numerator} - 1) DIV {threshold.denominator} + 1")
-    prefix_length = (F.size("shingles") - least_overlap + 1).cast("int")
-    prefix_blocks = F.array_distinct(F.slice(F.sort_array("blocks"), 1, prefix_length))
-    return whole.join(sets, "set_id").where(prefix_length > 0).withColumn("prefix_blocks", prefix_blocks)
+def _in_buckets(keys: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """The columns as one row of arrays per bucket of the keys, which shuffles far faster than a row per value."""
+    buckets = (mix(keys.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    runs = Ragged.of_runs(order, buckets[order])
+    arrays = {name: runs.holding(values[order]).to_arrow() for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[runs.starts]].astype(np.int32), **arrays})
+
+
+def _by_bucket(dealt: DataFrame, n_buckets: int) -> GroupedData:
+    return dealt.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
+
+def _flat(bucket: pa.Table, *names: str) -> list[np.ndarray]:
+    return [Ragged.from_arrow(bucket[name]).values for name in names]
 
 
 def _tiles(candidates: DataFrame, slice_sets: int) -> DataFrame:
