@@ -85,8 +85,8 @@ def jaccard_join(
     return lookup_join(members.where("is_counted"), checkpoint(linked), ["set_id"], "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("parent", "set_id", "doc_id").alias("component_id"),
-        (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+        F.coalesce("parent", "set_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         "n_rows",
     )
 
@@ -139,23 +139,24 @@ def _with_sets(summaries: DataFrame) -> DataFrame:
     """Each row's ``set_id``, which is the smallest ``doc_id`` with that set, and the set's ``copies``."""
     versions = Window.partitionBy("doc_id").orderBy(F.desc("n_shingles"), "digest", "text_hash")
     all_versions = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = checkpoint(
-        summaries.drop("common").withColumns(
-            {"is_counted": F.row_number().over(versions) == 1, "n_rows": F.count("*").over(all_versions)}
-        )
-    )
-    sets = (
+    described = {
+        "is_counted": F.row_number().over(versions) == 1,
+        "has_counted_text": F.col("text_hash") == F.first("text_hash").over(versions),
+        "n_rows": F.count("*").over(all_versions),
+    }
+    rows = checkpoint(summaries.drop("common").withColumns(described))
+    copied = (
         rows.where("is_counted AND n_shingles > 0")
         .groupBy("digest")
-        .agg(
-            F.min("doc_id").alias("set_id"),
-            F.min_by("text_hash", "doc_id").alias("set_text_hash"),
-            F.count("*").alias("copies"),
-        )
+        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        lookup_join(rows, copied, ["digest"], "left")
+        .withColumns({"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))})
+        .withColumn("is_representative", F.col("has_counted_text") & (F.col("doc_id") == F.col("set_id")))
+        .drop("digest", "has_counted_text")
     )
-    stands_for_set = F.col("doc_id").eqNullSafe(F.col("set_id")) & (F.col("text_hash") == F.col("set_text_hash"))
-    joined = lookup_join(rows, sets, ["digest"], "left")
-    return joined.withColumn("is_representative", stands_for_set).drop("digest", "set_text_hash")
 
 
 def _common_shingles(summaries: DataFrame) -> _Common:
