@@ -3,10 +3,3 @@
 The operators take ``documents`` with a ``doc_id`` and a ``text``. README.md in this folder describes them.
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

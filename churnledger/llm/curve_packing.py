@@ -14,10 +14,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.documents import ids_and_texts, per_text
+from churnledger.llm.batches import in_chunks, per_text
+from churnledger.llm.documents import ids_and_texts
 from churnledger.llm.ragged import Ragged
 from churnledger.llm.vocabulary import Vocabulary
-from churnledger.llm.words import in_chunks, spaced_words
+from churnledger.llm.words import spaced_words
 
 SEQUENCE_TOKENS = 1024
 DIMENSIONS = 4
@@ -111,7 +112,7 @@ class Projection:
 
     @classmethod
     def of(cls, documents: DataFrame, dimensions: int) -> "Projection":
-        """Measure all documents in one scan, of which only one matrix of moments reaches the driver."""
+        """Measure all documents in one scan, which collects just one small matrix of moments."""
         upper = np.triu_indices(_SLOTS + 1)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

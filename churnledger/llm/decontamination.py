@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.documents import ids_and_texts, without_ids
+from churnledger.llm.batches import in_chunks
+from churnledger.llm.documents import SHINGLE_WORDS, ids_and_texts, without_ids
 from churnledger.llm.ragged import Ragged, look_up, ranges
 from churnledger.llm.simhash import HammingIndex, fingerprint, window_fingerprints
-from churnledger.llm.words import SHINGLE_WORDS, in_chunks, plain_words, running_shingles, shingle_sets
+from churnledger.llm.words import plain_words, running_shingles, shingle_sets
 from churnledger.runtime import checkpoint
 
 # Windows are fingerprinted a tile at a time, which fits a processor's cache, and searched a span at a time.

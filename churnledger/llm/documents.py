@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.words import chunk_slices
 from churnledger.operators.joins import lookup_join
 
+SHINGLE_WORDS = 5
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
@@ -25,15 +25,6 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup_join(wrapped(documents, "doc_id"), unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that gives ``compute`` about a megabyte of texts at a time."""
-
-    def compute_in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_slices(texts)])
-
-    return F.arrow_udf(compute_in_chunks, result_type)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

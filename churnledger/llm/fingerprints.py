@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.documents import bind, ids_and_texts
-from churnledger.llm.words import SHINGLE_WORDS
+from churnledger.llm.documents import SHINGLE_WORDS, bind, ids_and_texts
 from churnledger.operators.joins import lookup_join
 from churnledger.runtime import checkpoint
 

@@ -22,11 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from churnledger.functions.keyed_random import mix
+from churnledger.llm.batches import in_chunks
 from churnledger.llm.components import smallest_reachable
-from churnledger.llm.documents import ids_and_texts, without_ids, wrapped
+from churnledger.llm.documents import SHINGLE_WORDS, ids_and_texts, without_ids, wrapped
 from churnledger.llm.prefix_tree import PrefixTree
 from churnledger.llm.ragged import Ragged, look_up, ranges, starts_a_run
-from churnledger.llm.words import SHINGLE_WORDS, in_chunks, mix, shingle_sets, spaced_words
+from churnledger.llm.words import shingle_sets, spaced_words
 from churnledger.operators.joins import lookup_join
 from churnledger.runtime import checkpoint, shuffle_partitions
 

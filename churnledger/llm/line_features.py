@@ -5,8 +5,9 @@ import string
 import numpy as np
 import pyarrow as pa
 
+from churnledger.functions.keyed_random import mix
 from churnledger.llm.ragged import Ragged, look_up, starts_a_run
-from churnledger.llm.words import locate_words, mix, running_shingles, utf8_bytes
+from churnledger.llm.words import locate_words, running_shingles, utf8_bytes
 
 # Kinds of characters whose share of a line is a feature.
 _CHARACTER_KINDS = {

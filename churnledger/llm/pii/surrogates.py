@@ -16,7 +16,7 @@ from churnledger.llm.documents import wrapped
 from churnledger.llm.pii.detection import identity_of, kind_of, mention_pattern, name_words
 from churnledger.llm.pii.formats import draw, given_name_surrogates, spell_like
 from churnledger.operators.joins import lookup_join
-from churnledger.runtime import checkpoint, small_frame
+from churnledger.runtime import checkpoint
 
 
 def replace_personal_data(documents: DataFrame, key: str, count_column: str | None = None) -> DataFrame:
@@ -69,8 +69,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     distinctness wins and the surrogates grow longer.
     """
     pending = checkpoint(entities.select("kind", "identity").where(F.col("kind") != "given_name").distinct())
-    given_names = [("given_name", *pair) for pair in given_name_surrogates(key).items()]
-    assigned = [small_frame(entities.sparkSession, given_names, "kind string, identity string, surrogate string")]
+    cycle = F.str_to_map(F.lit(",".join(map(":".join, given_name_surrogates(key).items()))))
+    given_names = F.lit("given_name").alias("kind"), F.explode(cycle).alias("identity", "surrogate")
+    assigned = [entities.sparkSession.range(1, numPartitions=1).select(*given_names)]
     taken = pending.withColumnRenamed("identity", "surrogate")
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("identity"))
     attempt = 0

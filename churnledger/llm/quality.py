@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.documents import ids_and_texts, per_text
+from churnledger.llm.batches import per_text
+from churnledger.llm.documents import ids_and_texts
 from churnledger.llm.learning import LabelledSample, SampleBound, labelled_sample, minimise, scored
 from churnledger.llm.line_features import FEATURES, describe_lines
 from churnledger.llm.ragged import Ragged, ranges, starts_a_run

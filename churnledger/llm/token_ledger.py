@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnledger.llm.batches import in_chunks
 from churnledger.llm.vocabulary import Vocabulary
-from churnledger.llm.words import in_chunks
 from churnledger.runtime import small_frame
 from churnledger.sources import files
 

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from churnledger.llm.batches import in_chunks
 from churnledger.llm.documents import ids_and_texts
 from churnledger.llm.ragged import Ragged, ranges
 from churnledger.llm.vocabulary import Encoder, Vocabulary
-from churnledger.llm.words import in_chunks
 
 SCHEMA = (
     "sequence_id long, n_tokens int, input_ids binary, position_ids binary, "

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnledger.llm.documents import per_text
+from churnledger.llm.batches import per_text
 from churnledger.llm.learning import LabelledSample, SampleBound, labelled_sample, minimise, scored, sigmoid
 from churnledger.llm.ragged import Ragged, look_up
 from churnledger.llm.words import plain_words

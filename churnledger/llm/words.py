@@ -1,24 +1,15 @@
 """Turning a batch of texts into 64-bit hashes of their words and shingles, without a loop over words."""
 
 import string
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from churnledger.functions.keyed_random import GOLDEN_STEP, mix
 from churnledger.llm.ragged import Ragged, ranges
 
-SHINGLE_WORDS = 5
-
-_CHUNK_BYTES = 1 << 20
-_BYTES_PER_ROW = 512
 _SPACE = ord(" ")
-# The increment and the two multipliers of the SplitMix64 generator.
-_ODD, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = map(
-    np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-)
 # Non-ASCII punctuation and spaces, or a character of a script that is written without spaces.
 _NON_ASCII_BREAK = r"[^\pL\pN\pM\x00-\x7f]|([\p{Han}\p{Hiragana}\p{Katakana}])"
 
@@ -33,29 +24,6 @@ _AT_WHITE_SPACE = _folding(string.whitespace)
 _AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> list[slice]:
-    """Cuts between whole texts, so that the arrays made from each part stay small."""
-    costs = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    chunks = Ragged.of_runs(costs, np.cumsum(costs) // chunk_bytes)
-    return [slice(start, end) for start, end in pairwise(chunks.offsets.tolist())]
-
-
-def in_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``chunk_bytes`` of ``text``."""
-    for batch in batches:
-        for rows in chunk_slices(batch["text"], chunk_bytes):
-            yield batch[rows]
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of unsigned 64-bit values."""
-    mixed = (values ^ (values >> 30)) * _FIRST_MULTIPLIER
-    mixed ^= mixed >> 27
-    mixed *= _SECOND_MULTIPLIER
-    mixed ^= mixed >> 31
-    return mixed
-
-
 def utf8_bytes(texts: pa.Array) -> Ragged:
     """Each text's bytes and a closing line feed. Null counts as empty."""
     closed = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
@@ -83,7 +51,7 @@ def locate_words(content: np.ndarray, folding: bytes = _AT_WHITE_SPACE) -> tuple
 
     def hash_up_to_eight(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
         left = left.view(np.uint64)
-        return mix((eight_bytes_at[positions] << (64 - 8 * np.minimum(left, 8))) + left * _ODD)
+        return mix((eight_bytes_at[positions] << (64 - 8 * np.minimum(left, 8))) + left * GOLDEN_STEP)
 
     hashes = hash_up_to_eight(starts, lengths)
     long = np.flatnonzero(lengths > 8)
@@ -98,7 +66,7 @@ def running_shingles(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` words from each position on. Words past the end count as 0."""
     hashes = words.copy()
     for ahead in range(1, width):
-        hashes *= _ODD
+        hashes *= GOLDEN_STEP
         hashes[:-ahead] += words[ahead:]
     return mix(hashes).view(np.int64)
 

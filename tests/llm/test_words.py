@@ -4,7 +4,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from churnledger.llm.words import chunk_slices, plain_words, shingle_sets, spaced_words
+from churnledger.llm.batches import chunk_slices
+from churnledger.llm.words import plain_words, shingle_sets, spaced_words
 from tests.llm.support import shingles
 
 PIECES = st.sampled_from(["a", "A", "é", "É", "\x00", "abcdefgh", " ", " ", "\n", "\x0b", "\xa0", "\x1c"])
