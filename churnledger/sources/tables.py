@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import shuffle_partitions, small_frame
+from churnledger.runtime import shuffle_partitions, side_by_side, small_frame
 from churnledger.schemas import DATE, INT, schema
 from churnledger.sources import files
 
@@ -103,8 +103,11 @@ class DatedTable(Table):
         it. Call ``recover`` before reading the rows to rewrite.
         """
         with files.staging_folder(self.spark, self._staging_root) as staged, _key_errors():
-            self._admit(new, days).write.parquet(f"{staged}/new")
-            self._conform(kept).write.partitionBy(self.date_column).parquet(f"{staged}/kept")
+            side_by_side(
+                self.spark,
+                lambda: self._admit(new, days).write.parquet(f"{staged}/new"),
+                lambda: self._conform(kept).write.partitionBy(self.date_column).parquet(f"{staged}/kept"),
+            )
             files.write_text(self.spark, f"{staged}/dates", " ".join(map(str, days)))
             files.write_text(self.spark, self._pending_file, staged.rpartition("/")[2])
             self.recover()
