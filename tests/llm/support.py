@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+from hypothesis import HealthCheck, settings
+
 from churnledger.runtime import small_frame
 
 # Names that the operators use for columns of their own.
@@ -15,6 +17,11 @@ CLASHING = (
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def examples(count):
+    """Hypothesis settings under which a busy machine cannot fail a test."""
+    return settings(max_examples=count, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+
+
 def words(n_words, seed):
     """Pronounceable nonsense words, the same for the same seed."""
     chance = random.Random(seed)

@@ -7,7 +7,6 @@ import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
-from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from churnledger.llm.components import smallest_reachable
@@ -17,7 +16,7 @@ from churnledger.llm.queries import near_duplicate_groups
 from churnledger.llm.queries_sql import NEAR_DUPLICATE_GROUPS_SQL
 from churnledger.llm.ragged import Ragged
 from churnledger.runtime import small_frame
-from tests.llm.support import LONG_TEXT, documents, prose, shingles, words
+from tests.llm.support import LONG_TEXT, documents, examples, prose, shingles, words
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
 
@@ -47,7 +46,7 @@ def drifting_copies(n_texts, seed):
     return [" ".join(text) for text in texts]
 
 
-@examples(deadline=None, max_examples=200)
+@examples(200)
 @given(
     st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 2)), min_size=1, max_size=12),
     st.sampled_from([Fraction(1, 3), Fraction(4, 5), Fraction(1)]),

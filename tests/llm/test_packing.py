@@ -15,12 +15,13 @@ from churnledger.llm.curve_packing import assemble_sequences, hilbert_keys, pack
 from churnledger.llm.queries import curve_packed_pieces, read_table, token_matrix_rows
 from churnledger.llm.token_matrices import MatrixLayout, best_fit_decreasing, pack_token_matrices, write_token_matrices
 from churnledger.runtime import checkpoint
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, documents, examples, prose
 from tests.support import AS_IF_LARGE, settings
 
 END = 50256
 
 
+@examples(200)
 @given(st.integers(1, 40).flatmap(lambda width: st.tuples(st.just(width), st.lists(st.integers(1, width)))))
 def test_the_segment_tree_packs_like_a_linear_search(case):
     capacity, sizes = case

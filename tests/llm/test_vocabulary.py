@@ -1,11 +1,12 @@
 """Every kind of tokenizer file gives its own library's ids."""
 
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import example, given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from churnledger.llm.vocabulary import Vocabulary
+from tests.llm.support import examples
 
 PIECES = st.text(max_size=4) | st.sampled_from([" ", "  ", "\n", "\t\n ", "'s", "'LL", "12", "the", "<|endoftext|>"])
 
@@ -15,7 +16,7 @@ def encoder(vocabulary):
     return vocabulary.encoder()
 
 
-@settings(deadline=None, max_examples=500)
+@examples(500)
 @given(text=st.lists(PIECES, max_size=20).map("".join))
 @example(text="a" * 100_000)
 def test_byte_level_ids_equal_those_of_the_tokenizers_library(encoder, ids_of, text):

@@ -1,17 +1,17 @@
 """Hashing words and shingles, against plain Python."""
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from churnledger.llm.batches import chunk_slices
 from churnledger.llm.words import plain_words, shingle_sets, spaced_words
-from tests.llm.support import shingles
+from tests.llm.support import examples, shingles
 
 PIECES = st.sampled_from(["a", "A", "é", "É", "\x00", "abcdefgh", " ", " ", "\n", "\x0b", "\xa0", "\x1c"])
 
 
-@settings(deadline=None, max_examples=300)
+@examples(300)
 @given(st.lists(st.none() | st.lists(PIECES, max_size=40).map("".join), min_size=1, max_size=6), st.integers(1, 5))
 def test_hashed_sets_overlap_exactly_as_the_real_ones(texts, width):
     hashed = shingle_sets(spaced_words(pa.array(["skipped", *texts], pa.string())[1:]), width)
