@@ -28,13 +28,13 @@ class Propagation:
     """Each seed starts with a mass of 1. A host keeps ``1 - damping`` of what reaches it and passes on the rest.
 
     Passes end when no more than ``tolerance`` of the mass is still moving. A host that is no seed is
-    blocked if its distrust is at least ``min_distrust`` and above its trust. At the defaults, that takes
-    about a third of its linked hosts being blocked seeds that nobody else links to.
+    blocked if its distrust is at least ``min_distrust`` and above its trust. A blocked seed's distrust is
+    shared among the hosts that link to it, so at the defaults one link suffices if at most 25 hosts do.
     """
 
     damping: float = 0.85
     tolerance: float = 0.01
-    min_distrust: float = 0.04
+    min_distrust: float = 0.005
 
 
 DEFAULT_PROPAGATION = Propagation()

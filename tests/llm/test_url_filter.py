@@ -54,6 +54,13 @@ def test_links_decide_where_no_rule_does(spark):
     assert_rows(blocked, [("casino.org",), ("promoter.org",), ("feeder.org",)])
 
 
+def test_promoters_are_blocked_although_they_share_their_seeds_distrust(spark):
+    edges = [(f"promoter-{number}", seed) for number in range(40) for seed in "ab"]
+    links = small_frame(spark, [*edges, ("passer-by", "a")], "source string, target string")
+    seeds = small_frame(spark, [(seed, "block") for seed in "ab"], "host string, verdict string")
+    assert_rows(host_reputation(links, seeds).where("verdict = 'allow'").select("host"), [("passer-by",)])
+
+
 def test_reputation_equals_the_solved_pagerank(spark):
     edges = np.random.default_rng(0).integers(0, 30, (90, 2))
     edges[:30, 1] = 3
