@@ -8,6 +8,8 @@
 4. Each block is joined in a trie, which reports the pairs whose first common shingle lies in the
    block. A large block is cut into tiles of bounded size. Tiles return link counts and a spanning
    forest, never the pairs.
+5. Counting links takes all tiles of a block. Grouping alone takes a few per slice, which connect a
+   large group of near copies, and then compares only the sets outside that group with the rest.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -19,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from churnledger.functions.keyed_random import mix
@@ -66,33 +68,42 @@ def jaccard_join(
     The ``n_rows`` rows that share a ``doc_id`` are one document, whose largest set counts. Rows without a
     ``doc_id`` are left out, other columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-    texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
-    summaries = checkpoint(_summarise(texts, shingle_words))
-    members = checkpoint(_with_sets(summaries))
-    sets = members.where("is_counted AND is_representative").select("set_id", "n_shingles", "copies")
+    exact_threshold = _as_fraction(threshold)
+    members, candidates = _members_and_candidates(documents, exact_threshold, shingle_words)
+    tiles = _tiles(candidates, _places(candidates, slice_sets), _all_slices())
+    links = checkpoint(_join_tiles(tiles, exact_threshold))
 
-    spare = members.where("NOT is_representative").select("doc_id", "text_hash")
-    representatives = lookup_join(texts, spare, ["doc_id", "text_hash"], "left_anti")
-    total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = max(shuffle_partitions(documents.sparkSession), total_shingles // _BUCKET_SHINGLES)
-    shared = _shared_shingles(representatives, shingle_words, _common_shingles(summaries), n_buckets)
-    candidates = checkpoint(_candidates(shared, sets, exact_threshold, n_buckets))
-    links = checkpoint(_join_tiles(_tiles(candidates, slice_sets), exact_threshold))
-
-    roots = smallest_reachable(links.select("set_id", "root_id")).withColumnRenamed("child", "set_id")
-    linked = links.groupBy("set_id").agg(F.sum("partners").alias("partners")).join(roots, "set_id", "left")
-    return lookup_join(members.where("is_counted"), checkpoint(linked), ["set_id"], "left").select(
+    linked = links.groupBy("set_id").agg(F.sum("partners").alias("partners")).join(_roots(links), "set_id", "left")
+    return lookup_join(members, checkpoint(linked), ["set_id"], "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("parent", "set_id").alias("component_id"),
+        _component_id(),
         (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         "n_rows",
     )
 
 
+def jaccard_components(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, slice_sets: int = SLICE_SETS
+) -> DataFrame:
+    """Exactly the rows of ``jaccard_join``, without ``n_links``.
+
+    Sets that are known to be connected are not compared, so the work for a large group of near copies
+    grows with its size rather than with the square of it.
+    """
+    exact_threshold = _as_fraction(threshold)
+    members, candidates = _members_and_candidates(documents, exact_threshold, shingle_words)
+    places = _places(candidates, slice_sets)
+    roots = _roots(_join_tiles(_tiles(candidates, places, _adjacent_slices()), exact_threshold))
+
+    # In a block of one or two slices, all slices are adjacent.
+    unfinished = places.select("set_id", F.inline("places")).where("slices > 2")
+    if unfinished.count():
+        tiles = _tiles(candidates, _places_around_largest_components(unfinished, roots, slice_sets), _all_slices())
+        roots = _roots(_join_tiles(tiles, exact_threshold).drop("partners").unionByName(roots))
+    return lookup_join(members, roots, ["set_id"], "left").select("doc_id", "n_shingles", _component_id(), "n_rows")
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -101,7 +112,7 @@ def drop_near_duplicates(
     Of rows that share a ``doc_id``, one with the longest text stays. Rows without a ``doc_id`` or
     without words link with nothing, so they stay.
     """
-    classes = jaccard_join(documents, threshold, shingle_words)
+    classes = jaccard_components(documents, threshold, shingle_words)
     is_first = F.col("doc_id") == F.col("component_id")
     affected = checkpoint(classes.where(~is_first | (F.col("n_rows") > 1)).select("doc_id", "component_id"))
     kept, repeated = without_ids(documents, affected), affected.where(is_first).select("doc_id")
@@ -112,6 +123,29 @@ def drop_near_duplicates(
     return kept.union(versions.groupBy("doc_id").agg(longest.alias("row")).select("row.*"))
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _members_and_candidates(
+    documents: DataFrame, threshold: Fraction, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's set, and the sets that may link with another."""
+    texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
+    summaries = checkpoint(_summarise(texts, shingle_words))
+    members = checkpoint(_with_sets(summaries))
+    sets = members.where("is_counted AND is_representative").select("set_id", "n_shingles", "copies")
+
+    spare = members.where("NOT is_representative").select("doc_id", "text_hash")
+    representatives = lookup_join(texts, spare, ["doc_id", "text_hash"], "left_anti")
+    total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    n_buckets = max(shuffle_partitions(documents.sparkSession), total_shingles // _BUCKET_SHINGLES)
+    shared = _shared_shingles(representatives, shingle_words, _common_shingles(summaries), n_buckets)
+    return members.where("is_counted"), checkpoint(_candidates(shared, sets, threshold, n_buckets))
+
+
 def _summarise(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's set size and digest, and the shingles common in its chunk of which it is the first holder."""
 
@@ -265,19 +299,77 @@ def _flat(bucket: pa.Table, *names: str) -> list[np.ndarray]:
     return [Ragged.from_arrow(bucket[name]).values for name in names]
 
 
-def _tiles(candidates: DataFrame, slice_sets: int) -> DataFrame:
-    """Each set once per tile that it takes part in. A tile is two slices of a block, or one slice twice."""
+def _places(candidates: DataFrame, slice_sets: int) -> DataFrame:
+    """Each set's ``places``: the blocks of its prefix that it shares, with its ``own`` slice of their ``slices``."""
     weight = F.greatest(F.lit(1), F.size("shingles") / _SHINGLES_PER_SLICE_SET)
     entries = candidates.select("set_id", weight.alias("weight"), F.explode("prefix_blocks").alias("block"))
     blocks = entries.groupBy("block").agg(F.count("*").alias("sets"), F.sum("weight").alias("weight"))
-    slices = F.least("sets", F.ceil(F.col("weight") / slice_sets)).cast("int")
+    slices = _n_slices(F.col("sets"), F.col("weight"), slice_sets)
     sliced = lookup_join(entries, blocks.where("sets > 1").select("block", slices.alias("slices")), ["block"])
-    places = checkpoint(sliced.groupBy("set_id").agg(F.collect_list(F.struct("block", "slices")).alias("places")))
+    return _by_set(sliced.withColumn("own", _one_of("slices")))
+
+
+def _places_around_largest_components(entries: DataFrame, roots: DataFrame, slice_sets: int) -> DataFrame:
+    """Places at which all sets of a block meet, unless both lie in the block's largest component.
+
+    That component's sets get the block's last slices, and see only the ``slices`` before those.
+    """
+    rooted = lookup_join(entries, roots, ["set_id"], "left")
+    entries = checkpoint(rooted.select("set_id", "block", "weight", _component_id()))
+    sizes = entries.groupBy("block", "component_id").agg(F.count("*").alias("sets"), F.sum("weight").alias("weight"))
+    largest = F.max(F.struct("weight", "sets", "component_id"))
+    blocks = sizes.groupBy("block").agg(
+        largest["component_id"].alias("largest_id"),
+        _n_slices(largest["sets"], largest["weight"], slice_sets).alias("inside"),
+        _n_slices(F.sum("sets") - largest["sets"], F.sum("weight") - largest["weight"], slice_sets).alias("outside"),
+    )
+    is_inside = F.col("component_id") == F.col("largest_id")
+    placed = {
+        "own": F.when(is_inside, F.col("outside") + _one_of("inside")).otherwise(_one_of("outside")),
+        "slices": F.col("outside") + F.when(is_inside, 0).otherwise(F.col("inside")),
+    }
+    return _by_set(lookup_join(entries, blocks.where("outside > 0"), ["block"]).withColumns(placed))
+
+
+def _by_set(entries: DataFrame) -> DataFrame:
+    place = F.struct("block", "own", "slices", "weight")
+    return checkpoint(entries.groupBy("set_id").agg(F.collect_list(place).alias("places")))
 
+
+def _n_slices(sets: Column, weight: Column, slice_sets: int) -> Column:
+    return F.least(sets, F.ceil(weight / slice_sets)).cast("int")
+
+
+def _one_of(slices: str) -> Column:
+    return F.pmod(F.hash("set_id"), slices)
+
+
+def _all_slices() -> Column:
+    return F.sequence(F.lit(0), F.col("slices") - 1)
+
+
+def _adjacent_slices() -> Column:
+    """A set's own slice, and that slice's parent and children in a binary tree of the block's slices."""
+    own = F.col("own")
+    adjacent = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
+    return F.filter(adjacent, lambda other: other < F.col("slices"))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """The ``root_id`` of each ``set_id`` that is not itself the smallest of its component."""
+    return smallest_reachable(links.select("set_id", "root_id")).toDF("set_id", "root_id")
+
+
+def _component_id() -> Column:
+    return F.coalesce("root_id", "set_id").alias("component_id")
+
+
+def _tiles(candidates: DataFrame, places: DataFrame, met_slices: Column) -> DataFrame:
+    """Each set once per tile that it takes part in. A tile is two slices of a block, or one slice twice."""
     columns = ["set_id", "n_shingles", "copies", "blocks", "shingles"]
     placed = lookup_join(candidates.select(columns), places, ["set_id"]).select(*columns, F.inline("places"))
-    own, other = F.pmod(F.hash("set_id"), "slices"), F.col("other")
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+    own, other = F.col("own"), F.col("other")
+    return placed.withColumn("other", F.explode(met_slices)).select(
         *columns,
         "block",
         F.least(own, other).alias("stored_slice"),

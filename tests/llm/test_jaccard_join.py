@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from churnledger.llm.components import smallest_reachable
-from churnledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from churnledger.llm.jaccard_join import _join_tiles, drop_near_duplicates, jaccard_components, jaccard_join
 from churnledger.llm.prefix_tree import PrefixTree
 from churnledger.llm.queries import near_duplicate_groups
 from churnledger.llm.queries_sql import NEAR_DUPLICATE_GROUPS_SQL
@@ -78,6 +78,26 @@ def test_small_tiles_and_no_broadcasts_lose_no_link(spark):
         assert_rows(joined, every_pair(texts, Fraction(7, 10)))
 
 
+def test_grouping_alone_finds_the_components_of_every_pair(spark):
+    texts = drifting_copies(200, seed=3)
+    expected = [(doc_id, size, component, 1) for doc_id, size, component, _, _ in every_pair(texts, Fraction(4, 5))]
+    assert_rows(jaccard_components(documents(spark, texts), slice_sets=1), expected)
+
+
+def test_grouping_copies_each_near_copy_into_few_tiles(spark, monkeypatch):
+    tile_rows = []
+
+    def counting(tiles, threshold):
+        tile_rows.append(tiles.count())
+        return _join_tiles(tiles, threshold)
+
+    monkeypatch.setattr("churnledger.llm.jaccard_join._join_tiles", counting)
+    texts = [f"{prose(60, 'original')} {number}" for number in range(1000)]
+    grouped = jaccard_components(documents(spark, texts), slice_sets=20)
+    assert_rows(grouped.groupBy("component_id").count(), [(0, len(texts))])
+    assert sum(tile_rows) <= 4 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     first, second = words(104, "first"), words(104, "second")
     texts = [" ".join(text) for text in (first, first[:84], second, second[:83])] + [" \n".join(first).upper()]
