@@ -3,14 +3,18 @@
 Each document's hashed word counts are projected onto the corpus's first few principal axes, and the
 point's place on a Hilbert curve is its sort key. One range shuffle orders the texts; each task then
 tokenizes its stretch of the curve and cuts it into full sequences.
+
+All sums are of whole numbers and the ranges are drawn by hashes, so the same rows give the same sequences
+however they are partitioned. A training run can thus be repeated, and lost output made again.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +23,13 @@ from churnledger.llm.documents import ids_and_texts
 from churnledger.llm.ragged import Ragged
 from churnledger.llm.vocabulary import Vocabulary
 from churnledger.llm.words import spaced_words
+from churnledger.operators.ordering import running_totals
+from churnledger.runtime import checkpoint
 
 SEQUENCE_TOKENS = 1024
 DIMENSIONS = 4
+STRETCH_BYTES = 32 << 20
+MAX_STRETCHES = 1 << 18
 
 _SLOTS = 128
 _KEY_BITS = 63
@@ -29,7 +37,13 @@ _MAX_AXIS_BITS = 20
 _LEAST_VARIANCE = 1e-9
 # The slope at which a logistic curve is nearest to the normal distribution function.
 _LOGISTIC_SLOPE = 1.702
-_BYTES_PER_BALLAST_ROW = 4096
+# Vectors and axes are rounded to whole numbers at these lengths, which keeps their products exact in doubles.
+_VECTOR_LENGTH = 1 << 10
+_AXIS_LENGTH = 1 << 20
+# What a row weighs beside its text.
+_ROW_BYTES = 64
+_MARKS_PER_STRETCH = 128
+_LOTS = 1 << 40
 
 
 def pack_along_curve(
@@ -38,32 +52,32 @@ def pack_along_curve(
     end_id: int,
     sequence_tokens: int = SEQUENCE_TOKENS,
     dimensions: int = DIMENSIONS,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """One row per piece of a document in a sequence.
 
     A document is its ids and then ``end_id``: ``doc_tokens`` in all. A piece is ``length`` of them from
     ``start`` on, at ``offset`` in sequence ``sequence_id``; ``ids`` holds them as little-endian unsigned
     32-bit numbers. ``sequence_id`` ascends with ``curve_key`` but is not consecutive. Every sequence is
-    full, except for the last of each task. Spark picks the tasks' ranges from a sample, so the cuts
-    differ between evaluations: store the result, and read that.
+    full, except for the last of each stretch. A stretch is one task's work: about ``stretch_bytes`` of
+    text, or more where that would make over ``MAX_STRETCHES`` of them.
 
     Ties on the curve go by ``doc_id``, which also spreads a large group of copies over tasks. A null or
     empty text is just ``end_id``. Every row is packed, also a repeated one or one with a null ``doc_id``.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if sequence_tokens < 1 or not 1 <= dimensions <= 8:
-        raise ValueError("a sequence needs at least one token, and the curve one to eight dimensions")
+    if sequence_tokens < 1 or stretch_bytes < 1 or not 1 <= dimensions <= 8:
+        raise ValueError("sequences and stretches need a size of at least 1, and the curve one to eight dimensions")
     texts = ids_and_texts(documents).fillna({"text": ""})
-    keyed = texts.withColumn("curve_key", per_text(Projection.of(texts, dimensions).curve_keys, "long")("text"))
-    # Spark balances ranges by rows. Long texts bring rows without text, so that it balances them by bytes.
-    ballast = F.sequence(F.lit(0), (F.octet_length("text") / _BYTES_PER_BALLAST_ROW).cast("int"))
-    weighted = keyed.withColumn("ballast", F.explode(ballast))
-    weighted = weighted.select("doc_id", "curve_key", F.when(F.col("ballast") == 0, F.col("text")).alias("text"))
-    ordered = weighted.repartitionByRange("curve_key", "doc_id").sortWithinPartitions("curve_key", "doc_id", "text")
+    moments, total_bytes = _measure(texts)
+    projection = Projection.of(moments, dimensions)
+    cuts = _cuts(texts, projection, total_bytes, min(-(-total_bytes // stretch_bytes), MAX_STRETCHES))
+    placed = _on_the_curve(texts, projection, cuts)
+    ordered = placed.repartitionById(len(cuts) + 1, "stretch").sortWithinPartitions("curve_key", "doc_id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_sequence, packed = vocabulary.encoder(), TaskContext.get().partitionId() << 32, 0
-        for chunk in in_chunks(batch.filter(batch["text"].is_valid()) for batch in batches):
+        encoder, packed = vocabulary.encoder(), 0
+        for chunk in in_chunks(batches):
             tokens = encoder.documents(chunk["text"], end_id)
             sequence_starts = np.arange(-packed % sequence_tokens, len(tokens.values), sequence_tokens)
             pieces = Ragged(tokens.values, np.union1d(tokens.offsets, sequence_starts))
@@ -76,7 +90,7 @@ def pack_along_curve(
                     "start": pieces.starts - tokens.offsets[owners],
                     "length": pieces.sizes,
                     "doc_tokens": tokens.sizes[owners],
-                    "sequence_id": first_sequence + sequences,
+                    "sequence_id": (chunk["stretch"][0].as_py() << 32) + sequences,
                     "offset": offsets,
                     "curve_key": chunk["curve_key"].take(owners),
                     "ids": pieces.to_binary(),
@@ -105,36 +119,24 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Projection:
-    """The mean of the hashed vectors, and their principal axes, scaled so that each has a variance of 1."""
+    """The principal axes of the hashed vectors, and the corpus's mean and standard deviation along each."""
 
-    centre: np.ndarray
     axes: np.ndarray
+    centre: np.ndarray
+    spread: np.ndarray
 
     @classmethod
-    def of(cls, documents: DataFrame, dimensions: int) -> "Projection":
-        """Measure all documents in one scan, which collects just one small matrix of moments."""
-        upper = np.triu_indices(_SLOTS + 1)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((_SLOTS + 1, _SLOTS + 1))
-            for chunk in in_chunks(batches):
-                vectors = np.column_stack([_hashed_vectors(chunk["text"]), np.ones(len(chunk))])
-                sums += vectors.T @ vectors
-            yield pa.record_batch({"cell": np.arange(len(upper[0])), "value": sums[upper]})
-
-        cells = documents.select("text").mapInArrow(add_up, "cell long, value double")
-        totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-        moments = np.zeros((_SLOTS + 1, _SLOTS + 1))
-        moments[upper] = totals["value"].to_numpy() if len(totals) else 0
-        moments /= max(moments[-1, -1], 1)
-        centre = moments[:-1, -1]
-        variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(centre, centre), "U")
-        widest = np.argsort(-variances)[:dimensions]
-        return cls(centre, axes[:, widest] / np.sqrt(np.maximum(variances[widest], _LEAST_VARIANCE)))
+    def of(cls, moments: np.ndarray, dimensions: int) -> "Projection":
+        """From the upper triangle of the mean products of the vectors, each extended by a 1."""
+        mean = moments[:-1, -1]
+        variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean), "U")
+        widest = np.argsort(-variances, kind="stable")[:dimensions]
+        axes = np.rint(_AXIS_LENGTH * axes[:, widest])
+        return cls(axes, mean @ axes, _AXIS_LENGTH * np.sqrt(np.maximum(variances[widest], _LEAST_VARIANCE)))
 
     def curve_keys(self, texts: pa.Array) -> pa.Array:
         """Each text's place on the curve. A logistic curve spreads the coordinates evenly over the grid."""
-        points = (_hashed_vectors(texts) - self.centre) @ self.axes
+        points = (_hashed_vectors(texts) @ self.axes - self.centre) / self.spread
         bits = min(_KEY_BITS // points.shape[1], _MAX_AXIS_BITS)
         shares = (1 + np.tanh(_LOGISTIC_SLOPE / 2 * points)) / 2
         return pa.array(hilbert_keys((shares * ((1 << bits) - 1)).round().astype(np.int64), bits))
@@ -157,10 +159,63 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
+def _measure(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """The moments for a ``Projection`` and the corpus's bytes, in one scan that collects one small matrix."""
+    upper = np.triu_indices(_SLOTS + 1)
+    n_cells = len(upper[0]) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_cells, np.int64)
+        for chunk in in_chunks(batches):
+            vectors = np.column_stack([_hashed_vectors(chunk["text"]), np.ones(len(chunk))])
+            sums[:-1] += (vectors.T @ vectors)[upper].astype(np.int64)
+            sums[-1] += pc.sum(pc.binary_length(chunk["text"])).as_py() + _ROW_BYTES * len(chunk)
+        yield pa.record_batch({"cell": np.arange(n_cells), "value": sums})
+
+    cells = texts.select("text").mapInArrow(add_up, "cell long, value long")
+    summed = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    totals, moments = np.zeros(n_cells, np.int64), np.zeros((_SLOTS + 1, _SLOTS + 1))
+    totals[summed["cell"].to_numpy()] = summed["value"].to_numpy()
+    moments[upper] = totals[:-1]
+    return moments / max(moments[-1, -1], 1), int(totals[-1])
+
+
+def _cuts(texts: DataFrame, projection: Projection, total_bytes: int, n_stretches: int) -> list[tuple[int, int]]:
+    """The ``curve_key`` and ``doc_id`` at which each stretch but the first starts: fewer than ``n_stretches``.
+
+    Hashes scatter marks evenly over the corpus's bytes, and each stretch gets as many marks. So only the
+    marked texts are projected here. The marks balance the tasks; every row is packed wherever they fall.
+    """
+    if n_stretches <= 1:
+        return []
+    marks_per_byte = _MARKS_PER_STRETCH * n_stretches / total_bytes
+    lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_LOTS)) / _LOTS
+    marked = texts.withColumn("marks", F.floor((F.octet_length("text") + _ROW_BYTES) * marks_per_byte + lot))
+    keyed = marked.where("marks > 0").withColumn("curve_key", per_text(projection.curve_keys, "long")("text"))
+    order = ["curve_key", "doc_id"]
+    places = checkpoint(keyed.fillna({"doc_id": 0}).groupBy(order).agg(F.sum("marks").alias("marks")))
+    stretch = F.floor(F.col("marks_before") * n_stretches / F.col("marks_total")).alias("stretch")
+    firsts = running_totals(places, [], order, ["marks"]).groupBy(stretch).agg(F.min(F.struct(order)).alias("first"))
+    return sorted(map(tuple, firsts.where("stretch > 0").select("first.*").collect()))
+
+
+def _on_the_curve(texts: DataFrame, projection: Projection, cuts: list[tuple[int, int]]) -> DataFrame:
+    """Add each row's ``curve_key``, and the number of its ``stretch``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            keys = projection.curve_keys(chunk["text"])
+            places = zip(keys.to_pylist(), chunk["doc_id"].fill_null(0).to_pylist(), strict=True)
+            stretches = pa.array([bisect_right(cuts, own) for own in places], pa.int32())
+            yield chunk.append_column("curve_key", keys).append_column("stretch", stretches)
+
+    return texts.mapInArrow(place, "doc_id long, text string, curve_key long, stretch int")
+
+
 def _hashed_vectors(texts: pa.Array) -> np.ndarray:
-    """A unit vector per text. A word's hash picks a slot and a sign, and roots damp the commonest words."""
+    """Vectors of equal length. A word's hash picks a slot and a sign, and roots damp the commonest words."""
     words = spaced_words(texts)
     cells = words.row_numbers() * (2 * _SLOTS) + (words.values.view(np.int64) & (2 * _SLOTS - 1))
     roots = np.sqrt(np.bincount(cells, minlength=len(words) * 2 * _SLOTS)).reshape(-1, 2, _SLOTS)
     vectors = roots[:, 0] - roots[:, 1]
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    return np.rint(_VECTOR_LENGTH * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1))

@@ -82,7 +82,8 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 def test_sequences_along_the_curve_hold_every_odd_row_whole(spark, odd_documents, vocabulary, ids_of):
     with settings(spark, AS_IF_LARGE):
-        stored = checkpoint(pack_along_curve(odd_documents, vocabulary, END, sequence_tokens=100))
+        packed = pack_along_curve(odd_documents, vocabulary, END, sequence_tokens=100, stretch_bytes=200_000)
+        stored = checkpoint(packed)
     pieces = stored.orderBy("sequence_id", "offset").collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(stored).collect()}
     found = Counter(
@@ -105,10 +106,27 @@ def test_documents_on_one_topic_become_neighbours(spark, vocabulary):
 
 def test_a_large_group_of_copies_is_spread_over_tasks(spark, vocabulary):
     with settings(spark, AS_IF_LARGE):
-        pieces = pack_along_curve(documents(spark, ["the same"] * 800), vocabulary, END).collect()
+        pieces = pack_along_curve(documents(spark, ["the same"] * 800), vocabulary, END, stretch_bytes=7200).collect()
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 200
 
 
+def test_the_same_rows_give_the_same_sequences_in_any_layout(spark, vocabulary):
+    rows = [(number, prose(number % 90, number % 700)) for number in range(-500, 500)] + [(None, "no id"), (3, None)]
+    corpus = documents(spark, rows)
+
+    def pieces(table):
+        packed = pack_along_curve(table, vocabulary, END, stretch_bytes=40_000).collect()
+        return sorted(packed, key=lambda piece: (piece.sequence_id, piece.offset))
+
+    first = pieces(corpus)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"}):
+        assert pieces(corpus.repartition(7)) == first
+    assert sum(piece.start == 0 for piece in first) == len(rows)
+    assert [piece.curve_key for piece in first] == sorted(piece.curve_key for piece in first)
+    tokens = np.bincount([piece.sequence_id >> 32 for piece in first], [piece.length for piece in first])
+    assert len(tokens) > 4 and tokens.max() < 1.5 * tokens.mean()
+
+
 def test_the_sample_corpus_has_the_right_checksums(spark, sample_dir, ids_of):
     ids = {row.doc_id: [*ids_of(row.text), 0] for row in read_table(spark, sample_dir, "documents").collect()}
     pieces = curve_packed_pieces(spark, sample_dir).collect()
