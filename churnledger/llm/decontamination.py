@@ -3,12 +3,16 @@
 At every word of every document, one window for each item length gets a SimHash fingerprint of its
 words. A multi-index search returns all items of that length within a Hamming radius, and the exact
 weighted similarity of the two shingle sets decides. The corpus is scanned and never shuffled.
+
+One changed word can carry a fingerprint beyond the radius. So an item is also filed under the
+fingerprints of its parts, of which a few edits leave at least one whole.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,9 @@ _TILE_WORDS = 1 << 14
 _SPAN_WORDS = 1 << 18
 _VERIFIED_TOGETHER = 512
 
+# A size, and for some windows of that size their starts, the passages near them, and the distances.
+_Candidates = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -44,6 +51,15 @@ class LeakSearch:
     passage_words: int = 127
     shard_passages: int = 40_000
 
+    def probes(self, n_words: int) -> list[range]:
+        """The fingerprinted words of a passage: all, and one part more than the edits that the similarity allows."""
+        spare_shingles = round((1 - self.min_similarity) * (n_words - self.shingle_words + 1), 9)
+        n_parts = int(spare_shingles // self.shingle_words) + 1
+        if not 1 < n_parts <= n_words:
+            return [range(n_words)]
+        size = n_words // n_parts
+        return [range(n_words), *(range(part * size, (part + 1) * size) for part in range(n_parts))]
+
 
 DEFAULT_SEARCH = LeakSearch()
 
@@ -51,10 +67,10 @@ DEFAULT_SEARCH = LeakSearch()
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = DEFAULT_SEARCH) -> DataFrame:
     """The best window of each document for each ``benchmark`` item (``item_id``, ``text``) that it holds.
 
-    The columns are ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``, ``distance`` and
-    ``similarity``; of equally good windows the first is given. Case and punctuation are ignored. A
-    shingle that ``n`` passages share weighs ``1 / (1 + ln n)`` in them, so templates count for little;
-    every other shingle weighs 1.
+    The columns are ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``, ``distance`` (the least
+    of the window's and its parts') and ``similarity``; of equally good windows the first is given. Case
+    and punctuation are ignored. A shingle that ``n`` passages share weighs ``1 / (1 + ln n)`` in them, so
+    templates count for little; every other shingle weighs 1.
 
     Null texts are empty. An item shorter than one shingle is no evidence of a leak and matches nothing.
     Rows that share a ``doc_id`` or an ``item_id``, null included, are reported together. Other columns
@@ -119,18 +135,22 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
             sizes = np.minimum(items.sizes[owners], search.passage_words)
             skipped = np.minimum(search.passage_words * ranges(0, counts), items.sizes[owners] - sizes)
             passages = Ragged.of_sizes(items.values[ranges(items.starts[owners] + skipped, sizes)], sizes)
-            fingerprints = np.array([fingerprint(passages[row]) for row in range(len(passages))], np.uint64)
+            fingerprints = [
+                [fingerprint(passages[row][probe]).view(np.int64) for probe in search.probes(size)]
+                for row, size in enumerate(sizes.tolist())
+            ]
             yield pa.record_batch(
                 {
                     "item_id": chunk["item_id"].take(owners),
                     "n_words": sizes,
-                    "fingerprint": fingerprints.view(np.int64),
+                    "fingerprints": pa.array(fingerprints, pa.list_(pa.int64())),
                     "shingles": shingle_sets(passages, search.shingle_words).to_arrow(),
                 }
             )
 
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    return items.mapInArrow(cut, f"{_item_id_field(items)}, n_words long, fingerprint long, shingles array<long>")
+    schema = f"{_item_id_field(items)}, n_words long, fingerprints array<long>, shingles array<long>"
+    return items.mapInArrow(cut, schema)
 
 
 def _item_id_field(items: DataFrame) -> str:
@@ -148,11 +168,11 @@ def _best(windows: DataFrame) -> DataFrame:
 
 
 class _EqualPassages:
-    """The passages of one length: their index, and their shingles and weights as padded matrices."""
+    """The passages of one length: their fingerprints, shingles and weights as padded matrices."""
 
-    def __init__(self, passages: pa.Table, counts: pa.Table, n_shingles: int, radius: int):
+    def __init__(self, passages: pa.Table, counts: pa.Table, n_shingles: int):
         self.item_ids = passages["item_id"].combine_chunks()
-        self.index = HammingIndex(passages["fingerprint"].to_numpy().view(np.uint64), radius)
+        self.fingerprints = Ragged.from_arrow(passages["fingerprints"]).values.reshape(len(passages), -1)
         shingles = Ragged.from_arrow(passages["shingles"])
         weights = np.ones(len(shingles.values))
         shared, which = look_up(counts["shingle"].to_numpy(), shingles.values)
@@ -171,20 +191,53 @@ class _EqualPassages:
         return 2 * shared / (weights.sum(axis=1) + shared + foreign)
 
 
+class _EqualProbes(NamedTuple):
+    """The probes of one length: their index, and each one's passage size, passage and first word in it."""
+
+    index: HammingIndex
+    sizes: np.ndarray
+    passages: np.ndarray
+    first_words: np.ndarray
+
+    def windows(self, starts: np.ndarray, fingerprints: np.ndarray, n_words: int) -> Iterator[_Candidates]:
+        """The item-sized windows around those of these fingerprints that are near a probe."""
+        asking, near, distances = self.index.search(fingerprints)
+        starts, sizes = starts[asking] - self.first_words[near], self.sizes[near]
+        for size in np.unique(sizes).tolist():
+            fitting = np.flatnonzero((sizes == size) & (starts >= 0) & (starts + size <= n_words))
+            for first in range(0, len(fitting), _VERIFIED_TOGETHER):
+                batch = fitting[first : first + _VERIFIED_TOGETHER]
+                yield size, starts[batch], self.passages[near[batch]], distances[batch]
+
+
+def _probes_by_length(by_size: dict[int, _EqualPassages], search: LeakSearch) -> dict[int, _EqualProbes]:
+    filed = defaultdict(list)
+    for size, passages in by_size.items():
+        for probe, fingerprints in zip(search.probes(size), passages.fingerprints.T, strict=True):
+            columns = np.broadcast_arrays(fingerprints, size, np.arange(len(fingerprints)), probe.start)
+            filed[len(probe)].append(np.stack(columns))
+    tables = {length: np.hstack(parts) for length, parts in filed.items()}
+    return {
+        length: _EqualProbes(HammingIndex(fingerprints.view(np.uint64), search.radius), *described)
+        for length, (fingerprints, *described) in tables.items()
+    }
+
+
 def _matching_windows(texts: DataFrame, shard: DataFrame, shard_counts: DataFrame, search: LeakSearch) -> DataFrame:
     passages, counts = shard.toArrow().combine_chunks(), shard_counts.toArrow().sort_by("shingle")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = passages["n_words"].to_numpy()
         by_size = {
-            size: _EqualPassages(passages.filter(sizes == size), counts, size - search.shingle_words + 1, search.radius)
+            size: _EqualPassages(passages.filter(sizes == size), counts, size - search.shingle_words + 1)
             for size in np.unique(sizes).tolist()
         }
+        probes = _probes_by_length(by_size, search)
         for chunk in in_chunks(batches):
             words = plain_words(chunk["text"])
             shingles = running_shingles(words.values, search.shingle_words)
             found = []
-            for size, starts, near, distances in _near_windows(words.values, by_size):
+            for size, starts, near, distances in _near_windows(words.values, probes):
                 rows = np.searchsorted(words.offsets, starts, "right") - 1
                 similarities = by_size[size].similarities(near, starts, shingles)
                 windows = {
@@ -204,22 +257,16 @@ def _matching_windows(texts: DataFrame, shard: DataFrame, shard_counts: DataFram
     return texts.mapInArrow(match, schema)
 
 
-def _near_windows(
-    words: np.ndarray, by_size: dict[int, _EqualPassages]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of candidates of one size: the windows' starts, the passages near them, and the distances."""
-    longest = max(by_size, default=1)
+def _near_windows(words: np.ndarray, probes: dict[int, _EqualProbes]) -> Iterator[_Candidates]:
+    longest = max(probes, default=1)
     padded = np.concatenate([words, np.zeros(longest - 1, np.uint64)])
     for span in range(0, len(words), _SPAN_WORDS):
         screened = defaultdict(list)
         for tile in range(span, min(span + _SPAN_WORDS, len(words)), _TILE_WORDS):
             for size, fingerprints in window_fingerprints(padded[tile : tile + _TILE_WORDS + longest - 1], longest):
-                if size in by_size and tile + size <= len(words):
-                    hopeful = by_size[size].index.screen(fingerprints[: len(words) - tile - size + 1])
+                if size in probes and tile + size <= len(words):
+                    hopeful = probes[size].index.screen(fingerprints[: len(words) - tile - size + 1])
                     screened[size].append((tile + hopeful, fingerprints[hopeful]))
         for size, tiles in screened.items():
             starts, fingerprints = map(np.concatenate, zip(*tiles, strict=True))
-            asking, near, distances = by_size[size].index.search(fingerprints)
-            for first in range(0, len(asking), _VERIFIED_TOGETHER):
-                batch = slice(first, first + _VERIFIED_TOGETHER)
-                yield size, starts[asking[batch]], near[batch], distances[batch]
+            yield from probes[size].windows(starts, fingerprints, len(words))

@@ -24,12 +24,14 @@ def window_fingerprints(words: np.ndarray, longest: int) -> Iterator[tuple[int,
 
     A window has 64 counters, each of ``ones - ceil(size / 2)``. They are bit-sliced: plane ``k`` holds
     bit ``k`` of all 64, so that a few whole-array operations extend every window by a word. The
-    inverted sign plane is the fingerprint.
+    inverted sign plane is the fingerprint. Counters are widened by a plane when they could overflow.
     """
     n_windows = len(words) - longest + 1
-    planes = list(np.zeros(((longest // 2).bit_length(), n_windows), np.uint64))
+    planes = []
     signs, carry, spare = np.full((3, n_windows), np.iinfo(np.uint64).max, np.uint64)
     for size in range(1, longest + 1):
+        if len(planes) < (size // 2).bit_length():
+            planes.append(~signs)
         added = words[size - 1 : size - 1 + n_windows]
         if size % 2:
             np.invert(added, out=carry)

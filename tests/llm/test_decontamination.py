@@ -53,6 +53,12 @@ def test_leaks_equal_trying_every_window_with_any_number_of_shards(spark):
     def simhash(some_words):
         return int(fingerprint(plain_words(pa.array([" ".join(some_words)])).values))
 
+    def least_distance(window, item):
+        n_parts = (len(item) - 4) // 25 + 1
+        size = len(item) // n_parts
+        parts = [slice(None), *(slice(part * size, (part + 1) * size) for part in range(n_parts))]
+        return min((simhash(window[part]) ^ simhash(item[part])).bit_count() for part in parts)
+
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
@@ -63,7 +69,7 @@ def test_leaks_equal_trying_every_window_with_any_number_of_shards(spark):
                 held = shingles(" ".join(window))
                 total = math.fsum([*weights.values(), *(weights.get(shingle, 1) for shingle in held)])
                 similarity = 2 * math.fsum(weights.get(shingle, 0) for shingle in held) / total
-                if similarity >= 0.8 and (distance := (simhash(window) ^ simhash(item)).bit_count()) <= 7:
+                if similarity >= 0.8 and (distance := least_distance(window, item)) <= 7:
                     matches.append((doc_id, item_id, start, len(item), distance, similarity))
             expected += sorted(matches, key=lambda match: -match[-1])[:1]
 
@@ -73,6 +79,17 @@ def test_leaks_equal_trying_every_window_with_any_number_of_shards(spark):
     assert_rows(find_leaks(corpus, tests, LeakSearch(shard_passages=3)), expected)
 
 
+def test_every_copy_with_one_word_in_25_shingles_replaced_is_found(spark):
+    chance, items, texts = np.random.default_rng(0), [words(size, size) for size in (29, 40, 54, 80, 127)], []
+    for number in range(500):
+        edited = list(items[number % len(items)])
+        for place in chance.choice(len(edited), (len(edited) - 4) // 25, replace=False):
+            edited[place] = f"changed{number}"
+        texts.append(" ".join(words(number % 3, -number) + edited))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items)))
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number % len(items)) for number in range(500)])
+
+
 def test_what_counts_as_a_leak(spark):
     item, long_item = words(30, "item"), words(1000, "long item")
     texts = [
