@@ -9,6 +9,9 @@ from churnledger.operators.joins import lookup_join
 
 SHINGLE_WORDS = 5
 
+# A run is the 64 ids that differ only in this many low bits.
+_RUN_BITS = 6
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
@@ -21,8 +24,17 @@ def wrapped(documents: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is null or not among the unwanted."""
-    return lookup_join(wrapped(documents, "doc_id"), unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+    """The documents, with all their columns, whose ``doc_id`` is null or not among the unwanted.
+
+    The unwanted ids travel as one bit mask per run of ids. Up to about 60 million consecutive ids thus
+    fit in a broadcast however many of them are unwanted. Beyond that, the documents are shuffled once.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    run = F.shiftright(doc_id, _RUN_BITS).alias("run")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(doc_id, F.lit(1 << _RUN_BITS)).cast("int"))
+    masks = unwanted.groupBy(run).agg(F.bit_or(bit).alias("mask"))
+    marked = lookup_join(wrapped(documents, run, bit.alias("bit")), masks, ["run"], "left")
+    return marked.where("mask IS NULL OR (mask & bit) = 0").select("row.*")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

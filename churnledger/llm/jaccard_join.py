@@ -135,15 +135,20 @@ def _members_and_candidates(
     """Each document's set, and the sets that may link with another."""
     texts = ids_and_texts(documents).where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
     summaries = checkpoint(_summarise(texts, shingle_words))
-    members = checkpoint(_with_sets(summaries))
-    sets = members.where("is_counted AND is_representative").select("set_id", "n_shingles", "copies")
-
-    spare = members.where("NOT is_representative").select("doc_id", "text_hash")
-    representatives = lookup_join(texts, spare, ["doc_id", "text_hash"], "left_anti")
-    total_shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    rows = checkpoint(_with_sets(summaries))
+    members, is_set = rows.where("is_counted"), F.col("is_counted") & (F.col("doc_id") == F.col("set_id"))
+    sets = rows.where(is_set).select("set_id", "n_shingles", "copies")
+    set_size = F.when(is_set, F.col("n_shingles"))
+    total_shingles, n_superseded = rows.agg(F.coalesce(F.sum(set_size), F.lit(0)), F.count_if("is_superseded")).first()
+
+    representatives = without_ids(texts, members.where(~is_set))
+    if n_superseded:
+        version = ["doc_id", "text_hash"]
+        superseded = rows.where("is_superseded").select(version)
+        representatives = lookup_join(representatives, superseded, version, "left_anti")
     n_buckets = max(shuffle_partitions(documents.sparkSession), total_shingles // _BUCKET_SHINGLES)
     shared = _shared_shingles(representatives, shingle_words, _common_shingles(summaries), n_buckets)
-    return members.where("is_counted"), checkpoint(_candidates(shared, sets, threshold, n_buckets))
+    return members, checkpoint(_candidates(shared, sets, threshold, n_buckets))
 
 
 def _summarise(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -177,7 +182,7 @@ def _with_sets(summaries: DataFrame) -> DataFrame:
     all_versions = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     described = {
         "is_counted": F.row_number().over(versions) == 1,
-        "has_counted_text": F.col("text_hash") == F.first("text_hash").over(versions),
+        "is_superseded": F.col("text_hash") != F.first("text_hash").over(versions),
         "n_rows": F.count("*").over(all_versions),
     }
     rows = checkpoint(summaries.drop("common").withColumns(described))
@@ -190,8 +195,7 @@ def _with_sets(summaries: DataFrame) -> DataFrame:
     return (
         lookup_join(rows, copied, ["digest"], "left")
         .withColumns({"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))})
-        .withColumn("is_representative", F.col("has_counted_text") & (F.col("doc_id") == F.col("set_id")))
-        .drop("digest", "has_counted_text")
+        .drop("digest")
     )
 
 
