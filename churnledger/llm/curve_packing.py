@@ -42,6 +42,8 @@ _VECTOR_LENGTH = 1 << 10
 _AXIS_LENGTH = 1 << 20
 # What a row weighs beside its text.
 _ROW_BYTES = 64
+# Even a small corpus is spread over this many tasks, if each still gets this many bytes.
+_FEW_STRETCHES, _SMALL_STRETCH_BYTES = 16, 1 << 20
 _MARKS_PER_STRETCH = 128
 _LOTS = 1 << 40
 
@@ -60,7 +62,7 @@ def pack_along_curve(
     ``start`` on, at ``offset`` in sequence ``sequence_id``; ``ids`` holds them as little-endian unsigned
     32-bit numbers. ``sequence_id`` ascends with ``curve_key`` but is not consecutive. Every sequence is
     full, except for the last of each stretch. A stretch is one task's work: about ``stretch_bytes`` of
-    text, or more where that would make over ``MAX_STRETCHES`` of them.
+    text. It is more where that would make over ``MAX_STRETCHES``, and less where a few tasks would do it all.
 
     Ties on the curve go by ``doc_id``, which also spreads a large group of copies over tasks. A null or
     empty text is just ``end_id``. Every row is packed, also a repeated one or one with a null ``doc_id``.
@@ -71,7 +73,7 @@ def pack_along_curve(
     texts = ids_and_texts(documents).fillna({"text": ""})
     moments, total_bytes = _measure(texts)
     projection = Projection.of(moments, dimensions)
-    cuts = _cuts(texts, projection, total_bytes, min(-(-total_bytes // stretch_bytes), MAX_STRETCHES))
+    cuts = _cuts(texts, projection, total_bytes, _n_stretches(total_bytes, stretch_bytes))
     placed = _on_the_curve(texts, projection, cuts)
     ordered = placed.repartitionById(len(cuts) + 1, "stretch").sortWithinPartitions("curve_key", "doc_id", "text")
 
@@ -180,6 +182,11 @@ def _measure(texts: DataFrame) -> tuple[np.ndarray, int]:
     return moments / max(moments[-1, -1], 1), int(totals[-1])
 
 
+def _n_stretches(total_bytes: int, stretch_bytes: int) -> int:
+    fewest = min(total_bytes // _SMALL_STRETCH_BYTES, _FEW_STRETCHES)
+    return min(max(-(-total_bytes // stretch_bytes), fewest), MAX_STRETCHES)
+
+
 def _cuts(texts: DataFrame, projection: Projection, total_bytes: int, n_stretches: int) -> list[tuple[int, int]]:
     """The ``curve_key`` and ``doc_id`` at which each stretch but the first starts: fewer than ``n_stretches``.
 
