@@ -28,7 +28,7 @@ from churnledger.runtime import checkpoint
 
 SEQUENCE_TOKENS = 1024
 DIMENSIONS = 4
-STRETCH_BYTES = 32 << 20
+STRETCH_BYTES = 16 << 20
 MAX_STRETCHES = 1 << 18
 
 _SLOTS = 128
@@ -43,7 +43,7 @@ _AXIS_LENGTH = 1 << 20
 # What a row weighs beside its text.
 _ROW_BYTES = 64
 # Even a small corpus is spread over this many tasks, if each still gets this many bytes.
-_FEW_STRETCHES, _SMALL_STRETCH_BYTES = 16, 1 << 20
+_FEW_STRETCHES, _SMALL_STRETCH_BYTES = 8, 1 << 20
 _MARKS_PER_STRETCH = 128
 _LOTS = 1 << 40
 
