@@ -79,10 +79,13 @@ class _Commit:
 
 @dataclass(frozen=True)
 class TokenLedger:
-    """A folder with the totals after each batch. It expects one writer at a time.
+    """A folder with each batch's net deltas and the totals after it.
 
-    A commit writes the new totals to a fresh folder, and then an empty file whose name records the
-    batch and that folder. A run that stops in between leaves the ledger as it was.
+    A commit writes both to a fresh folder, and then an empty file whose name records the batch and
+    that folder. A run that stops in between leaves the ledger as it was.
+
+    Writers may overlap without a lock. A commit's version is one more than the commits that it saw, which
+    shows whether its totals missed another's batch. If so, readers add the deltas to the last whole totals.
     """
 
     spark: SparkSession
@@ -93,18 +96,19 @@ class TokenLedger:
 
         Groups whose totals fall to zero disappear, and null measures count as 0. A batch that would
         remove more than a group holds is refused whole, and may be committed again once corrected.
+        That check, and the value returned, go by the commits that had ended when this one began.
         """
         batch_id, commits = str(batch_id), self._commits()
         if not _BATCH_ID.fullmatch(batch_id):
             raise ValueError(f"a batch id consists of letters, digits, '_', '.' and '-', unlike {batch_id!r}")
         if any(commit.batch_id == batch_id for commit in commits):
             return False
-        entries = self._totals_at(commits).union(deltas.select(*GROUPS, *MEASURES))
-        totals = entries.groupBy(*GROUPS).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES))
         commit = _Commit(len(commits) + 1, uuid4().hex, batch_id)
-        totals.where((F.least(*MEASURES) != 0) | (F.greatest(*MEASURES) != 0)).write.parquet(self._path(commit))
+        _net(deltas).write.parquet(self._path("deltas", commit))
+        entries = self._totals_at(commits).union(self._read("deltas", commit))
+        _net(entries).write.parquet(self._path("totals", commit))
 
-        overdrawn = self._totals_at([commit]).where((F.least(*MEASURES) < 0) | (F.col("n_documents") == 0)).first()
+        overdrawn = self._read("totals", commit).where((F.least(*MEASURES) < 0) | (F.col("n_documents") == 0)).first()
         if overdrawn:
             raise ValueError(f"batch {batch_id} removes what was never added: {overdrawn.asDict()}")
         files.write_text(self.spark, f"{self.folder}/commits/{commit.version}-{commit.attempt}-{batch_id}.commit", "")
@@ -112,26 +116,47 @@ class TokenLedger:
 
     def batch_ids(self) -> list[str]:
         """The committed batches, oldest first."""
-        return [commit.batch_id for commit in self._commits()]
+        return list(_first_of_each_batch(self._commits()))
 
     def totals(self, after_batch: str | int | None = None) -> DataFrame:
         """The ``MEASURES`` of each group: now, or as they stood after a committed batch."""
+        commits = self._commits()
         if after_batch is None:
-            return self._totals_at(self._commits())
-        matching = [commit for commit in self._commits() if commit.batch_id == str(after_batch)]
-        if not matching:
+            return self._totals_at(commits)
+        last = _first_of_each_batch(commits).get(str(after_batch))
+        if last is None:
             raise KeyError(f"batch {after_batch} is not committed")
-        return self._totals_at(matching)
+        return self._totals_at([commit for commit in commits if commit <= last])
 
     def _commits(self) -> list[_Commit]:
         paths = files.glob(self.spark, f"{self.folder}/commits/*.commit")
         names = (_COMMIT.fullmatch(path.rpartition("/")[2]) for path in paths)
         return sorted(_Commit(int(name["version"]), name["attempt"], name["batch_id"]) for name in names)
 
-    def _path(self, commit: _Commit) -> str:
-        return f"{self.folder}/totals/{commit.version}-{commit.attempt}"
+    def _path(self, table: str, commit: _Commit) -> str:
+        return f"{self.folder}/{table}/{commit.version}-{commit.attempt}"
+
+    def _read(self, table: str, *commits: _Commit) -> DataFrame:
+        return self.spark.read.schema(_TOTALS_SCHEMA).parquet(*(self._path(table, commit) for commit in commits))
 
     def _totals_at(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             return small_frame(self.spark, [], _TOTALS_SCHEMA)
-        return self.spark.read.schema(_TOTALS_SCHEMA).parquet(self._path(commits[-1]))
+        whole = max(commit for place, commit in enumerate(commits, 1) if commit.version == place)
+        missed = [commit for commit in _first_of_each_batch(commits).values() if commit > whole]
+        totals = self._read("totals", whole)
+        return _net(totals.union(self._read("deltas", *missed))) if missed else totals
+
+
+def _first_of_each_batch(commits: Sequence[_Commit]) -> dict[str, _Commit]:
+    firsts = {}
+    for commit in commits:
+        firsts.setdefault(commit.batch_id, commit)
+    return firsts
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """Each group's sums, unless all of them are zero."""
+    sums = (F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in MEASURES)
+    summed = entries.groupBy(*(F.col(name).cast("string").alias(name) for name in GROUPS)).agg(*sums)
+    return summed.where((F.least(*MEASURES) != 0) | (F.greatest(*MEASURES) != 0))

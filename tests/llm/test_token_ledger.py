@@ -51,6 +51,27 @@ def test_a_batch_counts_once_despite_a_stop_and_a_replay(spark, ledger, counted,
     assert_rows(reopened.totals(), [("web", "en", vocabulary.version, 2, 6, 26)])
 
 
+@pytest.mark.parametrize("overlapping", ["bc", "bb", "bcb"])
+def test_overlapping_writers_neither_lose_nor_double_a_batch(ledger, counted, monkeypatch, overlapping):
+    batches = {name: inserts(counted((1, name, "en", "one two"))) for name in {"a", "z", *overlapping}}
+    rivals, write_text = list(overlapping[1:]), files.write_text
+
+    def let_rivals_finish_first(*arguments):
+        monkeypatch.setattr(files, "write_text", write_text)
+        for name in rivals:
+            ledger.commit(name, batches[name])
+        write_text(*arguments)
+
+    ledger.commit("a", batches["a"])
+    monkeypatch.setattr(files, "write_text", let_rivals_finish_first)
+    ledger.commit(overlapping[0], batches[overlapping[0]])
+    assert_rows(ledger.totals().select("source", "n_tokens"), [(name, 2) for name in batches if name != "z"])
+
+    ledger.commit("z", batches["z"])
+    assert sorted(ledger.batch_ids()) == sorted(batches)
+    assert_rows(ledger.totals().select("source", "n_tokens"), [(name, 2) for name in batches])
+
+
 def test_bad_batches_are_refused_whole(ledger, counted):
     never_added = deletes(counted((1, "web", "en", "text")))
     with pytest.raises(ValueError, match="never added"):
