@@ -1,18 +1,18 @@
 """Finding mentions of personal data, and saying which of them name the same thing."""
 
-from itertools import chain
+from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnledger.llm.pii.names import GIVEN_NAMES, TITLES
-
-_ALL_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
+from churnledger.llm.pii.names import Lexicon
 
 # Only letters with case continue a word, so a mention may stand directly next to Chinese or Japanese text.
 _START, _END = r"(?<![\p{LC}\d_])", r"(?![\p{LC}\d_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}+"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
 
 # Kinds that their own shape gives away. Where two fit, the first counts.
 _SHAPES = {
@@ -23,6 +23,7 @@ _SHAPES = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEXTET}:(?:{_HEXTET}(?::{_HEXTET}){{6}}|(?:{_HEXTET}:){{1,5}}(?::{_HEXTET}){{1,5}})",
+    "street": rf"[1-9]\d{{0,4}} (?:{_CAPITALISED} ){{1,3}}(?:Avenue|Boulevard|Lane|Road|Street)",
     "phone": (
         r"(?=[+(\d])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}(?![.-]\d)"
@@ -36,19 +37,26 @@ _SECRET = (
     r"""(?=\S{0,3}[\p{L}\d])[^\s"',;]{3,}[^\s"',;.)]"""
 )
 
-_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_GIVEN_NAME = f"(?:{'|'.join(_ALL_GIVEN_NAMES)})"
-_TITLE = f"(?:{'|'.join(TITLES)})"
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:{_TITLE}\.? (?:{_CAPITALISED} )?|{_GIVEN_NAME} )"
-    rf"(?:{_GIVEN_NAME} |{_TITLE}\.? |\p{{Lu}}\. ){{0,2}}{_CAPITALISED}{_END}"
-)
 
+def full_names(text: Column, lexicon: Lexicon) -> Column:
+    """The names in a text that start with a title or a known given name."""
+    given, title = _any_of(lexicon.all_given_names), _any_of(lexicon.titles)
+    pattern = (
+        rf"(?=\p{{Lu}}){_START}(?:{title}\.? (?:{_CAPITALISED} )?|{given} )"
+        rf"(?:{given} |{title}\.? |\p{{Lu}}\. ){{0,2}}{_CAPITALISED}{_END}"
+    )
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
 
-def name_words(text: Column) -> Column:
-    """The words of the names in a text that start with a title or a known given name."""
-    names = F.array_join(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0), " ")
-    return F.array_except(F.regexp_extract_all(names, F.lit(_CAPITALISED), 0), F.lit(TITLES))
+
+def name_words(text: Column, people: Column, lexicon: Lexicon) -> Column:
+    """The words of a text's ``full_names`` and, if it has any, all its known given names.
+
+    A lone given name that stayed could be the surrogate of another, and two people would become one.
+    """
+    words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_CAPITALISED), 0)
+    given = F.regexp_extract_all(text, F.lit(rf"(?=\p{{Lu}}){_START}{_any_of(lexicon.all_given_names)}{_END}"), 0)
+    titles = F.lit(list(lexicon.titles)).cast("array<string>")
+    return F.when(F.size(people) > 0, F.array_except(F.concat(words, given), titles)).otherwise(people)
 
 
 def mention_pattern(names: Column) -> Column:
@@ -58,9 +66,10 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", fixed, longest_first), F.lit(f"){_END}"))
 
 
-def kind_of(mention: Column, names: Column) -> Column:
+def kind_of(mention: Column, names: Column, lexicon: Lexicon) -> Column:
     """The kind of a match of ``mention_pattern``."""
-    part_of_name = F.when(mention.isin(_ALL_GIVEN_NAMES), "given_name").otherwise("family_name")
+    is_given_name = mention.rlike(f"^{_any_of(lexicon.all_given_names)}$")
+    part_of_name = F.when(is_given_name, "given_name").otherwise("family_name")
     kind = F.when(F.array_contains(names, mention), part_of_name)
     for name, shape in _SHAPES.items():
         kind = kind.when(mention.rlike(f"^(?:{shape})$"), name)
@@ -76,3 +85,12 @@ def identity_of(mention: Column, kind: Column) -> Column:
         .when(kind.isin("email", "ipv6"), F.lower(mention))
         .otherwise(mention)
     )
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words. It branches letter by letter, so a long list is hardly slower to match."""
+    by_letter = groupby(sorted(words, reverse=True), key=lambda word: word[:1])
+    branches = [letter and letter + _any_of(word[1:] for word in group) for letter, group in by_letter]
+    if not branches:
+        return "(?!)"
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"

@@ -7,11 +7,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnledger.llm.documents import bind
-from churnledger.llm.pii.names import GENDERED_ENDINGS, GIVEN_NAMES
+from churnledger.llm.pii.names import GENDERED_ENDINGS, Lexicon
 
 # After this many collisions in a row a format counts as full, and its surrogates grow by a character.
 ATTEMPTS_PER_WIDTH = 6
 
+# The first and last of a run of ordinary letters, in the scripts whose vowels get no treatment of their own.
+_LETTER_RUNS = {
+    "Arabic": (0x062A, 0x063A),
+    "Armenian": (0x0561, 0x0586),
+    "Devanagari": (0x0915, 0x0939),
+    "Georgian": (0x10D0, 0x10F0),
+    "Han": (0x4E00, 0x4EFF),
+    "Hangul": (0xAC00, 0xACFF),
+    "Hebrew": (0x05D0, 0x05EA),
+    "Hiragana": (0x3042, 0x3093),
+    "Katakana": (0x30A2, 0x30F3),
+    "Thai": (0x0E01, 0x0E2E),
+}
+
 # What may replace a lower-cased character, by the first class that it belongs to.
 _SPOKEN_ALPHABETS = {
     r"\d": string.digits,
@@ -20,10 +34,11 @@ _SPOKEN_ALPHABETS = {
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     r"\p{IsGreek}": "βγδζθκλμνπρτ",
+    **{rf"\p{{Is{name}}}": "".join(map(chr, range(first, last + 1))) for name, (first, last) in _LETTER_RUNS.items()},
     r"\p{L}": "bcdfghjklmnprstvz",
 }
 _CODE_ALPHABETS = {"[a-f]": string.ascii_lowercase[:6], "[g-z]": string.ascii_lowercase[6:]}
-_SPOKEN_KINDS = ("email", "family_name")
+_SPOKEN_KINDS = ("email", "family_name", "street")
 
 # Each kind's identity as a start that stays, a body that is redrawn, and an end that stays.
 _PARTS = {
@@ -32,15 +47,16 @@ _PARTS = {
     "iban": r"(....)(.+)()",
     "card": r"(.)(.+)(.)",
     "phone": r"(.)(.+)()",
+    "street": r"(.)(.+)( \S+)",
     "family_name": rf"()(.{{2,}}?)({'|'.join(GENDERED_ENDINGS)}|)",
 }
 _ALL_BODY = "()(.+)()"
 
 
-def given_name_surrogates(key: str) -> dict[str, str]:
+def given_name_surrogates(key: str, lexicon: Lexicon) -> dict[str, str]:
     """A keyed cycle through the names of each script and gender: no name stays, and no two meet."""
     surrogates = {}
-    for names in GIVEN_NAMES.values():
+    for names in lexicon.given_names.values():
         cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         surrogates.update(zip(cycle, cycle[1:] + cycle[:1], strict=True))
     return surrogates

@@ -1,5 +1,9 @@
 """The words by which names of people are recognised."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
 # Common given names that are not also everyday words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
@@ -21,3 +25,30 @@ TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Sr Sra Señor Señora"
 
 # Endings of family names that show gender in Slavic, Greek and Icelandic names.
 GENDERED_ENDINGS = "ов ова ев ева ин ина ский ская ski ska ová ος ου ης ας son dóttir".split()
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ``given_names`` of each script and gender, and the ``titles``, with which a person's name may start.
+
+    A given name is replaced by another of its group. Names of either gender belong in a group of their own.
+    """
+
+    given_names: Mapping[tuple[str, str], Sequence[str]]
+    titles: Sequence[str] = tuple(TITLES)
+
+    def __post_init__(self):
+        words = [*self.all_given_names, *self.titles]
+        if not all(len(word) > 1 and word.isalpha() and word.istitle() for word in words):
+            raise ValueError("a given name or title is a capital letter followed by small letters")
+        if len(set(words)) < len(words):
+            raise ValueError("a given name or title may be listed only once")
+        if any(len(names) < 2 for names in self.given_names.values()):
+            raise ValueError("a group needs at least two given names, so that each has a surrogate")
+
+    @property
+    def all_given_names(self) -> list[str]:
+        return list(chain.from_iterable(self.given_names.values()))
+
+
+DEFAULT_LEXICON = Lexicon(GIVEN_NAMES)

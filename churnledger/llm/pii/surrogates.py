@@ -13,24 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnledger.llm.documents import wrapped
-from churnledger.llm.pii.detection import identity_of, kind_of, mention_pattern, name_words
+from churnledger.llm.pii.detection import full_names, identity_of, kind_of, mention_pattern, name_words
 from churnledger.llm.pii.formats import draw, given_name_surrogates, spell_like
+from churnledger.llm.pii.names import DEFAULT_LEXICON, Lexicon
 from churnledger.operators.joins import lookup_join
 from churnledger.runtime import checkpoint
 
 
-def replace_personal_data(documents: DataFrame, key: str, count_column: str | None = None) -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str, count_column: str | None = None, lexicon: Lexicon = DEFAULT_LEXICON
+) -> DataFrame:
     """The same rows and columns, with surrogates in ``text``; ``count_column`` gets the number of replacements.
 
-    The kinds are e-mail and IP addresses, phone, card, bank account and social security numbers, access
-    keys, labelled passwords and tokens, and names. The same corpus and ``key`` always give the same result.
+    The kinds are e-mail, IP and English street addresses, phone, card, bank account and social security
+    numbers, access keys, labelled passwords and tokens, and names that start with a word of the ``lexicon``.
+    The same corpus, ``key`` and ``lexicon`` always give the same result.
 
     Null, empty and clean texts stay as they are. Rows are matched by their text, so ids may be null or
     repeated. Other columns pass through whatever their names, except that ``count_column`` replaces
     its namesake. An empty table stays empty.
     """
-    mentions = checkpoint(find_mentions(documents))
-    surrogates = assign_surrogates(mentions.select("kind", "identity"), key)
+    mentions = checkpoint(find_mentions(documents, lexicon))
+    surrogates = assign_surrogates(mentions.select("kind", "identity"), key, lexicon)
     spelled = spell_like(*map(F.col, ("mention", "kind", "identity", "surrogate"))).alias("spelled")
     replaced = lookup_join(mentions, surrogates, ["kind", "identity"]).select("*", spelled)
     edits = replaced.groupBy("text_key").agg(
@@ -51,17 +55,18 @@ def replace_personal_data(documents: DataFrame, key: str, count_column: str | No
     return rows.select(*columns, *counts)
 
 
-def find_mentions(documents: DataFrame) -> DataFrame:
+def find_mentions(documents: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Each distinct text's mentions: ``text_key``, ``position`` (from 0), ``mention``, ``kind`` and ``identity``."""
     text = F.col("text").cast("string")
-    named = documents.select(_text_key(), text, name_words(text).alias("names"))
+    peopled = documents.select(_text_key(), text, full_names(text, lexicon).alias("people"))
+    named = peopled.withColumn("names", name_words(F.col("text"), F.col("people"), lexicon))
     matches = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
     found = named.select("text_key", "names", F.posexplode(matches).alias("position", "mention"))
-    typed = found.withColumn("kind", kind_of(F.col("mention"), F.col("names"))).drop("names").distinct()
+    typed = found.withColumn("kind", kind_of(F.col("mention"), F.col("names"), lexicon)).drop("names").distinct()
     return typed.withColumn("identity", identity_of(F.col("mention"), F.col("kind")))
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """A ``surrogate`` for each ``kind`` and ``identity``, and for every known given name.
 
     All entities draw at once. A draw fails if it hits a real value, an earlier surrogate, or the draw of
@@ -69,7 +74,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     distinctness wins and the surrogates grow longer.
     """
     pending = checkpoint(entities.select("kind", "identity").where(F.col("kind") != "given_name").distinct())
-    cycle = F.str_to_map(F.lit(",".join(map(":".join, given_name_surrogates(key).items()))))
+    cycle = F.str_to_map(F.lit(",".join(map(":".join, given_name_surrogates(key, lexicon).items()))))
     given_names = F.lit("given_name").alias("kind"), F.explode(cycle).alias("identity", "surrogate")
     assigned = [entities.sparkSession.range(1, numPartitions=1).select(*given_names)]
     taken = pending.withColumnRenamed("identity", "surrogate")
