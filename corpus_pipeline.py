@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of i
 last return the columns of ``docs``.
 """
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from churnledger.llm.queries import SEPARATOR_ID, TOKENIZER_FILE, read_table, su
 from churnledger.llm.toxicity import fit_toxicity
 from churnledger.llm.vocabulary import Vocabulary
 from churnledger.runtime import scratch_folder
+from churnledger.sources import files
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,15 +58,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the ``documents`` table, and return the last one's stored result.
 
     Each result is written as Parquet under the stage's name and read back for the next stage.
-    ``folder`` must be new; it defaults to one in the cluster's shared folder.
+    ``folder`` defaults to a new one in the cluster's shared folder.
+
+    A folder that holds an earlier run is refused unless ``resume`` is set and the inputs are unchanged.
+    Finished stages are then kept as they are. What an unfinished one wrote is neither read nor removed;
+    the stage runs again into ``<name>-retry-<number>``.
     """
     folder = folder or scratch_folder(spark, "corpus")
+    _claim(spark, sf_dir, folder, resume)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_or_new_folder(spark, f"{folder}/{name}")
+        if not files.complete_folders(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+            files.mark_complete(spark, path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _claim(spark: SparkSession, sf_dir: str, folder: str, resume: bool) -> None:
+    """Record in the folder which inputs it is for, so that the stages of two corpora never mix."""
+    inputs = "\n".join(line for table in INPUT_TABLES for line in files.fingerprint(spark, f"{sf_dir}/{table}.parquet"))
+    recorded = files.read_text(spark, f"{folder}/_INPUTS")
+    if not recorded:
+        files.write_text(spark, f"{folder}/_INPUTS", inputs)
+    elif not resume:
+        raise FileExistsError(f"{folder} holds an earlier run; resume it or choose a new folder")
+    elif recorded != inputs:
+        raise ValueError(f"the inputs have changed since the run in {folder} began; choose a new folder")
+
+
+def _finished_or_new_folder(spark: SparkSession, first: str) -> str:
+    attempts = chain([first], (f"{first}-retry-{number}" for number in count(1)))
+    return next(path for path in attempts if not files.exists(spark, path) or files.complete_folders(spark, path))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from churnledger.runtime import small_frame
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.support import assert_rows
 
 ADDRESS = "jo.doe@mail.example.com"
 ITEM = prose(25, "item")
@@ -54,6 +55,31 @@ def test_the_packed_ids_are_those_of_the_rewritten_texts(results, ids_of):
     assert memoryview(packed).cast("I").tolist() == [*ids_of(rewritten.text), 0]
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    inputs, out, calls = write_inputs(spark, tmp_path, CLEAN[:3], [], []), str(tmp_path / "out"), []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 100")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("ids")
+        return docs.select(F.raise_error("stopped").cast("long").alias("doc_id") if len(calls) == 2 else "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("ids", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, inputs, out)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, inputs, out)
+    for _ in range(2):
+        assert_rows(corpus_pipeline.run(spark, inputs, out, resume=True), [(101,), (102,)])
+    assert calls == ["drop", "ids", "ids"]
+
+    small_frame(spark, [(100, 1)], "doc_id long, toxic int").write.mode("append").parquet(f"{inputs}/labels.parquet")
+    with pytest.raises(ValueError, match="inputs have changed"):
+        corpus_pipeline.run(spark, inputs, out, resume=True)
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).collect() == []
 
