@@ -27,9 +27,12 @@ _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#
 class Propagation:
     """Each seed starts with a mass of 1. A host keeps ``1 - damping`` of what reaches it and passes on the rest.
 
-    Passes end when no more than ``tolerance`` of the mass is still moving. A host that is no seed is
-    blocked if its distrust is at least ``min_distrust`` and above its trust. A blocked seed's distrust is
-    shared among the hosts that link to it, so at the defaults one link suffices if at most 25 hosts do.
+    A host that is no seed is blocked if its distrust is at least ``min_distrust`` and above its trust. A
+    blocked seed's distrust is shared among the hosts that link to it, so at the defaults one link suffices
+    if at most 25 hosts do.
+
+    Trust and distrust each flow until their moving mass, over all hosts, is at most ``tolerance`` times
+    ``min_distrust``. No score then lacks more than that, even if all the rest were to meet in one host.
     """
 
     damping: float = 0.85
@@ -90,21 +93,20 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     ``links`` has ``source`` and ``target``; repeated links count once, and links to itself or with a null
     not at all. ``seeds`` has ``host`` and ``verdict``. A seed keeps its verdict, and is blocked if it has both.
     """
-    if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
-        raise ValueError("the damping must be at least 0 and below 1, and the tolerance above 0")
+    if not 0 <= propagation.damping < 1 or min(propagation.tolerance, propagation.min_distrust) <= 0:
+        raise ValueError("the damping must be at least 0 and below 1, and the tolerance and min_distrust above 0")
     steps = checkpoint(_steps(links))
     seeds = seeds.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     seeds = checkpoint(seeds.groupBy("host").agg(F.max("verdict").alias("flow")))
 
     state = seeds.select("flow", "host", F.lit(1.0).alias("reached"), F.lit(1.0).alias("moving"))
-    moving = start = state.count()
-    while moving > propagation.tolerance * start:
+    while flows := _unsettled_flows(state, propagation):
         passed = propagation.damping * F.col("moving") * F.col("share")
-        arriving = lookup_join(steps, state.where("moving > 0").drop("reached"), ["flow", "host"])
+        leaving = state.where(F.col("flow").isin(flows) & (F.col("moving") > 0))
+        arriving = lookup_join(steps, leaving.drop("reached"), ["flow", "host"])
         entries = state.withColumn("moving", F.lit(0.0)).union(arriving.select("flow", "next_host", passed, passed))
         sums = (F.sum(name).alias(name) for name in ("reached", "moving"))
         state = checkpoint(entries.groupBy("flow", "host").agg(*sums))
-        moving = state.agg(F.sum("moving")).first()[0]
 
     def rank(flow: str) -> Column:
         return (1 - propagation.damping) * F.sum(F.when(F.col("flow") == flow, F.col("reached")).otherwise(0.0))
@@ -115,6 +117,11 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     return ranks.join(seeds, "host", "left").select("host", "trust", "distrust", verdict.alias("verdict"))
 
 
+def _unsettled_flows(state: DataFrame, propagation: Propagation) -> list[str]:
+    totals = state.groupBy("flow").agg(F.sum("moving")).collect()
+    return sorted(flow for flow, moving in totals if moving > propagation.tolerance * propagation.min_distrust)
+
+
 def _steps(links: DataFrame) -> DataFrame:
     """The ``share`` of a host's mass that goes to each ``next_host``: along links for trust, against for distrust."""
     distinct = links.select("source", "target").where(F.col("source") != F.col("target")).distinct()

@@ -36,7 +36,8 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_rows(result.select("host", "path", "rule", "verdict"), [*cases.values()] * 2)
 
 
-def test_links_decide_where_no_rule_does(spark):
+@pytest.mark.parametrize("n_unrelated", [0, 5000])
+def test_links_decide_where_no_rule_does(spark, n_unrelated):
     links = {
         "library.com": ["vouched.org"],
         "vouched.org": ["casino.org"],
@@ -50,6 +51,7 @@ def test_links_decide_where_no_rule_does(spark):
         (0, f"http://{host}/", LONG_TEXT + "".join(f'<A class="x" href="https://{to}/a">a</A>' for to in targets))
         for host, targets in links.items()
     ]
+    pages += [(1, f"http://unrelated-{number}.com/", "") for number in range(n_unrelated)]
     blocked = judged(spark, pages).where("verdict = 'block'").select("host")
     assert_rows(blocked, [("casino.org",), ("promoter.org",), ("feeder.org",)])
 
@@ -61,6 +63,13 @@ def test_promoters_are_blocked_although_they_share_their_seeds_distrust(spark):
     assert_rows(host_reputation(links, seeds).where("verdict = 'allow'").select("host"), [("passer-by",)])
 
 
+def test_distrust_that_is_spread_thinly_still_gathers_in_one_host(spark):
+    relays = spark.range(30_000).selectExpr("concat('relay-', id) AS relay")
+    links = relays.selectExpr("stack(2, relay, 'seed', 'hub', relay) AS (source, target)")
+    ranks = host_reputation(links, small_frame(spark, [("seed", "block")], "host string, verdict string"))
+    assert_rows(ranks.where("verdict = 'block'").select("host", "distrust"), [("seed", 0.15), ("hub", 0.15 * 0.85**2)])
+
+
 def test_reputation_equals_the_solved_pagerank(spark):
     edges = np.random.default_rng(0).integers(0, 30, (90, 2))
     edges[:30, 1] = 3
