@@ -24,19 +24,19 @@ _BATCH_DOCUMENTS = 512
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The size of the model, which gives each of its hashed words a weight and ``factors`` factors.
+    """The size of the model, which gives every hashed word of the sample a weight and ``factors`` factors.
 
-    It knows the ``telling_terms`` that depend most on the label, and the ``common_terms`` most frequent
-    ones, which may matter in pairs alone. The penalties are the precisions of Gaussian priors.
+    The penalties are the precisions of Gaussian priors, which shrink weak terms but leave none out. The
+    prior on a term's factors widens with the documents that hold it, and has half its width at
+    ``factor_documents``. Otherwise the many pairs of a long text's rare words would learn that text by heart.
     """
 
     sample: SampleBound = SampleBound(documents=24_000, values=12_000_000)
-    telling_terms: int = 1536
-    common_terms: int = 512
     factors: int = 8
     steps: int = 600
     weight_penalty: float = 0.2
     factor_penalty: float = 25.0
+    factor_documents: int = 25
 
 
 DEFAULT_TRAINING = ToxicityTraining()
@@ -44,7 +44,7 @@ DEFAULT_TRAINING = ToxicityTraining()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted factorization machine. ``terms`` ascend, and the other arrays have a row for each."""
+    """A fitted factorization machine. ``terms`` ascend, and each has a weight and a column of ``factors``."""
 
     terms: np.ndarray
     bias: float
@@ -67,8 +67,8 @@ class ToxicityModel:
         return documents.where(self.probability(F.col("text").cast("string")) <= threshold)
 
     def _probabilities(self, texts: pa.Array) -> pa.Array:
-        present = _presence(_known(_hashed_terms(texts), self.terms), len(self.terms), np.float64)
-        return pa.array(sigmoid(self.bias + _log_odds(present, self.weights, self.factors)[0]))
+        known = _known(_hashed_terms(texts), self.terms)
+        return pa.array(sigmoid(self.bias + _log_odds(known, self.weights, self.factors)[0]))
 
 
 def fit_toxicity(
@@ -78,41 +78,47 @@ def fit_toxicity(
 
     With only one class every text gets that class, and without any label every text scores 0.5.
     """
-    terms_of = per_text(lambda texts: _hashed_terms(texts).distinct().to_arrow(), "array<int>")
+    terms_of = per_text(lambda texts: _hashed_terms(texts).to_arrow(), "array<int>")
     return _fit(labelled_sample(documents, labels, label_column, terms_of, training.sample), training)
 
 
 def _fit(sample: LabelledSample, training: ToxicityTraining) -> ToxicityModel:
     if len(set(sample.labels)) < 2:
-        return ToxicityModel(np.empty(0, np.int32), sample.log_odds(), np.empty(0), np.empty((0, training.factors)))
-    terms, evidence = _choose_terms(sample, training)
-    known, n_documents = _known(sample.features, terms), len(sample.labels)
-    random = np.random.default_rng(SEED)
-
-    # One row per term, of its weight and its factors. An extra last row starts with the bias.
-    start = np.zeros((len(terms) + 1, 1 + training.factors), np.float32)
-    start[:-1, 1:], start[-1, 0] = random.normal(0, 0.01, (len(terms), training.factors)), sample.log_odds()
+        return ToxicityModel(np.empty(0, np.int32), sample.log_odds(), np.empty(0), np.empty((training.factors, 0)))
+    terms, evidence = _terms_and_evidence(sample)
+    known = sample.features.holding(np.searchsorted(terms, sample.features.values))
+    random, n_documents = np.random.default_rng(SEED), len(sample.labels)
+
+    # One column per term, of its weight and its factors. An extra last column starts with the bias.
+    start = np.zeros((1 + training.factors, len(terms) + 1), np.float32)
+    start[1:, :-1], start[0, -1] = random.normal(0, 0.01, (training.factors, len(terms))), sample.log_odds()
     penalties = np.zeros_like(start)
-    penalties[:-1, 0], penalties[:-1, 1:] = training.weight_penalty / evidence**2, training.factor_penalty
+    penalties[0, :-1] = training.weight_penalty / evidence**2
+    penalties[1:, :-1] = training.factor_penalty * (1 + training.factor_documents / np.bincount(known.values)) ** 2
+    penalties /= n_documents
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         batch = random.choice(n_documents, min(n_documents, _BATCH_DOCUMENTS), replace=False)
-        present, factors = _presence(known.take(batch), len(terms), np.float32), parameters[:-1, 1:]
-        log_odds, sums = _log_odds(present, parameters[:-1, 0], factors)
-        errors = (sigmoid(parameters[-1, 0] + log_odds) - sample.labels[batch]) * sample.weights[batch] / len(batch)
-        errors = errors.astype(np.float32)
-        slope = np.zeros_like(parameters)
-        slope[-1, 0], slope[:-1, 0] = errors.sum(), errors @ present
-        slope[:-1, 1:] = present.T @ (errors[:, None] * sums) - slope[:-1, :1] * factors
-        return slope + penalties * parameters / n_documents
+        held, factors = known.take(batch), parameters[1:, :-1]
+        log_odds, sums = _log_odds(held, parameters[0, :-1], factors)
+        errors = (sigmoid(parameters[0, -1] + log_odds) - sample.labels[batch]) * sample.weights[batch] / len(batch)
+
+        def by_term(by_document: np.ndarray) -> np.ndarray:
+            return np.bincount(held.values, by_document.repeat(held.sizes), len(terms)).astype(np.float32)
+
+        slope, term_errors = penalties * parameters, by_term(errors)
+        slope[0] += np.append(term_errors, errors.sum())
+        for factor_slope, factor, total in zip(slope[1:, :-1], factors, sums, strict=True):
+            factor_slope += by_term(errors * total) - term_errors * factor
+        return slope
 
     rates = np.array([0.2] + [0.02] * training.factors, np.float32)
-    fitted = minimise(gradient, start, training.steps, rates).astype(np.float64)
-    return ToxicityModel(terms, fitted[-1, 0], fitted[:-1, 0].copy(), fitted[:-1, 1:].copy())
+    fitted = minimise(gradient, start, training.steps, rates[:, None])
+    return ToxicityModel(terms, float(fitted[0, -1]), fitted[0, :-1].copy(), fitted[1:, :-1].copy())
 
 
-def _choose_terms(sample: LabelledSample, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The model's terms, and the scale of the prior on each one's weight.
+def _terms_and_evidence(sample: LabelledSample) -> tuple[np.ndarray, np.ndarray]:
+    """All the sample's terms, and the scale of the prior on each one's weight.
 
     The scale is the part of the term's log frequency ratio that chance cannot explain. Without it, the
     thousands of weakly telling words of a long document would add up to noise.
@@ -124,31 +130,27 @@ def _choose_terms(sample: LabelledSample, training: ToxicityTraining) -> tuple[n
     clean, share = (holders - toxic).astype(np.float32), float((counts.sum() + 1) / (holders.sum() + 2))
     toxic_rate = (toxic + share) / (toxic + clean + 1)
     deviance = 2 * (toxic * np.log(toxic_rate / share) + clean * np.log((1 - toxic_rate) / (1 - share)))
-    telling = np.argsort(-deviance, kind="stable")[: training.telling_terms]
-    best = np.union1d(telling, np.argsort(-holders, kind="stable")[: training.common_terms])
-    log_ratio = np.log(toxic_rate[best] / (1 - toxic_rate[best]) * (1 - share) / share)
-    beyond_chance = sigmoid(deviance[best] / 2 - np.log(len(terms) + 1) / 2)
-    return terms[best], np.abs(log_ratio) * beyond_chance + 0.05
+    log_ratio = np.log(toxic_rate / (1 - toxic_rate) * (1 - share) / share)
+    beyond_chance = sigmoid(deviance / 2 - np.log(len(terms) + 1) / 2)
+    return terms, np.abs(log_ratio) * beyond_chance + 0.05
 
 
 def _hashed_terms(texts: pa.Array) -> Ragged:
     words = plain_words(texts)
-    return words.holding((words.values >> (64 - _HASH_BITS)).astype(np.int32))
+    return words.holding((words.values >> (64 - _HASH_BITS)).astype(np.int32)).distinct()
 
 
 def _known(hashed: Ragged, terms: np.ndarray) -> Ragged:
-    """Each document's terms that the model knows, as positions in ``terms``."""
+    """Each document's terms that some labelled text held, as positions in ``terms``."""
     found, positions = look_up(terms, hashed.values)
     return hashed.select(found).holding(positions)
 
 
-def _presence(known: Ragged, n_terms: int, dtype: type) -> np.ndarray:
-    present = np.zeros((len(known), n_terms), dtype)
-    present[known.row_numbers(), known.values] = 1
-    return present
-
-
-def _log_odds(present: np.ndarray, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _log_odds(known: Ragged, weights: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The weights plus all pairwise products, which are half of the sum's square less the squares; and the sums."""
-    sums = present @ factors
-    return present @ (weights - (factors**2).sum(axis=1) / 2) + (sums**2).sum(axis=1) / 2, sums
+    alone, sums = weights.take(known.values).astype(np.float64), np.empty((len(factors), len(known)))
+    for number, factor in enumerate(factors):
+        values = factor.take(known.values).astype(np.float64)
+        sums[number] = known.holding(values).sums()
+        alone -= values**2 / 2
+    return known.holding(alone).sums() + (sums**2).sum(axis=0) / 2, sums

@@ -45,6 +45,26 @@ def test_only_the_factors_can_learn_that_a_pair_of_terms_is_toxic(spark):
     assert accuracy(factors=8) > 0.97 and accuracy(factors=0) < 0.8
 
 
+def test_each_of_thousands_of_insults_is_learned(spark):
+    cases = [(f"you insult{number}", 1) for number in range(3000)] * 8
+    cases += [(f"you {prose(8, number % 50)}" if number % 3 else "you", 0) for number in range(24_000)]
+    table = documents(spark, [text for text, _ in cases])
+    known = labels(spark, [(number, label) for number, (_, label) in enumerate(cases)])
+    model = fit_toxicity(table, known, "label", ToxicityTraining(sample=SampleBound(len(cases), 1_000_000)))
+    unseen = documents(spark, ["you stranger", *(f"what an insult{number} you are" for number in range(3000))])
+    assert_rows(model.drop_toxic(unseen), [(0, "you stranger")])
+
+
+def test_a_pair_of_uncommon_terms_is_learned(spark):
+    pairs = {"vile martians": 1, "kind martians": 0, "vile cruelty": 0, "kind cruelty": 1}
+    # Each of these 2,400 other words is both commoner and more telling than the words of the pairs.
+    others = {" ".join(f"word{topic}x{place}" for place in range(100)): topic % 2 for topic in range(24)}
+    cases = [*pairs.items()] * 100 + [*others.items()] * 210
+    known = labels(spark, [(number, label) for number, (_, label) in enumerate(cases)])
+    model = fit_toxicity(documents(spark, [text for text, _ in cases]), known, "label")
+    assert_rows(model.score(documents(spark, pairs)).select("doc_id", "predicted"), [*enumerate(pairs.values())])
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, odd_documents):
     table = documents(spark, [prose(30, number) + " Numbskull!" * (number % 5 == 0) for number in range(500)])
     model = fit_toxicity(table, labels(spark, [(number, int(number % 5 == 0)) for number in range(500)]), "label")
