@@ -5,7 +5,8 @@ words. A multi-index search returns all items of that length within a Hamming ra
 weighted similarity of the two shingle sets decides. The corpus is scanned and never shuffled.
 
 One changed word can carry a fingerprint beyond the radius. So an item is also filed under the
-fingerprints of its parts, of which a few edits leave at least one whole.
+fingerprints of its parts, of which a few edits leave at least one whole. The window around such a part
+is clipped to its text, so a copy may also lack its first or last words.
 """
 
 from collections import defaultdict
@@ -31,8 +32,8 @@ _TILE_WORDS = 1 << 14
 _SPAN_WORDS = 1 << 18
 _VERIFIED_TOGETHER = 512
 
-# A size, and for some windows of that size their starts, the passages near them, and the distances.
-_Candidates = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# A passage size, and for some windows their texts, starts and ends, the passages near them, and the distances.
+_Candidates = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,25 @@ class LeakSearch:
     shard_passages: int = 40_000
 
     def probes(self, n_words: int) -> list[range]:
-        """The fingerprinted words of a passage: all, and one part more than the edits that the similarity allows."""
-        spare_shingles = round((1 - self.min_similarity) * (n_words - self.shingle_words + 1), 9)
-        n_parts = int(spare_shingles // self.shingle_words) + 1
-        if not 1 < n_parts <= n_words:
-            return [range(n_words)]
-        size = n_words // n_parts
-        return [range(n_words), *(range(part * size, (part + 1) * size) for part in range(n_parts))]
+        """The fingerprinted words of a passage: all, and one part more than the edits that the similarity allows.
+
+        There are at least two parts, since an edit near an end costs few shingles. A copy may lose both
+        ends, so two parts are joined by the middle that any similar enough excerpt keeps.
+        """
+        n_parts = max(self._spare_shingles(n_words) // self.shingle_words + 1, 2)
+        size = max(n_words // n_parts, self.shingle_words)
+        starts = (min(part * size, n_words - size) for part in range(n_parts))
+        probes = [range(n_words), *(range(start, start + size) for start in starts)]
+        if n_parts == 2:
+            kept_share = self.min_similarity / (2 - self.min_similarity)
+            margin = int(round((1 - kept_share) * (n_words - self.shingle_words + 1), 9))
+            margin = min(margin, (n_words - self.shingle_words) // 2)
+            probes.append(range(margin, n_words - margin))
+        return list(dict.fromkeys(probes))
+
+    def _spare_shingles(self, n_words: int) -> int:
+        """How many of a passage's shingles a window of its size may lack."""
+        return int(round((1 - self.min_similarity) * (n_words - self.shingle_words + 1), 9))
 
 
 DEFAULT_SEARCH = LeakSearch()
@@ -181,9 +194,12 @@ class _EqualPassages:
         self._shingles, self._weights = np.zeros(filled.shape, np.int64), np.zeros(filled.shape)
         self._shingles[filled], self._weights[filled] = shingles.values, weights
 
-    def similarities(self, passages: np.ndarray, starts: np.ndarray, text_shingles: np.ndarray) -> np.ndarray:
-        """The weighted Dice similarity of each passage and the window at its start."""
-        windows = np.sort(text_shingles[starts[:, None] + np.arange(self._shingles.shape[1])])
+    def similarities(
+        self, passages: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, text_shingles: np.ndarray
+    ) -> np.ndarray:
+        """The weighted Dice similarity of each passage and the window from its first to its last shingle."""
+        positions = np.minimum(firsts[:, None] + np.arange(self._shingles.shape[1]), lasts[:, None])
+        windows = np.sort(text_shingles[positions])
         weights = self._weights[passages]
         is_shared = (self._shingles[passages][:, :, None] == windows[:, None, :]).any(axis=2) & (weights > 0)
         shared = (weights * is_shared).sum(axis=1)
@@ -199,15 +215,21 @@ class _EqualProbes(NamedTuple):
     passages: np.ndarray
     first_words: np.ndarray
 
-    def windows(self, starts: np.ndarray, fingerprints: np.ndarray, n_words: int) -> Iterator[_Candidates]:
-        """The item-sized windows around those of these fingerprints that are near a probe."""
+    def windows(
+        self, starts: np.ndarray, length: int, fingerprints: np.ndarray, words: Ragged
+    ) -> Iterator[_Candidates]:
+        """The item-sized windows, clipped to their texts, around those of these fingerprints that are near a probe."""
         asking, near, distances = self.index.search(fingerprints)
-        starts, sizes = starts[asking] - self.first_words[near], self.sizes[near]
+        hits, sizes = starts[asking], self.sizes[near]
+        rows = np.searchsorted(words.offsets, hits, "right") - 1
+        text_starts, text_ends, aligned = words.offsets[rows], words.offsets[rows + 1], hits - self.first_words[near]
+        starts, ends = np.maximum(aligned, text_starts), np.minimum(aligned + sizes, text_ends)
+        in_one_text = hits + length <= text_ends
         for size in np.unique(sizes).tolist():
-            fitting = np.flatnonzero((sizes == size) & (starts >= 0) & (starts + size <= n_words))
+            fitting = np.flatnonzero((sizes == size) & in_one_text)
             for first in range(0, len(fitting), _VERIFIED_TOGETHER):
                 batch = fitting[first : first + _VERIFIED_TOGETHER]
-                yield size, starts[batch], self.passages[near[batch]], distances[batch]
+                yield size, rows[batch], starts[batch], ends[batch], self.passages[near[batch]], distances[batch]
 
 
 def _probes_by_length(by_size: dict[int, _EqualPassages], search: LeakSearch) -> dict[int, _EqualProbes]:
@@ -237,19 +259,17 @@ def _matching_windows(texts: DataFrame, shard: DataFrame, shard_counts: DataFram
             words = plain_words(chunk["text"])
             shingles = running_shingles(words.values, search.shingle_words)
             found = []
-            for size, starts, near, distances in _near_windows(words.values, probes):
-                rows = np.searchsorted(words.offsets, starts, "right") - 1
-                similarities = by_size[size].similarities(near, starts, shingles)
+            for size, rows, starts, ends, near, distances in _near_windows(words, probes):
+                similarities = by_size[size].similarities(near, starts, ends - search.shingle_words, shingles)
                 windows = {
                     "doc_id": chunk["doc_id"].take(rows),
                     "item_id": by_size[size].item_ids.take(near),
                     "first_word": starts - words.offsets[rows],
-                    "n_words": np.full(len(rows), size),
+                    "n_words": ends - starts,
                     "distance": distances.astype(np.int32),
                     "similarity": similarities,
                 }
-                in_one_text = starts + size <= words.offsets[rows + 1]
-                found.append(pa.record_batch(windows).filter(in_one_text & (similarities >= search.min_similarity)))
+                found.append(pa.record_batch(windows).filter(similarities >= search.min_similarity))
             if found:
                 yield pa.concat_batches(found)
 
@@ -257,8 +277,8 @@ def _matching_windows(texts: DataFrame, shard: DataFrame, shard_counts: DataFram
     return texts.mapInArrow(match, schema)
 
 
-def _near_windows(words: np.ndarray, probes: dict[int, _EqualProbes]) -> Iterator[_Candidates]:
-    longest = max(probes, default=1)
+def _near_windows(texts: Ragged, probes: dict[int, _EqualProbes]) -> Iterator[_Candidates]:
+    words, longest = texts.values, max(probes, default=1)
     padded = np.concatenate([words, np.zeros(longest - 1, np.uint64)])
     for span in range(0, len(words), _SPAN_WORDS):
         screened = defaultdict(list)
@@ -269,4 +289,4 @@ def _near_windows(words: np.ndarray, probes: dict[int, _EqualProbes]) -> Iterato
                     screened[size].append((tile + hopeful, fingerprints[hopeful]))
         for size, tiles in screened.items():
             starts, fingerprints = map(np.concatenate, zip(*tiles, strict=True))
-            yield from probes[size].windows(starts, fingerprints, len(words))
+            yield from probes[size].windows(starts, size, fingerprints, texts)

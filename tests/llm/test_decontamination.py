@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -53,24 +54,29 @@ def test_leaks_equal_trying_every_window_with_any_number_of_shards(spark):
     def simhash(some_words):
         return int(fingerprint(plain_words(pa.array([" ".join(some_words)])).values))
 
-    def least_distance(window, item):
-        n_parts = (len(item) - 4) // 25 + 1
-        size = len(item) // n_parts
-        parts = [slice(None), *(slice(part * size, (part + 1) * size) for part in range(n_parts))]
-        return min((simhash(window[part]) ^ simhash(item[part])).bit_count() for part in parts)
+    def least_distance(text, start, item):
+        n_parts = max((len(item) - 4) // 25 + 1, 2)
+        size, margin = len(item) // n_parts, (len(item) - 4) // 3
+        parts = [(0, len(item)), *((part * size, (part + 1) * size) for part in range(n_parts))]
+        parts += [(margin, len(item) - margin)] * (n_parts == 2)
+        return min(
+            (simhash(text[start + first : start + end]) ^ simhash(item[first:end])).bit_count()
+            for first, end in parts
+            if start + first >= 0 and start + end <= len(text)
+        )
 
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
             weights = {shingle: 1 / (1 + math.log(holders[shingle])) for shingle in shingles(" ".join(item))}
             matches = []
-            for start in range(len(text) - len(item) + 1):
-                window = text[start : start + len(item)]
+            for start in range(5 - len(item), len(text) - 4):
+                window = text[max(start, 0) : start + len(item)]
                 held = shingles(" ".join(window))
                 total = math.fsum([*weights.values(), *(weights.get(shingle, 1) for shingle in held)])
                 similarity = 2 * math.fsum(weights.get(shingle, 0) for shingle in held) / total
-                if similarity >= 0.8 and (distance := least_distance(window, item)) <= 7:
-                    matches.append((doc_id, item_id, start, len(item), distance, similarity))
+                if similarity >= 0.8 and (distance := least_distance(text, start, item)) <= 7:
+                    matches.append((doc_id, item_id, max(start, 0), len(window), distance, similarity))
             expected += sorted(matches, key=lambda match: -match[-1])[:1]
 
     assert {match[-1] < 1 for match in expected} == {True, False}
@@ -90,6 +96,29 @@ def test_every_copy_with_one_word_in_25_shingles_replaced_is_found(spark):
     assert_rows(leaks.select("doc_id", "item_id"), [(number, number % len(items)) for number in range(500)])
 
 
+def test_every_short_item_with_edited_ends_is_found(spark):
+    items = [words(size, size) for size in range(14, 29)]
+    texts = []
+    for number in range(900):
+        edited = list(items[number % len(items)])
+        for place in [(0,), (-1,), (0, -1)][number // 300]:
+            edited[place] = f"changed{number}"
+        texts.append(" ".join(edited))
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items)))
+    assert_rows(leaks.select("doc_id", "item_id"), [(number, number % len(items)) for number in range(900)])
+
+
+def test_a_text_that_is_an_item_without_its_ends_leaks_if_similar_enough(spark):
+    items, texts, expected = [words(size, size) for size in (5, 7, 9, 15, 28, 29, 53, 54, 80)], [], []
+    for item_id, item in enumerate(items):
+        for first, end in combinations(range(len(item) + 1), 2):
+            kept = max(end - first - 4, 0)
+            if (similarity := 2 * kept / (kept + len(item) - 4)) >= 0.8:
+                expected.append((len(texts), item_id, 0, end - first, 0, similarity))
+            texts.append(" ".join(item[first:end]))
+    assert_rows(find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))), expected)
+
+
 def test_what_counts_as_a_leak(spark):
     item, long_item = words(30, "item"), words(1000, "long item")
     texts = [
