@@ -42,8 +42,8 @@ class LeakSearch:
 
     ``radius`` is the greatest Hamming distance of a candidate, of 64 bits. ``min_similarity`` is the
     least weighted Dice similarity of the window's and the item's shingles. An item longer than
-    ``passage_words`` is covered by passages of that length, any of which is a leak. Tasks hold about
-    ``shard_passages`` passages; a larger benchmark takes one scan per shard and gives the same result.
+    ``passage_words`` is covered by overlapping passages of that length, any of which is a leak. Tasks hold
+    about ``shard_passages`` passages; a larger benchmark takes one scan per shard and gives the same result.
     """
 
     radius: int = 7
@@ -52,6 +52,11 @@ class LeakSearch:
     passage_words: int = 127
     shard_passages: int = 40_000
 
+    @property
+    def stride(self) -> int:
+        """The words between passages' starts. An excerpt of their length lacks at most half of what one can spare."""
+        return max(self._spare_shingles(self.passage_words), 1)
+
     def probes(self, n_words: int) -> list[range]:
         """The fingerprinted words of a passage: all, and one part more than the edits that the similarity allows.
 
@@ -82,7 +87,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     The columns are ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``, ``distance`` (the least
     of the window's and its parts') and ``similarity``; of equally good windows the first is given. Case
-    and punctuation are ignored. A shingle that ``n`` passages share weighs ``1 / (1 + ln n)`` in them, so
+    and punctuation are ignored. A shingle that ``n`` items share weighs ``1 / (1 + ln n)`` in them, so
     templates count for little; every other shingle weighs 1.
 
     Null texts are empty. An item shorter than one shingle is no evidence of a leak and matches nothing.
@@ -93,7 +98,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
         raise ValueError("a passage must hold at least one shingle")
     texts = ids_and_texts(documents)
     passages = checkpoint(_passages(benchmark, search))
-    repeated = _shingles_of(passages).groupBy("shingle").count().where("count > 1")
+    held = passages.select("item_key", F.explode("shingles").alias("shingle")).distinct()
+    repeated = held.groupBy("shingle").count().where("count > 1")
     n_shards = passages.count() // search.shard_passages + 1
 
     def scan(number: int) -> DataFrame:
@@ -143,10 +149,11 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             items = plain_words(chunk["text"])
-            counts = np.where(items.sizes < search.shingle_words, 0, -(-items.sizes // search.passage_words))
+            beyond_first = np.maximum(items.sizes - search.passage_words, 0)
+            counts = np.where(items.sizes < search.shingle_words, 0, 1 - (-beyond_first // search.stride))
             owners = np.repeat(np.arange(len(items)), counts)
             sizes = np.minimum(items.sizes[owners], search.passage_words)
-            skipped = np.minimum(search.passage_words * ranges(0, counts), items.sizes[owners] - sizes)
+            skipped = np.minimum(search.stride * ranges(0, counts), items.sizes[owners] - sizes)
             passages = Ragged.of_sizes(items.values[ranges(items.starts[owners] + skipped, sizes)], sizes)
             fingerprints = [
                 [fingerprint(passages[row][probe]).view(np.int64) for probe in search.probes(size)]
@@ -155,6 +162,7 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
             yield pa.record_batch(
                 {
                     "item_id": chunk["item_id"].take(owners),
+                    "item_key": chunk["item_key"].take(owners),
                     "n_words": sizes,
                     "fingerprints": pa.array(fingerprints, pa.list_(pa.int64())),
                     "shingles": shingle_sets(passages, search.shingle_words).to_arrow(),
@@ -162,8 +170,8 @@ def _passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
             )
 
     items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    schema = f"{_item_id_field(items)}, n_words long, fingerprints array<long>, shingles array<long>"
-    return items.mapInArrow(cut, schema)
+    schema = f"{_item_id_field(items)}, item_key long, n_words long, fingerprints array<long>, shingles array<long>"
+    return items.withColumn("item_key", F.xxhash64("item_id", "text")).mapInArrow(cut, schema)
 
 
 def _item_id_field(items: DataFrame) -> str:

@@ -119,6 +119,17 @@ def test_a_text_that_is_an_item_without_its_ends_leaks_if_similar_enough(spark):
     assert_rows(find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))), expected)
 
 
+@pytest.mark.parametrize("n_items", [1, 3])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark, n_items):
+    item = words(400, "long item")
+    texts = [" ".join(words(30, first) + item[first : first + 127] + words(30, 0.5 + first)) for first in range(274)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(item)] * n_items)).collect()
+    assert len(leaks) == len(texts) * n_items
+    # The nearest passage is at most 12 words off, and an item's own passages do not lower its weights.
+    weight = 1 / (1 + math.log(n_items))
+    assert min(leak.similarity for leak in leaks) == pytest.approx(2 * 111 * weight / ((123 + 111) * weight + 12))
+
+
 def test_what_counts_as_a_leak(spark):
     item, long_item = words(30, "item"), words(1000, "long item")
     texts = [
