@@ -84,7 +84,7 @@ class RiskModel:
         coded = examples.repartition(fitting_tasks(rows, n_rows)).mapInArrow(
             to_codes, schema(outcome=INT, **dict.fromkeys(INPUTS, BIGINT))
         )
-        trees = grow_trees(coded.withColumn("log_odds", F.lit(bare.start)), n_rows, code_borders[1:], settings)
+        trees = grow_trees(coded.withColumn("log_odds", F.lit(bare.start)), code_borders[1:], settings)
         return cls(encoding, replace(bare, trees=trees))
 
     @classmethod

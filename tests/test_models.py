@@ -87,6 +87,18 @@ def test_one_split_gives_the_hand_computed_newton_steps(frame):
     assert_rows(scores.select(CHURN, "score").distinct(), expected)
 
 
+def test_a_small_fit_gathers_the_sums_of_every_pass_from_tasks(frame, monkeypatch):
+    passes, node_sums = [], trees._node_sums
+
+    def counted(*arguments):
+        passes.append(arguments)
+        return node_sums(*arguments)
+
+    monkeypatch.setattr(trees, "_node_sums", counted)
+    RiskModel.fit(frame, CHURN, Boosting(trees=3, max_depth=2))
+    assert len(passes) == 4
+
+
 def test_many_tasks_and_shards_grow_the_very_same_trees(spark, frame, monkeypatch):
     rows = frame.withColumns({"payment_method": F.expr("string(tenure % 24)"), CHURN: F.expr("int(tenure % 8 = 0)")})
     small = Boosting(trees=4, max_depth=3, min_leaf_rows=5, max_bins=2)
