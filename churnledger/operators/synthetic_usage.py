@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnledger.functions.keyed_random import beta, gamma, poisson_quantile, random_key, uniform
-from churnledger.rules import SEED
+from churnledger.rules import SEED, date_range
 from churnledger.runtime import shuffle_partitions
 
 # The assumed behaviour of customers. One gamma shape serves both a customer's mean and the days around it.
@@ -21,24 +21,28 @@ BILL_PROBABILITY = 1 / 30
 LATE_PROPENSITY_SHAPES = (2, 8)
 BASE_DELAY_DAYS, DELAY_DAYS_PER_PROPENSITY = 1.0, 20.0
 
+_DAYS_PER_STRETCH = 15
+
 
 def customer_day_grid(customers: DataFrame, days: int, end_date: date) -> DataFrame:
-    """Each customer's row once for every ``event_date`` in the ``days`` dates ending on ``end_date``."""
+    """Each customer's row once for every ``event_date`` in the ``days`` dates ending on ``end_date``.
+
+    A task gets a short stretch of dates for many customers, so the grid can be stored by date without a shuffle.
+    """
     if days < 1:
         raise ValueError("the grid needs at least one day")
-    calendar = F.sequence(F.lit(end_date - timedelta(days - 1)), F.lit(end_date))
-    return customers.withColumn("event_date", F.explode(calendar))
+    starts = date_range(end_date - timedelta(days - 1), end_date, step_days=_DAYS_PER_STRETCH)
+    # A fixed partition count keeps the small table from being merged into one task before it grows.
+    stretches = customers.withColumn("_start", F.explode(F.lit(list(starts)))).repartitionByRange(
+        shuffle_partitions(customers.sparkSession), "_start", "customer_id"
+    )
+    calendar = F.sequence("_start", F.least(F.date_add("_start", _DAYS_PER_STRETCH - 1), F.lit(end_date)))
+    return stretches.withColumn("event_date", F.explode(calendar)).drop("_start")
 
 
 def synthetic_usage(customers: DataFrame, days: int, end_date: date, seed: int = SEED) -> DataFrame:
     """One usage row per day for every distinct, non-null ``customer_id``."""
-    # A fixed partition count keeps the small id table from being merged into one task before it grows.
-    ids = (
-        customers.select("customer_id")
-        .dropna()
-        .distinct()
-        .repartition(shuffle_partitions(customers.sparkSession), random_key(seed, "customer_id"))
-    )
+    ids = customers.select("customer_id").dropna().distinct()
     customer = random_key(seed, "customer_id")
     propensity = beta(customer, "late propensity", *LATE_PROPENSITY_SHAPES)
     habits = ids.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnledger.operators.synthetic_usage import synthetic_usage
 from churnledger.rules import SEED
 from churnledger.sources.customer_files import delivered_ids, parse_delivery
+from churnledger.sources.tables import COMPRESSION, copying_session
 from churnledger.sources.text_lines import read_lines
 from churnledger.sources.usage_files import read_usage_export
 from churnledger.sources.warehouse import Warehouse
@@ -51,7 +52,7 @@ def load_customers(
 
 def load_usage(warehouse: Warehouse, usage_parquet: str) -> None:
     """Replace the raw usage table by every row of a Parquet export. An export that lacks a column changes nothing."""
-    warehouse.usage.replace(read_usage_export(warehouse.spark, usage_parquet))
+    warehouse.usage.replace(read_usage_export(copying_session(warehouse.spark), usage_parquet), from_files=True)
 
 
 def expand_customer_file(
@@ -67,7 +68,7 @@ def expand_customer_file(
     """Replace ``usage_events.parquet`` in ``output_folder`` by synthetic usage for the file's customers."""
     path = f"{output_folder}/usage_events.parquet"
     ids = delivered_ids(read_lines(spark, customers_csv, line_end, multiline))
-    synthetic_usage(ids, days, end_date, seed).write.mode("overwrite").parquet(path)
+    synthetic_usage(ids, days, end_date, seed).write.mode("overwrite").parquet(path, compression=COMPRESSION)
     # Every customer has exactly one row on the last day, which counts them without a shuffle.
     counts = spark.read.parquet(path).agg(F.count("*"), F.count_if(F.col("event_date") == end_date)).first()
     log.info("wrote %d usage rows for %d customers to %s", *counts, path)

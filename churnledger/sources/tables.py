@@ -10,17 +10,25 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import shuffle_partitions, side_by_side, small_frame
+from churnledger.runtime import isolated_session, shuffle_partitions, side_by_side, small_frame
 from churnledger.schemas import DATE, INT, schema
 from churnledger.sources import files
 
+COMPRESSION = "zstd"
+
 _KEY_REFUSED = "a key is null, repeated or outside the dates being written"
 _AMENDMENTS = "_amendments/amendment-"
 _MIN_FOLDED, _MAX_AMENDMENTS = 4, 256
+_MIN_FILE_ROWS = 10_000
+_COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 class KeyViolation(ValueError):
@@ -79,10 +87,11 @@ class DatedTable(Table):
         stored = dict(self.read_dates(days).groupBy(self.date_column).count().collect())
         return {day: stored.get(day, 0) for day in sorted(days)}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, from_files: bool = False) -> None:
+        """Make ``rows`` the whole table. Rows that are a plain scan ``from_files`` are mostly spared a shuffle."""
         if self._pending():
             files.write_text(self.spark, self._pending_file, "")
-        self._write(self._clustered(rows), "static")
+        self._write(self._with_strays_clustered(rows) if from_files else self._clustered(rows), "static")
 
     def replace_dates(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` all that the table holds for ``days``, clearing a date that gets none.
@@ -106,7 +115,7 @@ class DatedTable(Table):
             side_by_side(
                 self.spark,
                 lambda: self._admit(new, days).write.parquet(f"{staged}/new"),
-                lambda: self._conform(kept).write.partitionBy(self.date_column).parquet(f"{staged}/kept"),
+                lambda: self._writer(kept).parquet(f"{staged}/kept"),
             )
             files.write_text(self.spark, f"{staged}/dates", " ".join(map(str, days)))
             files.write_text(self.spark, self._pending_file, staged.rpartition("/")[2])
@@ -157,9 +166,18 @@ class DatedTable(Table):
         """Few, evenly sized files per date: adaptive execution splits large dates and joins small ones."""
         return rows.hint("rebalance", self.date_column)
 
+    def _with_strays_clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle only the rows whose source file holds too few of their date to make a file of them."""
+        marked = self._conform(rows).withColumn("_piece", F.xxhash64(F.input_file_name(), self.date_column))
+        large = F.broadcast(marked.groupBy("_piece").count().where(F.col("count") >= _MIN_FILE_ROWS).select("_piece"))
+        in_place, strays = (marked.join(large, "_piece", how).drop("_piece") for how in ("left_semi", "left_anti"))
+        return in_place.union(self._clustered(strays))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._conform(rows).write.partitionBy(self.date_column).option("compression", COMPRESSION)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._conform(rows).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.date_column).parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _swap_in(self, rows: DataFrame, days: Collection[date]) -> None:
         # A dynamic overwrite keeps the old rows until all new ones are written, but skips dates that get
@@ -232,6 +250,18 @@ class SnapshotTable(DatedTable):
         return counted.withColumn(self.date_column, checked_date).drop("_copies")
 
 
+def copying_session(spark: SparkSession) -> SparkSession:
+    """A session in which to read files that are to be copied into a ``DatedTable``.
+
+    Spark would sort each task's rows by date before writing them, and spill them all in doing so. Here a
+    task keeps a file open per date instead, and reads so little that it can sort in memory if it meets many dates.
+    """
+    session = isolated_session(spark)
+    for name, value in _COPY_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def _key_errors() -> Iterator[None]:
     try:
