@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnledger import schemas
 from churnledger.functions.predicates import is_bill, is_dated, is_late_bill
-from churnledger.operators.joins import lookup_join, prefilter
+from churnledger.operators.joins import lookup_join, prefilter, sieve
 from churnledger.rules import DEFAULT_RULES, READINGS, Rules
 from churnledger.runtime import checkpoint, distinct_dates
 
@@ -129,7 +129,8 @@ def merge_deliveries(usage: DataFrame, deliveries: DataFrame) -> Merge:
 def kept_and_changed(usage: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usage rows that no delivery replaces, and each customer's count of replaced and inserted days."""
     corrections = possible_corrections(usage, deliveries)
-    stored_days = prefilter(usage.select(*CUSTOMER_DAY), corrections).distinct()
+    suspects, untouched = sieve(usage, corrections)
+    stored_days = prefilter(suspects.select(*CUSTOMER_DAY), corrections).distinct()
     changes = (
         deliveries.select(*CUSTOMER_DAY)
         .distinct()
@@ -140,7 +141,8 @@ def kept_and_changed(usage: DataFrame, deliveries: DataFrame) -> tuple[DataFrame
             F.count_if(F.isnull("was_stored")).alias("n_days_inserted"),
         )
     )
-    return lookup_join(usage, corrections, CUSTOMER_DAY, "left_anti", clustered_by="event_date"), changes
+    cleared = lookup_join(suspects, corrections, CUSTOMER_DAY, "left_anti", clustered_by="event_date")
+    return cleared.unionByName(untouched), changes
 
 
 def merge_account(merge: Merge, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,13 +1,14 @@
 """Joining many rows to one row per key, when a single key may hold a large share of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from churnledger.rules import SEED
-from churnledger.runtime import shuffle_partitions
+from churnledger.runtime import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 * 1024**2
 MAX_HOT_KEYS = 1000
@@ -17,6 +18,9 @@ _SKEW_PROBE_SHARE = 0.01
 _EXACT_TYPES = ("string", "int", "bigint", "boolean", "date")
 _SALT = "_salt"
 _SUPPORTED = ("inner", "left", "left_semi", "left_anti")
+# A key sets four bits in one 64-bit word of a Bloom filter. Each takes six bits of its hash, and the word the rest.
+_BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12, 18), 24
+_KEYS_PER_WORD = 3
 
 
 def lookup_join(
@@ -39,7 +43,7 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     tasks = shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
+    key_hash = _key_hash(facts, keys)
     is_hot = key_hash.isin(_hot_hashes(facts.select(key_hash.alias("key_hash")), tasks))
     # The salt must be the same when a task is retried, which rules out random numbers and recomputed
     # doubles. The input partition is part of it so that even identical rows spread out.
@@ -61,8 +65,42 @@ def prefilter(facts: DataFrame, wanted: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*facts.columns)
 
 
+def sieve(facts: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the facts, without a shuffle, into those that may match a row of ``wanted`` and others that cannot.
+
+    This goes in front of a join with more keys than fit in a broadcast, so that only the first part is shuffled.
+    A Bloom filter of the keys is broadcast instead. Its size is bounded, so beyond a few million keys
+    it lets more facts through. ``wanted`` is read several times and should be a checkpoint.
+    """
+    if not _may_broadcast(wanted) or _fits_in_a_broadcast(wanted):
+        return facts, facts.limit(0)
+    n_words = max(1, min(wanted.count() // _KEYS_PER_WORD, MAX_BROADCAST_BYTES // (2 * _BYTES_PER_FIELD)))
+    key_hash = _key_hash(facts, wanted.columns)
+    places = (F.shiftright("_hash", shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), single_bits)
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        word = F.shiftrightunsigned("_hash", _WORD_SHIFT) % n_words
+        return rows.withColumn("_hash", key_hash).withColumns({"_word": word, "_bits": bits})
+
+    words = checkpoint(hashed(wanted).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    probed = hashed(facts).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+    return probed.where(may_match).select(*facts.columns), probed.where(~may_match).select(*facts.columns)
+
+
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the facts' types, so that it is the same on both sides of a join."""
+    return F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType.simpleString()) for key in keys))
+
+
+def _may_broadcast(rows: DataFrame) -> bool:
+    return not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def _fits_in_a_broadcast(rows: DataFrame) -> bool:
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    if not _may_broadcast(rows):
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for field in rows.schema:

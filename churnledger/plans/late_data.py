@@ -12,6 +12,7 @@ from churnledger.plans.gate import pass_gate, require_open_gate
 from churnledger.rules import DEFAULT_RULES, Rules
 from churnledger.runtime import checkpoint, distinct_dates, side_by_side, small_frame
 from churnledger.schemas import BIGINT, BOOLEAN, SNAPSHOTS, schema
+from churnledger.sources.tables import copying_session
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,8 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame, customers: DataFrame) -> f
     warehouse.usage.recover()
     deliveries = accept_deliveries(warehouse, feed, customers)
     days = distinct_dates(deliveries, "event_date")
-    kept, changes = feeds.kept_and_changed(warehouse.usage.read_dates(days), deliveries)
+    stored = Warehouse(copying_session(warehouse.spark), warehouse.folder).usage.read_dates(days)
+    kept, changes = feeds.kept_and_changed(stored, deliveries)
     # The changes are taken now, while the replaced rows are still there.
     changes = checkpoint(changes)
     warehouse.usage.rewrite(kept, deliveries, days)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnledger.operators import joins, ordering
+from churnledger.operators import feed, joins, ordering
 from churnledger.operators.features import TOTALS, feature_snapshot, feature_snapshots, features_from_totals
-from churnledger.operators.feed import with_first_sightings
+from churnledger.operators.feed import kept_and_changed, with_first_sightings
 from churnledger.operators.kpis import operations_kpis
 from churnledger.queries.catalog import queries_by_name
 from churnledger.runtime import collect_at_most, shared_folder
@@ -83,6 +83,30 @@ def test_only_a_lookup_within_the_bound_is_broadcast(facts, lookup, monkeypatch,
     assert joins.prefilter(facts, lookup) is facts
 
 
+@pytest.mark.parametrize("max_bytes", [1, 4000])
+def test_a_sieve_loses_no_row_and_no_match_however_full_it_is(facts, lookup, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    suspects, others = joins.sieve(facts, lookup)
+    assert_rows(suspects.union(others), facts)
+    assert others.join(lookup, "key").isEmpty()
+
+
+def test_corrections_too_many_to_broadcast_send_few_stored_rows_through_the_join(spark, monkeypatch):
+    stored = [(f"C{number}", offset, 1, 1, False, None) for number in range(1000) for offset in (0, 1, 2, None)]
+    corrected, joined = [row for row in stored[::13] if row[1] is not None], []
+
+    def count_and_join(rows, *arguments, **options):
+        joined.append(rows.count())
+        return joins.lookup_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 4000)
+    monkeypatch.setattr(feed, "lookup_join", count_and_join)
+    kept, changes = kept_and_changed(usage(spark, *stored), usage(spark, *corrected, ("new", 0, 1, 1, False, None)))
+    assert_rows(kept, usage(spark, *set(stored) - set(corrected)))
+    assert_rows(changes, [("new", 0, 1), *((row[0], 1, 0) for row in corrected)])
+    assert len(corrected) <= sum(joined) < 1.5 * len(corrected)
+
+
 def test_running_totals_and_positions_equal_plain_windows(spark):
     n = F.col("id")
     rows = spark.range(3000).select(F.when(n % 3 == 0, n % 7).alias("group"), F.hash(n).alias("x"), (n % 5).alias("n"))
