@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnledger.models.encoding import UNSEEN, Encoding
-from churnledger.models.preparation import fitting_tasks, single_precision
-from churnledger.models.trees import Boosting, Tree, add_trees, as_matrix, grow_trees
+from churnledger.models.preparation import boosting_tasks, single_precision
+from churnledger.models.trees import Boosting, Tree, add_trees, as_matrix, compact, grow_trees
 from churnledger.operators.ordering import running_totals
 from churnledger.rules import CATEGORICAL_INPUTS, INPUTS, NUMERIC_INPUTS
 from churnledger.runtime import side_by_side
@@ -38,8 +38,8 @@ class Ensemble:
     def codes(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """A row of codes from each row of numeric inputs and category positions. No split takes an unseen category."""
         numbers, positions = as_matrix(columns[: len(self.edges)]), as_matrix(columns[len(self.edges) :])
-        places = np.column_stack([*map(np.searchsorted, self.edges, numbers.T), positions])
-        return np.where(places == UNSEEN, UNSEEN, places + self.first_codes)
+        places = np.vstack([*map(np.searchsorted, self.edges, numbers.T), positions.T]).T
+        return compact(np.where(places == UNSEEN, UNSEEN, places + self.first_codes))
 
     def staged_log_odds(self, columns: Sequence[pa.Array]) -> Iterator[np.ndarray]:
         """The log-odds after the first tree, the first two, and so on."""
@@ -64,8 +64,13 @@ class RiskModel:
     ensemble: Ensemble
 
     @classmethod
-    def fit(cls, rows: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> "RiskModel":
-        """Learn the encoding and the trees from ``rows`` alone, using nothing but the eleven inputs."""
+    def fit(
+        cls, rows: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING, fits_at_once: int = 1
+    ) -> "RiskModel":
+        """Learn the encoding and the trees from ``rows`` alone, using nothing but the eleven inputs.
+
+        ``fits_at_once`` says how many fits share the cluster. It changes the number of tasks, never the model.
+        """
         encoding, edges, (n_rows, n_positive) = side_by_side(
             rows.sparkSession,
             lambda: Encoding.learn(rows),
@@ -78,10 +83,11 @@ class RiskModel:
 
         def to_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch([batch[0], *bare.codes(batch.columns[1:]).T], ["outcome", *INPUTS])
+                codes = bare.codes(batch.columns[1:]).astype(np.int64)
+                yield pa.record_batch([batch[0], *codes.T], ["outcome", *INPUTS])
 
         examples = encoding.with_positions(rows).select(F.col(label).cast("int"), *_model_columns())
-        coded = examples.repartition(fitting_tasks(rows, n_rows)).mapInArrow(
+        coded = examples.repartition(boosting_tasks(rows, n_rows, fits_at_once)).mapInArrow(
             to_codes, schema(outcome=INT, **dict.fromkeys(INPUTS, BIGINT))
         )
         trees = grow_trees(coded.withColumn("log_odds", F.lit(bare.start)), code_borders[1:], settings)

@@ -13,6 +13,7 @@ from churnledger.runtime import checkpoint, shuffle_partitions
 
 # Fitting makes hundreds of short passes, so a task should hold enough rows to outweigh its launch.
 ROWS_PER_FITTING_TASK = 20_000
+MAX_ROWS_PER_BOOSTING_TASK = 500_000
 
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
@@ -44,6 +45,15 @@ def fitting_tasks(rows: DataFrame, n_rows: int) -> int:
     return max(1, min(math.ceil(n_rows / ROWS_PER_FITTING_TASK), shuffle_partitions(rows.sparkSession)))
 
 
+def boosting_tasks(rows: DataFrame, n_rows: int, fits_at_once: int) -> int:
+    """No more tasks than a fit's share of the cores, until they are full.
+
+    However few rows it has, a task costs a launch and a whole set of sums to shuffle in every pass.
+    """
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
+    return max(min(fitting_tasks(rows, n_rows), cores), math.ceil(n_rows / MAX_ROWS_PER_BOOSTING_TASK))
+
+
 def fitting_rows(vectors: DataFrame, *kept: str) -> DataFrame:
     """``VECTOR`` and the ``kept`` columns, stored in an order that only the customer ids decide.
 

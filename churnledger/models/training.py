@@ -84,7 +84,9 @@ def can_learn(frame: DataFrame, label: str, classes: int = 2, min_rows: int = MI
     return _are_enough(class_sizes(frame, label), label, classes, min_rows)
 
 
-def train_model(frame: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING) -> TrainedModel | None:
+def train_model(
+    frame: DataFrame, label: str, settings: Boosting = DEFAULT_BOOSTING, fits_at_once: int = 1
+) -> TrainedModel | None:
     """Split a checkpointed frame by ``label`` and fit on the training part; None if a class has too few rows.
 
     There is no refit on the holdout.
@@ -94,13 +96,13 @@ def train_model(frame: DataFrame, label: str, settings: Boosting = DEFAULT_BOOST
         return None
     quotas = holdout_quotas(sizes)
     split, n_holdout = checkpoint(split_by_quotas(frame, label, quotas, settings.seed)), sum(quotas.values())
-    model = RiskModel.fit(split.where(~F.col("in_holdout")), label, settings)
+    model = RiskModel.fit(split.where(~F.col("in_holdout")), label, settings, fits_at_once)
     return TrainedModel(label, model, split, sum(sizes.values()) - n_holdout, n_holdout)
 
 
 def train_models(frame: DataFrame, settings: Boosting = DEFAULT_BOOSTING) -> list[TrainedModel]:
     """Fit both risks side by side from one checkpointed frame, leaving out a label with too few rows in a class."""
-    trained = in_parallel(frame.sparkSession, lambda label: train_model(frame, label, settings), LABELS)
+    trained = in_parallel(frame.sparkSession, lambda label: train_model(frame, label, settings, len(LABELS)), LABELS)
     return [fit for fit in trained if fit]
 
 

@@ -3,6 +3,7 @@
 MLlib's booster cannot start from a label's base rate, and stores a slot per category in every row.
 Here a row is one code per input: its quantile bin, or its category. In each pass, tasks sum the loss's
 derivatives per tree node and code, the sums are shuffled by node, and one split per node comes back.
+The rows are packed into blocks of columns once, so that no pass converts them one by one.
 
 Trees grow in a staggered line, each one level behind the one before, so a pass finishes a whole tree
 rather than a level. A tree's leaf values always rest on all earlier trees.
@@ -11,13 +12,13 @@ rather than a level. A tree's leaf values always rest on all earlier trees.
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType
 
 from churnledger.rules import INPUTS, NUMERIC_INPUTS, SEED
 from churnledger.runtime import checkpoint
@@ -27,8 +28,13 @@ from churnledger.schemas import BIGINT, DOUBLE, schema
 _UNIT = 1 << 24
 _CODES_PER_SHARD = 1 << 14
 _TREES_PER_CHECKPOINT = 20
+_BATCHES_PER_BLOCK = 5
 _MAX_DEPTH = 12
+# Below this level, testing whole columns node by node is faster than looking up each row's split.
+_FIRST_WIDE_LEVEL = 5
+_MAX_DENSE_CODES = 1024
 _SUMS = ("rows", "residual", "curvature")
+_BLOCKS = schema(**dict.fromkeys(("codes", "outcomes", "log_odds"), BinaryType()))
 _NODE_SUMS = schema(node=BIGINT, shard=BIGINT, **dict.fromkeys(("totals", "codes", "sums"), ArrayType(BIGINT)))
 _SPLITS = schema(node=BIGINT, gain=DOUBLE, low=BIGINT, high=BIGINT, outside_value=DOUBLE, inside_value=DOUBLE)
 
@@ -77,22 +83,66 @@ class Tree:
 
     def nodes(self, codes: np.ndarray, level: int) -> np.ndarray:
         """The node that each row of codes reaches after ``level`` steps."""
-        nodes, row_starts = np.ones(len(codes), np.int64), np.arange(0, codes.size, codes.shape[1])
-        for _ in range(level):
-            code = codes.take(row_starts + self.inputs[nodes])
-            nodes = 2 * nodes + ((self.lows[nodes] <= code) & (code <= self.highs[nodes]))
-        return nodes
+        nodes = np.ones(len(codes), np.int16)
+        for step in range(level):
+            nodes += nodes + self._go_inside(codes, nodes, step)
+        return nodes.astype(np.int64)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         return self.values[self.nodes(codes, len(self.inputs).bit_length() - 1)]
 
+    def _go_inside(self, codes: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
+        if level >= _FIRST_WIDE_LEVEL:
+            code = codes[np.arange(len(codes)), self.inputs[nodes]]
+            return (self.lows[nodes] <= code) & (code <= self.highs[nodes])
+        inside = np.zeros(len(codes), bool)
+        for node in range(1 << level, 2 << level):
+            code, low, high = codes[:, self.inputs[node]], self.lows.item(node), self.highs.item(node)
+            if low <= high:
+                inside |= (nodes == node) & (low <= code) & (code <= high)
+        return inside
+
 
 def add_trees(log_odds: np.ndarray | float, trees: Iterable[Tree], codes: np.ndarray) -> np.ndarray:
     return sum((tree.predict(codes) for tree in trees), log_odds)
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in columns])
+    return np.vstack([column.to_numpy() for column in columns]).T
+
+
+def compact(codes: np.ndarray) -> np.ndarray:
+    """The same codes as trees read them fastest: column by column, in the narrowest integer type."""
+    return np.asfortranarray(codes, np.min_scalar_type(-1 - int(codes.max(initial=0))))
+
+
+class _Block(NamedTuple):
+    """Training rows that are stored together as one row of ``_BLOCKS``."""
+
+    codes: np.ndarray
+    outcomes: np.ndarray
+    log_odds: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        arrays = compact(self.codes), self.outcomes.astype(np.int32), self.log_odds
+        return pa.record_batch([[array.tobytes("F")] for array in arrays], _BLOCKS.names)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while gathered := list(islice(batches, _BATCHES_PER_BLOCK)):
+        rows = pa.Table.from_batches(gathered)
+        codes = as_matrix(rows.select(INPUTS).columns)
+        yield _Block(codes, rows["outcome"].to_numpy(), rows["log_odds"].to_numpy()).packed()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for batch in batches:
+        for row in zip(*batch.columns, strict=True):
+            codes, outcomes, log_odds = (value.as_py() for value in row)
+            outcomes = np.frombuffer(outcomes, np.int32)
+            code_bytes = len(codes) // (len(outcomes) * len(INPUTS))
+            columns = np.frombuffer(codes, f"i{code_bytes}").reshape(len(INPUTS), -1)
+            yield _Block(columns.T, outcomes, np.frombuffer(log_odds))
 
 
 class _Split(NamedTuple):
@@ -115,7 +165,8 @@ def grow_trees(rows: DataFrame, code_ends: Sequence[int], settings: Boosting) ->
 
     The codes of input ``i`` lie below ``code_ends[i]``, and above those of the inputs before it.
     """
-    return _boost(_passes_over_tasks(checkpoint(rows), code_ends[-1], settings), code_ends, settings)
+    blocks = checkpoint(rows.mapInArrow(_pack, _BLOCKS))
+    return _boost(_passes_over_tasks(blocks, code_ends[-1], settings), code_ends, settings)
 
 
 def _boost(make_pass: _Pass, code_ends: Sequence[int], settings: Boosting) -> list[Tree]:
@@ -137,7 +188,7 @@ def _boost(make_pass: _Pass, code_ends: Sequence[int], settings: Boosting) -> li
     return finished
 
 
-def _passes_over_tasks(rows: DataFrame, n_codes: int, settings: Boosting) -> _Pass:
+def _passes_over_tasks(blocks: DataFrame, n_codes: int, settings: Boosting) -> _Pass:
     n_applied = 0
 
     def choose(parts: pa.Table) -> pa.Table:
@@ -147,32 +198,31 @@ def _passes_over_tasks(rows: DataFrame, n_codes: int, settings: Boosting) -> _Pa
         return pa.Table.from_pylist([split._asdict()])
 
     def make_pass(finished: list[Tree], growing: dict[int, Tree]) -> Iterable[_Split]:
-        nonlocal rows, n_applied
+        nonlocal blocks, n_applied
         if len(finished) - n_applied == _TREES_PER_CHECKPOINT:
-            rows, n_applied = _with_trees_applied(rows, finished[n_applied:]), len(finished)
-        sums = _node_sums(rows, finished[n_applied:], growing, n_codes // _CODES_PER_SHARD + 1)
+            blocks, n_applied = _with_trees_applied(blocks, finished[n_applied:]), len(finished)
+        sums = _node_sums(blocks, finished[n_applied:], growing, n_codes // _CODES_PER_SHARD + 1)
         return map(_Split._make, sums.groupBy("node", "shard").applyInArrow(choose, _SPLITS).collect())
 
     return make_pass
 
 
-def _with_trees_applied(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    def advance(log_odds: pa.Array, *columns: pa.Array) -> pa.Array:
-        return pa.array(add_trees(log_odds.to_numpy(), trees, as_matrix(columns)))
+def _with_trees_applied(blocks: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpack(batches):
+            yield block._replace(log_odds=add_trees(block.log_odds, trees, block.codes)).packed()
 
-    return checkpoint(rows.withColumn("log_odds", F.arrow_udf(advance, "double")("log_odds", *INPUTS)))
+    return checkpoint(blocks.mapInArrow(advance, _BLOCKS))
 
 
-def _node_sums(rows: DataFrame, unapplied: Sequence[Tree], growing: dict[int, Tree], n_shards: int) -> DataFrame:
+def _node_sums(blocks: DataFrame, unapplied: Sequence[Tree], growing: dict[int, Tree], n_shards: int) -> DataFrame:
     """Per task, open node and shard of the codes: the node's ``totals``, and the ``sums`` of the ``codes`` present."""
     span = n_shards * _CODES_PER_SHARD
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, sums = np.empty(0, np.int64), np.empty((0, len(_SUMS)), np.int64)
-        for batch in batches:
-            codes = as_matrix(batch.select(INPUTS).columns)
-            log_odds = add_trees(batch["log_odds"].to_numpy(), unapplied, codes)
-            nodes, present, added = _histogram(codes, batch["outcome"].to_numpy(), log_odds, growing)
+        for codes, outcomes, log_odds in _unpack(batches):
+            nodes, present, added = _histogram(codes, outcomes, add_trees(log_odds, unapplied, codes), growing)
             cells, sums = _sum_by_key(np.append(cells, nodes * span + present), np.vstack([sums, added]))
 
         nodes, totals = _sum_by_key(cells // span, sums)
@@ -188,21 +238,35 @@ def _node_sums(rows: DataFrame, unapplied: Sequence[Tree], growing: dict[int, Tr
             }
         )
 
-    return rows.mapInArrow(add_up, _NODE_SUMS)
+    return blocks.mapInArrow(add_up, _NODE_SUMS)
 
 
 def _histogram(
     codes: np.ndarray, outcomes: np.ndarray, log_odds: np.ndarray, growing: dict[int, Tree]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every open node and code that meet in some row, ascending, and the ``_SUMS`` of those rows."""
+    """Every open node and code that meet in some row, and the ``_SUMS`` of those rows."""
     risk = (1 + np.tanh(log_odds / 2)) / 2
-    nodes = np.column_stack([tree.nodes(codes, level) for level, tree in growing.items()])
-    present, numbers = np.unique(codes, return_inverse=True)
-    cells = (nodes[:, :, None] * len(present) + numbers.reshape(codes.shape)[:, None, :]).ravel()
-    weights = np.rint(_UNIT * np.array([outcomes - risk, risk * (1 - risk)])).repeat(len(growing) * len(INPUTS), axis=1)
-    sums = np.column_stack([np.bincount(cells), *(np.bincount(cells, weight) for weight in weights)])
-    filled = np.flatnonzero(sums[:, 0])
-    return filled // len(present), present[filled % len(present)], sums[filled].astype(np.int64)
+    weights = np.rint(_UNIT * np.array([outcomes - risk, risk * (1 - risk)]))
+    inputs, parts = [_numbered(column) for column in codes.T], []
+    for level, tree in sorted(growing.items()):
+        n_nodes = 1 << level
+        places = tree.nodes(codes, level) - n_nodes
+        for present, numbers in inputs:
+            cells = places * len(present)
+            cells += numbers
+            counts = np.bincount(cells)
+            filled = np.flatnonzero(counts)
+            sums = np.column_stack([counts[filled], *(np.bincount(cells, weight)[filled] for weight in weights)])
+            parts.append((n_nodes + filled // len(present), present[filled % len(present)], sums))
+    return tuple(np.concatenate(arrays).astype(np.int64) for arrays in zip(*parts, strict=True))
+
+
+def _numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending codes that include all the given ones, and the place of each. Only a wide range needs sorting."""
+    low, high = int(codes.min()), int(codes.max())
+    if high - low < _MAX_DENSE_CODES:
+        return np.arange(low, high + 1), codes.astype(np.int64) - low
+    return np.unique(codes, return_inverse=True)
 
 
 def _sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """Encoding, boosted models, permutation importance and the experiments, on a frame with planted signals."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +101,46 @@ def test_a_small_fit_gathers_the_sums_of_every_pass_from_tasks(frame, monkeypatc
     assert len(passes) == 4
 
 
+def test_passes_read_a_few_blocks_instead_of_every_row_and_grow_the_same_trees(spark, frame, monkeypatch):
+    small, read = Boosting(trees=2, max_depth=2), []
+    expected = sorted(RiskModel.fit(frame, CHURN, small).score(frame).collect())
+
+    def counted(blocks, *arguments, node_sums=trees._node_sums):
+        read.append(blocks.count())
+        return node_sums(blocks, *arguments)
+
+    monkeypatch.setattr(trees, "_node_sums", counted)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert sorted(RiskModel.fit(frame, CHURN, small).score(frame).collect()) == expected
+    assert read == [4, 4, 4]
+
+
+@pytest.mark.parametrize("n_codes", [128, 129, 100_000])
+def test_the_sums_per_node_and_code_equal_those_of_walking_each_row_down_the_tree(n_codes):
+    random, depth = np.random.default_rng(0), 8
+    codes, outcomes = random.integers(0, n_codes, (200, len(INPUTS))), random.integers(0, 2, 200)
+    lows, highs = random.integers(0, n_codes, (2, 1 << depth)) // [[3], [1]]
+    tree = trees.Tree(random.integers(0, len(INPUTS), 1 << depth), lows, highs, np.zeros(2 << depth))
+    expected = defaultdict(lambda: np.zeros(3))
+    for row, outcome in zip(codes, outcomes, strict=True):
+        node = 1
+        for _ in range(depth):
+            for code in row:
+                expected[node, code] += [1, (outcome - 0.5) * trees._UNIT, 0.25 * trees._UNIT]
+            node = 2 * node + int(lows[node] <= row[tree.inputs[node]] <= highs[node])
+
+    [block] = trees._unpack([trees._Block(codes, outcomes, np.zeros(200)).packed()])
+    for node, code, sums in zip(*trees._histogram(*block, dict.fromkeys(range(depth), tree)), strict=True):
+        expected[node, code] -= sums
+    assert not np.any(list(expected.values()))
+
+
+def test_a_fit_fills_its_share_of_the_cores_before_it_takes_more_tasks(spark, frame):
+    cores, full = spark.sparkContext.defaultParallelism, preparation.MAX_ROWS_PER_BOOSTING_TASK
+    tasks = [preparation.boosting_tasks(frame, n_rows, fits_at_once=cores) for n_rows in (0, full, full + 1, 99 * full)]
+    assert tasks == [1, 1, 2, 99]
+
+
 def test_many_tasks_and_shards_grow_the_very_same_trees(spark, frame, monkeypatch):
     rows = frame.withColumns({"payment_method": F.expr("string(tenure % 24)"), CHURN: F.expr("int(tenure % 8 = 0)")})
     small = Boosting(trees=4, max_depth=3, min_leaf_rows=5, max_bins=2)
