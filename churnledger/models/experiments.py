@@ -108,7 +108,8 @@ def cross_validate_depths(
 
     def scored(trial: tuple[int, int]) -> DataFrame:
         depth, fold = trial
-        model = RiskModel.fit(folded.where(F.col("fold") != fold), label, replace(settings, max_depth=depth))
+        # The cores are shared among the folds of one depth, since the deepest fits are left to finish alone.
+        model = RiskModel.fit(folded.where(F.col("fold") != fold), label, replace(settings, max_depth=depth), folds)
         unseen = model.score(folded.where(F.col("fold") == fold)).withColumn("max_depth", F.lit(depth))
         return checkpoint(unseen.select(*columns.names))
 

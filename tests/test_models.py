@@ -259,6 +259,20 @@ def test_cross_validation_chooses_the_depth_that_an_interaction_needs(frame):
     assert scores.select("customer_id", "fold").distinct().count() == 601
 
 
+def test_the_folds_of_a_cross_validation_share_the_cores(spark, frame, monkeypatch):
+    tasks = []
+
+    def counted(blocks, *arguments, node_sums=trees._node_sums):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return node_sums(blocks, *arguments)
+
+    monkeypatch.setattr(trees, "_node_sums", counted)
+    monkeypatch.setattr(preparation, "ROWS_PER_FITTING_TASK", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    assert experiments.cross_validate_depths(frame, CHURN, [1], 3, Boosting(trees=1)).count() == 601
+    assert tasks == [2, 2, 2]
+
+
 def test_cross_validation_prefers_the_smaller_depth_on_a_tie(frame):
     too_few_to_split = frame.where("customer_id < 'C00030'")
     scores = experiments.cross_validate_depths(too_few_to_split, CHURN, [5, 2], 3, FEW_TREES)
