@@ -4,13 +4,15 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from churnledger.operators.quality import Check, CheckResult, blocking, run_checks
-from churnledger.runtime import isolated_session
 from churnledger.sources import files
+from churnledger.sources.tables import combining_session
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Both key checks reduce each side to its distinct ids first, so a huge account is no hot spot.
+# Both key checks only group by id, which combines rows before the shuffle, so a huge account is no hot spot.
+# An anti join would not: Spark moves it below a DISTINCT in the hope of a broadcast, and shuffles every
+# usage row if the customers then prove too many.
 GATE_CHECKS = (
     Check("customers_nonempty", "SELECT count(*) FROM raw_customers", description="Customers were delivered"),
     Check(
@@ -25,9 +27,13 @@ GATE_CHECKS = (
     Check(
         "events_reference_known_customers",
         """
-        SELECT count(*) = 0
-        FROM (SELECT DISTINCT customer_id FROM raw_usage_events)
-        LEFT ANTI JOIN (SELECT DISTINCT customer_id FROM raw_customers) USING (customer_id)
+        WITH mentions AS (
+            SELECT customer_id, false AS is_listing FROM raw_usage_events
+            UNION ALL
+            SELECT customer_id, true FROM raw_customers WHERE customer_id IS NOT NULL
+        )
+        SELECT count_if(NOT is_known) = 0
+        FROM (SELECT bool_or(is_listing) AS is_known FROM mentions GROUP BY customer_id)
         """,
         description="All usage belongs to a delivered customer",
     ),
@@ -67,7 +73,7 @@ def pass_gate(warehouse: Warehouse, extra_checks: Iterable[Check] = ()) -> list[
 
     The outcome is stored, for the jobs that are started later and on their own.
     """
-    isolated = Warehouse(isolated_session(warehouse.spark), warehouse.folder)
+    isolated = Warehouse(combining_session(warehouse.spark), warehouse.folder)
     isolated.customers.read().createTempView("raw_customers")
     isolated.usage.read().createTempView("raw_usage_events")
     results = run_checks(isolated.spark, [*GATE_CHECKS, *extra_checks])

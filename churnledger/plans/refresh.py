@@ -13,6 +13,7 @@ from churnledger.plans.gate import close_gate, pass_gate, require_open_gate
 from churnledger.plans.loading import Sources, load_customers, load_usage
 from churnledger.rules import DEFAULT_RULES, Rules, date_range
 from churnledger.runtime import side_by_side
+from churnledger.sources.tables import combining_session
 from churnledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,10 @@ def refresh_snapshots(
     if not dates:
         raise ValueError("there is no date to refresh")
     if usage is None:
-        usage = warehouse.usage.read_dates(date_range(rules.lookback_start(min(dates)), max(dates)))
+        # Several dates keep a customer's days apart, so larger tasks would only hold more rows in memory.
+        session = combining_session(warehouse.spark) if len(set(dates)) == 1 else warehouse.spark
+        lookback = date_range(rules.lookback_start(min(dates)), max(dates))
+        usage = Warehouse(session, warehouse.folder).usage.read_dates(lookback)
     warehouse.features.replace_dates(feature_snapshots(usage, dates, rules), dates)
     counts = warehouse.features.row_counts(dates)
     for day, n_rows in counts.items():

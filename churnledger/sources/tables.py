@@ -4,7 +4,7 @@ Every write can be repeated: running it again after a stop at any point gives th
 running it once. Writes are not isolated from each other, so a table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnledger.runtime import isolated_session, shuffle_partitions, side_by_side, small_frame
+from churnledger.runtime import checkpoint, isolated_session, shuffle_partitions, side_by_side, small_frame
 from churnledger.schemas import DATE, INT, schema
 from churnledger.sources import files
 
@@ -29,6 +29,10 @@ _COPY_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
 }
+_COMBINE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
 
 
 class KeyViolation(ValueError):
@@ -169,7 +173,9 @@ class DatedTable(Table):
     def _with_strays_clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle only the rows whose source file holds too few of their date to make a file of them."""
         marked = self._conform(rows).withColumn("_piece", F.xxhash64(F.input_file_name(), self.date_column))
-        large = F.broadcast(marked.groupBy("_piece").count().where(F.col("count") >= _MIN_FILE_ROWS).select("_piece"))
+        sizes = marked.groupBy("_piece").count()
+        # Counted beforehand: if an unreadable date failed both joins at once, Spark would hide it in a generic error.
+        large = F.broadcast(checkpoint(sizes.where(F.col("count") >= _MIN_FILE_ROWS).select("_piece")))
         in_place, strays = (marked.join(large, "_piece", how).drop("_piece") for how in ("left_semi", "left_anti"))
         return in_place.union(self._clustered(strays))
 
@@ -256,8 +262,21 @@ def copying_session(spark: SparkSession) -> SparkSession:
     Spark would sort each task's rows by date before writing them, and spill them all in doing so. Here a
     task keeps a file open per date instead, and reads so little that it can sort in memory if it meets many dates.
     """
+    return _session_with(spark, _COPY_SETTINGS)
+
+
+def combining_session(spark: SparkSession) -> SparkSession:
+    """A session in which to read a ``DatedTable`` that is to be reduced to one row per customer.
+
+    Each task shuffles a row for every customer that it meets, and one that reads a single date has hardly
+    any rows to combine. Here a task reads its core's whole share of the dates, up to 512 MB.
+    """
+    return _session_with(spark, _COMBINE_SETTINGS)
+
+
+def _session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     session = isolated_session(spark)
-    for name, value in _COPY_SETTINGS.items():
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
